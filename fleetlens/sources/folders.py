@@ -1,0 +1,75 @@
+"""Folders on any file system that Spark can reach, and scratch space that every executor shares."""
+
+import tempfile
+import uuid
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A path on HDFS, an object store or a mounted disk. ``folder / "name"`` is a path inside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._handle)
+
+    def names(self, prefix: str) -> list[str]:
+        """Sorted names of the entries that start with ``prefix``; none if the folder does not exist."""
+        entries = self._file_system.listStatus(self._handle) if self.exists() else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+
+    def make(self) -> "Folder":
+        self._file_system.mkdirs(self._handle)
+        return self
+
+    def touch(self) -> None:
+        """Create an empty marker file at this path."""
+        self._file_system.createNewFile(self._handle)
+
+    def move_to(self, target: "Folder") -> None:
+        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A fresh path under the cluster's shared folder. Only a single-process session may go without one."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return Folder(spark, shared) / "fleetlens" / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder:
+    """The folder a caller asked for, or a scratch folder for a trial run."""
+    return Folder(spark, path) if path else scratch_folder(spark, purpose)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back.
+
+    This cuts the lineage, survives the loss of any executor and tells the optimizer the true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
