@@ -5,15 +5,23 @@ statement stands for the statement of that name, as a subquery.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _LIBRARY = Path(__file__).parent
 
 
+def sql_names(*more_roots: Path) -> set[str]:
+    """Names of the statements in the library and under ``more_roots``."""
+    return set(_files(more_roots))
+
+
 def load_sql(name: str, *more_roots: Path) -> str:
-    """The statement called ``name``, looked up in the library and under ``more_roots``."""
-    found = [path for root in (_LIBRARY, *more_roots) for path in root.glob(f"*/sql/{name}.sql")]
-    if len(found) != 1:
-        raise LookupError(f"expected one SQL file named {name}, found {len(found)}")
-    text = found[0].read_text(encoding="utf-8")
+    """The statement called ``name``, with the statements it mentions filled in."""
+    text = _files(more_roots)[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{load_sql(part[1], *more_roots)})", text)
+
+
+@cache
+def _files(more_roots: tuple[Path, ...]) -> dict[str, Path]:
+    return {path.stem: path for root in (_LIBRARY, *more_roots) for path in root.glob("*/sql/*.sql")}

@@ -67,6 +67,12 @@ def in_event_order(*payload: Column | str) -> Column:
     return F.struct("servertime", "id", *payload)
 
 
+def latest_per_device(events: DataFrame) -> DataFrame:
+    """Each device's latest row, whole; on equal times the one with the highest id."""
+    latest = F.max_by(F.struct(*events.columns), in_event_order()).alias("event")
+    return events.where(F.col("deviceid").isNotNull()).groupBy("deviceid").agg(latest).select("event.*")
+
+
 def as_log_rows(events: DataFrame, positions: DataFrame) -> DataFrame:
     """Source events in the layout of the log, with their position where there is one."""
     placed = follow_link(events, "positionid", positions.select("id", "latitude", "longitude", "address"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import day_of, wall_clock
-from fleetlens.operators.events import DAY_COLUMN, as_log_rows, in_event_order, is_status, logged_day
+from fleetlens.operators.events import DAY_COLUMN, as_log_rows, is_status, latest_per_device, logged_day
 from fleetlens.operators.joins import without_known_ids
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import materialize
@@ -78,12 +78,7 @@ def retain(log: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     later ones, which are then left untouched.
     """
     is_old = F.col("servertime") < wall_clock(cutoff)
-    last_statuses = materialize(
-        log.where(is_old & is_status() & F.col("deviceid").isNotNull())
-        .groupBy("deviceid")
-        .agg(F.max_by(F.struct(*_COLUMNS), in_event_order()).alias("event"))
-        .select("event.*")
-    )
+    last_statuses = materialize(latest_per_device(log.where(is_old & is_status()).select(_COLUMNS)))
     not_to_archive = last_statuses.select("id").union(warehouse.log_archive.read().select("id"))
     warehouse.log_archive.append(without_known_ids(without_copies(log.where(is_old)), not_to_archive))
     old_days = [day for day in warehouse.log.days() if datetime.combine(day, datetime.min.time()) < cutoff]
