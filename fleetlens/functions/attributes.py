@@ -4,6 +4,10 @@
 skips a null in favour of a later value of the same key.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,9 +35,17 @@ def is_json_object(text: Column | str) -> Column:
     return (as_column(text) == "{}") | json_object(text).isNotNull()
 
 
-def alarm_name(text: Column | str) -> Column:
-    """The value of the top-level key ``alarm``."""
-    return json_object(text)["alarm"]
+def alarm_among(text: Column | str, names: Sequence[str]) -> Column:
+    """The value of the top-level key ``alarm`` if it is one of ``names``, else null.
+
+    Parsing costs ten times as much as reading the text, so it is spared where the answer is plain:
+    for the usual bare alarm, and for a text that neither mentions a name nor could hide one in an escape.
+    """
+    text = as_column(text)
+    bare = [F.when(text == f'{{"alarm":"{name}"}}', name) for name in names]
+    may_match = reduce(or_, (text.contains(part) for part in (*names, "\\")))
+    parsed = F.get(F.array_intersect(F.array(json_object(text)["alarm"]), F.lit(list(names))), 0)
+    return F.coalesce(*bare, F.when(may_match, parsed))
 
 
 def member_kinds(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.attributes import alarm_name
+from fleetlens.functions.attributes import alarm_among
 from fleetlens.functions.clock import day_of
 from fleetlens.functions.geo import is_real_place
 from fleetlens.operators.joins import follow_link
@@ -58,6 +58,10 @@ def is_status() -> Column:
     return F.col("type").isin(SIGNAL_LOST, SIGNAL_BACK)
 
 
+def is_power_cut() -> Column:
+    return (F.col("type") == ALARM) & alarm_among("attributes", [POWER_CUT]).isNotNull()
+
+
 def has_fix() -> Column:
     return is_real_place("event_latitude", "event_longitude")
 
@@ -106,13 +110,13 @@ def position_fixes(log: DataFrame) -> DataFrame:
 def alarms(log: DataFrame, names: Sequence[str]) -> DataFrame:
     """Alarm events with one of the given names, which is added as ``alarm_type``. Copies are still in."""
     # As a generator the name is parsed once per alarm; a filter on a plain column would parse it twice.
-    name = F.explode(F.array(alarm_name("attributes"))).alias("alarm_type")
-    return log.where(F.col("type") == ALARM).select("*", name).where(F.col("alarm_type").isin(*names))
+    name = F.explode(F.array(alarm_among("attributes", names))).alias("alarm_type")
+    return log.where(F.col("type") == ALARM).select("*", name).where(F.col("alarm_type").isNotNull())
 
 
 def power_cuts(log: DataFrame) -> DataFrame:
     """Power-cut alarms that name a device. Copies are still in."""
-    return alarms(log.where(F.col("deviceid").isNotNull()), [POWER_CUT]).select("deviceid", "servertime", "id")
+    return log.where(F.col("deviceid").isNotNull() & is_power_cut()).select("deviceid", "servertime", "id")
 
 
 def harsh_alarms(log: DataFrame, *columns: Column | str) -> DataFrame:

@@ -30,3 +30,13 @@ def follow_link(events: DataFrame, link: str, targets: DataFrame) -> DataFrame:
 def without_known_ids(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows whose ``id`` is not in ``known``. Copies there are collapsed before they are shuffled."""
     return rows.join(known.select("id").distinct(), "id", "left_anti")
+
+
+def in_id_range_of(batch: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``id`` could occur in ``batch``.
+
+    The source hands out ids roughly in order of arrival, so for a recent batch Parquet's statistics
+    skip nearly all of a long history. Nothing depends on that order but the speed.
+    """
+    least, greatest = batch.agg(F.min("id"), F.max("id")).first()
+    return table.where(F.col("id").between(least, greatest))

@@ -19,6 +19,7 @@ from fleetlens.operators.fleet import Fleet
 from fleetlens.operators.joins import attach
 from fleetlens.operators.ranking import with_rank
 from fleetlens.sources import schemas
+from fleetlens.sources.folders import materialize
 
 # The report's zone columns hold this many characters.
 ZONE_WIDTH = 100
@@ -97,8 +98,9 @@ def _labelled_rows(analysis: DataFrame, shown: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("copies") * F.col("full_losses")).alias("count"))
         .where(F.col("count") >= CHRONIC_LOSSES)
     )
-    each_copy = attach(shown, chronic, ["deviceid"], "left").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))
+    # Written out, the listings have a known size, and the analysis rows are not shuffled if it is small.
+    each_copy = materialize(
+        attach(shown, chronic, ["deviceid"], "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
     offline = F.col("offline_duration")
     return attach(analysis.select(*_DEVICE, "report_date", offline), each_copy, _DEVICE).withColumns(

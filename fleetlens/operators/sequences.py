@@ -68,11 +68,13 @@ def with_nearest_event(
     offered to its own time slice and the next, so rows and events are never paired up.
     """
     width, step = within // timedelta(seconds=1), -1 if forward else 1
-    payload = in_event_order(*(column for column in events.columns if column not in ("deviceid", "servertime", "id")))
+    pick, pick_by = (F.min, F.min_by) if forward else (F.max, F.max_by)
+    details = [pick_by(column, "id").alias(column) for column in events.drop("deviceid", "servertime", "id").columns]
     own_slice = slot_of("_at", width)
     offered = (
-        events.groupBy("deviceid", F.col("servertime").alias("_at"))
-        .agg((F.min if forward else F.max)(payload).alias(name))
+        events.groupBy("deviceid", "servertime")
+        .agg(F.struct("servertime", pick("id").alias("id"), *details).alias(name))
+        .withColumnRenamed("servertime", "_at")
         .withColumn("_slice", F.explode(F.array(own_slice, own_slice + step)))
     )
     asking = rows.withColumn("_at", F.col(at)).withColumns({"_slice": own_slice, "_asks": F.lit(True)})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import day_of
 from fleetlens.operators.events import DayRange, as_log_rows
-from fleetlens.operators.joins import attach, without_known_ids
+from fleetlens.operators.joins import attach, in_id_range_of, without_known_ids
 from fleetlens.operators.offline import analyse_devices, analysis_rows
 from fleetlens.plans.analysis import is_active, is_waiting, members_of
 from fleetlens.plans.ledger import window_length
@@ -32,7 +32,8 @@ def backfill(inputs: Inputs, log: DataFrame, warehouse: Warehouse, days: DayRang
 
 def late_events(events: DataFrame, log: DataFrame, days: DayRange) -> DataFrame:
     """Source events of already loaded ``days`` that the log lacks."""
-    return without_known_ids(events.where(day_of("eventtime").between(*days.literals())), log)
+    of_those_days = events.where(day_of("eventtime").between(*days.literals()))
+    return without_known_ids(of_those_days, in_id_range_of(of_those_days, log))
 
 
 def restate(log: DataFrame, late: DataFrame, days: DayRange, window: timedelta, analysis: DailyTable) -> DataFrame:

@@ -1,0 +1,44 @@
+"""Each device's status as of a midnight, kept so that a night's analysis reads one day of the log.
+
+The status with which a device enters a day can be arbitrarily old. Rather than searching the whole
+log every night, the answer is stored and moved forward by the days since. A stored answer is named
+after the files it was derived from, so any late load, merge or compaction of an earlier day simply
+makes it unfindable, and it can never be stale.
+"""
+
+import hashlib
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from fleetlens.operators.events import DAY_COLUMN, is_status, latest_per_device
+from fleetlens.sources.tables import DailyTable, replace_folder
+
+_COLUMNS = ["deviceid", "servertime", "id", "type", DAY_COLUMN]
+
+
+def log_from(log: DailyTable, first_day: date) -> DataFrame:
+    """All that the daily rule needs from ``first_day`` on: those days' events and the statuses before them."""
+    days = log.days()
+    recent = log.read(day for day in days if day >= first_day)
+    return recent.unionByName(_last_statuses(log, [day for day in days if day < first_day]), allowMissingColumns=True)
+
+
+def _last_statuses(log: DailyTable, days: list[date]) -> DataFrame:
+    folder, nothing = log.folder / "_last_statuses", log.read(days=[]).select(_COLUMNS)
+    digest, names = hashlib.sha256(), []
+    for day in days:
+        digest.update(f"{day}{log.files_of(day)}".encode())
+        names.append(f"{day}-{digest.hexdigest()[:20]}")
+
+    def stored(day_count: int) -> DataFrame:
+        if not day_count:
+            return nothing
+        return log.spark.read.schema(nothing.schema).parquet((folder / names[day_count - 1]).path)
+
+    existing = set(folder.names())
+    covered = max((count for count, name in enumerate(names, start=1) if name in existing), default=0)
+    if covered < len(days):
+        statuses = latest_per_device(log.read(days[covered:]).where(is_status()).select(_COLUMNS).union(stored(covered)))
+        replace_folder(folder, names[-1], lambda target: statuses.write.parquet(target.path))
+    return stored(len(days))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.plans.analysis import analyse_run, is_active, members_of, reset_work_list
+from fleetlens.plans.carry_over import log_from
 from fleetlens.plans.extract import extract_window
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, mark_done, read_runs
 from fleetlens.plans.nightly import start_warehouse
@@ -41,13 +42,13 @@ def catch_up(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFram
         if EXTRACT in run.waiting:
             events = extract_window(inputs, warehouse.log, run).count()
             mark_done(warehouse.ledger, run, EXTRACT)
-        log = warehouse.log.read()
         if ANALYSIS in run.waiting:
+            log = log_from(warehouse.log, run.day)
             written = warehouse.analysis.replace(analyse_run(log, members, run), days=[run.day])
             rows, seconds = written.agg(F.count("*"), F.zeroifnull(F.sum("offline_duration"))).first()
             mark_done(warehouse.ledger, run, ANALYSIS)
         if REPORT in run.waiting:
-            loads = load_reports(warehouse.analysis.read(), log, fleet, warehouse)
+            loads = load_reports(warehouse.analysis.read(), warehouse.log.read(), fleet, warehouse)
             report_rows, alarms = loads.visibility.count(), loads.safety.count()
             mark_done(warehouse.ledger, run, REPORT)
         summary.append((run.id, run.day, events, rows, seconds, report_rows, alarms))

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.events import as_log_rows
-from fleetlens.plans.extract import append_new_events
+from fleetlens.plans.extract import append_new_events, not_yet_logged
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
 from fleetlens.sources.database import Database
@@ -20,7 +19,9 @@ def load_from_database(
     database: Database, start: datetime, end: datetime, warehouse: Warehouse, readers: int = 8
 ) -> DataFrame:
     """Append the source's events from ``start`` to ``end``, both inclusive; return the appended rows."""
-    return append_new_events(warehouse.log, database.read_log_rows(warehouse.spark, start, end, readers))
+    # The source is asked once; a task that is repeated later reads this copy and sees the same rows.
+    fetched = materialize(database.read_log_rows(warehouse.spark, start, end, readers))
+    return warehouse.log.append(not_yet_logged(fetched, warehouse.log)).select(schemas.LOG.names)
 
 
 def load_from_dumps(events_csv: str, positions_json: str, warehouse: Warehouse) -> DataFrame:
@@ -44,4 +45,4 @@ def load_from_dumps(events_csv: str, positions_json: str, warehouse: Warehouse)
     for path, records in ((events_csv, events), (positions_json, positions)):
         rejected = rejected.union(records.where(~readable).select(F.lit(path), RAW_RECORD))
     rejects.replace(rejected)
-    return append_new_events(warehouse.log, as_log_rows(events.where(readable), positions.where(readable)))
+    return append_new_events(warehouse.log, events.where(readable), positions.where(readable))

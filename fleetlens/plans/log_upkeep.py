@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import day_of, wall_clock
 from fleetlens.operators.events import DAY_COLUMN, as_log_rows, is_status, latest_per_device, logged_day
-from fleetlens.operators.joins import without_known_ids
+from fleetlens.operators.joins import in_id_range_of, without_known_ids
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs
@@ -22,7 +22,7 @@ class EventsLost(RuntimeError):
 
 
 def without_copies(log: DataFrame) -> DataFrame:
-    return log.select(_COLUMNS).dropDuplicates(["id"])
+    return log.select(_COLUMNS).distinct()
 
 
 def merge_events(log: DailyTable, incoming: DataFrame) -> DataFrame:
@@ -30,12 +30,12 @@ def merge_events(log: DailyTable, incoming: DataFrame) -> DataFrame:
 
     Only days that gain, lose or change an event are rewritten.
     """
-    stored = log.read().select("id", F.struct(*_COLUMNS).alias("stored"))
+    stored = in_id_range_of(incoming, log.read()).select("id", F.struct(*_COLUMNS).alias("stored"))
     changes = materialize(
         incoming.join(stored, "id", "left")
         .where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored")))
         .select(*_COLUMNS, F.col("stored.servertime").alias("stored_time"))
-        .dropDuplicates(["id"])
+        .distinct()
     )
     touched = distinct_days(changes, day_of("servertime"), day_of("stored_time"))
     unchanged = log.read(touched).join(changes, "id", "left_anti")

@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 
 from fleetlens.plans.analysis import analysis_stage, reset_work_list
+from fleetlens.plans.carry_over import log_from
 from fleetlens.plans.extract import extract_stage
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, Stage, open_window, read_runs
 from fleetlens.plans.progress import OnStep, Step, log_step
@@ -64,13 +65,19 @@ def run_nightly(
     warehouse = start_warehouse(inputs, warehouse_dir)
     fleet = warehouse.fleet(inputs)
 
+    def analyse() -> None:
+        log = log_from(warehouse.log, run_date - timedelta(days=1))
+        analysis_stage(log, fleet, warehouse, companies_per_write, on_step)
+
+    def report() -> ReportLoads:
+        return report_stage(warehouse.analysis.read(), warehouse.log.read(), fleet, warehouse, on_step)
+
     waiting = retries.run("opening", lambda: _open_or_resume(inputs, warehouse, run_date, on_step))
     if EXTRACT in waiting:
         retries.run(EXTRACT.name, lambda: extract_stage(inputs, warehouse, on_step))
-    log = warehouse.log.read()
     if ANALYSIS in waiting:
-        retries.run(ANALYSIS.name, lambda: analysis_stage(log, fleet, warehouse, companies_per_write, on_step))
-    return retries.run(REPORT.name, lambda: report_stage(warehouse.analysis.read(), log, fleet, warehouse, on_step))
+        retries.run(ANALYSIS.name, analyse)
+    return retries.run(REPORT.name, report)
 
 
 def _open_or_resume(inputs: Inputs, warehouse: Warehouse, run_date: date, on_step: OnStep) -> tuple[Stage, ...]:

@@ -120,22 +120,27 @@ def silent_devices(spark: SparkSession, data_dir: str, days: int = 3) -> DataFra
 
 
 def event_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which top-level JSON keys, with which kinds of value, each event type carries."""
+    """Which top-level JSON keys, with which kinds of value, each event type carries.
+
+    A tracker sends the same few texts over and over, so equal texts are counted first and parsed once.
+    """
     members = F.col("members")
     without_keys = (
         F.when(F.col("attributes").isNull(), "absent").when(members.isNull(), "unreadable").otherwise("no_keys")
     )
     return (
         Inputs(spark, data_dir)
-        .log.withColumn("members", member_kinds("attributes"))
-        .select("*", F.inline_outer(members).alias("attribute_key", "kind"))
-        .select("type", "attribute_key", F.coalesce("kind", without_keys).alias("value_kind"), "id", "deviceid", "servertime")
+        .log.select("id", "type", "deviceid", "servertime", "attributes")
         .distinct()
-        .groupBy("type", "attribute_key", "value_kind")
+        .groupBy("type", "deviceid", "attributes")
+        .agg(F.count("*").alias("events"), F.min("servertime").alias("first"), F.max("servertime").alias("last"))
+        .withColumn("members", member_kinds("attributes"))
+        .select("*", F.inline_outer(members).alias("attribute_key", "kind"))
+        .groupBy("type", "attribute_key", F.coalesce("kind", without_keys).alias("value_kind"))
         .agg(
-            F.count("*").alias("event_count"),
+            F.sum("events").alias("event_count"),
             F.count_distinct("deviceid").alias("devices"),
-            F.min("servertime").alias("first_seen_at"),
-            F.max("servertime").alias("last_seen_at"),
+            F.min("first").alias("first_seen_at"),
+            F.max("last").alias("last_seen_at"),
         )
     )

@@ -30,7 +30,7 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``; none if the folder does not exist."""
         entries = self._file_system.listStatus(self._handle) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
@@ -65,11 +65,13 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+    """Compute ``rows`` once into a new folder of the shared scratch space and read them back.
 
     This cuts the lineage, survives the loss of any executor and tells the optimizer the true size.
+    The folder made here is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    step = scratch_folder(spark, "step")
+    rows.write.mode("errorifexists").parquet(step.path)
+    step._file_system.deleteOnExit(step._handle)
+    return spark.read.schema(rows.schema).parquet(step.path)

@@ -30,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
+        self.checkpoint = folder / "checkpoint"
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -43,13 +44,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
+    def has_finished_a_batch(self) -> bool:
+        return any(name.isdigit() for name in (self.checkpoint / "commits").names())
+
     def start(self, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Without ``every`` it works off what has arrived and then stops."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         return (
             self.transform(feed)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .option("checkpointLocation", self.checkpoint.path)
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
             .start()

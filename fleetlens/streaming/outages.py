@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.attributes import alarm_name
 from fleetlens.functions.clock import clock_second, duration, time_at, wall_clock
-from fleetlens.operators.events import ALARM, POWER_CUT, SIGNAL_LOST, is_status, latest_per_device, status_events
+from fleetlens.operators.events import SIGNAL_LOST, is_power_cut, is_status, latest_per_device, status_events
 from fleetlens.operators.fleet import Fleet
 from fleetlens.operators.offline import analyse_devices
 from fleetlens.operators.outages import find_outages
@@ -16,10 +15,6 @@ from fleetlens.sources.folders import Folder, materialize
 from fleetlens.streaming.day_ordered import DayOrderedJob, Outcome, Progress
 
 
-def _is_power_cut() -> Column:
-    return (F.col("type") == ALARM) & (alarm_name("attributes") == POWER_CUT)
-
-
 class DailyOffline(DayOrderedJob):
     """The daily rule on the stream: fleet device-days with offline time or a power cut.
 
@@ -34,7 +29,7 @@ class DailyOffline(DayOrderedJob):
         self.devices = materialize(fleet.members("deviceid"))
 
     def relevant_events(self, log: DataFrame) -> DataFrame:
-        relevant = F.col("deviceid").isNotNull() & (is_status() | _is_power_cut())
+        relevant = F.col("deviceid").isNotNull() & (is_status() | is_power_cut())
         return log.where(relevant).select("deviceid", "servertime", "id", "type", "attributes")
 
     def advance(self, events: DataFrame, progress: Progress) -> Outcome:
@@ -95,7 +90,7 @@ class PowerCutFollowUps(DayOrderedJob):
         self.within = within
 
     def relevant_events(self, log: DataFrame) -> DataFrame:
-        relevant = F.col("deviceid").isNotNull() & ((F.col("type") == SIGNAL_LOST) | _is_power_cut())
+        relevant = F.col("deviceid").isNotNull() & ((F.col("type") == SIGNAL_LOST) | is_power_cut())
         return log.where(relevant).select("deviceid", "servertime", "id", "type")
 
     def advance(self, events: DataFrame, progress: Progress) -> Outcome:

@@ -112,6 +112,7 @@ class FlappingSessions(StreamJob):
 
     def read(self) -> DataFrame:
         closed = self.spark.read.schema(self._SCHEMA).parquet((self.folder / "sessions").make().path).drop("batch")
-        checkpoint = (self.folder / "checkpoint").path
-        state = self.spark.read.format("statestore").load(checkpoint)
-        return closed.union(state.select("value.*").drop("session_window")).where(F.col("losses") >= self.least_losses)
+        if not self.has_finished_a_batch():
+            return closed
+        running = self.spark.read.format("statestore").load(self.checkpoint.path).select("value.*")
+        return closed.union(running.drop("session_window")).where(F.col("losses") >= self.least_losses)
