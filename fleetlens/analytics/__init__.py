@@ -1 +1 @@
-"""Reports on an input folder. Every public function takes ``(spark, data_dir)`` and returns a DataFrame."""
+"""Reports on an input folder. Every public function takes ``(spark, source)`` and returns a DataFrame."""

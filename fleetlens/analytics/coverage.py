@@ -12,12 +12,12 @@ from fleetlens.operators.joins import attach
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 
-def movement_while_offline(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=1)) -> DataFrame:
+def movement_while_offline(spark: SparkSession, source: Source, within: timedelta = timedelta(hours=1)) -> DataFrame:
     """Closed outages with a fix shortly before and shortly after, and the distance between the two."""
-    log = Inputs(spark, data_dir).log
+    log = Inputs.of(spark, source).log
     fixes = position_fixes(log)
     closed = find_outages(log).dropna(subset="ended_at")
     vanished = with_nearest_event(closed, "started_at", fixes, "before", within).where(F.col("before").isNotNull())
@@ -40,7 +40,7 @@ def movement_while_offline(spark: SparkSession, data_dir: str, within: timedelta
 
 def dead_zone_regions(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     within: timedelta = timedelta(minutes=30),
     cells_per_degree: int = 128,
     least_devices: int = 3,
@@ -50,7 +50,7 @@ def dead_zone_regions(
     An outage lies where its device was last seen. One tracker failing in a place proves nothing about
     the place, hence ``least_devices``.
     """
-    log = Inputs(spark, data_dir).log
+    log = Inputs.of(spark, source).log
     # Cells are numbered row by row, with a spare column so that no row touches the next.
     row_length = 360 * cells_per_degree + 2
     cells = materialize(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import day_of
 from fleetlens.operators.events import DayRange, status_events
 from fleetlens.operators.offline import cuts_in_windows, device_days, offline_days
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 
 def fleet_offline_days(inputs: Inputs) -> DataFrame:
@@ -14,14 +14,14 @@ def fleet_offline_days(inputs: Inputs) -> DataFrame:
     return offline_days(inputs.log, inputs.fleet.members("deviceid"), DayRange.covering(inputs.log))
 
 
-def fleet_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_members(spark: SparkSession, source: Source) -> DataFrame:
     """Registered devices with their vehicles, owners and zones, for all companies."""
-    return Inputs(spark, data_dir).fleet.members()
+    return Inputs.of(spark, source).fleet.members()
 
 
-def last_status_before(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_status_before(spark: SparkSession, source: Source) -> DataFrame:
     """For every fleet device and logged day, its latest status event strictly before that midnight."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return device_days(inputs.log, inputs.fleet.members("deviceid"), DayRange.covering(inputs.log)).select(
         "deviceid",
         "report_date",
@@ -31,9 +31,9 @@ def last_status_before(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def offline_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_components(spark: SparkSession, source: Source) -> DataFrame:
     """Each fleet device-day's offline seconds, split into the four parts of the daily rule."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     counts = status_events(inputs.log).distinct().groupBy("deviceid", day_of("servertime").alias("report_date")).count()
     return (
         fleet_offline_days(inputs)
@@ -51,10 +51,10 @@ def offline_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def offline_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_rule_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Per device-day with any time offline, the seconds that the daily rule does not count."""
     return (
-        fleet_offline_days(Inputs(spark, data_dir))
+        fleet_offline_days(Inputs.of(spark, source))
         .where(F.col("actual_seconds") > 0)
         .select(
             "deviceid",
@@ -66,9 +66,9 @@ def offline_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def power_cut_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_cut_days(spark: SparkSession, source: Source) -> DataFrame:
     """Power-cut alarms per company, device and daily window, to find trackers that get unplugged."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     per_device = (
         cuts_in_windows(inputs.log)
         .distinct()

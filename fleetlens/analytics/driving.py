@@ -14,12 +14,12 @@ from fleetlens.operators.events import HARSH_COUNTS, harsh_alarms, harsh_counts,
 from fleetlens.operators.joins import attach
 from fleetlens.operators.ranking import with_rank
 from fleetlens.operators.sequences import sessions
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 
-def harsh_driving_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def harsh_driving_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's weekly league table of harsh alarms per 100 hours in which a tracker was visible."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     device_week = ["deviceid", "week_start"]
     counts = (
         harsh_alarms(inputs.log, "deviceid", week_start(day_of("servertime")).alias("week_start"))
@@ -42,10 +42,10 @@ def harsh_driving_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harsh_driving_bursts(
-    spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=5), least_alarms: int = 3
+    spark: SparkSession, source: Source, gap: timedelta = timedelta(minutes=5), least_alarms: int = 3
 ) -> DataFrame:
     """Episodes of reckless driving: runs of a device's harsh alarms no more than ``gap`` apart."""
-    alarms = harsh_alarms(Inputs(spark, data_dir).log.where(F.col("deviceid").isNotNull()), "deviceid", "servertime")
+    alarms = harsh_alarms(Inputs.of(spark, source).log.where(F.col("deviceid").isNotNull()), "deviceid", "servertime")
     return (
         sessions(alarms, gap, F.count("*").alias("alarms"), *harsh_counts())
         .where(F.col("alarms") >= least_alarms)
@@ -54,11 +54,11 @@ def harsh_driving_bursts(
 
 
 def harsh_driving_heat_map(
-    spark: SparkSession, data_dir: str, cells_per_degree: tuple[int, ...] = (2, 16, 128)
+    spark: SparkSession, source: Source, cells_per_degree: tuple[int, ...] = (2, 16, 128)
 ) -> DataFrame:
     """Harsh alarms on a map grid at several zoom levels, each cell with its most frequent address."""
     cell, zoom = ["cells_per_degree", "cell_y", "cell_x"], F.col("cells_per_degree")
-    placed = Inputs(spark, data_dir).log.where(has_fix())
+    placed = Inputs.of(spark, source).log.where(has_fix())
     alarms = (
         harsh_alarms(placed, "deviceid", "address", "event_latitude", "event_longitude")
         .withColumn("cells_per_degree", F.explode(F.lit(list(cells_per_degree))))
@@ -72,13 +72,13 @@ def harsh_driving_heat_map(
     return counts.join(addresses, cell)
 
 
-def frequent_alarm_addresses(spark: SparkSession, data_dir: str, least_share: float = 0.002) -> DataFrame:
+def frequent_alarm_addresses(spark: SparkSession, source: Source, least_share: float = 0.002) -> DataFrame:
     """Addresses with at least ``least_share`` of all harsh alarms, ignoring case and outer spaces.
 
     The counts are exact: removing copies takes a shuffle anyway, and counting adds only partial sums.
     """
     counts = (
-        harsh_alarms(Inputs(spark, data_dir).log, F.lower(F.trim("address")).alias("address_key"))
+        harsh_alarms(Inputs.of(spark, source).log, F.lower(F.trim("address")).alias("address_key"))
         .where(F.col("address_key") != "")
         .groupBy("address_key")
         .agg(F.count("*").alias("estimated_alarms"))
@@ -89,11 +89,11 @@ def frequent_alarm_addresses(spark: SparkSession, data_dir: str, least_share: fl
 
 
 def harsh_driving_black_spots(
-    spark: SparkSession, data_dir: str, metres: float = 100, least_alarms: int = 5
+    spark: SparkSession, source: Source, metres: float = 100, least_alarms: int = 5
 ) -> DataFrame:
     """Dangerous bends and junctions of any shape: harsh alarms clustered by density."""
     places = harsh_alarms(
-        Inputs(spark, data_dir).log.where(has_fix()),
+        Inputs.of(spark, source).log.where(has_fix()),
         F.col("event_latitude").alias("latitude"),
         F.col("event_longitude").alias("longitude"),
     )

@@ -12,22 +12,22 @@ from fleetlens.operators.joins import attach
 from fleetlens.operators.outages import find_outages, horizon_of
 from fleetlens.operators.overlap import overlap_groups
 from fleetlens.operators.sequences import split_by_day, with_nearest_event
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
 
 _WEEK_HOURS = 168
 
 
-def outage_intervals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def outage_intervals(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the table of whole outages, each from a loss of signal to its return."""
-    outages = find_outages(Inputs(spark, data_dir).log).drop("start_second", "end_second")
+    outages = find_outages(Inputs.of(spark, source).log).drop("start_second", "end_second")
     return SnapshotTable(Warehouse(spark, warehouse_dir).folder / "outages", outages.schema).replace(outages)
 
 
-def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """Availability, mean time between outages and mean time to recover, since each first status event."""
-    log = Inputs(spark, data_dir).log
+    log = Inputs.of(spark, source).log
     horizon = horizon_of(DayRange.covering(log))
     observed = (
         status_events(log)
@@ -59,12 +59,12 @@ def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def concurrent_offline_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrent_offline_peak(spark: SparkSession, source: Source) -> DataFrame:
     """Per company and day, the most trackers offline in the same second, and the first such second.
 
     Starts and ends are netted per second first, so a company-day is swept in at most 86401 steps.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     days = DayRange.covering(inputs.log)
     company_day = ["company_id", "report_date"]
     edges = F.array(
@@ -92,9 +92,9 @@ def concurrent_offline_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_offline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_offline_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Per company and hour of the week (weekday 1 is Sunday), seconds offline and outages begun."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     start, end, slot = F.col("start_second"), F.col("end_second"), F.col("slot")
 
     def slot_seconds_before(second: Column) -> Column:
@@ -129,10 +129,10 @@ def hourly_offline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mass_outage_incidents(
-    spark: SparkSession, data_dir: str, slot_minutes: int = 10, least_devices: int = 3, least_share: float = 0.25
+    spark: SparkSession, source: Source, slot_minutes: int = 10, least_devices: int = 3, least_share: float = 0.25
 ) -> DataFrame:
     """Time slots in which much of one depot lost signal, which points to the network, not the trackers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     depot, width = ["company_id", "sub_zone"], slot_minutes * MINUTE
     depots = inputs.fleet.depots()
     device_slots = (
@@ -155,9 +155,9 @@ def mass_outage_incidents(
     )
 
 
-def co_outage_groups(spark: SparkSession, data_dir: str, least_minutes: int = 3) -> DataFrame:
+def co_outage_groups(spark: SparkSession, source: Source, least_minutes: int = 3) -> DataFrame:
     """Groups of trackers that share a depot and keep losing signal in the same minutes."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     member = F.col("deviceid").alias("member")
     depots = inputs.fleet.depots().select(member, F.concat_ws(":", "company_id", "sub_zone").alias("group"))
     minutes = find_outages(inputs.log).select(member, slot_of("started_at", MINUTE).alias("item"))
@@ -167,10 +167,10 @@ def co_outage_groups(spark: SparkSession, data_dir: str, least_minutes: int = 3)
 
 
 def power_cut_outage_attribution(
-    spark: SparkSession, data_dir: str, within: timedelta = timedelta(minutes=15)
+    spark: SparkSession, source: Source, within: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """Each outage with the power cut that shortly preceded it, if any, which may mean tampering."""
-    log = Inputs(spark, data_dir).log
+    log = Inputs.of(spark, source).log
     return with_nearest_event(find_outages(log), "started_at", power_cuts(log), "cut", within).select(
         "start_id",
         "deviceid",
@@ -182,12 +182,12 @@ def power_cut_outage_attribution(
     )
 
 
-def outage_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_recovery_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Per company, the Kaplan-Meier chance that an outage is not over after so many minutes.
 
     Open outages count as at risk for as long as they have lasted.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     company = Window.partitionBy("company_id")
     return (
         inputs.fleet.per_company(find_outages(inputs.log))
@@ -203,12 +203,12 @@ def outage_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def outage_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def outage_duration_quantiles(spark: SparkSession, source: Source, accuracy: int = 10_000) -> DataFrame:
     """Percentiles of closed outages' lengths per company, by week and (null week) overall.
 
     They come from mergeable summaries and are off by at most ``1 / accuracy`` in rank.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     percents, keys = (50, 90, 99), ["company_id", "week_start"]
     quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], accuracy)
     return (

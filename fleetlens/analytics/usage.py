@@ -11,7 +11,7 @@ from fleetlens.operators.outages import find_outages, with_offline_seconds
 from fleetlens.operators.sequences import split_by_day, with_next_event
 from fleetlens.operators.vehicles import retired_vehicles
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
 
@@ -34,9 +34,9 @@ def _stays(log: DataFrame, opening: str, closing: str, *more_keys: str) -> DataF
     )
 
 
-def vehicle_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_utilization_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Trips begun and engine-on time per tracker and day; a trip runs from ignition on to off."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     trips = _stays(inputs.log, IGNITION_ON, IGNITION_OFF).dropna(subset="closed_at")
     per_device = (
         split_by_day(trips)
@@ -54,9 +54,9 @@ def vehicle_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def geofence_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Each geofence entry with its exit, the time spent inside and how much of that was offline."""
-    log = Inputs(spark, data_dir).log
+    log = Inputs.of(spark, source).log
     visits = _stays(log.where(F.col("geofenceid").isNotNull()), GEOFENCE_ENTER, GEOFENCE_EXIT, "geofenceid")
     return with_offline_seconds(visits, find_outages(log)).select(
         F.col("id").alias("enter_id"),
@@ -69,9 +69,9 @@ def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retired_vehicle_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def retired_vehicle_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Retired vehicles with the events and engine starts that their trackers have logged since."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     vehicle = ["vehicle_id", "company_id", "retired_at"]
     trackers = materialize(
         attach(retired_vehicles(inputs.vehicle_updates), inputs.fleet.device_map.distinct(), ["vehicle_id"], "left")
@@ -116,13 +116,13 @@ def _activity_since(log: DataFrame, retirements: DataFrame) -> DataFrame:
     return totals(later_days.unionByName(same_day), "deviceid", "retired_at")
 
 
-def distinct_reporting_devices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def distinct_reporting_devices(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated number of different trackers that reported, per company and day, week and month.
 
     One HyperLogLog sketch per company and day is published; longer periods merge those sketches and
     never go back to the log.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     reporting = inputs.log.select("deviceid", day_of("servertime").alias("day")).distinct()
     sketches = (
         inputs.fleet.per_company(reporting)

@@ -11,22 +11,22 @@ from fleetlens.operators.history import clean_device_days, company_days, days_ba
 from fleetlens.operators.joins import attach
 from fleetlens.operators.report import chronic_devices, listings, unranked_visibility_rows
 from fleetlens.operators.vehicles import newest_records
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
 
-def calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The reports' date dimension, for every day that is stored or logged."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     days = inputs.history.select("report_date").union(inputs.log.select(day_of("servertime")))
     return days.distinct().withColumns(calendar_columns("report_date"))
 
 
-def chronic_full_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronic_full_loss(spark: SparkSession, source: Source) -> DataFrame:
     """Devices that the report counts as repeatedly lost for a whole day, beside their true lost days."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     return chronic_devices(inputs.history, listings(inputs.fleet))
 
 
@@ -43,13 +43,13 @@ def _device_months(history: DataFrame, *more_keys: str) -> DataFrame:
     )
 
 
-def visibility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def visibility_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly visibility at three levels: per company and zone, per company, and for everyone."""
     keys = ["month_start", "company_id", "zone"]
     sums = ["device_days", "offline_seconds", "full_loss_days", "power_cut_days"]
     level = F.when(F.grouping("zone") == 0, "zone").when(F.grouping("company_id") == 0, "company").otherwise("all")
     return (
-        _device_months(Inputs(spark, data_dir).history, "zone")
+        _device_months(Inputs.of(spark, source).history, "zone")
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
             level.alias("level"),
@@ -61,9 +61,9 @@ def visibility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_visibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_visibility_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The report by week of the month: mean visibility on Sundays beside that on other days."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     sunday = F.col("is_sunday") == SUNDAY_LABEL
     return (
         unranked_visibility_rows(inputs.history, inputs.fleet)
@@ -79,9 +79,9 @@ def weekly_visibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def worst_vehicles(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def worst_vehicles(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The repair list: each company's trackers with the most time offline, month by month."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     device = ["company_id", "deviceid"]
     plates = inputs.fleet.members().groupBy(device).agg(F.min("registration_num").alias("registration_num"))
     # Spark applies the limit on this window before its shuffle, so a large company is no burden.
@@ -104,9 +104,9 @@ def worst_vehicles(spark: SparkSession, data_dir: str, places: int = 10) -> Data
     )
 
 
-def full_loss_streaks(spark: SparkSession, data_dir: str, least_days: int = 2) -> DataFrame:
+def full_loss_streaks(spark: SparkSession, source: Source, least_days: int = 2) -> DataFrame:
     """Runs of consecutive days on which a tracker was wholly lost, and whether a power cut began them."""
-    history = Inputs(spark, data_dir).history
+    history = Inputs.of(spark, source).history
     _, newest_day = DayRange.covering(history, "report_date").literals()
     lost, cut = F.col("offline_duration") == DAY, F.col("power_cut") == 1
     timeline = Window.partitionBy("deviceid").orderBy(F.unix_date("report_date"))
@@ -130,14 +130,14 @@ def full_loss_streaks(spark: SparkSession, data_dir: str, least_days: int = 2) -
     )
 
 
-def rolling_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_visibility(spark: SparkSession, source: Source) -> DataFrame:
     """Each device-day's visibility over the trailing seven days, and its change on the seven before."""
     this_week, last_week = days_back(6, 0), days_back(13, 7)
     current, previous = (
         visibility_over(F.sum("seconds").over(week), F.count("*").over(week)) for week in (this_week, last_week)
     )
     return (
-        clean_device_days(Inputs(spark, data_dir).history)
+        clean_device_days(Inputs.of(spark, source).history)
         .select(
             "company_id",
             "deviceid",
@@ -150,7 +150,7 @@ def rolling_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def company_visibility_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+def company_visibility_anomalies(spark: SparkSession, source: Source, threshold: float = 3.5) -> DataFrame:
     """Score each company-day against the company's other days of its kind (Sundays or the rest).
 
     Medians are used throughout, so that a few bad days cannot hide behind their own effect.
@@ -158,7 +158,7 @@ def company_visibility_anomalies(spark: SparkSession, data_dir: str, threshold:
     peers = Window.partitionBy("company_id", is_sunday("report_date"))
     excess = F.col("mean_offline") - F.col("usual_offline")
     return (
-        company_days(Inputs(spark, data_dir).history)
+        company_days(Inputs.of(spark, source).history)
         .drop("device_days")
         .withColumn("usual_offline", F.median("mean_offline").over(peers))
         .withColumn("spread", F.median(F.abs(excess)).over(peers))
@@ -167,7 +167,7 @@ def company_visibility_anomalies(spark: SparkSession, data_dir: str, threshold:
     )
 
 
-def device_visibility_trend(spark: SparkSession, data_dir: str, least_days: int = 14) -> DataFrame:
+def device_visibility_trend(spark: SparkSession, source: Source, least_days: int = 14) -> DataFrame:
     """The least-squares line through each tracker's daily offline seconds, to find those wearing out."""
     day, seconds = F.unix_date("report_date").cast("long"), F.col("seconds")
 
@@ -178,7 +178,7 @@ def device_visibility_trend(spark: SparkSession, data_dir: str, least_days: int
 
     both, along_days, along_seconds = co_moment(day, seconds), co_moment(day, day), co_moment(seconds, seconds)
     return (
-        clean_device_days(Inputs(spark, data_dir).history)
+        clean_device_days(Inputs.of(spark, source).history)
         .groupBy("company_id", "deviceid")
         .agg(
             F.count("*").cast("int").alias("days"),
@@ -190,9 +190,9 @@ def device_visibility_trend(spark: SparkSession, data_dir: str, least_days: int
     )
 
 
-def visibility_by_historic_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def visibility_by_historic_zone(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly offline time under the zone and depot that each vehicle had on the day itself."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     vehicles = inputs.fleet.device_map.groupBy("deviceid").agg(F.min("vehicle_id").alias("vehicle_id"))
     days = (
         clean_device_days(inputs.history)

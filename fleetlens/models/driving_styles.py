@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.events import HARSH_COUNTS, harsh_alarms, harsh_counts
 from fleetlens.session import side_by_side
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 _SHARES = ("acceleration_share", "braking_share", "cornering_share")
 # Mixes are counted in cells of one percent, of which there are about 5000 whatever the fleet's size.
@@ -18,10 +18,10 @@ _CELLS_PER_SHARE = 100
 _SEEDS = (1, 2, 3, 4)
 
 
-def driving_style_segments(spark: SparkSession, data_dir: str, styles: int = 4, least_alarms: int = 10) -> DataFrame:
+def driving_style_segments(spark: SparkSession, source: Source, styles: int = 4, least_alarms: int = 10) -> DataFrame:
     """Each tracker's shares of the three harsh alarms, its ``segment`` and its ``distance`` from its mean."""
     points = materialize(
-        harsh_alarms(Inputs(spark, data_dir).log.where(F.col("deviceid").isNotNull()), "deviceid")
+        harsh_alarms(Inputs.of(spark, source).log.where(F.col("deviceid").isNotNull()), "deviceid")
         .groupBy("deviceid")
         .agg(F.count("*").alias("alarms"), *harsh_counts())
         .where(F.col("alarms") >= least_alarms)

@@ -9,11 +9,11 @@ from fleetlens.functions.calendar import week_start
 from fleetlens.functions.visibility import visibility_over
 from fleetlens.operators.history import company_days
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 
 def company_visibility_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 12, 28), half_life_days: float = 5
+    spark: SparkSession, source: Source, first_day: date = date(2025, 12, 28), half_life_days: float = 5
 ) -> DataFrame:
     """Forecast visibility beside the actual one, for the stored company-days from ``first_day`` on.
 
@@ -22,7 +22,7 @@ def company_visibility_forecast(
     with a network failure do not distort them. A new company starts at everyone's level.
     """
     days = materialize(
-        company_days(Inputs(spark, data_dir).history).withColumns(
+        company_days(Inputs.of(spark, source).history).withColumns(
             {
                 "actual_visibility": visibility_over("mean_offline", F.lit(1)),
                 "ahead": F.date_diff("report_date", F.lit(first_day)),

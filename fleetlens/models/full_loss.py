@@ -10,10 +10,10 @@ from fleetlens.functions.clock import DAY
 from fleetlens.models.logistic import fit_probability, in_steps
 from fleetlens.operators.history import clean_device_days, days_back
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 
-def full_loss_prediction(spark: SparkSession, data_dir: str, first_day: date = date(2025, 12, 28)) -> DataFrame:
+def full_loss_prediction(spark: SparkSession, source: Source, first_day: date = date(2025, 12, 28)) -> DataFrame:
     """The predicted chance of a full-day loss beside the outcome, for device-days from ``first_day`` on.
 
     The model learns from the days before ``first_day``. A day is predicted only if the day before it is
@@ -34,7 +34,7 @@ def full_loss_prediction(spark: SparkSession, data_dir: str, first_day: date = d
     }
     columns = ["company_id", "deviceid", "report_date", "full_loss"]
     cases = materialize(
-        clean_device_days(Inputs(spark, data_dir).history)
+        clean_device_days(Inputs.of(spark, source).history)
         .withColumns({"full_loss": lost, **features})
         .dropna(subset="lost_yesterday")
         .select(*columns, *features)

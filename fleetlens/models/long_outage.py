@@ -13,21 +13,21 @@ from fleetlens.operators.joins import attach
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 _EVENING_HOUR = 18
 _CUT_REACH = timedelta(minutes=15)
 
 
 def long_outage_prediction(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2026, 2, 1), long: timedelta = timedelta(hours=1)
+    spark: SparkSession, source: Source, since: datetime = datetime(2026, 2, 1), long: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """The predicted chance of lasting at least ``long`` beside the outcome, for outages from ``since`` on.
 
     ``is_long`` is null for an open outage that is still shorter. The model learns from the outages
     whose outcome was known at ``since``, and sees nothing that happened after an outage's start.
     """
-    log = Inputs(spark, data_dir).log
+    log = Inputs.of(spark, source).log
     is_long = F.when(F.col("seconds") >= long.total_seconds(), 1).when(F.col("ended_at").isNotNull(), 0)
     columns = ["start_id", "deviceid", "started_at", "is_long"]
     outages = materialize(

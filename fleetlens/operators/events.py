@@ -1,7 +1,7 @@
 """Event vocabulary, and the selections from the log that the analyses start with."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,9 @@ class DayRange(NamedTuple):
         """From the earliest to the latest value of a time or date column."""
         return cls(*rows.agg(day_of(F.min(column)), day_of(F.max(column))).first())
 
+    def dates(self) -> list[date]:
+        return [self.first + timedelta(day) for day in range((self.last - self.first).days + 1)] if self.first else []
+
     def literals(self) -> tuple[Column, Column]:
         return F.lit(self.first).cast("date"), F.lit(self.last).cast("date")
 

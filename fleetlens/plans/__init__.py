@@ -1,5 +1,5 @@
 """Jobs that change the warehouse: the nightly stages, their recovery, and the upkeep around them.
 
 Each module has the job itself, which takes a :class:`~fleetlens.sources.warehouse.Warehouse`, and
-where it makes sense a function of ``(spark, data_dir)`` that runs it on a copy of an input folder.
+where it makes sense a function of ``(spark, source)`` that runs it on a copy of an input folder.
 """

@@ -11,7 +11,7 @@ from fleetlens.operators.offline import analysis_rows
 from fleetlens.plans.ledger import ANALYSIS, Run, mark_done, next_run
 from fleetlens.plans.progress import OnStep, Step, log_step
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
 
@@ -79,8 +79,8 @@ def analysis_stage(
     return warehouse.analysis.read([run.day]).where(F.col("company_id").isin(company_ids))
 
 
-def visibility_loss_analysis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def visibility_loss_analysis(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Run the analysis stage on a copy of the given ledger and work list, and return the written rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     warehouse = Warehouse(spark, warehouse_dir).start_from(ledger=inputs.ledger, companies=inputs.companies)
     return analysis_stage(inputs.log, inputs.fleet, warehouse)

@@ -12,7 +12,7 @@ from fleetlens.operators.offline import analyse_devices, analysis_rows
 from fleetlens.plans.analysis import is_active, is_waiting, members_of
 from fleetlens.plans.ledger import window_length
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import DailyTable, distinct_days
 from fleetlens.sources.warehouse import Warehouse
 
@@ -20,14 +20,14 @@ _KEY = ["company_id", "report_date", "deviceid", "zone"]
 _MEASURES = ("offline_duration", "power_cut")
 
 
-def backfill(inputs: Inputs, log: DataFrame, warehouse: Warehouse, days: DayRange | None = None) -> DataFrame:
+def backfill(inputs: Inputs, analysis: DailyTable, days: DayRange | None = None) -> DataFrame:
     """Analyse ``days`` (default: all logged days) for all active companies in one pass over the log.
 
-    The analysis table's rows for those days are replaced; its other days stay.
+    The analysis table's rows for those days are replaced and returned; its other days stay.
     """
-    members = members_of(warehouse.fleet(inputs), inputs.companies.where(is_active()))
-    rows = analysis_rows(log, members, days or DayRange.covering(log), window_length(inputs.settings))
-    return warehouse.analysis.replace(rows)
+    days = days or DayRange.covering(inputs.log)
+    members = members_of(inputs.fleet, inputs.companies.where(is_active()))
+    return analysis.replace(analysis_rows(inputs.log, members, days, window_length(inputs.settings)), days.dates())
 
 
 def late_events(events: DataFrame, log: DataFrame, days: DayRange) -> DataFrame:
@@ -81,26 +81,25 @@ def take_in_late_events(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return corrections
 
 
-def visibility_loss_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def visibility_loss_backfill(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the analysis table for every day of the given log, and return the written rows."""
-    inputs = Inputs(spark, data_dir)
-    return backfill(inputs, inputs.log, Warehouse(spark, warehouse_dir))
+    return backfill(Inputs.of(spark, source), Warehouse(spark, warehouse_dir).analysis)
 
 
-def late_event_restatement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def late_event_restatement(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Analyse the given log, correct the result for the source's late events and return the corrections."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    inputs, warehouse = Inputs.of(spark, source), Warehouse(spark, warehouse_dir)
     days = DayRange.covering(inputs.log)
-    backfill(inputs, inputs.log, warehouse, days)
+    backfill(inputs, warehouse.analysis, days)
     late = materialize(late_events(inputs.events, inputs.log, days))
     return restate(inputs.log, late, days, window_length(inputs.settings), warehouse.analysis)
 
 
 def pending_company_days(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 11, 9), last: date = date(2026, 2, 7)
+    spark: SparkSession, source: Source, first: date = date(2025, 11, 9), last: date = date(2026, 2, 7)
 ) -> DataFrame:
     """A backfill's work list: waiting companies' days without any analysis row, with the fleet's size."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     days = DayRange(first, last)
     done = inputs.history.where(F.col("report_date").between(first, last)).select("company_id", "report_date")
     return (

@@ -11,7 +11,7 @@ from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, mark_done, read_ru
 from fleetlens.plans.nightly import start_warehouse
 from fleetlens.plans.reports import load_reports
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import small_frame
 
 _COUNTS = ("events_appended", "analysis_rows", "offline_seconds", "report_rows_appended", "alarms_appended")
@@ -24,15 +24,15 @@ _SUMMARY = T.StructType(
 )
 
 
-def catch_up(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+def catch_up(spark: SparkSession, source: Source, warehouse_dir: str) -> DataFrame:
     """Run the waiting stages of every unfinished window in id order; one summary row per window.
 
     The work list's marks belong to no particular window, so each analysis covers all active
     companies and replaces its day.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     warehouse = start_warehouse(inputs, warehouse_dir)
-    fleet = warehouse.fleet(inputs)
+    fleet = warehouse.over(inputs).fleet
     members = materialize(members_of(fleet, warehouse.companies.read().where(is_active())))
     reset_work_list(warehouse.companies)
 

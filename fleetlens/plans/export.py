@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.plans.reports import visibility_report
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import Folder, output_folder
+from fleetlens.sources.inputs import Source
 from fleetlens.sources.tables import replace_folder
 from fleetlens.sources.text_files import csv_reader, csv_writer
 
@@ -46,6 +47,6 @@ def _manifest(delivered: DataFrame) -> DataFrame:
     )
 
 
-def company_report_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def company_report_export(spark: SparkSession, source: Source, export_dir: str | None = None) -> DataFrame:
     """Export the visibility report of all stored days, one folder per company and month."""
-    return export_report(visibility_report(spark, data_dir), output_folder(spark, export_dir, "export"))
+    return export_report(visibility_report(spark, source), output_folder(spark, export_dir, "export"))

@@ -10,7 +10,6 @@ from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
 from fleetlens.sources.database import Database
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.text_files import RAW_RECORD, read_csv_dump, read_json_dump
 from fleetlens.sources.warehouse import Warehouse
 
@@ -40,9 +39,8 @@ def load_from_dumps(events_csv: str, positions_json: str, warehouse: Warehouse)
     )
     readable = F.col(RAW_RECORD).isNull()
 
-    rejects = SnapshotTable(warehouse.folder / "rejected_records", schemas.REJECTED_RECORDS)
-    rejected = rejects.read().where(~F.col("dump").isin(events_csv, positions_json))
+    rejected = warehouse.rejected_records.read().where(~F.col("dump").isin(events_csv, positions_json))
     for path, records in ((events_csv, events), (positions_json, positions)):
         rejected = rejected.union(records.where(~readable).select(F.lit(path), RAW_RECORD))
-    rejects.replace(rejected)
+    warehouse.rejected_records.replace(rejected)
     return append_new_events(warehouse.log, events.where(readable), positions.where(readable))

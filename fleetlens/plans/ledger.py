@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.calendar import is_sunday
 from fleetlens.functions.clock import duration, midnight
 from fleetlens.operators.events import DayRange
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
 
@@ -134,22 +134,22 @@ def mark_done(ledger: SnapshotTable, run: Run, stage: Stage) -> None:
 
 
 def run_ledger_open(
-    spark: SparkSession, data_dir: str, run_date: date = date(2026, 2, 9), warehouse_dir: str | None = None
+    spark: SparkSession, source: Source, run_date: date = date(2026, 2, 9), warehouse_dir: str | None = None
 ) -> DataFrame:
     """Open the window of the day before ``run_date`` and return the restarted ledger."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     warehouse = Warehouse(spark, warehouse_dir).start_from(ledger=inputs.ledger)
     return open_window(warehouse.ledger, inputs.settings, run_date)
 
 
 def run_windows(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 11, 10), last: date = date(2026, 2, 16)
+    spark: SparkSession, source: Source, first: date = date(2025, 11, 10), last: date = date(2026, 2, 16)
 ) -> DataFrame:
     """The plan of a backfill: the windows and control rows of the run dates ``first`` to ``last``."""
-    return control_rows(Inputs(spark, data_dir).settings, DayRange(first, last))
+    return control_rows(Inputs.of(spark, source).settings, DayRange(first, last))
 
 
-def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Per report type and stage, the ledger row it would take next and the number of ``candidates``."""
     stages = [
         F.struct(
@@ -160,7 +160,7 @@ def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         for stage in STAGES
     ]
     return (
-        Inputs(spark, data_dir)
+        Inputs.of(spark, source)
         .ledger.select("report_type", F.struct("id", "start_date", "end_date").alias("run"), F.inline(F.array(*stages)))
         .where("is_candidate")
         .groupBy("report_type", "stage")

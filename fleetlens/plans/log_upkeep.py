@@ -10,7 +10,7 @@ from fleetlens.operators.events import DAY_COLUMN, as_log_rows, is_status, lates
 from fleetlens.operators.joins import in_id_range_of, without_known_ids
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import materialize
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import DailyTable, distinct_days
 from fleetlens.sources.warehouse import Warehouse
 
@@ -25,14 +25,16 @@ def without_copies(log: DataFrame) -> DataFrame:
     return log.select(_COLUMNS).distinct()
 
 
-def merge_events(log: DailyTable, incoming: DataFrame) -> DataFrame:
-    """Upsert log rows by id and return the ``id`` and ``action`` of those inserted or updated.
+def merge_events(log: DailyTable, events: DataFrame, positions: DataFrame) -> DataFrame:
+    """Upsert the source events that have a time; return ``id`` and ``action`` of the inserted and updated.
 
     Only days that gain, lose or change an event are rewritten.
     """
-    stored = in_id_range_of(incoming, log.read()).select("id", F.struct(*_COLUMNS).alias("stored"))
+    timed = events.where(F.col("eventtime").isNotNull())
+    stored = in_id_range_of(timed, log.read()).select("id", F.struct(*_COLUMNS).alias("stored"))
     changes = materialize(
-        incoming.join(stored, "id", "left")
+        as_log_rows(timed, positions)
+        .join(stored, "id", "left")
         .where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored")))
         .select(*_COLUMNS, F.col("stored.servertime").alias("stored_time"))
         .distinct()
@@ -87,21 +89,21 @@ def retain(log: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     return live.select("id", "type", "servertime", "deviceid", reason.alias("reason"))
 
 
-def event_log_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def event_log_merge(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Merge all timed source events into a copy of the given log; return it with each row's ``action``."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     log = Warehouse(spark, warehouse_dir).start_from(log=without_copies(inputs.log)).log
-    actions = merge_events(log, as_log_rows(inputs.events.where(F.col("eventtime").isNotNull()), inputs.positions))
+    actions = merge_events(log, inputs.events, inputs.positions)
     return log.read().select(_COLUMNS).join(actions, "id", "left").fillna({"action": "kept"})
 
 
-def log_compaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def log_compaction(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Write the given log by day without its copies, and return what that removed from each day."""
-    return compact(Inputs(spark, data_dir).log, Warehouse(spark, warehouse_dir).log)
+    return compact(Inputs.of(spark, source).log, Warehouse(spark, warehouse_dir).log)
 
 
 def log_retention(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 1, 25), warehouse_dir: str | None = None
+    spark: SparkSession, source: Source, cutoff: datetime = datetime(2026, 1, 25), warehouse_dir: str | None = None
 ) -> DataFrame:
     """Divide the given log into an archive and a live log; return the live events and why they stay."""
-    return retain(Inputs(spark, data_dir).log, cutoff, Warehouse(spark, warehouse_dir))
+    return retain(Inputs.of(spark, source).log, cutoff, Warehouse(spark, warehouse_dir))

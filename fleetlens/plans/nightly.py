@@ -15,7 +15,7 @@ from fleetlens.plans.extract import extract_stage
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, Stage, open_window, read_runs
 from fleetlens.plans.progress import OnStep, Step, log_step
 from fleetlens.plans.reports import ReportLoads, report_stage
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.warehouse import Warehouse
 
 _logger = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def start_warehouse(inputs: Inputs, warehouse_dir: str) -> Warehouse:
 def run_nightly(
     spark: SparkSession,
     run_date: date,
-    data_dir: str,
+    source: Source,
     warehouse_dir: str,
     *,
     retries: Retries = Retries(),
@@ -61,9 +61,9 @@ def run_nightly(
     Progress lives in the written ledger and work list alone. Calling this again after a stop resumes
     at the unfinished stage, and calling it again after success adds no row anywhere.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     warehouse = start_warehouse(inputs, warehouse_dir)
-    fleet = warehouse.fleet(inputs)
+    fleet = warehouse.over(inputs).fleet
 
     def analyse() -> None:
         log = log_from(warehouse.log, run_date - timedelta(days=1))

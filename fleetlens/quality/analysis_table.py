@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 _ENTRY = ["company_id", "report_date", "deviceid", "zone"]
 
 
-def loss_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_history_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per company and day: rows stored twice, entries that contradict themselves, impossible values."""
 
     def varies(column: str) -> Column:
@@ -17,7 +17,7 @@ def loss_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     possible = F.col("offline_duration").between(0, DAY) & F.col("power_cut").isin(0, 1)
     return (
-        Inputs(spark, data_dir)
+        Inputs.of(spark, source)
         .history.groupBy(_ENTRY)
         .agg(
             F.count("*").alias("rows"),

@@ -13,7 +13,7 @@ from fleetlens.operators.joins import follow_link
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import output_folder
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import replace_folder
 
 ACCEPTED = "ok"
@@ -41,7 +41,7 @@ def judge_events(
 
 def source_event_validation(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     earliest: datetime = datetime(2026, 1, 1),
     run_time: datetime = datetime(2026, 2, 16, 1, 30),
     warehouse_dir: str | None = None,
@@ -51,7 +51,7 @@ def source_event_validation(
     The two tables are the folders ``outcome=accepted`` and ``outcome=quarantined`` of
     ``checked_events``. One write fills both, so no event can land in neither or in both.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     events, positions, devices = side_by_side(
         spark,
         lambda: inputs.checked_table("tc_events"),
@@ -69,14 +69,14 @@ def source_event_validation(
     return stored.select("id", "type", "eventtime", "deviceid", "verdict")
 
 
-def source_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Per day, the events that are in both source and log, in only one of them, or logged repeatedly."""
-    inputs = Inputs(spark, data_dir)
-    source = inputs.events.select("id", day_of("eventtime").alias("event_date"), F.lit(True).alias("at_source"))
+    inputs = Inputs.of(spark, source)
+    held_events = inputs.events.select("id", day_of("eventtime").alias("event_date"), F.lit(True).alias("at_source"))
     logged = inputs.log.select("id", day_of("servertime"), F.lit(False))
     held, copies = F.col("held"), F.col("copies")
     return (
-        source.union(logged)
+        held_events.union(logged)
         .groupBy("event_date", "id")
         .agg(F.count_if("at_source").alias("held"), F.count_if(~F.col("at_source")).alias("copies"))
         .groupBy("event_date")
@@ -91,13 +91,13 @@ def source_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def silent_devices(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+def silent_devices(spark: SparkSession, source: Source, days: int = 3) -> DataFrame:
     """Fleet trackers without any event on the log's last ``days`` days.
 
     Those that fell silent while online, or never reported, are still ``shown_as_visible`` by the
     daily rule.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     _, today = DayRange.covering(inputs.log).literals()
     latest = inputs.log.groupBy("deviceid").agg(
         F.max("servertime").alias("last_seen_at"),
@@ -119,7 +119,7 @@ def silent_devices(spark: SparkSession, data_dir: str, days: int = 3) -> DataFra
     )
 
 
-def event_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_attribute_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Which top-level JSON keys, with which kinds of value, each event type carries.
 
     A tracker sends the same few texts over and over, so equal texts are counted first and parsed once.
@@ -129,7 +129,7 @@ def event_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("attributes").isNull(), "absent").when(members.isNull(), "unreadable").otherwise("no_keys")
     )
     return (
-        Inputs(spark, data_dir)
+        Inputs.of(spark, source)
         .log.select("id", "type", "deviceid", "servertime", "attributes")
         .distinct()
         .groupBy("type", "deviceid", "attributes")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.graph import with_component
 from fleetlens.operators.joins import attach
-from fleetlens.sources.inputs import Inputs
+from fleetlens.sources.inputs import Inputs, Source
 
 
 def _rows_per(rows: DataFrame, key: str) -> DataFrame:
@@ -22,9 +22,9 @@ def _list_issues(issues: dict[str, DataFrame], count_name: str) -> DataFrame:
     return reduce(DataFrame.union, named)
 
 
-def fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def fanout_check(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that occur more than once where a join expects one, and would multiply its rows."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     fleet = inputs.fleet
     links = fleet.device_map.dropna().groupBy("deviceid", "vehicle_id").agg(F.count("*").alias("copies"))
     entries = _rows_per(fleet.vehicles, "vehicle_id")
@@ -45,9 +45,9 @@ def fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _list_issues(issues, "occurrences").where(F.col("occurrences") > 1)
 
 
-def fleet_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that point nowhere, so that joins silently drop their rows from the reports."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs.of(spark, source)
     fleet = inputs.fleet
 
     def orphans(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
@@ -65,11 +65,11 @@ def fleet_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _list_issues(issues, "affected_rows")
 
 
-def registration_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     """Vehicles whose plates are the same once case, blanks and punctuation are set aside."""
     plate_key = F.upper(F.regexp_replace("registration_num", "[^A-Za-z0-9]", ""))
     plates = (
-        Inputs(spark, data_dir)
+        Inputs.of(spark, source)
         .fleet.vehicles.select(plate_key.alias("plate_key"), "vehicle_id", "company_id", "registration_num")
         .where(F.col("plate_key") != "")
     )
@@ -86,9 +86,9 @@ def registration_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(plates.select("plate_key", "vehicle_id").distinct(), shared, ["plate_key"])
 
 
-def device_vehicle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_vehicle_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Trackers that old mappings tie together through shared vehicles, as one group per tangle."""
-    mapped = Inputs(spark, data_dir).fleet.device_map.distinct()
+    mapped = Inputs.of(spark, source).fleet.device_map.distinct()
     # A vehicle is represented by its least device, which turns a shared vehicle into a star.
     hubs = mapped.dropna().groupBy("vehicle_id").agg(F.min("deviceid").alias("hub"))
     links = attach(mapped, hubs, ["vehicle_id"], "left")

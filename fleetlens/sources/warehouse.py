@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.events import DAY_COLUMN
-from fleetlens.operators.fleet import Fleet
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import Folder, output_folder
@@ -30,6 +29,7 @@ class Warehouse:
         self.visibility_report = DailyTable(folder / "tbl_visibility", schemas.VISIBILITY_REPORT, "report_date")
         self.safety_report = DailyTable(folder / "eco_driving", schemas.SAFETY_REPORT, "report_date")
         self.inactive_vehicles = SnapshotTable(folder / "inactive_vehicles", schemas.VEHICLES)
+        self.rejected_records = SnapshotTable(folder / "rejected_records", schemas.REJECTED_RECORDS)
         self.ledger = self.published("run_ledger")
         self.companies = self.published("active_companies")
 
@@ -43,11 +43,12 @@ class Warehouse:
         side_by_side(self.spark, *(partial(table.replace, rows) for table, rows in tables if not table.exists()))
         return self
 
-    def fleet(self, inputs: Inputs) -> Fleet:
-        """The fleet as last published by the refresh; tables it never published come from ``inputs``."""
+    def over(self, inputs: Inputs) -> Inputs:
+        """``inputs`` brought up to date: every table that this warehouse has written replaces the given one."""
+        daily = {"lost_visibility_log": self.log, "visibility_loss_history": self.analysis}
 
-        def newest(name: str) -> DataFrame:
-            table = self.published(name)
-            return table.read() if table.exists() else inputs.table(name)
+        def written(name: str) -> DataFrame | None:
+            table = daily.get(name) or self.published(name)
+            return table.read() if table.exists() else None
 
-        return Fleet(newest)
+        return Inputs(self.spark, inputs.path, newer=written)

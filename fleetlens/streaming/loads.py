@@ -14,6 +14,7 @@ from fleetlens.operators.report import safety_rows
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import Folder
+from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.tables import DailyTable, SnapshotTable, distinct_days, replace_folder, small_frame
 from fleetlens.streaming.job import StreamJob
 
@@ -21,14 +22,15 @@ from fleetlens.streaming.job import StreamJob
 class LogIngest(StreamJob):
     """Appends arriving source events to ``log`` with their positions, each once.
 
-    Events without a time have no day to go to and are kept in ``folder/rejected``.
+    The position table is opened anew for every batch. Events without a time have no day to go to and
+    are kept in ``folder/rejected``.
     """
 
     feed_schema = schemas.SOURCE_EVENTS
 
-    def __init__(self, folder: Folder, positions: DataFrame, log: DailyTable):
+    def __init__(self, folder: Folder, inputs: Inputs, log: DailyTable):
         super().__init__(folder)
-        self.positions = positions
+        self.inputs = inputs
         self.log = log
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +38,8 @@ class LogIngest(StreamJob):
 
         def append() -> None:
             same_days = self.log.read(distinct_days(batch, day_of("eventtime")))
-            self.log.append(as_log_rows(without_known_ids(batch.where(timed).distinct(), same_days), self.positions))
+            new_events = without_known_ids(batch.where(timed).distinct(), same_days)
+            self.log.append(as_log_rows(new_events, self.inputs.table("tc_positions")))
 
         def reject(folder: Folder) -> None:
             batch.where(~timed).write.parquet(folder.path)

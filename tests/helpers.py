@@ -19,6 +19,10 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 _event_ids = count(1_000_000)
 
 
+class Stopped(BaseException):
+    """Stands for the death of the process: no retry or cleanup may catch it."""
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
