@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import day_of
-from fleetlens.operators.events import DayRange, status_events
+from fleetlens.operators.events import DayRange
 from fleetlens.operators.offline import cuts_in_windows, device_days, offline_days
 from fleetlens.sources.inputs import Inputs, Source
 
@@ -33,22 +32,7 @@ def last_status_before(spark: SparkSession, source: Source) -> DataFrame:
 
 def offline_components(spark: SparkSession, source: Source) -> DataFrame:
     """Each fleet device-day's offline seconds, split into the four parts of the daily rule."""
-    inputs = Inputs.of(spark, source)
-    counts = status_events(inputs.log).distinct().groupBy("deviceid", day_of("servertime").alias("report_date")).count()
-    return (
-        fleet_offline_days(inputs)
-        .join(counts, ["deviceid", "report_date"], "left")
-        .select(
-            "deviceid",
-            "report_date",
-            F.zeroifnull("count").alias("status_events"),
-            "head_seconds",
-            "mid_seconds",
-            "tail_seconds",
-            "full_day_seconds",
-            "offline_duration",
-        )
-    )
+    return fleet_offline_days(Inputs.of(spark, source)).drop("actual_seconds")
 
 
 def offline_rule_gap(spark: SparkSession, source: Source) -> DataFrame:

@@ -51,8 +51,8 @@ def _centres(points: DataFrame, styles: int) -> list[list[float]]:
         .repartition(1)
     )
     cells = materialize(cells.sortWithinPartitions(cells.columns[:2]))
-    if cells.isEmpty():
-        return [[0.0] * len(_SHARES)]
+    if len(few := cells.select(*_SHARES).take(styles + 1)) <= styles:
+        return [list(cell) for cell in few] or [[0.0] * len(_SHARES)]
     vectors = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(cells)
     fits = (partial(KMeans(k=styles, seed=seed, weightCol="devices", tol=1e-3).fit, vectors) for seed in _SEEDS)
     best = min(side_by_side(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)

@@ -11,9 +11,12 @@ from fleetlens.operators.history import company_days
 from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 
+# A few weeks of drift are partly chance, above all in small fleets, so only this share is carried on.
+_DRIFT_TRUST = 0.5
+
 
 def company_visibility_forecast(
-    spark: SparkSession, source: Source, first_day: date = date(2025, 12, 28), half_life_days: float = 5
+    spark: SparkSession, source: Source, first_day: date = date(2025, 12, 28), half_life_days: float = 30
 ) -> DataFrame:
     """Forecast visibility beside the actual one, for the stored company-days from ``first_day`` on.
 
@@ -31,7 +34,7 @@ def company_visibility_forecast(
         )
     )
     is_past = F.col("ahead") < 0
-    drift = _daily_drift(days.where(is_past)) * F.col("ahead")
+    drift = _DRIFT_TRUST * _daily_drift(days.where(is_past)) * F.col("ahead")
     days = days.join(_weekday_effects(days.where(is_past), drift), "weekday", "left").withColumn(
         "shape", drift + F.zeroifnull("effect")
     )

@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,7 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     outcomes = dict(patterns.groupBy(label).sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
-    model = GeneralizedLinearRegression(
-        family="binomial", labelCol=label, weightCol="count", regParam=_RIDGE, tol=1e-3
-    ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns)
+    model = LogisticRegression(labelCol=label, weightCol="count", regParam=_RIDGE).fit(vectors)
     score = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-score))

@@ -17,6 +17,7 @@ from fleetlens.sources.inputs import Inputs, Source
 
 _EVENING_HOUR = 18
 _CUT_REACH = timedelta(minutes=15)
+_FLAPPING_REACH = timedelta(minutes=10)
 
 
 def long_outage_prediction(
@@ -39,10 +40,15 @@ def long_outage_prediction(
         "earlier_long": in_steps(F.log1p("long_outages"), 0.25),
         "earlier_short": in_steps(F.log1p("short_outages"), 0.25),
         "after_power_cut": F.col("was_cut").cast("int"),
+        "flapping": F.col("previous").isNotNull().cast("int"),
         "evening": (F.hour("started_at") >= _EVENING_HOUR).cast("int"),
         "sunday": is_sunday("day").cast("int"),
     }
-    cases = attach(outages, _track_records(outages, long), ["deviceid", "day"]).withColumns(features)
+    # Moved on by an instant, so that an outage does not find itself.
+    just_after = F.col("started_at") + duration(timedelta.resolution)
+    starts = outages.select("deviceid", just_after.alias("servertime"), F.col("start_id").alias("id"))
+    in_context = with_nearest_event(outages, "started_at", starts, "previous", _FLAPPING_REACH)
+    cases = attach(in_context, _track_records(outages, long), ["deviceid", "day"]).withColumns(features)
     training = cases.where(F.col("started_at") < wall_clock(since - long)).dropna(subset="is_long")
     probability = fit_probability(training, list(features), "is_long")
     return cases.where(F.col("started_at") >= wall_clock(since)).select(*columns, probability.alias("probability"))

@@ -38,8 +38,10 @@ class Fleet:
 
     def members(self, *columns: str) -> DataFrame:
         """Distinct values of ``columns`` (default: all) over registered devices in listed vehicles."""
+        columns = columns or MEMBER_COLUMNS
         links = self.device_map.join(self.registry, "deviceid", "left_semi").distinct()
-        return attach(links, self.vehicles.distinct(), ["vehicle_id"]).select(*(columns or MEMBER_COLUMNS)).distinct()
+        listed = self.vehicles.select([name for name in self.vehicles.columns if name in ("vehicle_id", *columns)])
+        return attach(links, listed.distinct(), ["vehicle_id"]).select(*columns).distinct()
 
     def depots(self) -> DataFrame:
         """Distinct (``company_id``, ``sub_zone``, ``deviceid``); a vehicle without a sub-zone has no depot."""

@@ -32,11 +32,11 @@ def without_known_ids(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.join(known.select("id").distinct(), "id", "left_anti")
 
 
-def in_id_range_of(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose ``id`` could occur in ``batch``.
+def in_id_range_of(batch: DataFrame, table: DataFrame, link: str = "id") -> DataFrame:
+    """The rows of ``table`` whose ``id`` could occur in the column ``link`` of ``batch``.
 
     The source hands out ids roughly in order of arrival, so for a recent batch Parquet's statistics
     skip nearly all of a long history. Nothing depends on that order but the speed.
     """
-    least, greatest = batch.agg(F.min("id"), F.max("id")).first()
+    least, greatest = batch.agg(F.min(link), F.max(link)).first()
     return table.where(F.col("id").between(least, greatest))

@@ -35,7 +35,8 @@ def device_days(log: DataFrame, devices: DataFrame, days: DayRange) -> DataFrame
     """One row per distinct ``deviceid`` of ``devices`` and day (``report_date``).
 
     ``prior`` is the status event with which the device entered the day and ``activity`` summarises
-    the day's own status events; each is null if there is none.
+    the day's own status events; each is null if there is none. ``status_events`` counts those, at the
+    price of a shuffle that Spark leaves out unless the column is used.
     """
     first_day, last_day = days.literals()
     timeline = Window.partitionBy("deviceid").orderBy("day")
@@ -56,6 +57,7 @@ def device_days(log: DataFrame, devices: DataFrame, days: DayRange) -> DataFrame
             "report_date",
             F.when(report_date > day, F.col("closing")).otherwise(F.col("previous")).alias("prior"),
             F.when(report_date == day, F.col("activity")).alias("activity"),
+            _only_if(report_date == day, F.col("status_events")).alias("status_events"),
         )
     )
 
@@ -72,7 +74,11 @@ def _active_days(log: DataFrame, days: DayRange) -> DataFrame:
     seconds = (
         status_events(log.where(logged_day(log) <= last_day))
         .groupBy("deviceid", day_of(time).alias("day"), (clock_second(time) % DAY).alias("second"))
-        .agg(F.min(in_event_order("type")).alias("opening"), F.max(in_event_order("type")).alias("closing"))
+        .agg(
+            F.min(in_event_order("type")).alias("opening"),
+            F.max(in_event_order("type")).alias("closing"),
+            F.count_distinct("id").alias("status_events"),
+        )
     )
     in_day = Window.partitionBy("deviceid", "day").orderBy("second")
     was_lost = F.lag("closing.type").over(in_day) == SIGNAL_LOST
@@ -81,6 +87,7 @@ def _active_days(log: DataFrame, days: DayRange) -> DataFrame:
         .groupBy("deviceid", "day")
         .agg(
             F.max("closing").alias("closing"),
+            F.sum("status_events").alias("status_events"),
             F.struct(
                 F.min("second").alias("first_second"),
                 F.max("second").alias("last_second"),
@@ -136,12 +143,13 @@ def cuts_in_windows(log: DataFrame, days: DayRange | None = None, window: timede
 
 def analyse_devices(log: DataFrame, devices: DataFrame, days: DayRange, window: timedelta = WHOLE_DAY) -> DataFrame:
     """Per device and day, ``offline_duration`` and the 0/1 flag ``power_cut``."""
-    keys = ["deviceid", "report_date"]
-    cut_days = cuts_in_windows(log, days, window).select(*keys, F.lit(1).alias("power_cut")).distinct()
+    # Joining on the device alone reuses the partitioning that the device-days already have.
+    cuts = cuts_in_windows(log, days, window).groupBy("deviceid").agg(F.collect_set("report_date").alias("cut_days"))
+    was_cut = F.zeroifnull(F.array_contains("cut_days", F.col("report_date")).cast("int"))
     return (
         offline_days(log, devices, days, window)
-        .join(cut_days, keys, "left")
-        .select(*keys, "offline_duration", F.zeroifnull("power_cut").alias("power_cut"))
+        .join(cuts, "deviceid", "left")
+        .select("deviceid", "report_date", "offline_duration", was_cut.alias("power_cut"))
     )
 
 

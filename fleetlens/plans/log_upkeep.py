@@ -31,13 +31,12 @@ def merge_events(log: DailyTable, events: DataFrame, positions: DataFrame) -> Da
     Only days that gain, lose or change an event are rewritten.
     """
     timed = events.where(F.col("eventtime").isNotNull())
-    stored = in_id_range_of(timed, log.read()).select("id", F.struct(*_COLUMNS).alias("stored"))
+    stored = without_copies(in_id_range_of(timed, log.read())).select("id", F.struct(*_COLUMNS).alias("stored"))
     changes = materialize(
         as_log_rows(timed, positions)
         .join(stored, "id", "left")
         .where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored")))
         .select(*_COLUMNS, F.col("stored.servertime").alias("stored_time"))
-        .distinct()
     )
     touched = distinct_days(changes, day_of("servertime"), day_of("stored_time"))
     unchanged = log.read(touched).join(changes, "id", "left_anti")

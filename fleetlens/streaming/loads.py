@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import day_of
-from fleetlens.operators.events import as_log_rows, has_fix, in_event_order, is_status
+from fleetlens.operators.events import has_fix, in_event_order, is_status
 from fleetlens.operators.joins import without_known_ids
 from fleetlens.operators.report import safety_rows
+from fleetlens.plans.extract import append_new_events
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
 from fleetlens.sources.folders import Folder
@@ -36,15 +37,14 @@ class LogIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         timed = F.col("eventtime").isNotNull()
 
-        def append() -> None:
-            same_days = self.log.read(distinct_days(batch, day_of("eventtime")))
-            new_events = without_known_ids(batch.where(timed).distinct(), same_days)
-            self.log.append(as_log_rows(new_events, self.inputs.table("tc_positions")))
-
         def reject(folder: Folder) -> None:
             batch.where(~timed).write.parquet(folder.path)
 
-        side_by_side(self.spark, append, lambda: replace_folder(self.folder / "rejected", f"batch={batch_id}", reject))
+        side_by_side(
+            self.spark,
+            lambda: append_new_events(self.log, batch.where(timed).distinct(), self.inputs.table("tc_positions")),
+            lambda: replace_folder(self.folder / "rejected", f"batch={batch_id}", reject),
+        )
 
     def read(self) -> DataFrame:
         return self.log.read().select(schemas.LOG.names)

@@ -142,7 +142,8 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path):
     data_dir = write_tables(tmp_path, visibility_loss_history=history, lost_visibility_log=log)
     assert rows_of(full_loss_prediction(spark, data_dir), "full_loss", "probability") == [(0, pytest.approx(1 / 3))]
     assert rows_of(long_outage_prediction(spark, data_dir), "is_long", "probability") == [(None, pytest.approx(0.5))]
-    assert rows_of(company_visibility_forecast(spark, data_dir), "company_id", "forecast_visibility") == [(1, 100), (2, 100)]
+    forecasts = rows_of(company_visibility_forecast(spark, data_dir), "company_id", "forecast_visibility")
+    assert_same_rows(forecasts, [(1, 100.0), (2, 100.0)])
     assert rows_of(driving_style_segments(spark, data_dir), "segment", "distance") == [(0, 0), (0, 0)]
 
 
