@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.geo import distance_km, grid_cell
 from fleetlens.operators.events import position_fixes
 from fleetlens.operators.graph import with_component
 from fleetlens.operators.joins import attach
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 
 

@@ -68,8 +68,8 @@ def harsh_driving_heat_map(
         F.count("*").alias("alarms"), *harsh_counts(), F.count_distinct("deviceid").alias("devices")
     )
     preference = F.when(F.col("address") != "", F.struct(-F.col("count"), "address"))
-    addresses = alarms.groupBy(*cell, "address").count().groupBy(cell).agg(F.min(preference)["address"].alias("top_address"))
-    return counts.join(addresses, cell)
+    mentions = alarms.groupBy(*cell, "address").count()
+    return counts.join(mentions.groupBy(cell).agg(F.min(preference)["address"].alias("top_address")), cell)
 
 
 def frequent_alarm_addresses(spark: SparkSession, source: Source, least_share: float = 0.002) -> DataFrame:

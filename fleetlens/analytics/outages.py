@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import week_start
 from fleetlens.functions.clock import HOUR, MINUTE, clock_second, day_of, midnight, slot_of, time_at
-from fleetlens.operators.events import DayRange, power_cuts, status_events
+from fleetlens.operators.events import POWER_CUT, POWER_RESTORED, DayRange, alarms, power_cuts, status_events
 from fleetlens.operators.joins import attach
-from fleetlens.operators.outages import find_outages, horizon_of
+from fleetlens.operators.outages import find_outages, horizon_of, with_offline_seconds
 from fleetlens.operators.overlap import overlap_groups
-from fleetlens.operators.sequences import split_by_day, with_nearest_event
+from fleetlens.operators.sequences import split_by_day, stays, with_nearest_event
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
@@ -182,6 +182,23 @@ def power_cut_outage_attribution(
     )
 
 
+def power_cut_durations(spark: SparkSession, source: Source) -> DataFrame:
+    """Each power cut with its restoration, the time on battery and how much of that went unseen.
+
+    The last three are null if the tracker's next power alarm is not a restoration.
+    """
+    log = Inputs.of(spark, source).log
+    power = alarms(log, [POWER_CUT, POWER_RESTORED]).withColumn("type", F.col("alarm_type"))
+    return with_offline_seconds(stays(power, POWER_CUT, POWER_RESTORED), find_outages(log)).select(
+        F.col("id").alias("cut_id"),
+        "deviceid",
+        F.col("servertime").alias("cut_at"),
+        F.col("closed_at").alias("restored_at"),
+        (F.col("end_second") - F.col("start_second")).alias("unpowered_seconds"),
+        "offline_seconds",
+    )
+
+
 def outage_recovery_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Per company, the Kaplan-Meier chance that an outage is not over after so many minutes.
 
@@ -193,9 +210,8 @@ def outage_recovery_curve(spark: SparkSession, source: Source) -> DataFrame:
         inputs.fleet.per_company(find_outages(inputs.log))
         .groupBy("company_id", F.floor(F.col("seconds") / MINUTE).alias("minutes"))
         .agg(F.count("*").alias("outages"), F.count("ended_at").alias("recovered"))
-        .select(
-            "company_id", "minutes", F.sum("outages").over(company.orderBy(F.desc("minutes"))).alias("at_risk"), "recovered"
-        )
+        .withColumn("at_risk", F.sum("outages").over(company.orderBy(F.desc("minutes"))))
+        .select("company_id", "minutes", "at_risk", "recovered")
         .where(F.col("recovered") > 0)
         .withColumn(
             "still_offline", F.product(1 - F.col("recovered") / F.col("at_risk")).over(company.orderBy("minutes"))

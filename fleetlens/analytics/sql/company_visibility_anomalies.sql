@@ -10,6 +10,7 @@ spreads AS (
     GROUP BY ALL
 )
 SELECT company_id, report_date, mean_offline, usual_offline, spread,
-       (mean_offline - usual_offline) / (1.4826 * nullif(spread, 0)) AS score, coalesce(score > 3.5, false) AS is_anomaly
+       (mean_offline - usual_offline) / (1.4826 * nullif(spread, 0)) AS score,
+       coalesce(score > 3.5, false) AS is_anomaly
 FROM days
 JOIN spreads USING (company_id, sunday)

@@ -1,5 +1,6 @@
 WITH RECURSIVE placed AS (
-    SELECT DISTINCT ON (start_id) o.deviceid, floor(latitude * 128)::INT AS cell_y, floor(longitude * 128)::INT AS cell_x
+    SELECT DISTINCT ON (start_id) o.deviceid, floor(latitude * 128)::INT AS cell_y,
+           floor(longitude * 128)::INT AS cell_x
     FROM {{outage_spans}} o
     JOIN {{position_fixes}} f
         ON f.deviceid = o.deviceid AND f.servertime BETWEEN started_at - INTERVAL 30 MINUTE AND started_at

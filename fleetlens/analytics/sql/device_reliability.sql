@@ -1,6 +1,7 @@
 WITH observed AS (
     SELECT deviceid,
-           date_diff('second', min(whole_second), (SELECT max(servertime)::DATE + INTERVAL 1 DAY FROM lost_visibility_log))
+           date_diff('second', min(whole_second),
+               (SELECT max(servertime)::DATE + INTERVAL 1 DAY FROM lost_visibility_log))
                AS observed_seconds
     FROM {{numbered_statuses}}
     GROUP BY deviceid

@@ -9,7 +9,8 @@ WITH visits AS (
 stays AS (SELECT *, date_trunc('second', entered_at) AS began, date_trunc('second', exited_at) AS ended FROM visits)
 SELECT enter_id, v.deviceid, geofenceid, entered_at, exited_at, date_diff('second', began, ended) AS dwell_seconds,
        CASE WHEN ended IS NOT NULL THEN
-           coalesce(sum(date_diff('second', greatest(began, span_start), least(ended, span_end))) FILTER (seconds > 0), 0)
+           coalesce(sum(date_diff('second', greatest(began, span_start), least(ended, span_end))) FILTER (seconds > 0),
+               0)
        END::BIGINT AS offline_seconds
 FROM stays v
 LEFT JOIN {{outage_spans}} o ON o.deviceid = v.deviceid AND span_start < ended AND span_end > began

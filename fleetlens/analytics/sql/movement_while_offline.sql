@@ -1,7 +1,8 @@
 WITH fixes AS {{position_fixes}},
 closed AS (FROM {{outage_spans}} WHERE ended_at IS NOT NULL),
 vanished AS (
-    SELECT DISTINCT ON (start_id) start_id, f.id AS before_id, latitude AS before_latitude, longitude AS before_longitude
+    SELECT DISTINCT ON (start_id) start_id, f.id AS before_id, latitude AS before_latitude,
+           longitude AS before_longitude
     FROM closed o
     JOIN fixes f ON f.deviceid = o.deviceid AND f.servertime BETWEEN started_at - INTERVAL 1 HOUR AND started_at
     ORDER BY start_id, f.servertime DESC, f.id DESC

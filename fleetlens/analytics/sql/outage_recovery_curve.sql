@@ -1,5 +1,6 @@
 WITH outages AS (
-    SELECT company_id, seconds // 60 AS minutes, ended_at FROM {{outage_spans}} JOIN {{company_devices}} USING (deviceid)
+    SELECT company_id, seconds // 60 AS minutes, ended_at
+    FROM {{outage_spans}} JOIN {{company_devices}} USING (deviceid)
 ),
 steps AS (
     SELECT company_id, minutes,

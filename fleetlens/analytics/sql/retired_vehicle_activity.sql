@@ -5,7 +5,8 @@ retired AS (
     WHERE NOT EXISTS (FROM versions w WHERE w.vehicle_id = v.vehicle_id AND w.version >= v.version AND w.active = 1)
     GROUP BY vehicle_id
 )
-SELECT r.*, count(DISTINCT l.id) AS events_since, count(DISTINCT l.id) FILTER (l.type = 'ignitionOn') AS ignitions_since,
+SELECT r.*, count(DISTINCT l.id) AS events_since, count(DISTINCT l.id)
+       FILTER (l.type = 'ignitionOn') AS ignitions_since,
        max(l.servertime) AS last_event_at
 FROM retired r
 LEFT JOIN device_vehicle_map m ON m.vehicleid = r.vehicle_id

@@ -1,5 +1,6 @@
 WITH trips AS (
-    SELECT deviceid, date_trunc('second', servertime) AS began, date_trunc('second', lead(servertime) OVER timeline) AS ended
+    SELECT deviceid, date_trunc('second', servertime) AS began,
+           date_trunc('second', lead(servertime) OVER timeline) AS ended
     FROM {{logged_events}}
     WHERE type IN ('ignitionOn', 'ignitionOff')
     WINDOW timeline AS (PARTITION BY deviceid ORDER BY servertime, id)

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.calendar import is_sunday, month_start, week_start
-from fleetlens.functions.clock import DAY, clock_second, day_of
-from fleetlens.operators.events import GEOFENCE_ENTER, GEOFENCE_EXIT, IGNITION_OFF, IGNITION_ON, device_events
+from fleetlens.functions.clock import DAY, day_of
+from fleetlens.operators.events import GEOFENCE_ENTER, GEOFENCE_EXIT, IGNITION_OFF, IGNITION_ON
 from fleetlens.operators.joins import attach
 from fleetlens.operators.outages import find_outages, with_offline_seconds
-from fleetlens.operators.sequences import split_by_day, with_next_event
+from fleetlens.operators.sequences import split_by_day, stays
 from fleetlens.operators.vehicles import retired_vehicles
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
@@ -19,25 +19,10 @@ from fleetlens.sources.warehouse import Warehouse
 _SKETCH_BITS = 14
 
 
-def _stays(log: DataFrame, opening: str, closing: str, *more_keys: str) -> DataFrame:
-    """Each ``opening`` event with ``closed_at`` and its span in whole seconds.
-
-    The end is null unless a ``closing`` event of the same device and keys follows directly.
-    """
-    events = device_events(log, (opening, closing), *more_keys).distinct()
-    return (
-        with_next_event(events, ["deviceid", *more_keys])
-        .where(F.col("type") == opening)
-        .withColumn("closed_at", F.when(F.col("next.type") == closing, F.col("next.servertime")))
-        .withColumns({"start_second": clock_second("servertime"), "end_second": clock_second("closed_at")})
-        .drop("type", "next")
-    )
-
-
 def vehicle_utilization_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Trips begun and engine-on time per tracker and day; a trip runs from ignition on to off."""
     inputs = Inputs.of(spark, source)
-    trips = _stays(inputs.log, IGNITION_ON, IGNITION_OFF).dropna(subset="closed_at")
+    trips = stays(inputs.log, IGNITION_ON, IGNITION_OFF).dropna(subset="closed_at")
     per_device = (
         split_by_day(trips)
         .groupBy("deviceid", "report_date")
@@ -57,7 +42,7 @@ def vehicle_utilization_daily(spark: SparkSession, source: Source) -> DataFrame:
 def geofence_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Each geofence entry with its exit, the time spent inside and how much of that was offline."""
     log = Inputs.of(spark, source).log
-    visits = _stays(log.where(F.col("geofenceid").isNotNull()), GEOFENCE_ENTER, GEOFENCE_EXIT, "geofenceid")
+    visits = stays(log.where(F.col("geofenceid").isNotNull()), GEOFENCE_ENTER, GEOFENCE_EXIT, "geofenceid")
     return with_offline_seconds(visits, find_outages(log)).select(
         F.col("id").alias("enter_id"),
         "deviceid",

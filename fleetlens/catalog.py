@@ -35,6 +35,7 @@ REPORTS = {
         outages.mass_outage_incidents,
         outages.co_outage_groups,
         outages.power_cut_outage_attribution,
+        outages.power_cut_durations,
         outages.outage_recovery_curve,
         outages.outage_duration_quantiles,
         coverage.movement_while_offline,
@@ -54,9 +55,13 @@ REPORTS = {
         fleet_keys.device_vehicle_groups,
         events.source_event_validation,
         events.source_log_reconciliation,
+        events.events_outside_windows,
+        events.resent_events,
+        events.position_jumps,
         events.silent_devices,
         events.event_attribute_profile,
         analysis_table.loss_history_audit,
+        analysis_table.report_coverage,
         full_loss.full_loss_prediction,
         long_outage.long_outage_prediction,
         forecast.company_visibility_forecast,

@@ -11,13 +11,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from fleetlens.catalog import REPORTS
+from fleetlens.folders import Folder
 from fleetlens.operators.events import DayRange
-from fleetlens.plans import backfill, catch_up, export, ingest, log_upkeep, nightly, refresh
+from fleetlens.plans import backfill, catch_up, export, ingest, log_upkeep, nightly, refresh, reports
 from fleetlens.quality.analysis_table import compare_analyses
 from fleetlens.session import build_session
 from fleetlens.sources import schemas
 from fleetlens.sources.database import Database
-from fleetlens.sources.folders import Folder
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
 from fleetlens.streaming import loads, outages, windows
@@ -74,10 +74,15 @@ def _late_events(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> Da
     return backfill.take_in_late_events(inputs, warehouse)
 
 
+def _reload_reports(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite loaded days of both reports after a backfill or late events."""
+    current = warehouse.over(inputs)
+    reports.reload_reports(current.history, current.log, current.fleet, warehouse, options.since)
+
+
 def _merge(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Upsert everything the source holds into the log."""
-    log = warehouse.start_from(log=inputs.log).log
-    return log_upkeep.merge_events(log, inputs.events, inputs.positions).groupBy("action").count()
+    return log_upkeep.merge_events(warehouse.log, inputs.events, inputs.positions).groupBy("action").count()
 
 
 def _compact(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -94,13 +99,12 @@ def _retain(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
 def _load_database(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Load a range of events straight from the source database."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    warehouse.start_from(log=inputs.log)
     ingest.load_from_database(Database(options.url, properties), *options.range, warehouse, options.readers)
 
 
 def _load_dumps(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Load a CSV dump of events with a JSON-lines dump of positions."""
-    ingest.load_from_dumps(options.events, options.positions, warehouse.start_from(log=inputs.log))
+    ingest.load_from_dumps(options.events, options.positions, warehouse)
 
 
 def _refresh(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -130,7 +134,7 @@ def _stream(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFra
     """Run a streaming job on a folder in which Parquet files arrive."""
     job = _STREAMS[options.name](warehouse.folder / "streams" / options.name, warehouse.over(inputs), warehouse)
     every = timedelta(seconds=options.every_seconds) if options.every_seconds else None
-    job.start(file_feed(inputs.spark, options.feed, job.feed_schema), every).awaitTermination()
+    job.start(file_feed(inputs.spark, options.feed, job.feed_schema), every, options.partitions).awaitTermination()
     return job.read()
 
 
@@ -138,7 +142,7 @@ def _report(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFra
     """Compute a report by name, on the warehouse's tables where it has them."""
     report = REPORTS[options.name]
     parameters = inspect.signature(report).parameters
-    readers = {name: _FROM_TEXT[given.annotation] for name, given in parameters.items() if given.annotation in _FROM_TEXT}
+    readers = {name: read for name, given in parameters.items() if (read := _FROM_TEXT.get(given.annotation))}
     arguments = {"warehouse_dir": warehouse.folder.path} if "warehouse_dir" in parameters else {}
     for setting in options.set:
         name, _, text = setting.partition("=")
@@ -152,11 +156,11 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fleetlens", description="Fleet visibility analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, needs_warehouse: bool = True) -> ArgumentParser:
+    def command(name: str, run: Command, as_reader: bool = False) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, as_reader=as_reader)
         options.add_argument("--inputs", required=True, help="folder of <table>.parquet inputs")
-        options.add_argument("--warehouse", required=needs_warehouse, help="folder of the written tables")
+        options.add_argument("--warehouse", required=run is not _report, help="folder of the written tables")
         options.add_argument("--output", help="new folder for the command's result as Parquet; default: show its top")
         return options
 
@@ -169,6 +173,7 @@ def _parser() -> ArgumentParser:
     options = command("backfill", _backfill)
     options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="default: all")
     command("late-events", _late_events)
+    command("reload-reports", _reload_reports).add_argument("--since", type=date.fromisoformat, required=True)
     command("merge", _merge)
     command("compact", _compact)
     command("retain", _retain).add_argument("--cutoff", type=datetime.fromisoformat, required=True)
@@ -182,13 +187,15 @@ def _parser() -> ArgumentParser:
     options.add_argument("--positions", required=True)
     command("refresh", _refresh).add_argument("--auxiliary", action="store_true", help="also the five other tables")
     command("vehicles", _vehicles)
-    command("export", _export).add_argument("--to", required=True)
-    command("compare", _compare).add_argument("--legacy", required=True, help="the other job's table, as Parquet")
+    command("export", _export, as_reader=True).add_argument("--to", required=True)
+    options = command("compare", _compare, as_reader=True)
+    options.add_argument("--legacy", required=True, help="the other job's table, as Parquet")
     options = command("stream", _stream)
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--feed", required=True)
     options.add_argument("--every-seconds", type=int, help="default: work off what has arrived, then stop")
-    options = command("report", _report, needs_warehouse=False)
+    options.add_argument("--partitions", type=int, help="of the shuffles and the state; default: the session's")
+    options = command("report", _report, as_reader=True)
     options.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
     options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     return parser
@@ -198,8 +205,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetlens").setLevel(logging.INFO)
-    spark = build_session()
-    result = options.run(Inputs(spark, options.inputs), Warehouse(spark, options.warehouse), options)
+    inputs = Inputs(build_session(), options.inputs)
+    if options.as_reader:
+        warehouse = Warehouse(inputs.spark, options.warehouse, as_reader=True)
+    else:
+        warehouse = nightly.start_warehouse(inputs, options.warehouse)
+    result = options.run(inputs, warehouse, options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

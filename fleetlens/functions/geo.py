@@ -19,7 +19,8 @@ def distance_km(origin: Column, destination: Column) -> Column:
     north = F.sin(F.radians(destination["latitude"] - origin["latitude"]) / 2)
     east = F.sin(F.radians(destination["longitude"] - origin["longitude"]) / 2)
     narrowing = F.cos(F.radians(origin["latitude"])) * F.cos(F.radians(destination["latitude"]))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(north * north + narrowing * east * east)))
+    haversine = north * north + narrowing * east * east
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
 def grid_cell(degrees: Column | str, cells_per_degree: Column | int) -> Column:

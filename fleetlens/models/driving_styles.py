@@ -7,9 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.operators.events import HARSH_COUNTS, harsh_alarms, harsh_counts
 from fleetlens.session import side_by_side
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 
 _SHARES = ("acceleration_share", "braking_share", "cornering_share")

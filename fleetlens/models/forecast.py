@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.calendar import week_start
 from fleetlens.functions.visibility import visibility_over
 from fleetlens.operators.history import company_days
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 
 # A few weeks of drift are partly chance, above all in small fleets, so only this share is carried on.
@@ -74,8 +74,9 @@ def _daily_drift(past: DataFrame, lag_days: int = 21) -> float:
 def _weekday_effects(past: DataFrame, drift: Column) -> DataFrame:
     """Per ``weekday``, the usual ``effect``: how far a company lies from its own mean of that week."""
     steady = F.col("actual_visibility") - drift
+    company_week = Window.partitionBy("company_id", week_start("report_date"))
     return (
-        past.withColumn("offset", steady - F.avg(steady).over(Window.partitionBy("company_id", week_start("report_date"))))
+        past.withColumn("offset", steady - F.avg(steady).over(company_week))
         .groupBy("weekday", "report_date")
         .agg(_weighted_mean(F.col("offset"), F.col("device_days")).alias("offset"))
         .groupBy("weekday")

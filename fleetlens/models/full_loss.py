@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.calendar import is_sunday
 from fleetlens.functions.clock import DAY
 from fleetlens.models.logistic import fit_probability, in_steps
 from fleetlens.operators.history import clean_device_days, days_back
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.sources.folders import materialize
+from fleetlens.folders import materialize
 
 # Keeps the coefficients finite when a feature separates the outcomes perfectly.
 _RIDGE = 1e-4

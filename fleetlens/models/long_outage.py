@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.calendar import is_sunday
 from fleetlens.functions.clock import day_of, duration, wall_clock
 from fleetlens.models.logistic import fit_probability, in_steps
@@ -12,7 +13,6 @@ from fleetlens.operators.events import power_cuts
 from fleetlens.operators.joins import attach
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 
 _EVENING_HOUR = 18

@@ -12,10 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.geo import EARTH_RADIUS_KM, cartesian_metres
 from fleetlens.operators.graph import with_component
 from fleetlens.operators.joins import attach
-from fleetlens.sources.folders import materialize
 
 _AXES = ("x", "y", "z")
 # Just over the square root of 3, so that a cube's diagonal is within reach.
@@ -46,9 +46,9 @@ def density_clusters(places: DataFrame, metres: float, least_neighbours: int, wi
     sparse_cores = (
         contacts.groupBy("id", "node").agg(F.sum("points").alias("points")).where(F.col("points") >= least_neighbours)
     ).select("id", "node")
-    contacts = attach(
-        contacts, sparse_cores.select(F.col("id").alias("other_id"), F.lit(True).alias("other_core")), ["other_id"], "left"
-    ).withColumn("core_node", F.when(F.col("other_id").isNull() | F.col("other_core"), F.col("other_node")))
+    core_marks = sparse_cores.select(F.col("id").alias("other_id"), F.lit(True).alias("other_core"))
+    core_node = F.when(F.col("other_id").isNull() | F.col("other_core"), F.col("other_node"))
+    contacts = attach(contacts, core_marks, ["other_id"], "left").withColumn("core_node", core_node)
 
     edges = contacts.join(sparse_cores, "id", "left_semi").select("node", "core_node")
     core_cubes = dense.select("id", "node").union(sparse_cores).groupBy("node").agg(F.min("id").alias("least_core"))

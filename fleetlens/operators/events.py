@@ -21,6 +21,7 @@ IGNITION_OFF = "ignitionOff"
 GEOFENCE_ENTER = "geofenceEnter"
 GEOFENCE_EXIT = "geofenceExit"
 POWER_CUT = "powerCut"
+POWER_RESTORED = "powerRestored"
 HARSH_ALARMS = ("hardAcceleration", "hardBraking", "hardCornering")
 
 # Names of the columns that count each harsh alarm, in the order above.

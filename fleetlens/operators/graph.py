@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.operators.joins import attach
 from fleetlens.operators.kernels import label_components
-from fleetlens.sources.folders import materialize
 
 # A graph is contracted across the cluster until it has at most this many edges (4 MB of ids).
 FINISHING_EDGES = 250_000

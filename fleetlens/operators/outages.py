@@ -101,6 +101,6 @@ def with_offline_seconds(spans: DataFrame, outages: DataFrame) -> DataFrame:
     return (
         timeline.where(F.col("span").isNotNull())
         .groupBy("span")
-        .agg(F.sum(sign * meter).alias("offline_seconds"))
-        .select("span.*", F.when(F.col("span.end_second").isNotNull(), F.col("offline_seconds")).alias("offline_seconds"))
+        .agg(F.when(F.col("span.end_second").isNotNull(), F.sum(sign * meter)).alias("offline_seconds"))
+        .select("span.*", "offline_seconds")
     )

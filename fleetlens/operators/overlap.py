@@ -4,10 +4,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.operators.graph import with_component
 from fleetlens.operators.joins import attach
 from fleetlens.operators.kernels import link_tile
-from fleetlens.sources.folders import materialize
 
 # Members of one group that a task compares with as many others.
 BLOCK_MEMBERS = 8192

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.operators.joins import attach
-from fleetlens.sources.folders import materialize
 
 
 def with_sums_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

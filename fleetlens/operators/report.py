@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.calendar import calendar_columns
 from fleetlens.functions.clock import DAY, day_of
 from fleetlens.functions.visibility import truncated_percent_of_day
@@ -19,7 +20,6 @@ from fleetlens.operators.fleet import Fleet
 from fleetlens.operators.joins import attach
 from fleetlens.operators.ranking import with_rank
 from fleetlens.sources import schemas
-from fleetlens.sources.folders import materialize
 
 # The report's zone columns hold this many characters.
 ZONE_WIDTH = 100

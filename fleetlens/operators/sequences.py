@@ -11,15 +11,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import DAY, MINUTE, day_of, duration, slot_of, time_at
-from fleetlens.operators.events import in_event_order
+from fleetlens.functions.clock import DAY, MINUTE, clock_second, day_of, duration, slot_of, time_at
+from fleetlens.operators.events import device_events, in_event_order
 
 SLICE_SECONDS = 10 * MINUTE
 
 
-def with_next_event(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``next``: time, id and type of the event that directly follows under the same ``keys``."""
-    following = F.lead(in_event_order("type"))
+def with_next_event(events: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
+    """Add ``next``: time, id and ``details`` of the event that directly follows under the same ``keys``."""
+    following = F.lead(in_event_order(*details))
     time_slice = slot_of("servertime", SLICE_SECONDS)
     within = Window.partitionBy(*keys, time_slice).orderBy("servertime", "id")
     local = events.withColumns({"next": following.over(within), "_place": F.row_number().over(within)})
@@ -29,6 +29,21 @@ def with_next_event(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return local.withColumn("next", F.coalesce("next", following.over(across))).drop("_place")
 
 
+def stays(log: DataFrame, opening: str, closing: str, *more_keys: str) -> DataFrame:
+    """Each event of type ``opening`` with ``closed_at`` and its span in whole seconds.
+
+    The end is null unless a ``closing`` event of the same device and keys follows directly.
+    """
+    events = device_events(log, (opening, closing), *more_keys).distinct()
+    return (
+        with_next_event(events, ["deviceid", *more_keys], "type")
+        .where(F.col("type") == opening)
+        .withColumn("closed_at", F.when(F.col("next.type") == closing, F.col("next.servertime")))
+        .withColumns({"start_second": clock_second("servertime"), "end_second": clock_second("closed_at")})
+        .drop("type", "next")
+    )
+
+
 def sessions(events: DataFrame, gap: timedelta, *counts: Column) -> DataFrame:
     """Maximal runs of a device's events, each at most ``gap`` (whole seconds) after the one before.
 

@@ -28,7 +28,8 @@ SELECT b.deviceid, b.start_date::DATE AS report_date,
        head_seconds + mid_seconds + tail_seconds + full_day_seconds AS offline_duration,
        (EXISTS (
            FROM {{named_alarms}} a
-           WHERE a.deviceid = b.deviceid AND a.alarm_type = 'powerCut' AND a.servertime BETWEEN b.start_date AND b.end_date
+           WHERE a.deviceid = b.deviceid AND a.alarm_type = 'powerCut'
+               AND a.servertime BETWEEN b.start_date AND b.end_date
        ))::INT AS power_cut
 FROM bounds b
 LEFT JOIN statuses prior ON prior.deviceid = b.deviceid AND prior.n = b.prior_n

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.operators.events import DayRange
 from fleetlens.operators.fleet import Fleet
 from fleetlens.operators.offline import analysis_rows
 from fleetlens.plans.ledger import ANALYSIS, Run, mark_done, next_run
 from fleetlens.plans.progress import OnStep, Step, log_step
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
@@ -33,13 +33,14 @@ def analyse_run(log: DataFrame, members: DataFrame, run: Run) -> DataFrame:
     return analysis_rows(log, members, DayRange(run.day, run.day), run.daily_window())
 
 
-def mark_processed(companies: SnapshotTable, company_ids: Sequence[int]) -> None:
+def mark_processed(work_list: SnapshotTable, company_ids: Sequence[int]) -> None:
     processed = F.when(F.col("company_id").isin(*company_ids), 1).otherwise(F.col("processed"))
-    companies.replace(companies.read().withColumn("processed", processed))
+    work_list.replace(work_list.read().withColumn("processed", processed))
 
 
-def reset_work_list(companies: SnapshotTable) -> None:
-    companies.replace(companies.read().withColumn("processed", F.lit(0)))
+def reset_work_list(work_list: SnapshotTable, companies: DataFrame) -> None:
+    """Make ``companies`` the work list, none of them processed."""
+    work_list.replace(companies.withColumn("processed", F.lit(0)))
 
 
 def analysis_stage(
@@ -73,7 +74,7 @@ def analysis_stage(
         mark_processed(warehouse.companies, group)
         on_step(Step.COMPANIES_MARKED)
 
-    reset_work_list(warehouse.companies)
+    reset_work_list(warehouse.companies, warehouse.companies.read())
     on_step(Step.WORK_LIST_RESET)
     mark_done(warehouse.ledger, run, ANALYSIS)
     return warehouse.analysis.read([run.day]).where(F.col("company_id").isin(company_ids))

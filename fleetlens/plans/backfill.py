@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.clock import day_of
 from fleetlens.operators.events import DayRange, as_log_rows
 from fleetlens.operators.joins import attach, in_id_range_of, without_known_ids
 from fleetlens.operators.offline import analyse_devices, analysis_rows
 from fleetlens.plans.analysis import is_active, is_waiting, members_of
 from fleetlens.plans.ledger import window_length
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import DailyTable, distinct_days
 from fleetlens.sources.warehouse import Warehouse
@@ -105,6 +105,7 @@ def pending_company_days(
     return (
         inputs.companies.where(is_waiting())
         .join(inputs.fleet.sizes(), "company_id", "left")
-        .select("company_id", days.each_day().alias("report_date"), F.zeroifnull("fleet_devices").alias("fleet_devices"))
+        .select("company_id", days.each_day().alias("report_date"), "fleet_devices")
+        .fillna({"fleet_devices": 0})
         .join(done.distinct(), ["company_id", "report_date"], "left_anti")
     )

@@ -39,6 +39,7 @@ def _last_statuses(log: DailyTable, days: list[date]) -> DataFrame:
     existing = set(folder.names())
     covered = max((count for count, name in enumerate(names, start=1) if name in existing), default=0)
     if covered < len(days):
-        statuses = latest_per_device(log.read(days[covered:]).where(is_status()).select(_COLUMNS).union(stored(covered)))
+        since = log.read(days[covered:]).where(is_status()).select(_COLUMNS)
+        statuses = latest_per_device(since.union(stored(covered)))
         replace_folder(folder, names[-1], lambda target: statuses.write.parquet(target.path))
     return stored(len(days))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.folders import materialize
 from fleetlens.plans.analysis import analyse_run, is_active, members_of, reset_work_list
 from fleetlens.plans.carry_over import log_from
 from fleetlens.plans.extract import extract_window
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, mark_done, read_runs
 from fleetlens.plans.nightly import start_warehouse
 from fleetlens.plans.reports import load_reports
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import small_frame
 
@@ -33,8 +33,8 @@ def catch_up(spark: SparkSession, source: Source, warehouse_dir: str) -> DataFra
     inputs = Inputs.of(spark, source)
     warehouse = start_warehouse(inputs, warehouse_dir)
     fleet = warehouse.over(inputs).fleet
-    members = materialize(members_of(fleet, warehouse.companies.read().where(is_active())))
-    reset_work_list(warehouse.companies)
+    members = materialize(members_of(fleet, inputs.companies.where(is_active())))
+    reset_work_list(warehouse.companies, inputs.companies)
 
     summary = []
     for run in filter(lambda run: run.waiting, read_runs(warehouse.ledger)):

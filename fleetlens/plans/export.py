@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import Folder, output_folder
 from fleetlens.plans.reports import visibility_report
 from fleetlens.sources import schemas
-from fleetlens.sources.folders import Folder, output_folder
 from fleetlens.sources.inputs import Source
 from fleetlens.sources.tables import replace_folder
 from fleetlens.sources.text_files import csv_reader, csv_writer

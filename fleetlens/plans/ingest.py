@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.plans.extract import append_new_events, not_yet_logged
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
 from fleetlens.sources.database import Database
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.text_files import RAW_RECORD, read_csv_dump, read_json_dump
 from fleetlens.sources.warehouse import Warehouse
 

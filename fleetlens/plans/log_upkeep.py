@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import materialize
 from fleetlens.functions.clock import day_of, wall_clock
 from fleetlens.operators.events import DAY_COLUMN, as_log_rows, is_status, latest_per_device, logged_day
 from fleetlens.operators.joins import in_id_range_of, without_known_ids
+from fleetlens.plans.extract import not_yet_logged
 from fleetlens.sources import schemas
-from fleetlens.sources.folders import materialize
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import DailyTable, distinct_days
 from fleetlens.sources.warehouse import Warehouse
@@ -80,8 +81,8 @@ def retain(log: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     """
     is_old = F.col("servertime") < wall_clock(cutoff)
     last_statuses = materialize(latest_per_device(log.where(is_old & is_status()).select(_COLUMNS)))
-    not_to_archive = last_statuses.select("id").union(warehouse.log_archive.read().select("id"))
-    warehouse.log_archive.append(without_known_ids(without_copies(log.where(is_old)), not_to_archive))
+    unarchived = not_yet_logged(without_copies(log.where(is_old)), warehouse.log_archive)
+    warehouse.log_archive.append(unarchived.join(last_statuses, "id", "left_anti"))
     old_days = [day for day in warehouse.log.days() if datetime.combine(day, datetime.min.time()) < cutoff]
     live = warehouse.log.replace(without_copies(log.where(~is_old)).union(last_statuses), days=old_days)
     reason = F.when(is_old, "last_status").otherwise("recent")

@@ -87,8 +87,8 @@ def _open_or_resume(inputs: Inputs, warehouse: Warehouse, run_date: date, on_ste
         return runs[0].waiting
     if unfinished := sorted({run.day.isoformat() for run in runs if run.waiting}):
         _logger.warning("restarting the ledger although these days are unfinished: %s", ", ".join(unfinished))
-    # Marks left by another day's stopped run would make this run skip those companies.
-    reset_work_list(warehouse.companies)
+    # This picks up new customers, and clears marks that another day's stopped run may have left.
+    reset_work_list(warehouse.companies, inputs.companies)
     open_window(warehouse.ledger, inputs.settings, run_date)
     on_step(Step.WINDOW_OPENED)
     return (EXTRACT, ANALYSIS, REPORT)

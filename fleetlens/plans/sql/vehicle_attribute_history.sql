@@ -1,5 +1,6 @@
 WITH pulls AS (
-    SELECT DISTINCT ON (vehicle_id, pulled_at) *, json_array(company_id, registration_num, zone, sub_zone, active) AS content
+    SELECT DISTINCT ON (vehicle_id, pulled_at) *,
+           json_array(company_id, registration_num, zone, sub_zone, active) AS content
     FROM vehicle_updates
     ORDER BY vehicle_id, pulled_at, update_id DESC
 ),

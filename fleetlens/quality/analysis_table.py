@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.calendar import month_start
 from fleetlens.functions.clock import DAY
+from fleetlens.operators.report import listings
 from fleetlens.sources.inputs import Inputs, Source
 
 _ENTRY = ["company_id", "report_date", "deviceid", "zone"]
@@ -36,6 +38,30 @@ def loss_history_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def report_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Per company and month, the analysed device-days that the visibility report leaves out or repeats.
+
+    The report joins today's fleet: it loses the past of a device that has left its company, and shows
+    a device-day several times if the device or the stored row is listed more than once.
+    """
+    inputs = Inputs.of(spark, source)
+    device = ["company_id", "deviceid"]
+    copies = listings(inputs.fleet).groupBy(device).agg(F.sum("copies").alias("copies"))
+    shown = F.col("count") * F.zeroifnull("copies")
+    return (
+        inputs.history.groupBy(*device, "report_date")
+        .count()
+        .join(copies, device, "left")
+        .groupBy("company_id", month_start("report_date").alias("month_start"))
+        .agg(
+            F.count("*").alias("device_days"),
+            F.count_if(shown == 0).alias("left_out"),
+            F.count_if(shown > 1).alias("repeated"),
+            F.sum(shown).alias("report_rows"),
+        )
+    )
+
+
 def compare_analyses(legacy: DataFrame, shadow: DataFrame) -> DataFrame:
     """The entries on which an old job's analysis table and its successor's shadow table disagree.
 

@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import output_folder
 from fleetlens.functions.attributes import is_json_object, member_kinds
-from fleetlens.functions.clock import day_of, wall_clock
-from fleetlens.functions.geo import is_real_place
-from fleetlens.operators.events import SIGNAL_LOST, DayRange, in_event_order, is_status
-from fleetlens.operators.joins import follow_link
+from fleetlens.functions.clock import HOUR, clock_second, day_of, duration, midnight, wall_clock
+from fleetlens.functions.geo import distance_km, is_real_place
+from fleetlens.operators.events import SIGNAL_LOST, DayRange, in_event_order, is_status, position_fixes
+from fleetlens.operators.joins import attach, follow_link
+from fleetlens.operators.sequences import with_next_event
+from fleetlens.plans.ledger import window_length
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
-from fleetlens.sources.folders import output_folder
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import replace_folder
 
@@ -91,6 +93,62 @@ def source_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def events_outside_windows(spark: SparkSession, source: Source) -> DataFrame:
+    """Per day and type, the source events after the daily window's end, which no nightly run will load.
+
+    A missed status event leaves its device in the wrong state until its next one. The log merge and
+    the late-event job pick these events up.
+    """
+    inputs = Inputs.of(spark, source)
+    day = day_of("eventtime")
+    return (
+        inputs.events.where(F.col("eventtime") > midnight(day) + duration(window_length(inputs.settings)))
+        .groupBy(day.alias("event_date"), "type", is_status().alias("is_status"))
+        .agg(F.count("*").alias("events"), F.count_distinct("deviceid").alias("devices"))
+    )
+
+
+def resent_events(spark: SparkSession, source: Source) -> DataFrame:
+    """Logged events that repeat another one under a new id, with the ``first_id`` of their kind.
+
+    Loads and compaction go by id, so they keep these, and every report counts them again.
+    """
+    content = ["deviceid", "servertime", "type", "geofenceid", "attributes"]
+    events = Inputs.of(spark, source).log.where(F.col("deviceid").isNotNull()).select("id", *content).distinct()
+    repeated = (
+        events.groupBy(content)
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("sendings"))
+        .where(F.col("sendings") > 1)
+    )
+    return (
+        attach(events, repeated, content)
+        .where(F.col("id") != F.col("first_id"))
+        .select("id", "first_id", "deviceid", "servertime", "type", "sendings")
+    )
+
+
+def position_jumps(spark: SparkSession, source: Source, top_speed_kmh: float = 200, least_km: float = 1) -> DataFrame:
+    """Per tracker with fixes, how often it seemed to move faster than a vehicle can.
+
+    Such ``jumps`` mean a faulty receiver or two trackers sharing an id, and they misplace alarms and
+    outages on the maps. Steps shorter than ``least_km`` are put down to ordinary scatter.
+    """
+    fixes = position_fixes(Inputs.of(spark, source).log).distinct()
+    hours = (clock_second("next.servertime") - clock_second("servertime")) / HOUR
+    is_jump = (F.col("km") >= least_km) & (F.col("km") > top_speed_kmh * hours)
+    return (
+        with_next_event(fixes, ["deviceid"], "latitude", "longitude")
+        .withColumn("km", distance_km(F.struct("latitude", "longitude"), F.col("next")))
+        .groupBy("deviceid")
+        .agg(
+            F.count("*").alias("fixes"),
+            F.count_if(is_jump).alias("jumps"),
+            F.max(F.when(is_jump, F.col("km"))).alias("longest_jump_km"),
+            F.max(F.when(is_jump, F.col("next.servertime"))).alias("last_jump_at"),
+        )
+    )
+
+
 def silent_devices(spark: SparkSession, source: Source, days: int = 3) -> DataFrame:
     """Fleet trackers without any event on the log's last ``days`` days.
 

@@ -8,7 +8,8 @@ WITH RECURSIVE reach(deviceid, other) AS (
 ),
 members AS (SELECT deviceid, min(other) AS group_id FROM reach GROUP BY deviceid),
 totals AS (
-    SELECT group_id, count(DISTINCT deviceid) AS devices, count(DISTINCT vehicleid) AS vehicles, count(vehicleid) AS links
+    SELECT group_id, count(DISTINCT deviceid) AS devices, count(DISTINCT vehicleid) AS vehicles,
+           count(vehicleid) AS links
     FROM members
     JOIN (SELECT DISTINCT * FROM device_vehicle_map) USING (deviceid)
     GROUP BY group_id

@@ -1,6 +1,7 @@
 WITH stored AS (
     SELECT *, json_array(deviceid, zone) AS entry,
-           count(DISTINCT (offline_duration, power_cut)) OVER (PARTITION BY company_id, report_date, deviceid, zone) AS variants
+           count(DISTINCT (offline_duration, power_cut)) OVER (PARTITION BY company_id, report_date, deviceid, zone)
+               AS variants
     FROM visibility_loss_history
 )
 SELECT company_id, report_date, count(*) AS stored_rows, count(DISTINCT deviceid) AS devices,

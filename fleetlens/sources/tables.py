@@ -2,7 +2,7 @@
 
 Both kinds are written first and published afterwards, and neither ever deletes a file: superseded
 data stays behind, hidden from readers, until the storage's own expiry rule removes it. A table
-expects one job at a time.
+expects one writing job at a time.
 """
 
 import uuid
@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleetlens.folders import Folder
 from fleetlens.functions.clock import day_of
-from fleetlens.sources.folders import Folder
+
+
+class ChangeInProgress(RuntimeError):
+    """A reader met a table that a job is changing, or was changing when it stopped."""
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
@@ -109,8 +113,13 @@ class DailyTable:
         day_column: str,
         time_column: str | None = None,
         sort_by: Sequence[str] = (),
+        as_reader: bool = False,
     ):
-        """``day_column`` is part of ``schema``, or else is added as the day of ``time_column``."""
+        """``day_column`` is part of ``schema``, or else is added as the day of ``time_column``.
+
+        A table opened ``as_reader`` leaves an unfinished change to its writer, which may still be alive.
+        """
+        self.as_reader = as_reader
         self.spark = folder.spark
         self.folder = folder
         self.day_column = day_column
@@ -192,6 +201,8 @@ class DailyTable:
         for change, move_in in ((self._APPENDING, self._add_day), (self._REPLACING, self._swap_day)):
             pending = self.folder / change
             if pending.exists():
+                if self.as_reader:
+                    raise ChangeInProgress(f"{self.folder.path} is being changed; try again, or rerun the stopped job")
                 for name in self._day_folders(pending):
                     move_in(pending, name)
                 _set_aside(pending, self.folder)

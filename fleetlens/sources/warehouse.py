@@ -4,30 +4,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.folders import output_folder
 from fleetlens.operators.events import DAY_COLUMN
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
-from fleetlens.sources.folders import Folder, output_folder
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.tables import DailyTable, SnapshotTable
 
 
-def _log_table(folder: Folder) -> DailyTable:
-    # Sorting by type lets the status and alarm filters skip most row groups.
-    return DailyTable(folder, schemas.LOG, DAY_COLUMN, time_column="servertime", sort_by=["type"])
-
-
 class Warehouse:
-    """Log, analysis table, reports and control tables under one path; a scratch one if it is ``None``."""
+    """Log, analysis table, reports and control tables under one path; a scratch one if it is ``None``.
+
+    Open it ``as_reader`` to query it while jobs may be writing.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, as_reader: bool = False):
         self.spark = spark
         self.folder = folder = output_folder(spark, path, "warehouse")
-        self.log = _log_table(folder / "lost_visibility_log")
-        self.log_archive = _log_table(folder / "lost_visibility_log_archive")
-        self.analysis = DailyTable(folder / "visibility_loss_analysis", schemas.ANALYSIS, "report_date")
-        self.visibility_report = DailyTable(folder / "tbl_visibility", schemas.VISIBILITY_REPORT, "report_date")
-        self.safety_report = DailyTable(folder / "eco_driving", schemas.SAFETY_REPORT, "report_date")
+        daily = partial(DailyTable, as_reader=as_reader)
+        # Sorting by type lets the status and alarm filters skip most row groups.
+        events = partial(daily, schema=schemas.LOG, day_column=DAY_COLUMN, time_column="servertime", sort_by=["type"])
+        self.log = events(folder / "lost_visibility_log")
+        self.log_archive = events(folder / "lost_visibility_log_archive")
+        self.analysis = daily(folder / "visibility_loss_analysis", schemas.ANALYSIS, "report_date")
+        self.visibility_report = daily(folder / "tbl_visibility", schemas.VISIBILITY_REPORT, "report_date")
+        self.safety_report = daily(folder / "eco_driving", schemas.SAFETY_REPORT, "report_date")
         self.inactive_vehicles = SnapshotTable(folder / "inactive_vehicles", schemas.VEHICLES)
         self.rejected_records = SnapshotTable(folder / "rejected_records", schemas.REJECTED_RECORDS)
         self.ledger = self.published("run_ledger")

@@ -16,10 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import Folder
 from fleetlens.functions.clock import day_of, wall_clock
 from fleetlens.operators.events import DayRange
 from fleetlens.session import side_by_side
-from fleetlens.sources.folders import Folder
 from fleetlens.sources.tables import replace_folder, small_frame
 from fleetlens.streaming.job import StreamJob
 

@@ -1,14 +1,16 @@
 """What all streaming jobs share: the feed, the checkpoint and the way they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.folders import Folder
+from fleetlens.session import session_settings
 from fleetlens.sources import schemas
-from fleetlens.sources.folders import Folder
 
 
 def file_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -26,6 +28,8 @@ class StreamJob(ABC):
 
     feed_schema = schemas.LOG
     output_mode = "append"
+    # SQL settings that the job's query is started with.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
@@ -44,21 +48,28 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def has_finished_a_batch(self) -> bool:
-        return any(name.isdigit() for name in (self.checkpoint / "commits").names())
+    def last_finished_batch(self) -> int | None:
+        return max((int(name) for name in (self.checkpoint / "commits").names() if name.isdigit()), default=None)
 
-    def start(self, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start or resume the job. Without ``every`` it works off what has arrived and then stops."""
+    def start(self, feed: DataFrame, every: timedelta | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job. Without ``every`` it works off what has arrived and then stops.
+
+        ``partitions`` replaces the session's number of shuffle partitions, which is sized for whole
+        tables. State keeps the number it was first started with.
+        """
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        return (
-            self.transform(feed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint.path)
-            .foreachBatch(self.write_batch)
-            .trigger(**trigger)
-            .start()
-        )
-
-    def work_off(self, path: str, files_per_batch: int | None = None) -> None:
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with session_settings(self.spark, {**self.settings, **sizing}):
+            return (
+                self.transform(feed)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", self.checkpoint.path)
+                .foreachBatch(self.write_batch)
+                .trigger(**trigger)
+                .start()
+            )
+
+    def work_off(self, path: str, files_per_batch: int | None = None, partitions: int | None = None) -> None:
         """Process the files under ``path`` that the checkpoint has not seen, and wait for that."""
-        self.start(file_feed(self.spark, path, self.feed_schema, files_per_batch)).awaitTermination()
+        feed = file_feed(self.spark, path, self.feed_schema, files_per_batch)
+        self.start(feed, partitions=partitions).awaitTermination()

@@ -7,6 +7,7 @@ is checked against.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import Folder
 from fleetlens.functions.clock import day_of
 from fleetlens.operators.events import has_fix, in_event_order, is_status
 from fleetlens.operators.joins import without_known_ids
@@ -14,7 +15,6 @@ from fleetlens.operators.report import safety_rows
 from fleetlens.plans.extract import append_new_events
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
-from fleetlens.sources.folders import Folder
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.tables import DailyTable, SnapshotTable, distinct_days, replace_folder, small_frame
 from fleetlens.streaming.job import StreamJob

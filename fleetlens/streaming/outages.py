@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import Folder, materialize
 from fleetlens.functions.clock import clock_second, duration, time_at, wall_clock
 from fleetlens.operators.events import SIGNAL_LOST, is_power_cut, is_status, latest_per_device, status_events
 from fleetlens.operators.fleet import Fleet
 from fleetlens.operators.offline import analyse_devices
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
-from fleetlens.sources.folders import Folder, materialize
 from fleetlens.streaming.day_ordered import DayOrderedJob, Outcome, Progress
 
 
@@ -96,7 +96,7 @@ class PowerCutFollowUps(DayOrderedJob):
     def advance(self, events: DataFrame, progress: Progress) -> Outcome:
         settled_before = progress.open_midnight() - duration(self.within)
         is_loss = F.col("type") == SIGNAL_LOST
-        cuts = events.where(~is_loss).select(F.col("id").alias("cut_id"), "deviceid", F.col("servertime").alias("cut_at"))
+        cuts = events.where(~is_loss).select("id", "deviceid", "servertime").toDF("cut_id", "deviceid", "cut_at")
         losses = events.where(is_loss).drop("type")
         matched = with_nearest_event(cuts.distinct(), "cut_at", losses, "loss", self.within, forward=True).select(
             *cuts.columns,

@@ -5,14 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.folders import Folder, materialize
 from fleetlens.functions.clock import day_of, duration, wall_clock
 from fleetlens.operators.events import HARSH_ALARMS, POWER_CUT, SIGNAL_LOST, alarms, device_events
 from fleetlens.operators.fleet import Fleet
-from fleetlens.session import session_setting
-from fleetlens.sources.folders import Folder, materialize
-from fleetlens.sources.tables import DailyTable, distinct_days, replace_folder
+from fleetlens.sources.tables import DailyTable, distinct_days, replace_folder, small_frame
 from fleetlens.streaming.job import StreamJob
 
 _EPOCH = datetime(1970, 1, 1)
@@ -36,6 +34,8 @@ class AlarmWindows(StreamJob):
     """
 
     output_mode = "update"
+    # A batch without rows changes no count, and expired state can wait for the next one.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     _KEY = ["company_id", "alarm_type", "window_start"]
     _SCHEMA = (
         "company_id long, alarm_type string, window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -48,7 +48,8 @@ class AlarmWindows(StreamJob):
         self.salts = salts
         salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
         self.owners = materialize(fleet.members("company_id", "deviceid").withColumn("salt", salt))
-        self.table = DailyTable(folder / "windows", T.StructType.fromDDL(self._SCHEMA), "day", time_column="window_start")
+        schema = T.StructType.fromDDL(self._SCHEMA)
+        self.table = DailyTable(folder / "windows", schema, "day", time_column="window_start")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         counted = alarms(feed, [POWER_CUT, *HARSH_ALARMS]).select("id", "deviceid", "alarm_type", "servertime")
@@ -81,6 +82,8 @@ class FlappingSessions(StreamJob):
     A session is written once the watermark has passed it. Those still open are read from the state store.
     """
 
+    # Merging before the shuffle means that a flapping tracker's task receives sessions, not events.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     _SCHEMA = "deviceid long, started_at timestamp_ntz, last_loss_at timestamp_ntz, losses long"
 
     def __init__(self, folder: Folder, gap: timedelta = timedelta(minutes=10), least_losses: int = 5):
@@ -102,17 +105,18 @@ class FlappingSessions(StreamJob):
             .where(F.col("losses") >= self.least_losses)
         )
 
-    def start(self, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        # Merging before the shuffle means that a flapping tracker's task receives sessions, not events.
-        with session_setting(self.spark, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
-            return super().start(feed, every)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         replace_folder(self.folder / "sessions", f"batch={batch_id}", lambda folder: batch.write.parquet(folder.path))
 
     def read(self) -> DataFrame:
-        closed = self.spark.read.schema(self._SCHEMA).parquet((self.folder / "sessions").make().path).drop("batch")
-        if not self.has_finished_a_batch():
-            return closed
-        running = self.spark.read.format("statestore").load(self.checkpoint.path).select("value.*")
-        return closed.union(running.drop("session_window")).where(F.col("losses") >= self.least_losses)
+        last = self.last_finished_batch()
+        if last is None:
+            return small_frame(self.spark, [], T.StructType.fromDDL(self._SCHEMA))
+        closed = self.spark.read.schema(f"{self._SCHEMA}, batch long").parquet((self.folder / "sessions").path)
+        running = self.spark.read.format("statestore").load(self.checkpoint.path, batchId=last).select("value.*")
+        return (
+            closed.where(F.col("batch") <= last)
+            .drop("batch")
+            .union(running.drop("session_window"))
+            .where(F.col("losses") >= self.least_losses)
+        )

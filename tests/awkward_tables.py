@@ -61,7 +61,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     def event(days: list[int]) -> dict:
         kind = chance.choices(list(TYPES), list(TYPES.values()))[0]
         time = datetime(2026, 1, 20) + timedelta(pick(days), pick(SECONDS), pick([0, 0, 0, 1, 600_000, 999_999]))
-        name = pick(["powerCut", "hardAcceleration", "hardBraking", "hardCornering", "sos"])
+        name = pick(["powerCut", "hardAcceleration", "hardBraking", "hardCornering", "powerRestored"])
         position = pick([(None,) * 4, (9999, None, None, None), *chance.sample(positions, 3)])
         reporting = [None, 1, 1, 1, *(DEVICES[:-2] if time.month == 1 else DEVICES[:-5]), DEVICES[-1]]
         return {
@@ -76,6 +76,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         }
 
     log = [event([0, 1, 4, 5, 11, 12, 13, 17, 18]) for _ in range(2500)]
+    log += [row | {"id": next(ids) * 1_000_003} for row in chance.choices(log[:10], k=15)]
     source = [event([-7300, 2, 12, 18, 19, 19, 19, 20, 21, 7300]) for _ in range(500)]
     source += [event([0]) | {"eventtime": None} for _ in range(5)]
     changes = [{}, {}, {"attributes": None}, {"positionid": 5}, {"eventtime": datetime(2026, 2, 10, 8)}]
@@ -88,17 +89,19 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         for vehicle, owner in [*owners.items(), *((pick(VEHICLES), pick([1, 2])) for _ in range(8))]
     ]
     durations = [0, 0, 1, 35999, 86399, 86400, 86400, 86400, 86401, 172800, -5]
-    history = [
-        (owners.get(vehicle, 2), date(2025, 11, 27) + timedelta(day), device, pick(TEXTS[:5]), seconds, pick([0, 0, 1, 2]))
-        for device, vehicle in links
-        for day in chance.choices(range(42), k=pick([5, 40, 60]))
-        for seconds in [0 if device == 2 else pick([*durations, chance.randrange(86400)])]
-    ]
-    updates = [
-        (number, pick([*VEHICLES[3:], 99]), pick([1, 1, 2]), pick(PLATES[:2]), pick(TEXTS[:2]), "Yard", pick([1, 1, 0, 2]), time)
-        for number in chance.sample(range(1000), 150)
-        for time in [datetime(2025, 11, 1) + timedelta(pick([0, 29, 30, 40, 60, 61, 84, 92]), pick([0, 600, 66600]))]
-    ]
+
+    def analysis_row(device: int, vehicle: int | None) -> tuple:
+        day = date(2025, 11, 27) + timedelta(chance.randrange(42))
+        seconds = 0 if device == 2 else pick([*durations, chance.randrange(86400)])
+        return owners.get(vehicle, 2), day, device, pick(TEXTS[:5]), seconds, pick([0, 0, 1, 2])
+
+    def update(number: int) -> tuple:
+        pulled_at = datetime(2025, 11, 1) + timedelta(pick([0, 29, 30, 40, 60, 61, 84, 92]), pick([0, 600, 66600]))
+        record = pick([*VEHICLES[3:], 99]), pick([1, 1, 2]), pick(PLATES[:2]), pick(TEXTS[:2]), "Yard"
+        return number, *record, pick([1, 1, 0, 2]), pulled_at
+
+    history = [analysis_row(*link) for link in links for _ in range(pick([5, 40, 60]))]
+    updates = [update(number) for number in chance.sample(range(1000), 150)]
     return write_tables(
         folder,
         tc_events=source,

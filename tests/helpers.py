@@ -29,7 +29,8 @@ def at(text: str) -> datetime:
 
 def event(device: int | None, time: str, kind: str, **more) -> dict:
     """A row that serves as a log row and as a source event. Ids rise in the order of the calls."""
-    return {"id": next(_event_ids), "deviceid": device, "type": kind, "servertime": at(time), "eventtime": at(time)} | more
+    times = {"servertime": at(time), "eventtime": at(time)}
+    return {"id": next(_event_ids), "deviceid": device, "type": kind, **times, **more}
 
 
 def alarm(device: int | None, time: str, name: str, **more) -> dict:
@@ -106,7 +107,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
     """Compare column names, types and rows with a DuckDB statement; return the number of rows."""
     expected = sql_relation(data_dir, statement)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} != {list(zip(expected.columns, types))}"
+    columns = list(zip(expected.columns, types))
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     rows = rows_of(result)
     assert_same_rows(rows, expected.fetchall())
     return len(rows)

@@ -12,9 +12,10 @@ from tests.helpers import BACK, LOST, arrow_table, event, rows_of, simple_fleet,
 
 
 def test_commands_build_on_each_other(spark, tmp_path, capsys):
-    logged = [event(1, "2026-02-05 09:00", BACK), event(1, "2026-02-06 12:00", LOST), event(2, "2026-02-06 12:00", LOST)]
+    logged = [event(1, "2026-02-05 09:00", BACK), *(event(device, "2026-02-06 12:00", LOST) for device in (1, 2))]
     held = [event(1, "2026-02-08 06:00", BACK), event(2, "2026-02-07 01:00", BACK)]
-    inputs = write_tables(tmp_path / "inputs", **simple_fleet(c1=[1, 2]), lost_visibility_log=logged * 2, tc_events=held)
+    fleet = simple_fleet(c1=[1, 2])
+    inputs = write_tables(tmp_path / "inputs", **fleet, lost_visibility_log=logged * 2, tc_events=held)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
     def run(*arguments: str) -> str:
@@ -30,6 +31,8 @@ def test_commands_build_on_each_other(spark, tmp_path, capsys):
     assert seconds_on(8) == [(1, 21600), (2, 86400)]
     run("late-events")
     assert seconds_on(8) == [(1, 21600), (2, 0)]
+    run("reload-reports", "--since", "2026-02-08")
+    assert rows_of(warehouse.visibility_report.read(), "registration_num", "visibility") == [("P1", 75), ("P2", 100)]
     run("backfill", "--days", "2026-02-07", "2026-02-07")
     assert (seconds_on(6), seconds_on(7)) == ([], [(1, 86400), (2, 3600)])
 

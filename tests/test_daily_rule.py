@@ -40,7 +40,8 @@ def parts(spark) -> dict[str, tuple]:
         log += [event(device, f"{DAY} {time}", kind) for time, kind in events]
         log.append(event(device, "2024-01-08 00:00", BACK))
     days = offline_days(frame(spark, log[::-1] + log), devices(spark, len(CASES)), DayRange(DAY, DAY))
-    rows = rows_of(days, "deviceid", "head_seconds", "mid_seconds", "tail_seconds", "full_day_seconds", "offline_duration")
+    columns = "head_seconds", "mid_seconds", "tail_seconds", "full_day_seconds", "offline_duration"
+    rows = rows_of(days, "deviceid", *columns)
     return {name: row[1:] for name, row in zip(CASES, rows, strict=True)}
 
 

@@ -17,7 +17,8 @@ def hard_places() -> list[tuple]:
     chance = random.Random(11)
 
     def cloud(north: float, east: float, metres: float, count: int) -> list[tuple]:
-        return [(north + chance.random() * metres * METRE, east + chance.random() * metres * METRE) for _ in range(count)]
+        width = metres * METRE
+        return [(north + chance.random() * width, east + chance.random() * width) for _ in range(count)]
 
     scattered = cloud(-0.005, -0.005, 1500, 300)
     date_line = [(north, (east + 180) % 360 - 180) for north, east in cloud(20, 179.998, 450, 40)]
@@ -38,7 +39,8 @@ def hard_places() -> list[tuple]:
 def test_clusters_equal_comparing_every_pair(spark, witnesses):
     places = hard_places()
     expected = brute_force.density_clusters(places, 100, 5)
-    found = density_clusters(spark.createDataFrame(places, "id long, latitude double, longitude double"), 100, 5, witnesses)
+    rows = spark.createDataFrame(places, "id long, latitude double, longitude double")
+    found = density_clusters(rows, 100, 5, witnesses)
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
     assert rows_of(found) == expected
 
@@ -46,7 +48,10 @@ def test_clusters_equal_comparing_every_pair(spark, witnesses):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_black_spots(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    placed = f"SELECT id, latitude, longitude FROM ({load_sql('position_fixes')}) SEMI JOIN ({load_sql('safety_report')}) USING (id)"
+    placed = f"""
+        SELECT id, latitude, longitude
+        FROM ({load_sql("position_fixes")}) SEMI JOIN ({load_sql("safety_report")}) USING (id)
+    """
     expected = brute_force.density_clusters(sql_relation(data_dir, placed).fetchall(), 100, 5)
     sizes = Counter(spot for _, _, spot in expected if spot is not None)
     spots = harsh_driving_black_spots(spark, data_dir)

@@ -39,7 +39,15 @@ ATTRIBUTE_TEXTS = [
     "null",
     "",
 ]
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", tuple: "object", type(None): "null"}
+KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    list: "array",
+    tuple: "object",
+    type(None): "null",
+}
 
 
 def first_members(text: str) -> dict | None:
@@ -91,7 +99,8 @@ def test_percentages_are_cut_toward_zero_for_every_duration(spark):
 @pytest.mark.parametrize("text", ["2026-03-08 02:30:00.9", "2026-11-01 01:59:59.999999", "1969-12-31 23:59:58.5"])
 def test_clock_ignores_daylight_saving_and_the_epoch(spark, text):
     moment, time = at(text), wall_clock(at(text))
-    row = spark.range(1).select(time_at(clock_second(time)), midnight(day_of(time)), time + duration(-timedelta(0, 1, 5)))
+    earlier = time + duration(-timedelta(0, 1, 5))
+    row = spark.range(1).select(time_at(clock_second(time)), midnight(day_of(time)), earlier)
     assert tuple(row.first()) == (moment.replace(microsecond=0), at(text[:10]), moment - timedelta(0, 1, 5))
 
 

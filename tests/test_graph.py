@@ -37,7 +37,8 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark, finishing_edges):
 def test_overlap_groups_equal_comparing_every_pair(spark, block_members):
     chance = random.Random(9)
     members = [2**60 + number for number in range(150)]
-    groups = {member: set(chance.choices(["", "big", "big", "big", "é", "small"], k=chance.randrange(3))) for member in members}
+    names = ["", "big", "big", "big", "é", "small"]
+    groups = {member: set(chance.choices(names, k=chance.randrange(3))) for member in members}
     items = {member: set(chance.sample(range(40), chance.randrange(9))) for member in members}
     for member in members[:50]:
         items[member] |= set(chance.sample(range(100, 104), 3))

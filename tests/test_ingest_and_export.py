@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
+from fleetlens.folders import Folder
 from fleetlens.plans.export import export_report
 from fleetlens.plans.ingest import load_from_database, load_from_dumps
 from fleetlens.plans.reports import visibility_report
 from fleetlens.sources import schemas
 from fleetlens.sources.database import Database, time_slices
-from fleetlens.sources.folders import Folder
 from fleetlens.sources.text_files import csv_reader
 from fleetlens.sources.warehouse import Warehouse
 from tests.helpers import at, rows_of
@@ -71,7 +71,8 @@ def test_dumps_are_split_into_log_rows_and_raw_rejects(spark, tmp_path):
     cut_off_position = '{"id": 2, "latitude": 6'
     events, positions = tmp_path / "events.csv", tmp_path / "positions.json"
     events.write_bytes("\n".join([",".join(schemas.SOURCE_EVENTS.names), *readable, *unreadable, ""]).encode())
-    positions.write_text(json.dumps({"id": 1, "latitude": 6.5, "longitude": 3, "address": ' "é"\n'}) + "\n" + cut_off_position)
+    position = json.dumps({"id": 1, "latitude": 6.5, "longitude": 3, "address": ' "é"\n'})
+    positions.write_text(f"{position}\n{cut_off_position}")
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
 
     assert rows_of(load_from_dumps(str(events), str(positions), warehouse)) == [
@@ -90,8 +91,9 @@ def test_export_files_hold_the_report_and_a_rerun_replaces_them(spark, awkward_d
     assert rows_of(delivered) == rows_of(report)
     for path in files.glob("*/*/*.csv"):
         with open(path, newline="", encoding="utf-8") as file:
-            folders = {f"company={row['company_id']}/period={row['year']}-{row['month']:0>2}" for row in csv.DictReader(file)}
-        assert {Path(folder) for folder in folders} == {path.parent.relative_to(files)}
+            owners = {(row["company_id"], row["year"], row["month"]) for row in csv.DictReader(file)}
+        folders = {Path(f"company={company}/period={year}-{month:0>2}") for company, year, month in owners}
+        assert folders == {path.parent.relative_to(files)}
 
     manifest = export_report(report.where("company_id = 2"), Folder(spark, tmp_path))
     assert [folder.name for folder in files.glob("company=*")] == ["company=2"]

@@ -40,6 +40,11 @@ def with_table(spark, data_dir: str, name: str, change) -> Inputs:
     return Inputs(spark, data_dir, newer={name: change(Inputs(spark, data_dir).table(name))}.get)
 
 
+def with_seconds_from(spark, data_dir: str, day: date, seconds: int) -> Inputs:
+    spoiled = {"offline_duration": F.when(F.col("report_date") >= day, seconds).otherwise(F.col("offline_duration"))}
+    return with_table(spark, data_dir, "visibility_loss_history", lambda history: history.withColumns(spoiled))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
 def test_full_loss_prediction_beats_the_base_rate(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -51,12 +56,12 @@ def test_full_loss_prediction_beats_the_base_rate(spark, request, tables):
 
 def test_full_loss_prediction_covers_its_cases_and_ignores_their_own_day(spark, awkward_dir):
     cases, predicted = full_loss_cases(awkward_dir), full_loss_prediction(spark, awkward_dir)
-    assert_same_rows(rows_of(predicted.drop("probability")), list(cases[cases.report_date >= FIRST_DAY].itertuples(False)))
+    held_out = list(cases[cases.report_date >= FIRST_DAY].itertuples(index=False))
+    assert_same_rows(rows_of(predicted.drop("probability")), held_out)
     assert all(0 <= chance <= 1 for (chance,) in rows_of(predicted, "probability"))
 
     day = date(2026, 1, 2)
-    spoiled = F.when(F.col("report_date") >= day, 86400).otherwise(F.col("offline_duration"))
-    changed = with_table(spark, awkward_dir, "visibility_loss_history", lambda rows: rows.withColumn("offline_duration", spoiled))
+    changed = with_seconds_from(spark, awkward_dir, day, 86400)
     before, after = (
         rows_of(result.where(F.col("report_date") <= day).drop("full_loss"))
         for result in (predicted, full_loss_prediction(spark, changed))
@@ -108,10 +113,9 @@ def test_forecast_beats_each_company_s_mean(spark, request, tables, first_day):
 
 
 def test_forecast_ignores_the_days_it_predicts(spark, awkward_dir):
-    spoiled = F.when(F.col("report_date") >= FIRST_DAY, 0).otherwise(F.col("offline_duration"))
-    changed = with_table(spark, awkward_dir, "visibility_loss_history", lambda rows: rows.withColumn("offline_duration", spoiled))
     before, after = (
-        rows_of(company_visibility_forecast(spark, source).drop("actual_visibility")) for source in (awkward_dir, changed)
+        rows_of(company_visibility_forecast(spark, source).drop("actual_visibility"))
+        for source in (awkward_dir, with_seconds_from(spark, awkward_dir, FIRST_DAY, 0))
     )
     assert_same_rows(after, before)
     assert all(0 <= row[-1] <= 100 for row in before)

@@ -62,7 +62,8 @@ def everything_in(warehouse: Warehouse) -> dict[str, list]:
 
 def test_a_night_worked_out_by_hand(finished):
     report = finished.visibility_report.read([DAY])
-    assert rows_of(report, "registration_num", "cnt", "visibility", "visibility_loss", "count", "is_sunday", "week_desc") == [
+    columns = "registration_num", "cnt", "visibility", "visibility_loss", "count", "is_sunday", "week_desc"
+    assert rows_of(report, *columns) == [
         ("P1", 1, 0.0, 100.0, 2, "SUNDAYS", "Feb- wk:2"),
         ("P2", 3, 58.334, 41.665, 0, "SUNDAYS", "Feb- wk:2"),
         ("P3", 4, 100.0, 0.0, 0, "SUNDAYS", "Feb- wk:2"),
@@ -93,7 +94,8 @@ def test_stopping_after_every_step_ends_like_an_uninterrupted_run(spark, inputs_
             raise Stopped
 
     def run() -> None:
-        run_nightly(spark, RUN_DATE, inputs_dir, str(tmp_path), companies_per_write=1, on_step=stop_once_at_each, retries=AT_ONCE)
+        options = {"companies_per_write": 1, "on_step": stop_once_at_each, "retries": AT_ONCE}
+        run_nightly(spark, RUN_DATE, inputs_dir, str(tmp_path), **options)
 
     for _ in Step:
         with pytest.raises(Stopped):
@@ -176,7 +178,8 @@ def test_analysis_refuses_a_window_that_starts_after_midnight(spark, tmp_path):
 
 def test_each_report_follows_its_own_newest_day(spark, inputs_dir, finished, tmp_path):
     inputs = Inputs(spark, inputs_dir)
-    warehouse = Warehouse(spark, str(tmp_path)).start_from(ledger=inputs.ledger, safety_report=finished.safety_report.read())
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.start_from(ledger=inputs.ledger, safety_report=finished.safety_report.read())
     added = report_stage(finished.analysis.read(), finished.log.read(), inputs.fleet, warehouse)
     assert (added.visibility.count(), added.safety.count()) == (4, 0)
     assert rows_of(warehouse.ledger.read().where("eco_driving_etl = 1"), "id") == [(1,), (2,)]

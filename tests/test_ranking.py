@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.ranking import with_rank, with_sums_before
-from fleetlens.session import session_setting
+from fleetlens.session import session_settings
 
 
 @pytest.fixture
@@ -21,7 +21,7 @@ def rows(spark):
         }
         for number in range(600)
     ]
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield spark.createDataFrame(pyarrow.Table.from_pylist(records))
 
 
@@ -40,7 +40,8 @@ def test_descending_rank_per_group(rows):
     ranked = with_rank(rows, "rank", "value", keys=["group"], descending=True).collect()
     assert len(ranked) == 600
     for row in ranked:
-        assert row.rank == 1 + sum(other.group == row.group and nulls_first(other) > nulls_first(row) for other in ranked)
+        peers = [other for other in ranked if other.group == row.group]
+        assert row.rank == 1 + sum(nulls_first(other) > nulls_first(row) for other in peers)
 
 
 def test_running_sums_cross_slices(rows):

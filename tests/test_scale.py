@@ -1,7 +1,6 @@
 """Properties of the physical plans that only matter, but matter most, on large and skewed data."""
 
 import re
-from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -12,13 +11,13 @@ from fleetlens.analytics.visibility import worst_vehicles
 from fleetlens.catalog import REPORTS
 from fleetlens.operators.joins import attach, follow_link
 from fleetlens.operators.report import safety_rows
-from fleetlens.session import session_setting
+from fleetlens.session import session_settings
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
 
 
 def plan_of(rows: DataFrame) -> str:
-    with session_setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", "10000"):
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
@@ -37,9 +36,7 @@ def nothing_is_small(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     }
-    with ExitStack() as stack:
-        for key, value in settings.items():
-            stack.enter_context(session_setting(spark, key, value))
+    with session_settings(spark, settings):
         yield
 
 
@@ -53,7 +50,7 @@ def test_a_hot_key_is_split_even_against_its_own_totals(spark, nothing_is_small)
 
 def test_null_links_do_not_meet_in_one_task(spark, nothing_is_small):
     events = spark.range(100_000).withColumn("positionid", F.when(F.col("id") % 2 == 0, F.col("id") + 1))
-    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         placed = follow_link(events, "positionid", spark.range(100_000).withColumn("found", F.lit(True)))
         assert placed.where("found").count() == 50_000
         assert largest_task_share(placed) < 0.05
@@ -67,7 +64,8 @@ def test_a_hot_day_is_written_by_many_tasks(spark, awkward_dir, nothing_is_small
 
 
 def test_the_daily_rule_reads_four_columns_of_status_events_once(spark, awkward_dir):
-    [scan] = [line for line in plan_of(offline_rule_gap(spark, awkward_dir)).splitlines() if "lost_visibility_log" in line]
+    plan = plan_of(offline_rule_gap(spark, awkward_dir))
+    [scan] = [line for line in plan.splitlines() if "lost_visibility_log" in line]
     assert "In(type, [deviceOnline,deviceUnknown])" in scan
     assert "ReadSchema: struct<id:bigint,type:string,servertime:timestamp_ntz,deviceid:bigint>" in scan
 

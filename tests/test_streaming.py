@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlens.crosscheck import load_sql
+from fleetlens.folders import Folder
 from fleetlens.operators.events import HARSH_ALARMS
-from fleetlens.sources.folders import Folder
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
 from fleetlens.streaming.job import StreamJob
