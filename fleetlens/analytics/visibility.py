@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.calendar import SUNDAY_LABEL, calendar_columns, is_sunday, month_start
-from fleetlens.functions.clock import DAY, day_of
-from fleetlens.functions.visibility import visibility_over
+from fleetlens.functions.calendar import calendar_columns, is_sunday, month_start
+from fleetlens.functions.clock import DAY, as_column, day_of
+from fleetlens.functions.visibility import truncated_percent_of_day, visibility_over
 from fleetlens.operators.events import DayRange
 from fleetlens.operators.history import clean_device_days, company_days, days_back
 from fleetlens.operators.joins import attach
-from fleetlens.operators.report import chronic_devices, listings, unranked_visibility_rows
+from fleetlens.operators.report import DEVICE_KEY, chronic_devices, listings, listings_with_totals, with_loss_count
 from fleetlens.operators.vehicles import newest_records
 from fleetlens.sources.inputs import Inputs, Source
 
@@ -62,19 +62,36 @@ def visibility_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weekly_visibility_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The report by week of the month: mean visibility on Sundays beside that on other days."""
+    """The report by week of the month: mean visibility on Sundays beside that on other days.
+
+    Report rows with impossible durations are left out. The others are never built: each device-week is
+    summed first and then weighted by the number of times the report shows the device.
+    """
     inputs = Inputs.of(spark, source)
-    sunday = F.col("is_sunday") == SUNDAY_LABEL
+    week = ["year", "month", "week_num", "week_desc"]
+    kinds = {"sunday": is_sunday("report_date"), "other": ~is_sunday("report_date")}
+    percent = truncated_percent_of_day(DAY - F.col("offline_duration"))
+    device_weeks = (
+        inputs.history.where(F.col("offline_duration").between(0, DAY))
+        .withColumns(calendar_columns("report_date"))
+        .groupBy(*DEVICE_KEY, *week)
+        .agg(
+            *(F.count_if(is_kind).alias(f"{kind}_days") for kind, is_kind in kinds.items()),
+            *(F.sum(F.when(is_kind, percent)).alias(f"{kind}_sum") for kind, is_kind in kinds.items()),
+        )
+    )
+
+    def shown(amount: Column | str) -> Column:
+        return F.sum(F.col("copies") * as_column(amount))
+
+    chronic_days = F.when(F.col("count") > 0, F.col("sunday_days") + F.col("other_days")).otherwise(0)
     return (
-        unranked_visibility_rows(inputs.history, inputs.fleet)
-        .where(F.col("offline_duration").between(0, DAY))
-        .groupBy("company_id", "zone", "vehicle_type", "year", "month", "week_num", "week_desc")
+        attach(device_weeks, with_loss_count(listings_with_totals(inputs.history, inputs.fleet)), DEVICE_KEY)
+        .groupBy("company_id", "zone", "vehicle_type", *week)
         .agg(
-            F.count_if(sunday).alias("sunday_rows"),
-            F.count_if(~sunday).alias("other_rows"),
-            F.avg(F.when(sunday, F.col("visibility"))).alias("sunday_visibility"),
-            F.avg(F.when(~sunday, F.col("visibility"))).alias("other_visibility"),
-            F.count_if(F.col("count") > 0).alias("chronic_rows"),
+            *(shown(f"{kind}_days").alias(f"{kind}_rows") for kind in kinds),
+            *(F.try_divide(shown(f"{kind}_sum"), shown(f"{kind}_days")).alias(f"{kind}_visibility") for kind in kinds),
+            shown(chronic_days).alias("chronic_rows"),
         )
     )
 
@@ -82,14 +99,13 @@ def weekly_visibility_summary(spark: SparkSession, source: Source) -> DataFrame:
 def worst_vehicles(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The repair list: each company's trackers with the most time offline, month by month."""
     inputs = Inputs.of(spark, source)
-    device = ["company_id", "deviceid"]
-    plates = inputs.fleet.members().groupBy(device).agg(F.min("registration_num").alias("registration_num"))
+    plates = inputs.fleet.members().groupBy(DEVICE_KEY).agg(F.min("registration_num").alias("registration_num"))
     # Spark applies the limit on this window before its shuffle, so a large company is no burden.
     league = Window.partitionBy("company_id", "month_start").orderBy(F.desc("offline_seconds"), "deviceid")
     return (
         _device_months(inputs.history)
         .where(F.col("offline_seconds") > 0)
-        .join(plates, device)
+        .join(plates, DEVICE_KEY)
         .select(
             "company_id",
             "month_start",

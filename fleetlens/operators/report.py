@@ -26,7 +26,7 @@ ZONE_WIDTH = 100
 # Full-day losses from which a device counts as repeatedly lost.
 CHRONIC_LOSSES = 2
 
-_DEVICE = ["company_id", "deviceid"]
+DEVICE_KEY = ["company_id", "deviceid"]
 
 
 def listings(fleet: Fleet) -> DataFrame:
@@ -38,7 +38,7 @@ def listings(fleet: Fleet) -> DataFrame:
     links = counted(fleet.device_map.join(fleet.registry, "deviceid", "left_semi"), "links")
     listed = attach(links, counted(fleet.vehicles, "entries"), ["vehicle_id"])
     return attach(listed, counted(fleet.vehicle_types, "types"), ["vehicle_id"], "left").select(
-        *_DEVICE,
+        *DEVICE_KEY,
         "registration_num",
         F.substring("zone", 1, ZONE_WIDTH).alias("zone"),
         F.substring("sub_zone", 1, ZONE_WIDTH).alias("sub_zone"),
@@ -52,10 +52,10 @@ def chronic_devices(analysis: DataFrame, shown: DataFrame) -> DataFrame:
 
     ``instances`` is that number of rows and ``lost_days`` the distinct days behind it.
     """
-    losses = analysis.where(F.col("offline_duration") == DAY).groupBy(*_DEVICE, "report_date").count()
-    copies = shown.groupBy(_DEVICE).agg(F.sum("copies").alias("copies"))
+    losses = analysis.where(F.col("offline_duration") == DAY).groupBy(*DEVICE_KEY, "report_date").count()
+    copies = shown.groupBy(DEVICE_KEY).agg(F.sum("copies").alias("copies"))
     return (
-        attach(losses, copies, _DEVICE)
+        attach(losses, copies, DEVICE_KEY)
         .groupBy("deviceid")
         .agg(
             F.sum(F.col("count") * F.col("copies")).alias("instances"),
@@ -67,49 +67,44 @@ def chronic_devices(analysis: DataFrame, shown: DataFrame) -> DataFrame:
     )
 
 
-def visibility_rows(analysis: DataFrame, fleet: Fleet, after: date | None = None) -> DataFrame:
-    """Visibility report rows for the days strictly ``after`` a date, or for all days.
-
-    ``cnt`` (the plate's rank) and ``count`` (repeated full losses) always cover all of ``analysis``.
-    """
-    ranked = with_rank(
-        _listings_with_totals(analysis, fleet), "cnt", "registration_num", weight=F.col("copies") * F.col("days")
-    )
-    new_days = analysis if after is None else analysis.where(F.col("report_date") > after)
-    return _labelled_rows(new_days, ranked).select(schemas.VISIBILITY_REPORT.names)
-
-
-def unranked_visibility_rows(analysis: DataFrame, fleet: Fleet) -> DataFrame:
-    """All visibility report rows without ``cnt``, for summaries that can spare its sort."""
-    rows = _labelled_rows(analysis, _listings_with_totals(analysis, fleet))
-    return rows.select([name for name in schemas.VISIBILITY_REPORT.names if name != "cnt"])
-
-
-def _listings_with_totals(analysis: DataFrame, fleet: Fleet) -> DataFrame:
-    totals = analysis.groupBy(_DEVICE).agg(
+def listings_with_totals(analysis: DataFrame, fleet: Fleet) -> DataFrame:
+    """The listings of analysed devices, with the number of stored ``days`` and of ``full_losses`` among them."""
+    totals = analysis.groupBy(DEVICE_KEY).agg(
         F.count("*").alias("days"), F.count_if(F.col("offline_duration") == DAY).alias("full_losses")
     )
-    return attach(listings(fleet), totals, _DEVICE)
+    return attach(listings(fleet), totals, DEVICE_KEY)
 
 
-def _labelled_rows(analysis: DataFrame, shown: DataFrame) -> DataFrame:
+def with_loss_count(shown: DataFrame) -> DataFrame:
+    """Add ``count`` to listings with totals: the device's full-loss report rows, or 0 if it is not chronic."""
     chronic = (
         shown.groupBy("deviceid")
         .agg(F.sum(F.col("copies") * F.col("full_losses")).alias("count"))
         .where(F.col("count") >= CHRONIC_LOSSES)
     )
+    return attach(shown, chronic, ["deviceid"], "left").fillna({"count": 0})
+
+
+def visibility_rows(analysis: DataFrame, fleet: Fleet, after: date | None = None) -> DataFrame:
+    """Visibility report rows for the days strictly ``after`` a date, or for all days.
+
+    ``cnt`` (the plate's rank) and ``count`` (repeated full losses) always cover all of ``analysis``.
+    """
+    report_rows = F.col("copies") * F.col("days")
+    ranked = with_rank(listings_with_totals(analysis, fleet), "cnt", "registration_num", weight=report_rows)
     # Written out, the listings have a known size, and the analysis rows are not shuffled if it is small.
-    each_copy = materialize(
-        attach(shown, chronic, ["deviceid"], "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
+    each_copy = materialize(with_loss_count(ranked).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    new_days = analysis if after is None else analysis.where(F.col("report_date") > after)
     offline = F.col("offline_duration")
-    return attach(analysis.select(*_DEVICE, "report_date", offline), each_copy, _DEVICE).withColumns(
-        {
-            "visibility": truncated_percent_of_day(DAY - offline),
-            "visibility_loss": truncated_percent_of_day(offline),
-            "count": F.zeroifnull("count"),
-            **calendar_columns("report_date"),
-        }
+    labels = {
+        "visibility": truncated_percent_of_day(DAY - offline),
+        "visibility_loss": truncated_percent_of_day(offline),
+        **calendar_columns("report_date"),
+    }
+    return (
+        attach(new_days.select(*DEVICE_KEY, "report_date", offline), each_copy, DEVICE_KEY)
+        .withColumns(labels)
+        .select(schemas.VISIBILITY_REPORT.names)
     )
 
 

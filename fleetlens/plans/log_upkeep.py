@@ -32,7 +32,7 @@ def merge_events(log: DailyTable, events: DataFrame, positions: DataFrame) -> Da
     Only days that gain, lose or change an event are rewritten.
     """
     timed = events.where(F.col("eventtime").isNotNull())
-    stored = without_copies(in_id_range_of(timed, log.read())).select("id", F.struct(*_COLUMNS).alias("stored"))
+    stored = in_id_range_of(timed, log.read()).select("id", F.struct(*_COLUMNS).alias("stored")).dropDuplicates(["id"])
     changes = materialize(
         as_log_rows(timed, positions)
         .join(stored, "id", "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import month_start
 from fleetlens.functions.clock import DAY
-from fleetlens.operators.report import listings
+from fleetlens.operators.report import DEVICE_KEY, listings
 from fleetlens.sources.inputs import Inputs, Source
 
 _ENTRY = ["company_id", "report_date", "deviceid", "zone"]
@@ -45,13 +45,12 @@ def report_coverage(spark: SparkSession, source: Source) -> DataFrame:
     a device-day several times if the device or the stored row is listed more than once.
     """
     inputs = Inputs.of(spark, source)
-    device = ["company_id", "deviceid"]
-    copies = listings(inputs.fleet).groupBy(device).agg(F.sum("copies").alias("copies"))
+    copies = listings(inputs.fleet).groupBy(DEVICE_KEY).agg(F.sum("copies").alias("copies"))
     shown = F.col("count") * F.zeroifnull("copies")
     return (
-        inputs.history.groupBy(*device, "report_date")
+        inputs.history.groupBy(*DEVICE_KEY, "report_date")
         .count()
-        .join(copies, device, "left")
+        .join(copies, DEVICE_KEY, "left")
         .groupBy("company_id", month_start("report_date").alias("month_start"))
         .agg(
             F.count("*").alias("device_days"),

@@ -1,7 +1,10 @@
 """Sliding and session windows over a feed whose days arrive in order, kept in Spark's state store."""
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,16 @@ from fleetlens.streaming.job import StreamJob
 _EPOCH = datetime(1970, 1, 1)
 
 
+def _with_fewer_copies(events: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch. Stateful deduplication shuffles every copy to one task."""
+
+    def thin_out(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
+
+    return events.mapInArrow(thin_out, events.schema)
+
+
 def _with_event_time(events: DataFrame) -> DataFrame:
     """Add ``event_time``, the wall clock read as UTC. A day's rows come in any order, hence the delay."""
     since_epoch = (F.col("servertime") - wall_clock(_EPOCH)).cast("decimal(18,6)")
@@ -55,7 +68,7 @@ class AlarmWindows(StreamJob):
         counted = alarms(feed, [POWER_CUT, *HARSH_ALARMS]).select("id", "deviceid", "alarm_type", "servertime")
         votes = F.explode(F.create_map(F.lit("alarms"), "id", F.lit("devices"), "deviceid")).alias("measure", "voter")
         return (
-            _with_event_time(counted)
+            _with_event_time(_with_fewer_copies(counted))
             .withColumn("salt", F.pmod(F.hash("id"), F.lit(self.salts)))
             .join(self.owners, ["deviceid", "salt"])
             .select("company_id", "alarm_type", "event_time", votes)
@@ -93,7 +106,7 @@ class FlappingSessions(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
-            _with_event_time(device_events(feed, [SIGNAL_LOST]))
+            _with_event_time(_with_fewer_copies(device_events(feed, [SIGNAL_LOST]).drop("type")))
             .dropDuplicates(["id", "event_time"])
             .groupBy("deviceid", F.session_window("event_time", f"{self.gap.total_seconds()} seconds"))
             .agg(
