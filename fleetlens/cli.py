@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from fleetlens.catalog import REPORTS
 from fleetlens.folders import Folder
 from fleetlens.operators.events import DayRange
-from fleetlens.plans import backfill, catch_up, export, ingest, log_upkeep, nightly, refresh, reports
+from fleetlens.plans import backfill, catch_up, export, extract, ingest, log_upkeep, nightly, refresh, reports
 from fleetlens.quality.analysis_table import compare_analyses
 from fleetlens.session import build_session
 from fleetlens.sources import schemas
@@ -47,6 +47,11 @@ _FROM_TEXT = {
 }
 
 
+def _database(options: Namespace) -> Database | None:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(options.url, properties, options.readers) if options.url else None
+
+
 def _nightly(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Process yesterday, or resume its stopped run."""
     nightly.run_nightly(
@@ -54,6 +59,7 @@ def _nightly(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
         options.run_date,
         inputs,
         warehouse.folder.path,
+        database=_database(options),
         retries=nightly.Retries(options.retries, timedelta(seconds=options.retry_seconds)),
         companies_per_write=options.companies_per_write,
     )
@@ -61,7 +67,7 @@ def _nightly(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
 
 def _catch_up(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Finish every window that waits in the ledger."""
-    return catch_up.catch_up(inputs.spark, inputs, warehouse.folder.path)
+    return catch_up.catch_up(inputs.spark, inputs, warehouse.folder.path, _database(options))
 
 
 def _backfill(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
@@ -98,8 +104,7 @@ def _retain(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
 
 def _load_database(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Load a range of events straight from the source database."""
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    ingest.load_from_database(Database(options.url, properties), *options.range, warehouse, options.readers)
+    extract.load_from_database(_database(options), *options.range, warehouse.log)
 
 
 def _load_dumps(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
@@ -164,12 +169,18 @@ def _parser() -> ArgumentParser:
         options.add_argument("--output", help="new folder for the command's result as Parquet; default: show its top")
         return options
 
-    options = command("nightly", _nightly)
+    def with_database(options: ArgumentParser, required: bool = False) -> ArgumentParser:
+        options.add_argument("--url", required=required, help="JDBC URL of the source database to extract from")
+        options.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
+        options.add_argument("--readers", type=int, default=Database.readers, help="parallel connections")
+        return options
+
+    options = with_database(command("nightly", _nightly))
     options.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     options.add_argument("--retries", type=int, default=nightly.Retries.times)
     options.add_argument("--retry-seconds", type=float, default=nightly.Retries.delay.total_seconds())
     options.add_argument("--companies-per-write", type=int, help="default: all at once")
-    command("catch-up", _catch_up)
+    with_database(command("catch-up", _catch_up))
     options = command("backfill", _backfill)
     options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="default: all")
     command("late-events", _late_events)
@@ -177,11 +188,8 @@ def _parser() -> ArgumentParser:
     command("merge", _merge)
     command("compact", _compact)
     command("retain", _retain).add_argument("--cutoff", type=datetime.fromisoformat, required=True)
-    options = command("load-database", _load_database)
-    options.add_argument("--url", required=True, help="JDBC URL")
-    options.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
+    options = with_database(command("load-database", _load_database), required=True)
     options.add_argument("--range", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"), required=True)
-    options.add_argument("--readers", type=int, default=8)
     options = command("load-dumps", _load_dumps)
     options.add_argument("--events", required=True)
     options.add_argument("--positions", required=True)

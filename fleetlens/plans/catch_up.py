@@ -11,6 +11,7 @@ from fleetlens.plans.extract import extract_window
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, mark_done, read_runs
 from fleetlens.plans.nightly import start_warehouse
 from fleetlens.plans.reports import load_reports
+from fleetlens.sources.database import Database
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import small_frame
 
@@ -24,7 +25,7 @@ _SUMMARY = T.StructType(
 )
 
 
-def catch_up(spark: SparkSession, source: Source, warehouse_dir: str) -> DataFrame:
+def catch_up(spark: SparkSession, source: Source, warehouse_dir: str, database: Database | None = None) -> DataFrame:
     """Run the waiting stages of every unfinished window in id order; one summary row per window.
 
     The work list's marks belong to no particular window, so each analysis covers all active
@@ -40,7 +41,7 @@ def catch_up(spark: SparkSession, source: Source, warehouse_dir: str) -> DataFra
     for run in filter(lambda run: run.waiting, read_runs(warehouse.ledger)):
         events = rows = seconds = report_rows = alarms = 0
         if EXTRACT in run.waiting:
-            events = extract_window(inputs, warehouse.log, run).count()
+            events = extract_window(inputs, warehouse.log, run, database).count()
             mark_done(warehouse.ledger, run, EXTRACT)
         if ANALYSIS in run.waiting:
             log = log_from(warehouse.log, run.day)

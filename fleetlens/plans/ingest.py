@@ -1,28 +1,16 @@
-"""Loading the log from outside the input folder: straight from the source database, or from its dumps."""
-
-from datetime import datetime
+"""Loading the log from file dumps of the source database."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.folders import materialize
-from fleetlens.plans.extract import append_new_events, not_yet_logged
+from fleetlens.plans.extract import append_new_events
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
-from fleetlens.sources.database import Database
 from fleetlens.sources.text_files import RAW_RECORD, read_csv_dump, read_json_dump
 from fleetlens.sources.warehouse import Warehouse
 
 
-def load_from_database(
-    database: Database, start: datetime, end: datetime, warehouse: Warehouse, readers: int = 8
-) -> DataFrame:
-    """Append the source's events from ``start`` to ``end``, both inclusive; return the appended rows."""
-    # The source is asked once; a task that is repeated later reads this copy and sees the same rows.
-    fetched = materialize(database.read_log_rows(warehouse.spark, start, end, readers))
-    return warehouse.log.append(not_yet_logged(fetched, warehouse.log)).select(schemas.LOG.names)
-
-
 def load_from_dumps(events_csv: str, positions_json: str, warehouse: Warehouse) -> DataFrame:
     """Append the readable events of a CSV dump, placed by a JSON-lines dump; return the appended rows.
 

@@ -15,6 +15,7 @@ from fleetlens.plans.extract import extract_stage
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, Stage, open_window, read_runs
 from fleetlens.plans.progress import OnStep, Step, log_step
 from fleetlens.plans.reports import ReportLoads, report_stage
+from fleetlens.sources.database import Database
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.warehouse import Warehouse
 
@@ -52,6 +53,7 @@ def run_nightly(
     source: Source,
     warehouse_dir: str,
     *,
+    database: Database | None = None,
     retries: Retries = Retries(),
     companies_per_write: int | None = None,
     on_step: OnStep = log_step,
@@ -59,7 +61,8 @@ def run_nightly(
     """Process the day before ``run_date`` and return the rows added to the two reports.
 
     Progress lives in the written ledger and work list alone. Calling this again after a stop resumes
-    at the unfinished stage, and calling it again after success adds no row anywhere.
+    at the unfinished stage, and calling it again after success adds no row anywhere. Events are
+    extracted from ``database`` if one is given, and else from ``source`` like the other tables.
     """
     inputs = Inputs.of(spark, source)
     warehouse = start_warehouse(inputs, warehouse_dir)
@@ -74,7 +77,7 @@ def run_nightly(
 
     waiting = retries.run("opening", lambda: _open_or_resume(inputs, warehouse, run_date, on_step))
     if EXTRACT in waiting:
-        retries.run(EXTRACT.name, lambda: extract_stage(inputs, warehouse, on_step))
+        retries.run(EXTRACT.name, lambda: extract_stage(inputs, warehouse, database, on_step))
     if ANALYSIS in waiting:
         retries.run(ANALYSIS.name, analyse)
     return retries.run(REPORT.name, report)

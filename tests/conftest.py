@@ -15,7 +15,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # A zone with daylight saving time, to show that no result depends on the session's zone.
+            # Unusual zones for the JVM and the session, to show that no result depends on either.
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Kathmandu",
             "spark.sql.session.timeZone": "America/New_York",
         },
     )

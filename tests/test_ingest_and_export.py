@@ -3,19 +3,23 @@
 import csv
 import json
 import uuid
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from fleetlens.folders import Folder
 from fleetlens.plans.export import export_report
-from fleetlens.plans.ingest import load_from_database, load_from_dumps
+from fleetlens.plans.extract import load_from_database
+from fleetlens.plans.ingest import load_from_dumps
+from fleetlens.plans.nightly import Retries, run_nightly
 from fleetlens.plans.reports import visibility_report
 from fleetlens.sources import schemas
 from fleetlens.sources.database import Database, time_slices
 from fleetlens.sources.text_files import csv_reader
 from fleetlens.sources.warehouse import Warehouse
-from tests.helpers import at, rows_of
+from tests.helpers import at, rows_of, write_tables
 
 START, END = at("2026-02-08"), at("2026-02-08 00:00:08")
 
@@ -44,14 +48,20 @@ def database(spark) -> Database:
 
 @pytest.mark.parametrize("readers", [1, 3, 20])
 def test_any_number_of_readers_fetches_each_event_once(spark, database, tmp_path, readers):
-    warehouse = Warehouse(spark, str(tmp_path))
-    loaded = rows_of(load_from_database(database, START, END, warehouse, readers))
+    database, log = replace(database, readers=readers), Warehouse(spark, str(tmp_path)).log
+    loaded = rows_of(load_from_database(database, START, END, log))
     assert [row[0] - 2**60 for row in loaded] == list(range(17))
     assert [row[1:] for row in loaded[:2]] == [
         ("alarm ", START, None, None, 4, None, 5, None, None, None),
         ("alarm ", START.replace(microsecond=1), None, 1, 4, "", 5, 6.123456789012345, -3.3, " Ñandú "),
     ]
-    assert load_from_database(database, START, END, warehouse, readers).count() == 0
+    assert load_from_database(database, START, END, log).count() == 0
+
+
+def test_the_nightly_job_can_extract_from_the_database(spark, database, tmp_path):
+    inputs, warehouse = write_tables(tmp_path / "inputs"), Warehouse(spark, str(tmp_path / "warehouse"))
+    run_nightly(spark, date(2026, 2, 9), inputs, warehouse.folder.path, database=database, retries=Retries(times=0))
+    assert (warehouse.log.days(), warehouse.log.read().count()) == ([START.date()], 18)
 
 
 def test_a_reversed_range_is_refused():
