@@ -93,7 +93,7 @@ def _merge(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFram
 
 def _compact(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Rewrite the log without its copies."""
-    return log_upkeep.compact(warehouse.over(inputs).log, warehouse.log)
+    return log_upkeep.compact(warehouse.log.read(), warehouse.log)
 
 
 def _retain(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:

@@ -36,12 +36,13 @@ def late_events(events: DataFrame, log: DataFrame, days: DayRange) -> DataFrame:
     return without_known_ids(of_those_days, in_id_range_of(of_those_days, log))
 
 
-def restate(log: DataFrame, late: DataFrame, days: DayRange, window: timedelta, analysis: DailyTable) -> DataFrame:
+def restate(log: DataFrame, late: DataFrame, last_day: date, window: timedelta, analysis: DailyTable) -> DataFrame:
     """Correct the analysis rows that the ``late`` source events change; return their old and new values.
 
-    Only devices with a late event are analysed again, but over all ``days``: a late status event
-    also changes the quiet days that follow it.
+    Only devices with a late event are analysed again, from the earliest such event up to ``last_day``:
+    a late status event also changes the quiet days that follow it.
     """
+    days = DayRange(DayRange.covering(late, "eventtime").first or last_day, last_day)
     devices = late.where(F.col("deviceid").isNotNull()).select("deviceid").distinct()
     columns = ["id", "type", "servertime", "deviceid", "attributes"]
     events = (
@@ -73,10 +74,10 @@ def take_in_late_events(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
     In this order a stop in between loses nothing, because the events are still late next time.
     """
-    log = warehouse.log.read()
+    log = warehouse.whole_log()
     days = DayRange.covering(log)
     late = materialize(late_events(inputs.events, log, days))
-    corrections = restate(log, late, days, window_length(inputs.settings), warehouse.analysis)
+    corrections = restate(log, late, days.last, window_length(inputs.settings), warehouse.analysis)
     warehouse.log.append(as_log_rows(late, inputs.positions))
     return corrections
 
@@ -92,7 +93,7 @@ def late_event_restatement(spark: SparkSession, source: Source, warehouse_dir: s
     days = DayRange.covering(inputs.log)
     backfill(inputs, warehouse.analysis, days)
     late = materialize(late_events(inputs.events, inputs.log, days))
-    return restate(inputs.log, late, days, window_length(inputs.settings), warehouse.analysis)
+    return restate(inputs.log, late, days.last, window_length(inputs.settings), warehouse.analysis)
 
 
 def pending_company_days(

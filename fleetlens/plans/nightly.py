@@ -73,7 +73,9 @@ def run_nightly(
         analysis_stage(log, fleet, warehouse, companies_per_write, on_step)
 
     def report() -> ReportLoads:
-        return report_stage(warehouse.analysis.read(), warehouse.log.read(), fleet, warehouse, on_step)
+        # A merge or a stream may have logged later days. Reporting those would close them too early.
+        log = warehouse.log.read(logged for logged in warehouse.log.days() if logged < run_date)
+        return report_stage(warehouse.analysis.read(), log, fleet, warehouse, on_step)
 
     waiting = retries.run("opening", lambda: _open_or_resume(inputs, warehouse, run_date, on_step))
     if EXTRACT in waiting:

@@ -143,7 +143,9 @@ class DailyTable:
         """All rows, or those of the given days without listing the files of any other day."""
         held = self.days()
         chosen = held if days is None else sorted(set(days).intersection(held))
-        return self._read(self.folder, [""] if held and chosen == held else [self._name(day) for day in chosen])
+        if held and chosen == held:
+            return self.spark.read.schema(self.schema).parquet(self.folder.path).select(self.schema.names)
+        return self._read(self.folder, [self._name(day) for day in chosen])
 
     def files_of(self, day: date) -> list[str]:
         """Names of a day's data files. No name is ever used twice, so they change whenever the day does."""

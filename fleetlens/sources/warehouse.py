@@ -44,12 +44,18 @@ class Warehouse:
         side_by_side(self.spark, *(partial(table.replace, rows) for table, rows in tables if not table.exists()))
         return self
 
+    def whole_log(self) -> DataFrame:
+        """The live log with its archive. The live log alone is incomplete before a retention cut-off."""
+        live = self.log.read()
+        return live.union(self.log_archive.read()) if self.log_archive.exists() else live
+
     def over(self, inputs: Inputs) -> Inputs:
         """``inputs`` brought up to date: every table that this warehouse has written replaces the given one."""
-        daily = {"lost_visibility_log": self.log, "visibility_loss_history": self.analysis}
 
         def written(name: str) -> DataFrame | None:
-            table = daily.get(name) or self.published(name)
+            if name == "lost_visibility_log":
+                return self.whole_log() if self.log.exists() else None
+            table = self.analysis if name == "visibility_loss_history" else self.published(name)
             return table.read() if table.exists() else None
 
         return Inputs(self.spark, inputs.path, newer=written)

@@ -122,6 +122,13 @@ def test_a_failing_stage_is_tried_four_times_and_stops_the_later_ones(spark, inp
     assert (warehouse.log.read().count(), warehouse.analysis.read([DAY]).count()) == (6, 0)
 
 
+def test_an_alarm_dated_years_ahead_does_not_block_the_safety_report(spark, tmp_path):
+    tables = TABLES | {"lost_visibility_log": [alarm(1, "2046-02-08 10:00", "hardBraking")]}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    run_nightly(spark, RUN_DATE, write_tables(tmp_path / "inputs", **tables), warehouse.folder.path, retries=AT_ONCE)
+    assert warehouse.safety_report.days() == [DAY]
+
+
 def test_catch_up_runs_only_waiting_stages(spark, inputs_dir, tmp_path):
     assert rows_of(catch_up(spark, inputs_dir, str(tmp_path))) == [
         (2, date(2026, 2, 7), 0, 3, 86400 + 3599, 0, 0),

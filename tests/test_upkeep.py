@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from fleetlens.crosscheck import load_sql
 from fleetlens.operators.events import DayRange
 from fleetlens.operators.offline import offline_days
 from fleetlens.plans import log_upkeep
@@ -11,7 +12,7 @@ from fleetlens.plans.backfill import apply_corrections, backfill, take_in_late_e
 from fleetlens.sources import schemas
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
-from tests.helpers import LOST, at, event, frame, rows_of
+from tests.helpers import LOST, assert_matches_sql, at, event, frame, rows_of
 
 
 @pytest.fixture
@@ -31,11 +32,14 @@ def test_a_repeated_backfill_replaces_its_days_and_keeps_the_others(inputs, ware
     assert warehouse.analysis.read().count() == inputs.history.count() + written
 
 
-def test_late_events_leave_the_table_as_a_rebuild_would(spark, inputs, warehouse, tmp_path):
+@pytest.mark.parametrize("archived_before", [None, "2026-02-02"])
+def test_late_events_leave_the_table_as_a_rebuild_would(spark, inputs, warehouse, tmp_path, archived_before):
     backfill(inputs, warehouse.analysis)
+    if archived_before:
+        log_upkeep.retain(warehouse.log.read(), at(archived_before), warehouse)
     corrections = take_in_late_events(inputs, warehouse)
     rebuilt = rows_of(backfill(warehouse.over(inputs), Warehouse(spark, str(tmp_path / "rebuilt")).analysis))
-    assert corrections.count() > 0
+    assert assert_matches_sql(corrections, inputs.path, load_sql("late_event_restatement")) > 0
     assert rows_of(warehouse.analysis.read()) == rebuilt
 
     apply_corrections(warehouse.analysis, corrections)
