@@ -202,7 +202,8 @@ def power_cut_durations(spark: SparkSession, source: Source) -> DataFrame:
 def outage_recovery_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Per company, the Kaplan-Meier chance that an outage is not over after so many minutes.
 
-    Open outages count as at risk for as long as they have lasted.
+    Open outages count as at risk for as long as they have lasted. Outages are counted per length first,
+    so even the largest company's window has one row per minute of the log at most.
     """
     inputs = Inputs.of(spark, source)
     company = Window.partitionBy("company_id")

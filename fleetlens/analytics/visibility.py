@@ -169,7 +169,8 @@ def rolling_visibility(spark: SparkSession, source: Source) -> DataFrame:
 def company_visibility_anomalies(spark: SparkSession, source: Source, threshold: float = 3.5) -> DataFrame:
     """Score each company-day against the company's other days of its kind (Sundays or the rest).
 
-    Medians are used throughout, so that a few bad days cannot hide behind their own effect.
+    Medians are used throughout, so that a few bad days cannot hide behind their own effect. They are
+    exact, and taken over one row per day.
     """
     peers = Window.partitionBy("company_id", is_sunday("report_date"))
     excess = F.col("mean_offline") - F.col("usual_offline")

@@ -22,9 +22,11 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     """Learn the chance that the 0/1 column ``label`` is 1, as an expression over ``features``.
 
     Cases with equal features are counted first, so the iterations of the fit only read those counts.
+    Coarse features leave a few thousand of them, and their fixed order makes the fit repeatable.
     Without examples of both outcomes the result is their smoothed share.
     """
-    patterns = materialize(training.groupBy(*features, label).count())
+    columns = [*features, label]
+    patterns = materialize(training.groupBy(columns).count().repartition(1).sortWithinPartitions(columns))
     outcomes = dict(patterns.groupBy(label).sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))

@@ -33,6 +33,9 @@ def company_days(history: DataFrame) -> DataFrame:
 
 
 def days_back(farthest: int, nearest: int) -> WindowSpec:
-    """A device's clean days from ``farthest`` to ``nearest`` calendar days before the current one."""
+    """A device's clean days from ``farthest`` to ``nearest`` calendar days before the current one.
+
+    The window holds one row per day, however often the device was stored.
+    """
     timeline = Window.partitionBy("company_id", "deviceid").orderBy(F.unix_date("report_date"))
     return timeline.rangeBetween(-farthest, -nearest)
