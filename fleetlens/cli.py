@@ -54,7 +54,7 @@ def _database(options: Namespace) -> Database | None:
 
 def _nightly(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Process yesterday, or resume its stopped run."""
-    nightly.run_nightly(
+    added = nightly.run_nightly(
         inputs.spark,
         options.run_date,
         inputs,
@@ -63,6 +63,7 @@ def _nightly(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
         retries=nightly.Retries(options.retries, timedelta(seconds=options.retry_seconds)),
         companies_per_write=options.companies_per_write,
     )
+    print(f"added {added.visibility.count()} visibility rows and {added.safety.count()} harsh alarms")
 
 
 def _catch_up(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:

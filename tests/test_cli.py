@@ -27,7 +27,7 @@ def test_commands_build_on_each_other(spark, tmp_path, capsys):
 
     assert "company_drivers" in run("refresh", "--auxiliary")
     assert "kept" in run("vehicles")
-    run("nightly", "--run-date", "2026-02-09", "--retries", "0")
+    assert "added 2 visibility rows" in run("nightly", "--run-date", "2026-02-09", "--retries", "0")
     assert seconds_on(8) == [(1, 21600), (2, 86400)]
     run("late-events")
     assert seconds_on(8) == [(1, 21600), (2, 0)]

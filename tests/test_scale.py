@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, but matter most, on large and skewed data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -10,10 +11,13 @@ from fleetlens.analytics.daily_status import offline_rule_gap
 from fleetlens.analytics.visibility import worst_vehicles
 from fleetlens.catalog import REPORTS
 from fleetlens.operators.joins import attach, follow_link
+from fleetlens.operators.outages import find_outages
 from fleetlens.operators.report import safety_rows
+from fleetlens.operators.sequences import with_nearest_event, with_next_event
 from fleetlens.session import session_settings
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
+from tests.helpers import BACK, LOST
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -56,6 +60,19 @@ def test_null_links_do_not_meet_in_one_task(spark, nothing_is_small):
         assert largest_task_share(placed) < 0.05
 
 
+def test_one_tracker_s_events_are_shared_among_the_tasks(spark, nothing_is_small):
+    log = spark.range(200_000).select(
+        F.lit(1).alias("deviceid"),
+        F.expr("TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 1 SECOND").alias("servertime"),
+        "id",
+        F.when(F.col("id") % 2 == 0, LOST).otherwise(BACK).alias("type"),
+    )
+    nearest = with_nearest_event(log, "servertime", log.drop("type"), "nearest", timedelta(minutes=15))
+    assert largest_task_share(find_outages(log)) < 0.1
+    assert largest_task_share(with_next_event(log, ["deviceid"]).where("next.id = id + 1")) < 0.1
+    assert largest_task_share(nearest.where("nearest.id = id")) < 0.1
+
+
 def test_a_hot_day_is_written_by_many_tasks(spark, awkward_dir, nothing_is_small, tmp_path):
     log = Inputs(spark, awkward_dir).log.repartition(8).withColumn("servertime", F.expr("TIMESTAMP_NTZ '2026-01-01'"))
     table = Warehouse(spark, str(tmp_path)).log
