@@ -7,6 +7,7 @@ of points each, which bounds the comparisons that any point takes part in.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,27 +37,19 @@ def density_clusters(places: DataFrame, metres: float, least_neighbours: int, wi
     diameter = 2000 * EARTH_RADIUS_KM
     reach = diameter * math.sin(metres / diameter)
     side = reach / _CUBES_PER_REACH
-    position = F.struct(*(value.alias(axis) for axis, value in cartesian_metres("latitude", "longitude").items()))
-    located = places.select("id", position.alias("at")).withColumn("cube", _cube_of(side))
-    cubes = located.groupBy("cube").agg(F.min("id").alias("node"), (F.count("*") >= least_neighbours).alias("dense"))
-    points = materialize(attach(located, cubes, ["cube"]))
+    points = materialize(_in_cubes(places, side, least_neighbours))
     dense = points.where("dense")
 
     contacts = materialize(_contacts_of_sparse_points(points, reach))
-    sparse_cores = (
-        contacts.groupBy("id", "node").agg(F.sum("points").alias("points")).where(F.col("points") >= least_neighbours)
-    ).select("id", "node")
-    core_marks = sparse_cores.select(F.col("id").alias("other_id"), F.lit(True).alias("other_core"))
-    core_node = F.when(F.col("other_id").isNull() | F.col("other_core"), F.col("other_node"))
-    contacts = attach(contacts, core_marks, ["other_id"], "left").withColumn("core_node", core_node)
+    is_core = F.sum("points") >= least_neighbours
+    sparse_cores = contacts.groupBy("id", "node").agg(is_core.alias("core")).where("core").select("id", "node")
+    contacts = _with_core_node(contacts, sparse_cores)
 
-    edges = contacts.join(sparse_cores, "id", "left_semi").select("node", "core_node")
-    core_cubes = dense.select("id", "node").union(sparse_cores).groupBy("node").agg(F.min("id").alias("least_core"))
-    joined = with_component(core_cubes, "node", edges.union(_touching_cubes(dense, side, reach, witnesses)))
-    names = joined.groupBy("component").agg(F.min("least_core").alias("cluster"))
-    clusters = materialize(attach(joined, names, ["component"]).select("node", "cluster"))
+    sparse_links = contacts.join(sparse_cores, "id", "left_semi").select("node", "core_node")
+    links = sparse_links.union(_touching_cubes(dense, side, reach, witnesses))
+    clusters = materialize(_clusters_of_cubes(dense.select("id", "node").union(sparse_cores), links))
 
-    role = F.when(F.sum("points") >= least_neighbours, "core").when(F.count("cluster") > 0, "border").otherwise("noise")
+    role = F.when(is_core, "core").when(F.count("cluster") > 0, "border").otherwise("noise")
     sparse_roles = (
         attach(contacts, clusters.withColumnRenamed("node", "core_node"), ["core_node"], "left")
         .groupBy("id")
@@ -65,7 +58,29 @@ def density_clusters(places: DataFrame, metres: float, least_neighbours: int, wi
     return materialize(sparse_roles.union(attach(dense, clusters, ["node"]).select("id", F.lit("core"), "cluster")))
 
 
-def _per_axis(value) -> Column:
+def _in_cubes(places: DataFrame, side: float, least_neighbours: int) -> DataFrame:
+    """Each point with its position ``at``, its ``cube``, the cube's ``node`` (least id) and whether it is ``dense``."""
+    position = _per_axis(cartesian_metres("latitude", "longitude").get)
+    located = places.select("id", position.alias("at")).withColumn("cube", _cube_of(side))
+    cubes = located.groupBy("cube").agg(F.min("id").alias("node"), (F.count("*") >= least_neighbours).alias("dense"))
+    return attach(located, cubes, ["cube"])
+
+
+def _with_core_node(contacts: DataFrame, sparse_cores: DataFrame) -> DataFrame:
+    """Add ``core_node``: the neighbour's cube if the neighbour is a core point, else null."""
+    marks = sparse_cores.select(F.col("id").alias("other_id"), F.lit(True).alias("other_core"))
+    core_node = F.when(F.col("other_id").isNull() | F.col("other_core"), F.col("other_node"))
+    return attach(contacts, marks, ["other_id"], "left").withColumn("core_node", core_node)
+
+
+def _clusters_of_cubes(cores: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``cluster`` of every ``node`` that holds a core point."""
+    cubes = with_component(cores.groupBy("node").agg(F.min("id").alias("least_core")), "node", links)
+    names = cubes.groupBy("component").agg(F.min("least_core").alias("cluster"))
+    return attach(cubes, names, ["component"]).select("node", "cluster")
+
+
+def _per_axis(value: Callable[[str], Column]) -> Column:
     return F.struct(*(value(axis).alias(axis) for axis in _AXES))
 
 
@@ -86,7 +101,7 @@ def _surrounding(cube: Column) -> Column:
     )
 
 
-def _in_reach(gap, reach: float) -> Column:
+def _in_reach(gap: Callable[[str], Column], reach: float) -> Column:
     """Whether the distance with the given ``gap(axis)`` along each axis is at most ``reach``."""
     return sum(gap(axis) * gap(axis) for axis in _AXES) <= reach * reach
 

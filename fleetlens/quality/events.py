@@ -21,7 +21,7 @@ from fleetlens.sources.tables import replace_folder
 ACCEPTED = "ok"
 
 
-def judge_events(
+def with_verdict(
     events: DataFrame, positions: DataFrame, devices: DataFrame, earliest: datetime, run_time: datetime
 ) -> DataFrame:
     """Each source event with a ``verdict``: its first fault, or 'ok'."""
@@ -61,13 +61,13 @@ def source_event_validation(
         lambda: inputs.checked_table("devices"),
     )
     outcome = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantined")
-    judged = judge_events(events, positions, devices, earliest, run_time).withColumn("outcome", outcome)
+    checked = with_verdict(events, positions, devices, earliest, run_time).withColumn("outcome", outcome)
     written = replace_folder(
         output_folder(spark, warehouse_dir, "warehouse"),
         "checked_events",
-        lambda folder: judged.write.partitionBy("outcome").parquet(folder.path),
+        lambda folder: checked.write.partitionBy("outcome").parquet(folder.path),
     )
-    stored = spark.read.schema(judged.schema).parquet(written.path)
+    stored = spark.read.schema(checked.schema).parquet(written.path)
     return stored.select("id", "type", "eventtime", "deviceid", "verdict")
 
 

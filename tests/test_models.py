@@ -1,4 +1,4 @@
-"""Models are judged on held-out days, and must not see the future."""
+"""Models are scored on held-out days, and must not see the future."""
 
 from datetime import date
 
