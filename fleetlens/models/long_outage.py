@@ -48,7 +48,8 @@ def long_outage_prediction(
     just_after = F.col("started_at") + duration(timedelta.resolution)
     starts = outages.select("deviceid", just_after.alias("servertime"), F.col("start_id").alias("id"))
     in_context = with_nearest_event(outages, "started_at", starts, "previous", _FLAPPING_REACH)
-    cases = attach(in_context, _track_records(outages, long), ["deviceid", "day"]).withColumns(features)
+    described = attach(in_context, _track_records(outages, long), ["deviceid", "day"]).withColumns(features)
+    cases = materialize(described.select(*columns, *features))
     training = cases.where(F.col("started_at") < wall_clock(since - long)).dropna(subset="is_long")
     probability = fit_probability(training, list(features), "is_long")
     return cases.where(F.col("started_at") >= wall_clock(since)).select(*columns, probability.alias("probability"))

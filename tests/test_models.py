@@ -1,6 +1,6 @@
 """Models are scored on held-out days, and must not see the future."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from fleetlens.models.driving_styles import driving_style_segments
 from fleetlens.models.forecast import company_visibility_forecast
 from fleetlens.models.full_loss import full_loss_prediction
 from fleetlens.models.long_outage import long_outage_prediction
+from fleetlens.operators.events import HARSH_ALARMS
 from fleetlens.sources.inputs import Inputs
 from tests.helpers import BACK, LOST, alarm, assert_same_rows, at, event, rows_of, sql_relation, write_tables
 
@@ -139,6 +140,48 @@ def test_driving_styles(spark, request, tables):
         assert (devices.distance**2).sum() <= 0.3 * devices[SHARES].var(ddof=0).sum() * len(devices)
 
 
+@pytest.fixture(scope="module")
+def plain_patterns(tmp_path_factory) -> str:
+    """Device 1 is always lost and device 2 half of each Sunday; devices 10 to 17 drive in four plain styles."""
+    days = [FIRST_DAY + timedelta(offset) for offset in range(-35, 14) if offset != -9]
+    history = [(1, day, 1, None, 172800, 0) for day in days]
+    history += [(1, day, 2, "", 43200 * (day.isoweekday() == 7), 0) for day in days]
+    log = [
+        event(device, f"{date(2026, 1, 22) + timedelta(offset)} {time}", kind)
+        for offset in range(15)
+        for device, back_at in ((1, "12:00"), (2, "10:05"), (None, "12:00"))
+        for time, kind in (("10:00", LOST), (back_at, BACK))
+    ]
+    styles = [[name] * 12 for name in HARSH_ALARMS] + [list(HARSH_ALARMS) * 4]
+    log += [
+        alarm(10 + 2 * style + variant, "2026-02-01", name)
+        for style, names in enumerate(styles)
+        for variant in (0, 1)
+        for name in [*names, HARSH_ALARMS[variant]]
+    ]
+    folder = tmp_path_factory.mktemp("patterns")
+    return write_tables(folder, visibility_loss_history=history * 2, lost_visibility_log=log * 2)
+
+
+def test_classifiers_learn_plain_patterns(spark, plain_patterns):
+    for model, label in ((full_loss_prediction, "full_loss"), (long_outage_prediction, "is_long")):
+        predictions = rows_of(model(spark, plain_patterns), label, "probability")
+        assert {outcome for outcome, _ in predictions} == {0, 1}
+        assert all(abs(outcome - chance) < 0.1 for outcome, chance in predictions)
+
+
+def test_forecast_learns_a_weekly_pattern(spark, plain_patterns):
+    days = company_visibility_forecast(spark, plain_patterns).collect()
+    assert sorted((day.device_days, day.actual_visibility) for day in days) == [(2, 25)] * 2 + [(2, 50)] * 12
+    assert all(abs(day.forecast_visibility - day.actual_visibility) < 1 for day in days)
+
+
+def test_plain_styles_are_told_apart(spark, plain_patterns):
+    segments = [segment for _, segment in rows_of(driving_style_segments(spark, plain_patterns), "deviceid", "segment")]
+    assert segments[::2] == segments[1::2]
+    assert sorted(segments[::2]) == [0, 1, 2, 3]
+
+
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path):
     history = [(1, date(2025, 12, day), 1, None, 0, 0) for day in (26, 27, 28)] + [(2, FIRST_DAY, 2, None, 86400, 0)]
     log = [event(device, "2026-01-30 10:00", LOST) for device in (1, 2)] + [event(2, "2026-01-30 10:01", BACK)]
