@@ -10,7 +10,8 @@ from fleetlens.plans.carry_over import log_from
 from fleetlens.plans.extract import extract_window
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, mark_done, read_runs
 from fleetlens.plans.nightly import start_warehouse
-from fleetlens.plans.reports import load_reports
+from fleetlens.plans.reports import load_safety_report, load_visibility_report
+from fleetlens.session import side_by_side
 from fleetlens.sources.database import Database
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import small_frame
@@ -49,8 +50,11 @@ def catch_up(spark: SparkSession, source: Source, warehouse_dir: str, database:
             rows, seconds = written.agg(F.count("*"), F.zeroifnull(F.sum("offline_duration"))).first()
             mark_done(warehouse.ledger, run, ANALYSIS)
         if REPORT in run.waiting:
-            loads = load_reports(warehouse.analysis.read(), warehouse.log.read(), fleet, warehouse)
-            report_rows, alarms = loads.visibility.count(), loads.safety.count()
+            report_rows, alarms = side_by_side(
+                spark,
+                lambda: load_visibility_report(warehouse.analysis.read(), fleet, warehouse.visibility_report).count(),
+                lambda: load_safety_report(warehouse.log.read(), warehouse.safety_report).count(),
+            )
             mark_done(warehouse.ledger, run, REPORT)
         summary.append((run.id, run.day, events, rows, seconds, report_rows, alarms))
     return small_frame(spark, summary, _SUMMARY)
