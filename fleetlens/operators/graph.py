@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.folders import materialize
 from fleetlens.operators.joins import attach
-from fleetlens.operators.kernels import label_components
-
-# A graph is contracted across the cluster until it has at most this many edges (4 MB of ids).
-FINISHING_EDGES = 250_000
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -17,29 +13,29 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return attach(rows, labels, [node], "left").withColumn("component", F.coalesce("component", node))
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for the nodes that the two-column ``edges`` link to another node.
 
     ``component`` is the least node of the component. Every step merges each node into the neighbour
     with the least hash, which is expected to remove a quarter of the nodes or more even from a long
     chain (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A step is
-    one aggregation and two joins, so a hub's neighbours are never gathered.
+    one aggregation and two joins, so a hub's neighbours are never gathered. Steps repeat until no
+    edge is left, and are then undone in reverse to label the nodes.
     """
     edges = materialize(_without_loops_or_repeats(edges))
     merges = []
-    while edges.count() > finishing_edges:
+    while not edges.isEmpty():
         heads = materialize(_choose_heads(edges, seed=len(merges)))
         for end in ("a", "b"):
             edges = attach(edges, heads.toDF(end, f"head_{end}"), [end])
         edges = materialize(_without_loops_or_repeats(edges.select("head_a", "head_b")))
         merges.append(heads)
 
-    labels = materialize(edges.coalesce(1).mapInPandas(label_components, "node long, component long"))
-    if not merges:
-        return labels
+    labels = edges.toDF("node", "component")
     for heads in reversed(merges):
         expanded = attach(heads, labels.withColumnRenamed("node", "head"), ["head"], "left")
-        labels = materialize(expanded.select("node", F.coalesce("component", "head").alias("component")))
+        labels = expanded.select("node", F.coalesce("component", "head").alias("component"))
+    labels = materialize(labels)
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
     return attach(labels, least, ["component"]).select("node", F.col("least").alias("component"))
 

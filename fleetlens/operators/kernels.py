@@ -1,7 +1,6 @@
 """The two steps that run as NumPy inside tasks, each on a bounded piece of the data."""
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,19 +10,13 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give each node of the edges (``a``, ``b``) the least node connected to it."""
-    edges = np.concatenate([np.empty((0, 2), np.int64), *(batch[["a", "b"]].to_numpy() for batch in batches)])
-    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+def merge_sets(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Unite the sets of ``one[i]`` and ``other[i]`` in place. ``roots`` maps each index to the least of its set."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots[:] = above
 
 
 class _SetIndex:

@@ -2,34 +2,36 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
-import pandas as pd
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlens.operators.graph import connected_components
-from fleetlens.operators.kernels import label_components
+from fleetlens.operators.kernels import merge_sets
 from fleetlens.operators.overlap import overlap_groups
 from tests import brute_force
 from tests.helpers import rows_of
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.tuples(st.integers(-15, 15), st.integers(-15, 15)), max_size=40))
-def test_in_task_labelling(edges):
-    [labels] = label_components(iter([pd.DataFrame(edges, columns=["a", "b"], dtype="int64")]))
-    assert dict(zip(labels["node"], labels["component"])) == brute_force.components(edges)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40))
+def test_sets_merged_in_instalments(edges):
+    roots = np.arange(31)
+    for instalment in np.array_split(np.array(edges, np.int64).reshape(-1, 2), 3):
+        merge_sets(roots, *instalment.T)
+    expected = brute_force.components(edges)
+    assert roots.tolist() == [expected.get(node, node) for node in range(31)]
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 60, 10_000])
-def test_components_of_a_long_chain_a_hub_and_scraps(spark, finishing_edges):
+def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     chance = random.Random(5)
     chain = list(pairwise(chance.sample(range(-400, 0), 400)))
     hub = [(2**62, 2**62 + spoke) for spoke in range(1, 300)]
     scraps = [(chance.randrange(300), chance.randrange(300, 600)) for _ in range(250)]
     edges = chain + hub + scraps
     odd_rows = [(None, 5), (900, 900), *edges[:20], *(edge[::-1] for edge in edges[:20])]
-    found = connected_components(spark.createDataFrame(edges + odd_rows, "a long, b long"), finishing_edges)
+    found = connected_components(spark.createDataFrame(edges + odd_rows, "a long, b long"))
     assert rows_of(found) == sorted(brute_force.components(edges).items())
 
 
