@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,11 @@ class Folder:
     def _file_system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The path with its file system spelled out, as code outside the JVM needs it."""
+        return self._file_system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
@@ -54,11 +59,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _single_process_folder()
     return Folder(spark, shared) / "fleetlens" / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_process_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="fleetlens-")
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
+    """Make a new folder in the shared scratch space, which is removed when the application ends."""
+    folder = scratch_folder(spark, purpose).make()
+    folder._file_system.deleteOnExit(folder._handle)
+    return folder
+
+
 def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder:
     """The folder a caller asked for, or a scratch folder for a trial run."""
     return Folder(spark, path) if path else scratch_folder(spark, purpose)
