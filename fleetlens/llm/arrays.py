@@ -27,6 +27,15 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of numbers that are not negative. Sorting them with the index packed in is far faster."""
+    index_bits, keys = len(keys).bit_length(), keys.astype(np.uint64, copy=False)
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + index_bits - 64, 0)
+    packed = np.sort(keys >> lost_bits << index_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (packed & (1 << index_bits) - 1).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
 def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in a sorted array, or -1."""
     if not len(ordered):

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import hash_columns, run_starts, running_total
+from fleetlens.llm.arrays import hash_columns, run_starts, running_total, sorting_order
 from fleetlens.llm.files import map_file, write_file
 
 BLOCKS = "shard long, block binary"
@@ -30,7 +30,7 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def sum_equal(entries: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up the entries that agree in their first ``key_fields`` fields; return their hashes and the sums."""
     hashes = hash_columns(entries[:key_fields])
-    order = np.argsort(hashes)
+    order = sorting_order(hashes)
     starts = run_starts(hashes[order])
     firsts = order[starts]
     sums = np.empty((len(entries), len(starts)), np.uint64)
@@ -43,8 +43,8 @@ def to_blocks(entries: np.ndarray, key_fields: int, shards: int) -> pa.RecordBat
     """Pre-aggregate ``entries`` and deal them out as one block per shard."""
     hashes, entries = sum_equal(entries, key_fields)
     homes = shard_of(hashes, shards)
-    order = np.argsort(entries[0])
-    order = order[np.argsort(homes[order], kind="stable")]
+    order = sorting_order(entries[0])
+    order = order[sorting_order(homes[order])]
     starts = run_starts(homes[order])
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [_pack(entries.take(order[a:b], axis=1), compressor) for a, b in pairwise([*starts, len(order)])]
@@ -102,9 +102,11 @@ class HashArrays:
     def write(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
         n_buckets = len(hashes) // _BUCKET_ENTRIES + 1
         buckets, keys = self._bucket_of(hashes, n_buckets), hashes.astype(self._stored_as)
-        order = np.argsort(keys)
-        order = order[np.sort(buckets[order] << 32 | np.arange(len(order))) & 0xFFFFFFFF]
-        _, distinct, codes = np.unique(hash_columns(values), return_index=True, return_inverse=True)
+        order = sorting_order(keys)
+        order = order[sorting_order(buckets[order])]
+        coded = pa.array(hash_columns(values)).dictionary_encode()
+        codes, distinct = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        distinct[codes] = np.arange(len(codes))
         arrays = {
             "bucket_starts": running_total(np.bincount(buckets, minlength=n_buckets)).astype(np.int32),
             "keys": keys[order],

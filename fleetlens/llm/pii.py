@@ -158,7 +158,7 @@ def personal_data_spans(
     text = F.coalesce(text, F.lit(""))
     found = F.concat(*(_spans_of(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
     kept = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
-    return F.transform(kept, lambda span: span.dropFields("rank"))
+    return F.transform(kept, lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end", "score"))))
 
 
 def mask_personal_data(documents: DataFrame, *, text: str = "text", min_score: float = 0.5) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetlens.folders import materialize
 from fleetlens.llm.arrays import from_bits, running_total, spans, to_bits
 from fleetlens.llm.columns import look_up, map_texts, spare_name
 from fleetlens.llm.pigeonhole import hamming_links
-from fleetlens.llm.words import Words
+from fleetlens.llm.words import Words, concatenated
 from fleetlens.operators.graph import with_component
 
 _SHINGLE_SEED = 42
@@ -68,9 +68,8 @@ def _grouped(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = Words.split(pc.ascii_lower(texts))
-    spelled = words.vocabulary.take(words.codes).cast(pa.binary())
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spelled)], spelled), b" ")[0].as_py()
-    offsets = running_total(pc.binary_length(spelled).to_numpy() + 1)
+    spelled = words.vocabulary.take(words.codes)
+    joined, offsets = concatenated(spelled, b" "), running_total(pc.binary_length(spelled).to_numpy() + 1)
 
     counts = np.maximum(words.lengths - shingle_words + 1, words.lengths > 0)
     owners, firsts = np.repeat(np.arange(len(texts)), counts), spans(words.bounds[:-1], counts)

@@ -5,9 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from fleetlens.llm.arrays import running_total
+from fleetlens.llm.arrays import hash_columns, running_total, spans
 
 
 class Words(NamedTuple):
@@ -77,6 +76,17 @@ class Words(NamedTuple):
 
 
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
-    """An unsigned 64-bit hash of each string."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter((xxhash.xxh3_64_intdigest(one, seed) for one in encoded), np.uint64, len(encoded))
+    """An unsigned 64-bit hash of each string: the sum of the hashes of its eight-byte chunks at their places."""
+    lengths = pc.binary_length(strings).to_numpy().astype(np.int64)
+    joined = concatenated(strings, b"") + bytes(8)
+    counts = lengths // 8 + 1
+    places, bounds = spans(np.zeros_like(counts), counts), running_total(counts)
+    from_any_byte = np.ndarray(len(joined) - 7, np.uint64, joined, strides=(1,))
+    chunks = from_any_byte[np.repeat(running_total(lengths)[:-1], counts) + 8 * places]
+    end_marks = 1 << (lengths % 8 * 8).astype(np.uint64)
+    chunks[bounds[1:] - 1] = chunks[bounds[1:] - 1] & end_marks - 1 | end_marks
+    return np.add.reduceat(hash_columns([(places + (seed << 32)).view(np.uint64), chunks]), bounds[:-1])
+
+
+def concatenated(strings: pa.Array, separator: bytes) -> bytes:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary())), separator)[0].as_py()
