@@ -23,10 +23,12 @@ def json_object(text: Column | str) -> Column:
 
     Looking up a key that was given twice yields its first value.
     """
-    # Spark stops reading after the first value. Only a text that is exactly one value leaves
-    # this array intact, with the null as its second and last element.
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>", _STRICT)
-    intact = F.filter(F.array(framed), lambda values: (F.size(values) == 2) & F.get(values, 1).isNull())
+    # Spark stops reading after the first value. Only a text that is exactly one value leaves this array intact,
+    # with the seal as its second and last element. A text cannot forge the seal, which is its own hash.
+    seal = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    framed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
+    intact = F.filter(F.array(framed), lambda values: (F.size(values) == 2) & (F.get(values, 1)["seal"] == seal))
     return F.get(F.get(intact, 0), 0)
 
 

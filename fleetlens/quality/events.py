@@ -111,10 +111,11 @@ def events_outside_windows(spark: SparkSession, source: Source) -> DataFrame:
 def resent_events(spark: SparkSession, source: Source) -> DataFrame:
     """Logged events that repeat another one under a new id, with the ``first_id`` of their kind.
 
-    Loads and compaction go by id, so they keep these, and every report counts them again.
+    All that the tracker sent must be equal, nulls included. Loads and compaction go by id, so they
+    keep these, and every report counts them again.
     """
-    content = ["deviceid", "servertime", "type", "geofenceid", "attributes"]
-    events = Inputs.of(spark, source).log.where(F.col("deviceid").isNotNull()).select("id", *content).distinct()
+    content = ["deviceid", "servertime", "type", "positionid", "geofenceid", "attributes", "maintenanceid"]
+    events = Inputs.of(spark, source).log.select("id", *content).distinct()
     repeated = (
         events.groupBy(content)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("sendings"))

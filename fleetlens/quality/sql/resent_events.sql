@@ -1,5 +1,4 @@
 SELECT id, min(id) OVER alike AS first_id, deviceid, servertime, type, count(*) OVER alike AS sendings
 FROM {{logged_events}}
-WHERE deviceid IS NOT NULL
-WINDOW alike AS (PARTITION BY deviceid, servertime, type, geofenceid, attributes)
+WINDOW alike AS (PARTITION BY deviceid, servertime, type, positionid, geofenceid, attributes, maintenanceid)
 QUALIFY id > first_id
