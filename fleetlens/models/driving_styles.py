@@ -13,8 +13,6 @@ from fleetlens.session import side_by_side
 from fleetlens.sources.inputs import Inputs, Source
 
 _SHARES = ("acceleration_share", "braking_share", "cornering_share")
-# Mixes are counted in cells of one percent, of which there are about 5000 whatever the fleet's size.
-_CELLS_PER_SHARE = 100
 _SEEDS = (1, 2, 3, 4)
 
 
@@ -44,16 +42,11 @@ def _distance_to(centre: list) -> Column:
 
 
 def _centres(points: DataFrame, styles: int) -> list[list[float]]:
-    """The centres of the best of several k-means runs on the occupied cells, weighted by their devices."""
-    cells = (
-        points.groupBy(*(F.floor(F.col(share) * _CELLS_PER_SHARE).alias(f"{share}_cell") for share in _SHARES[:2]))
-        .agg(F.count("*").alias("devices"), *(F.avg(share).alias(share) for share in _SHARES))
-        .repartition(1)
-    )
-    cells = materialize(cells.sortWithinPartitions(cells.columns[:2]))
-    if len(few := cells.select(*_SHARES).take(styles + 1)) <= styles:
-        return [list(cell) for cell in few] or [[0.0] * len(_SHARES)]
-    vectors = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(cells)
-    fits = (partial(KMeans(k=styles, seed=seed, weightCol="devices", tol=1e-3).fit, vectors) for seed in _SEEDS)
+    """The centres of the best of several distributed k-means runs on the distinct points, weighted by their devices."""
+    distinct = materialize(points.groupBy(*_SHARES).agg(F.count("*").alias("devices")).sortWithinPartitions(*_SHARES))
+    if distinct.isEmpty():
+        return [[0.0] * len(_SHARES)]
+    vectors = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(distinct)
+    fits = (partial(KMeans(k=styles, seed=seed, weightCol="devices", tol=0.0).fit, vectors) for seed in _SEEDS)
     best = min(side_by_side(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
