@@ -68,7 +68,7 @@ def test_links_connect_a_crowd_a_chain_and_scattered_pairs(spark, radius, partit
 
 def test_the_plan_groups_correlated_bits_and_takes_the_cheapest_thresholds(spark):
     chance, twins = random.Random(4), sum(1 << bit for bit in range(0, 64, 3))
-    values = [signed(chance.getrandbits(64) & ~twins | twins * chance.getrandbits(1)) for _ in range(12_000)]
+    values = [signed(chance.getrandbits(64) & ~twins | twins * chance.getrandbits(1)) for _ in range(40_000)]
     plan, bits = plan_probes(as_frame(spark, values), radius=4, partitions=3), to_bits(np.array(values[:20]))
     assert sorted(plan.partitions[0]) == list(range(0, 64, 3))
 
