@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MATCHES_AT_ONCE = 1 << 21
+
 
 def merge_sets(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
     """Unite the sets of ``one[i]`` and ``other[i]`` in place. ``roots`` maps each index to the least of its set."""
@@ -19,46 +21,45 @@ def merge_sets(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
             roots[:] = above
 
 
-class _SetIndex:
-    """Counts how many items a set shares with each of many indexed sets."""
-
-    def __init__(self, sets: pd.Series):
-        items = np.concatenate(sets.to_list())
-        order = np.argsort(items, kind="stable")
-        self._items = items[order]
-        self._owners = np.repeat(np.arange(len(sets)), sets.map(len))[order]
-        self._size = len(sets)
-
-    def shared_with(self, items: np.ndarray) -> np.ndarray:
-        starts = np.searchsorted(self._items, items, "left")
-        lengths = np.searchsorted(self._items, items, "right") - starts
-        hits = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        return np.bincount(self._owners[hits], minlength=self._size)
+def _shared_counts(left: pd.DataFrame, right: pd.DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """How many ``item`` values each ``place`` on the left shares with each on the right."""
+    right = right.sort_values("item")
+    starts = right["item"].searchsorted(left["item"], "left")
+    lengths = right["item"].searchsorted(left["item"], "right") - starts
+    rows, columns = left["place"].to_numpy(), right["place"].to_numpy()
+    counts = np.zeros(shape[0] * shape[1], np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _MATCHES_AT_ONCE)) + 1
+    for part in np.split(np.arange(len(left)), cuts):
+        sizes = lengths[part]
+        matches = np.repeat(starts[part] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        counts += np.bincount(np.repeat(rows[part], sizes) * shape[1] + columns[matches], minlength=len(counts))
+    return counts.reshape(shape)
 
 
 def link_tile(tile: pd.DataFrame, least_shared: int) -> pd.DataFrame:
-    """Compare the left block of a tile with its right block without listing the linked pairs.
+    """Compare the left block of a tile with its right block without handing on the linked pairs.
 
-    Returns rows of (``member``, ``other``, ``partners``): each member's partner count in this tile,
-    and just enough links to connect what the tile connects. That is linear in the tile's members.
+    Rows that are a ``bar`` name a group in which their member was compared before. Returns rows of
+    (``member``, ``other``, ``partners``): the summed ``weight`` of each member's partners in this tile,
+    and a link to the least member it is connected to.
     """
-    left, right = tile[tile["block"] == tile["left_block"]], tile[tile["block"] == tile["right_block"]]
-    rows = []
-    if len(left) and len(right):
-        items, earlier_groups = _SetIndex(right["items"]), _SetIndex(right["earlier_groups"])
-        candidates = right["member"].to_numpy()
-        leader, chosen = candidates.copy(), np.zeros(len(right), np.int64)
-        one_block = len(left) == len(tile)
-        for member, own_items, own_groups in zip(left["member"], left["items"], left["earlier_groups"]):
-            linked = items.shared_with(own_items) >= least_shared
-            if one_block:
-                linked &= candidates > member
-            if len(own_groups):
-                linked &= earlier_groups.shared_with(own_groups) == 0
-            if linked.any():
-                first, *others = reached = np.unique(leader[linked])
-                rows += [(member, first, linked.sum()), *((member, other, 0) for other in others)]
-                leader[np.isin(leader, reached)] = first
-                chosen += linked
-        rows += [(member, member, count) for member, count in zip(candidates, chosen) if count]
-    return pd.DataFrame(rows, columns=["member", "other", "partners"], dtype=np.int64)
+    members, firsts, nodes = np.unique(tile["member"], return_index=True, return_inverse=True)
+    weights, sides = tile["weight"].to_numpy()[firsts], []
+    for block in ("left_block", "right_block"):
+        on_side = (tile["block"] == tile[block]).to_numpy()
+        own, places = np.unique(nodes[on_side], return_inverse=True)
+        sides.append((own, tile[on_side].assign(place=places)))
+    (ones, left), (others, right) = sides
+
+    shape = len(ones), len(others)
+    linked = _shared_counts(left[~left["bar"]], right[~right["bar"]], shape) >= least_shared
+    linked &= _shared_counts(left[left["bar"]], right[right["bar"]], shape) == 0
+    if len(left) == len(right) == len(tile):
+        linked = np.triu(linked, 1)
+
+    partners, roots = np.zeros(len(members), np.int64), np.arange(len(members))
+    partners[ones] += linked @ weights[others]
+    partners[others] += weights[ones] @ linked
+    one, other = np.nonzero(linked)
+    merge_sets(roots, ones[one], others[other])
+    return pd.DataFrame({"member": members, "other": members[roots], "partners": partners})[partners > 0]

@@ -8,44 +8,103 @@ from fleetlens.folders import materialize
 from fleetlens.operators.graph import with_component
 from fleetlens.operators.joins import attach
 from fleetlens.operators.kernels import link_tile
+from fleetlens.operators.ranking import with_sums_before
 
-# Members of one group that a task compares with as many others.
-BLOCK_MEMBERS = 8192
+# A block is closed once it has this many items. A member counts as a thousandth of that at least.
+BLOCK_ITEMS = 200_000
+_BLOCK_MEMBERS = 1000
+
+TILE_KEY = ["group", "left_block", "right_block"]
 
 
 def overlap_groups(
-    memberships: DataFrame, items: DataFrame, least_shared: int, block_members: int = BLOCK_MEMBERS
+    memberships: DataFrame, items: DataFrame, least_shared: int, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """Link members that share a group and ``least_shared`` items, and follow the links.
 
     ``memberships`` holds (``member``, ``group``) and ``items`` holds (``member``, ``item``). Returns
     ``member``, its number of direct ``partners`` and its ``component`` for every linked member.
 
-    When a whole group shares the same items, a self-join would produce the square of its size.
-    Instead a group is hashed into blocks, and each task counts partners between two blocks and hands
-    back only the counts and a spanning forest. A pair that shares several groups counts in the first.
+    Items that nobody else in a group has are dropped, and members with equal holdings stand in for each other.
+    The rest is cut into blocks of bounded size; a task counts partners between two blocks and hands back only the
+    counts and a spanning forest. A member too large for any block is compared by a join instead.
     """
-    item_sets = items.groupBy("member").agg(F.collect_set("item").alias("items"))
-    group_lists = memberships.groupBy("member").agg(F.sort_array(F.collect_set("group")).alias("groups"))
-    profiles = (
-        item_sets.where(F.size("items") >= least_shared)
-        .join(group_lists, "member")
-        .select("*", F.posexplode("groups").alias("position", "group"))
-        .select("member", "group", "items", F.slice("groups", 1, F.col("position")).alias("earlier_groups"))
+    holdings = materialize(_shared_holdings(memberships, items, least_shared))
+    alike = materialize(_with_stand_in(holdings))
+    stand_ins = alike.where(F.col("member") == F.col("stand_in")).select("member", "weight", "largest")
+    compared = attach(holdings, stand_ins, ["member"])
+    is_large = F.col("largest") > block_items
+
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        return link_tile(tile, least_shared)
+
+    tiles = cut_into_tiles(compared.where(~is_large), block_items).groupBy(TILE_KEY)
+    found = materialize(
+        tiles.applyInPandas(link, "member long, other long, partners long").union(
+            _link_by_join(compared.withColumn("large", is_large), least_shared)
+        )
     )
-    block_counts = memberships.groupBy("group").agg(F.ceil(F.count("*") / block_members).alias("blocks"))
-    tiles = (
-        attach(profiles, block_counts, ["group"])
-        .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    totals = found.groupBy(F.col("member").alias("stand_in")).agg(F.sum("partners").alias("partners"))
+    linked = (
+        attach(alike, totals, ["stand_in"], "left")
+        .withColumn("partners", F.zeroifnull("partners") + F.col("weight") - 1)
+        .where(F.col("partners") > 0)
+    )
+    return with_component(linked, "stand_in", found.select("member", "other")).select("member", "partners", "component")
+
+
+def _shared_holdings(memberships: DataFrame, items: DataFrame, least_shared: int) -> DataFrame:
+    """(``group``, ``member``, ``item``) that can add to a link, with the member's number of them as ``size``."""
+    held = attach(items.distinct(), memberships.distinct(), ["member"])
+    shared_keys = held.groupBy("group", "item").count().where(F.col("count") > 1)
+    shared = attach(held, shared_keys, ["group", "item"], "left_semi")
+    sizes = shared.groupBy("group", "member").agg(F.count("*").alias("size"))
+    return attach(shared, sizes.where(F.col("size") >= least_shared), ["group", "member"])
+
+
+def _with_stand_in(holdings: DataFrame) -> DataFrame:
+    """Each ``member``, the least one whose holdings have the same 128-bit digest, and their number as ``weight``."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "group", "item")).alias(f"half_{seed}") for seed in (1, 2))
+    members = holdings.groupBy("member").agg(F.struct(*halves).alias("digest"), F.max("size").alias("largest"))
+    kinds = members.groupBy("digest").agg(F.min("member").alias("stand_in"), F.count("*").alias("weight"))
+    return attach(members, kinds, ["digest"]).drop("digest")
+
+
+def cut_into_tiles(holdings: DataFrame, block_items: int) -> DataFrame:
+    """Each holding once for every block of its group, so that any two blocks meet under one ``TILE_KEY``.
+
+    A pair that shares several groups counts in the first, so a member brings its earlier groups as a ``bar``.
+    """
+    seats = materialize(holdings.select("group", "member", "weight", "size").distinct())
+    loaded = seats.withColumn("load", F.greatest("size", F.lit(block_items // _BLOCK_MEMBERS)))
+    placed = with_sums_before(loaded, ["group"], ["member"], ["load"]).select(
+        "group", "member", "weight", F.floor(F.col("load_before") / block_items).alias("block")
+    )
+    placed = attach(placed, placed.groupBy("group").agg(F.max("block").alias("last_block")), ["group"])
+    bars = (
+        attach(seats, seats.select("member", F.col("group").alias("earlier")), ["member"])
+        .where(F.col("earlier") < F.col("group"))
+        .select("group", "member", F.xxhash64("earlier"), F.lit(True))
+    )
+    entries = holdings.select("group", "member", "item", F.lit(False).alias("bar")).union(bars)
+    return (
+        attach(entries, placed, ["group", "member"])
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), "last_block")))
         .withColumns({"left_block": F.least("block", "facing"), "right_block": F.greatest("block", "facing")})
-        .drop("blocks", "facing")
-        .groupBy("group", "left_block", "right_block")
+        .drop("last_block", "facing")
     )
 
-    def link(tile: pd.DataFrame) -> pd.DataFrame:
-        return link_tile(tile, least_shared)
 
-    found = materialize(tiles.applyInPandas(link, "member long, other long, partners long"))
-    partners = found.groupBy("member").agg(F.sum("partners").alias("partners"))
-    return with_component(partners, "member", found.select("member", "other"))
+def _link_by_join(holdings: DataFrame, least_shared: int) -> DataFrame:
+    """Both directions of the links of the ``large`` members, of which a group has fewer than it has blocks."""
+    large = holdings.where("large").select("group", "item", "member", "weight")
+    links = (
+        attach(holdings, large.toDF("group", "item", "other", "other_weight"), ["group", "item"])
+        .where(~F.col("large") | (F.col("member") < F.col("other")))
+        .groupBy("group", "member", "other", "weight", "other_weight")
+        .count()
+        .where(F.col("count") >= least_shared)
+        .drop("group", "count")
+        .distinct()
+    )
+    return links.select(F.stack(F.lit(2), "member", "other", "other_weight", "other", "member", "weight"))

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetlens.operators import overlap
 from fleetlens.operators.graph import connected_components
 from fleetlens.operators.kernels import merge_sets
 from fleetlens.operators.overlap import overlap_groups
@@ -35,8 +36,8 @@ def test_components_of_a_long_chain_a_hub_and_scraps(spark):
     assert rows_of(found) == sorted(brute_force.components(edges).items())
 
 
-@pytest.mark.parametrize("block_members", [7, 1000])
-def test_overlap_groups_equal_comparing_every_pair(spark, block_members):
+@pytest.mark.parametrize("block_items", [30, 100_000])
+def test_overlap_groups_equal_comparing_every_pair(spark, block_items):
     chance = random.Random(9)
     members = [2**60 + number for number in range(150)]
     names = ["", "big", "big", "big", "é", "small"]
@@ -44,6 +45,10 @@ def test_overlap_groups_equal_comparing_every_pair(spark, block_members):
     items = {member: set(chance.sample(range(40), chance.randrange(9))) for member in members}
     for member in members[:50]:
         items[member] |= set(chance.sample(range(100, 104), 3))
+    for member in members[50:53]:
+        groups[member], items[member] = {"big", ""}, set(chance.sample(range(40), 35))
+    for member, twin in zip(members[45:52], members[140:]):
+        groups[twin], items[twin] = groups[member], items[member]
     links = [
         (one, other)
         for one, other in combinations(members, 2)
@@ -55,7 +60,24 @@ def test_overlap_groups_equal_comparing_every_pair(spark, block_members):
         return spark.createDataFrame([(member, value) for member in sets for value in sets[member]] * 2, schema)
 
     found = overlap_groups(
-        flattened(groups, "member long, group string"), flattened(items, "member long, item long"), 3, block_members
+        flattened(groups, "member long, group string"), flattened(items, "member long, item long"), 3, block_items
     )
     assert len(set(component.values())) > 1
     assert rows_of(found) == sorted((member, partners[member], component[member]) for member in partners)
+
+
+def test_a_large_group_and_a_member_with_very_many_items_make_bounded_tiles(spark, monkeypatch):
+    members = spark.range(3001).selectExpr("id AS member", "'depot' AS group")
+    common = members.selectExpr("member", "explode(array(-1L, -2L, -3L)) AS item")
+    own = spark.range(6000).selectExpr("explode(array(id % 600, 3000L)) AS member", "id AS item")
+    tiles, cut = [], overlap.cut_into_tiles
+
+    def note_and_cut(*arguments):
+        tiles.append(cut(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(overlap, "cut_into_tiles", note_and_cut)
+    found = overlap_groups(members, common.union(own), 3, block_items=1000)
+    assert rows_of(found) == [(member, 3000, 0) for member in range(3001)]
+    sizes = [size for *_, size in tiles[0].groupBy(overlap.TILE_KEY).count().collect()]
+    assert (len(sizes), max(sizes) < 2100) == (36, True)
