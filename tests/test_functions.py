@@ -32,6 +32,9 @@ ATTRIBUTE_TEXTS = [
     '{"alarm":"sos"}]',
     '{"alarm":"sos"},{"alarm":"sos"}',
     '{"alarm":"sos"} x',
+    '{"alarm":"powerCut"},null] junk',
+    '{"alarm":"powerCut"},{"seal":""}] junk',
+    '{"alarm":"powerCut"},{"seal":[0',
     "{'alarm':'sos'}",
     '[{"alarm":"sos"}]',
     '{"alarm":"sos","long":"' + "x\\n" * 1300 + '"}',

@@ -182,6 +182,19 @@ def test_plain_styles_are_told_apart(spark, plain_patterns):
     assert sorted(segments[::2]) == [0, 1, 2, 3]
 
 
+def test_styles_that_differ_by_less_than_a_percent_are_told_apart(spark, tmp_path):
+    mixes = [(100, 100, 100), (101, 100, 99), (100, 101, 99), (101, 101, 98)]
+    log = [
+        alarm(device, "2026-02-01", name)
+        for device in range(52)
+        for name, count in zip(("hardAcceleration", "hardBraking", "hardCornering"), mixes[device % 4])
+        for _ in range(count)
+    ]
+    found = driving_style_segments(spark, write_tables(tmp_path, lost_visibility_log=log)).toPandas()
+    assert found.segment.value_counts().tolist() == [13] * 4
+    assert found.distance.max() < 1e-12
+
+
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path):
     history = [(1, date(2025, 12, day), 1, None, 0, 0) for day in (26, 27, 28)] + [(2, FIRST_DAY, 2, None, 86400, 0)]
     log = [event(device, "2026-01-30 10:00", LOST) for device in (1, 2)] + [event(2, "2026-01-30 10:01", BACK)]
