@@ -10,16 +10,15 @@ from fleetlens.functions.geo import distance_km, grid_cell
 from fleetlens.operators.events import position_fixes
 from fleetlens.operators.graph import with_component
 from fleetlens.operators.joins import attach
-from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
 from fleetlens.sources.inputs import Inputs, Source
 
 
 def movement_while_offline(spark: SparkSession, source: Source, within: timedelta = timedelta(hours=1)) -> DataFrame:
     """Closed outages with a fix shortly before and shortly after, and the distance between the two."""
-    log = Inputs.of(spark, source).log
-    fixes = position_fixes(log)
-    closed = find_outages(log).dropna(subset="ended_at")
+    inputs = Inputs.of(spark, source)
+    fixes = position_fixes(inputs.log)
+    closed = inputs.outages.dropna(subset="ended_at")
     vanished = with_nearest_event(closed, "started_at", fixes, "before", within).where(F.col("before").isNotNull())
     return (
         with_nearest_event(vanished, "ended_at", fixes, "after", within, forward=True)
@@ -50,11 +49,11 @@ def dead_zone_regions(
     An outage lies where its device was last seen. One tracker failing in a place proves nothing about
     the place, hence ``least_devices``.
     """
-    log = Inputs.of(spark, source).log
+    inputs = Inputs.of(spark, source)
     # Cells are numbered row by row, with a spare column so that no row touches the next.
     row_length = 360 * cells_per_degree + 2
     cells = materialize(
-        with_nearest_event(find_outages(log), "started_at", position_fixes(log), "fix", within)
+        with_nearest_event(inputs.outages, "started_at", position_fixes(inputs.log), "fix", within)
         .where(F.col("fix").isNotNull())
         .groupBy(
             grid_cell("fix.latitude", cells_per_degree).alias("cell_y"),

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.events import DayRange
 from fleetlens.operators.offline import cuts_in_windows, device_days, offline_days
 from fleetlens.sources.inputs import Inputs, Source
 
 
 def fleet_offline_days(inputs: Inputs) -> DataFrame:
     """:func:`~fleetlens.operators.offline.offline_days` of the whole fleet over the whole log."""
-    return offline_days(inputs.log, inputs.fleet.members("deviceid"), DayRange.covering(inputs.log))
+    return offline_days(inputs.log, inputs.fleet.members("deviceid"), inputs.logged_days)
 
 
 def fleet_members(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,7 +20,7 @@ def fleet_members(spark: SparkSession, source: Source) -> DataFrame:
 def last_status_before(spark: SparkSession, source: Source) -> DataFrame:
     """For every fleet device and logged day, its latest status event strictly before that midnight."""
     inputs = Inputs.of(spark, source)
-    return device_days(inputs.log, inputs.fleet.members("deviceid"), DayRange.covering(inputs.log)).select(
+    return device_days(inputs.log, inputs.fleet.members("deviceid"), inputs.logged_days).select(
         "deviceid",
         "report_date",
         F.col("prior.type").alias("last_status"),

@@ -7,35 +7,37 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.calendar import week_start
 from fleetlens.functions.clock import HOUR, MINUTE, clock_second, day_of, midnight, slot_of, time_at
-from fleetlens.operators.events import POWER_CUT, POWER_RESTORED, DayRange, alarms, power_cuts, status_events
+from fleetlens.operators.events import POWER_CUT, POWER_RESTORED, alarms, power_cuts, status_events
 from fleetlens.operators.joins import attach
-from fleetlens.operators.outages import find_outages, horizon_of, with_offline_seconds
+from fleetlens.operators.outages import horizon_of, with_offline_seconds
 from fleetlens.operators.overlap import overlap_groups
 from fleetlens.operators.sequences import split_by_day, stays, with_nearest_event
 from fleetlens.sources.inputs import Inputs, Source
-from fleetlens.sources.tables import SnapshotTable
 from fleetlens.sources.warehouse import Warehouse
 
 _WEEK_HOURS = 168
 
 
 def outage_intervals(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the table of whole outages, each from a loss of signal to its return."""
-    outages = find_outages(Inputs.of(spark, source).log).drop("start_second", "end_second")
-    return SnapshotTable(Warehouse(spark, warehouse_dir).folder / "outages", outages.schema).replace(outages)
+    """Publish the table of whole outages, each from a loss of signal to its return.
+
+    Reports on the same warehouse read it instead of the log for as long as the log stays unchanged.
+    """
+    inputs = Inputs.of(spark, source)
+    return Warehouse(spark, warehouse_dir).outages.replace(inputs.outages, label=inputs.log_version)
 
 
 def device_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """Availability, mean time between outages and mean time to recover, since each first status event."""
-    log = Inputs.of(spark, source).log
-    horizon = horizon_of(DayRange.covering(log))
+    inputs = Inputs.of(spark, source)
+    horizon = horizon_of(inputs.logged_days)
     observed = (
-        status_events(log)
+        status_events(inputs.log)
         .groupBy("deviceid")
         .agg((clock_second(horizon) - clock_second(F.min("servertime"))).alias("observed_seconds"))
     )
     failures = (
-        find_outages(log, horizon)
+        inputs.outages
         .groupBy("deviceid")
         .agg(
             F.count("*").alias("outages"),
@@ -65,13 +67,13 @@ def concurrent_offline_peak(spark: SparkSession, source: Source) -> DataFrame:
     Starts and ends are netted per second first, so a company-day is swept in at most 86401 steps.
     """
     inputs = Inputs.of(spark, source)
-    days = DayRange.covering(inputs.log)
+    days = inputs.logged_days
     company_day = ["company_id", "report_date"]
     edges = F.array(
         F.struct(F.col("from_second").alias("second"), F.lit(1).alias("change")),
         F.struct(F.col("to_second").alias("second"), F.lit(-1).alias("change")),
     )
-    pieces = split_by_day(inputs.fleet.per_company(find_outages(inputs.log, horizon_of(days))))
+    pieces = split_by_day(inputs.fleet.per_company(inputs.outages))
     midnights = (
         inputs.fleet.sizes()
         .withColumn("report_date", days.each_day())
@@ -105,7 +107,7 @@ def hourly_offline_profile(spark: SparkSession, source: Source) -> DataFrame:
     first_hour = F.floor(start / HOUR)
     hours = F.sequence(first_hour, F.least(F.floor(end / HOUR), first_hour + _WEEK_HOURS - 1))
     touched = (
-        inputs.fleet.per_company(find_outages(inputs.log))
+        inputs.fleet.per_company(inputs.outages)
         .select("company_id", start, end, F.posexplode(hours).alias("position", "hour"))
         .withColumn("slot", (F.col("hour") % _WEEK_HOURS).cast("int"))
         .groupBy("company_id", "slot")
@@ -136,7 +138,7 @@ def mass_outage_incidents(
     depot, width = ["company_id", "sub_zone"], slot_minutes * MINUTE
     depots = inputs.fleet.depots()
     device_slots = (
-        find_outages(inputs.log)
+        inputs.outages
         .groupBy("deviceid", slot_of("started_at", width).alias("slot"))
         .agg(F.min("started_at").alias("first_loss_at"))
     )
@@ -160,7 +162,7 @@ def co_outage_groups(spark: SparkSession, source: Source, least_minutes: int = 3
     inputs = Inputs.of(spark, source)
     member = F.col("deviceid").alias("member")
     depots = inputs.fleet.depots().select(member, F.concat_ws(":", "company_id", "sub_zone").alias("group"))
-    minutes = find_outages(inputs.log).select(member, slot_of("started_at", MINUTE).alias("item"))
+    minutes = inputs.outages.select(member, slot_of("started_at", MINUTE).alias("item"))
     linked = overlap_groups(depots, minutes, least_minutes)
     sizes = linked.groupBy("component").count()
     return attach(linked, sizes, ["component"]).toDF("deviceid", "partners", "group_id", "group_size")
@@ -170,8 +172,8 @@ def power_cut_outage_attribution(
     spark: SparkSession, source: Source, within: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """Each outage with the power cut that shortly preceded it, if any, which may mean tampering."""
-    log = Inputs.of(spark, source).log
-    return with_nearest_event(find_outages(log), "started_at", power_cuts(log), "cut", within).select(
+    inputs = Inputs.of(spark, source)
+    return with_nearest_event(inputs.outages, "started_at", power_cuts(inputs.log), "cut", within).select(
         "start_id",
         "deviceid",
         "started_at",
@@ -187,9 +189,9 @@ def power_cut_durations(spark: SparkSession, source: Source) -> DataFrame:
 
     The last three are null if the tracker's next power alarm is not a restoration.
     """
-    log = Inputs.of(spark, source).log
-    power = alarms(log, [POWER_CUT, POWER_RESTORED]).withColumn("type", F.col("alarm_type"))
-    return with_offline_seconds(stays(power, POWER_CUT, POWER_RESTORED), find_outages(log)).select(
+    inputs = Inputs.of(spark, source)
+    power = alarms(inputs.log, [POWER_CUT, POWER_RESTORED]).withColumn("type", F.col("alarm_type"))
+    return with_offline_seconds(stays(power, POWER_CUT, POWER_RESTORED), inputs.outages).select(
         F.col("id").alias("cut_id"),
         "deviceid",
         F.col("servertime").alias("cut_at"),
@@ -208,7 +210,7 @@ def outage_recovery_curve(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs.of(spark, source)
     company = Window.partitionBy("company_id")
     return (
-        inputs.fleet.per_company(find_outages(inputs.log))
+        inputs.fleet.per_company(inputs.outages)
         .groupBy("company_id", F.floor(F.col("seconds") / MINUTE).alias("minutes"))
         .agg(F.count("*").alias("outages"), F.count("ended_at").alias("recovered"))
         .withColumn("at_risk", F.sum("outages").over(company.orderBy(F.desc("minutes"))))
@@ -229,7 +231,7 @@ def outage_duration_quantiles(spark: SparkSession, source: Source, accuracy: int
     percents, keys = (50, 90, 99), ["company_id", "week_start"]
     quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], accuracy)
     return (
-        inputs.fleet.per_company(find_outages(inputs.log).where(F.col("ended_at").isNotNull()))
+        inputs.fleet.per_company(inputs.outages.where(F.col("ended_at").isNotNull()))
         .withColumn("week_start", week_start(day_of("started_at")))
         .groupingSets([keys, keys[:1]], *keys)
         .agg(

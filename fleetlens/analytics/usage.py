@@ -8,7 +8,7 @@ from fleetlens.functions.calendar import is_sunday, month_start, week_start
 from fleetlens.functions.clock import DAY, day_of
 from fleetlens.operators.events import GEOFENCE_ENTER, GEOFENCE_EXIT, IGNITION_OFF, IGNITION_ON
 from fleetlens.operators.joins import attach
-from fleetlens.operators.outages import find_outages, with_offline_seconds
+from fleetlens.operators.outages import with_offline_seconds
 from fleetlens.operators.sequences import split_by_day, stays
 from fleetlens.operators.vehicles import retired_vehicles
 from fleetlens.sources.inputs import Inputs, Source
@@ -41,9 +41,9 @@ def vehicle_utilization_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 def geofence_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Each geofence entry with its exit, the time spent inside and how much of that was offline."""
-    log = Inputs.of(spark, source).log
-    visits = stays(log.where(F.col("geofenceid").isNotNull()), GEOFENCE_ENTER, GEOFENCE_EXIT, "geofenceid")
-    return with_offline_seconds(visits, find_outages(log)).select(
+    inputs = Inputs.of(spark, source)
+    visits = stays(inputs.log.where(F.col("geofenceid").isNotNull()), GEOFENCE_ENTER, GEOFENCE_EXIT, "geofenceid")
+    return with_offline_seconds(visits, inputs.outages).select(
         F.col("id").alias("enter_id"),
         "deviceid",
         "geofenceid",

@@ -5,15 +5,29 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from fleetlens.catalog import REPORTS
 from fleetlens.folders import Folder
-from fleetlens.operators.events import DayRange
-from fleetlens.plans import backfill, catch_up, export, extract, ingest, log_upkeep, nightly, refresh, reports
+from fleetlens.functions.clock import day_of
+from fleetlens.operators.events import DayRange, PlausibleTimes
+from fleetlens.plans import (
+    backfill,
+    catch_up,
+    expiry,
+    export,
+    extract,
+    ingest,
+    log_upkeep,
+    maintenance,
+    nightly,
+    publish,
+    refresh,
+    reports,
+)
 from fleetlens.quality.analysis_table import compare_analyses
 from fleetlens.session import build_session
 from fleetlens.sources import schemas
@@ -21,19 +35,22 @@ from fleetlens.sources.database import Database
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
 from fleetlens.streaming import loads, outages, windows
+from fleetlens.streaming.day_ordered import DayOrderedJob, FeedOrder
 from fleetlens.streaming.job import file_feed
 
 Command = Callable[[Inputs, Warehouse, Namespace], DataFrame | None]
 
 _STREAMS = {
-    "log": lambda folder, inputs, warehouse: loads.LogIngest(folder, inputs, warehouse.log),
-    "safety-report": lambda folder, inputs, warehouse: loads.SafetyReportFeed(folder, warehouse.safety_report),
-    "device-status": lambda folder, inputs, warehouse: loads.DeviceStatus(folder),
-    "daily-offline": lambda folder, inputs, warehouse: outages.DailyOffline(folder, inputs.fleet),
-    "long-outages": lambda folder, inputs, warehouse: outages.LongOutageAlerts(folder),
-    "power-cuts": lambda folder, inputs, warehouse: outages.PowerCutFollowUps(folder),
-    "alarm-windows": lambda folder, inputs, warehouse: windows.AlarmWindows(folder, inputs.fleet),
-    "flapping": lambda folder, inputs, warehouse: windows.FlappingSessions(folder),
+    "log": lambda folder, inputs, warehouse, options: loads.LogIngest(
+        folder, inputs, warehouse.log, _plausible_times(warehouse, options)
+    ),
+    "safety-report": lambda folder, _, warehouse, options: loads.SafetyReportFeed(folder, warehouse.safety_report),
+    "device-status": lambda folder, *_: loads.DeviceStatus(folder),
+    "daily-offline": lambda folder, inputs, _, options: outages.DailyOffline(folder, inputs.fleet, _order(options)),
+    "long-outages": lambda folder, inputs, _, options: outages.LongOutageAlerts(folder, order=_order(options)),
+    "power-cuts": lambda folder, inputs, _, options: outages.PowerCutFollowUps(folder, order=_order(options)),
+    "alarm-windows": lambda folder, inputs, *_: windows.AlarmWindows(folder, inputs.fleet),
+    "flapping": lambda folder, inputs, _, options: windows.FlappingSessions(folder, order=_order(options)),
 }
 
 # How ``--set name=text`` is read for each type of report parameter.
@@ -49,7 +66,30 @@ _FROM_TEXT = {
 
 def _database(options: Namespace) -> Database | None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    return Database(options.url, properties, options.readers) if options.url else None
+    return Database(options.url, properties, options.readers, dict(options.table)) if options.url else None
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _days(options: Namespace) -> DayRange | None:
+    return options.days and DayRange(*options.days)
+
+
+def _order(options: Namespace) -> FeedOrder:
+    return FeedOrder(set_aside=options.set_aside)
+
+
+def _plausible_times(warehouse: Warehouse, options: Namespace) -> PlausibleTimes:
+    first_day = warehouse.log.day_range().first or date.today() - timedelta(days=366)
+    return PlausibleTimes(options.earliest or datetime.combine(first_day, time.min), options.latest)
+
+
+def _events_of_whole_days(inputs: Inputs) -> DataFrame:
+    """Today's events wait for tonight's run: a day that is analysed or reported half-way would look finished."""
+    return inputs.events.where(~day_of("eventtime").eqNullSafe(date.today()))
 
 
 def _nightly(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
@@ -68,12 +108,16 @@ def _nightly(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
 
 def _catch_up(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Finish every window that waits in the ledger."""
-    return catch_up.catch_up(inputs.spark, inputs, warehouse.folder.path, _database(options))
+    summary = catch_up.catch_up(inputs.spark, inputs, warehouse.folder.path, _database(options))
+    days = {run.report_date for run in summary.collect()}
+    if missed := reports.top_up_safety_report(warehouse.log, warehouse.safety_report, days).count():
+        print(f"added {missed} harsh alarms to days that the safety report had already passed")
+    return summary
 
 
 def _backfill(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the analysis table for many days."""
-    backfill.backfill(warehouse.over(inputs), warehouse.analysis, options.days and DayRange(*options.days))
+    backfill.backfill(warehouse.over(inputs), warehouse.analysis, _days(options))
 
 
 def _late_events(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -83,13 +127,42 @@ def _late_events(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> Da
 
 def _reload_reports(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite loaded days of both reports after a backfill or late events."""
-    current = warehouse.over(inputs)
-    reports.reload_reports(current.history, current.log, current.fleet, warehouse, options.since)
+    last = options.until or warehouse.analysis.newest_day() or options.since
+    reports.reload_reports(warehouse.over(inputs), warehouse, DayRange(options.since, last))
 
 
 def _merge(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Upsert everything the source holds into the log."""
-    return log_upkeep.merge_events(warehouse.log, inputs.events, inputs.positions).groupBy("action").count()
+    """Upsert the source into the log, quarantine impossible times and correct the analysis."""
+    times = _plausible_times(warehouse, options)
+    actions = maintenance.take_in_source(_events_of_whole_days(inputs), inputs.positions, warehouse, times)
+    maintenance.correct_stale_devices(inputs, warehouse)
+    return actions.union(warehouse.quarantined_events.read().select("id", "verdict")).groupBy("action").count()
+
+
+def _maintain(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Archive, merge, rebuild the analysis and reload both reports in one go."""
+    times = _plausible_times(warehouse, options)
+    return maintenance.run_maintenance(inputs, warehouse, options.cutoff, times, _events_of_whole_days(inputs))
+
+
+def _expire(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """List the superseded folders whose grace period is over, which are safe to remove."""
+    return expiry.expire(warehouse, timedelta(hours=options.grace_hours))
+
+
+def _erase(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Remove departed companies' rows from the log, its archive, the analysis table and both reports."""
+    companies = inputs.spark.createDataFrame([(company,) for company in options.companies], "company_id long")
+    counts = expiry.erase_companies(companies, inputs.fleet, warehouse)
+    print("superseded files still hold the erased rows; remove the folders that `expire --grace-hours 0` lists")
+    return counts
+
+
+def _publish(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
+    """Deliver the analysis table and both reports to a database."""
+    days = options.days and _days(options).dates()
+    tables = {name: table.read(days) for name, table in warehouse.results().items()}
+    publish.publish_tables(tables, _database(options), days, column_types=dict(options.type))
 
 
 def _compact(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -99,8 +172,7 @@ def _compact(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFr
 
 def _retain(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
     """Move old events from the log to its archive."""
-    old_days = warehouse.log.read(day for day in warehouse.log.days() if day <= options.cutoff.date())
-    log_upkeep.retain(old_days, options.cutoff, warehouse)
+    log_upkeep.archive_before(warehouse, options.cutoff)
 
 
 def _load_database(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> None:
@@ -114,7 +186,9 @@ def _load_dumps(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> Non
 
 
 def _refresh(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Republish the fleet tables from the input folder."""
+    """Republish the fleet tables from the input folder, or with the settings from a database."""
+    if database := _database(options):
+        return refresh.refresh_from_database(database, warehouse)
     names = refresh.FLEET_TABLES + (refresh.AUXILIARY_TABLES if options.auxiliary else ())
     return refresh.refresh_tables(inputs.as_stored, names, warehouse)
 
@@ -138,9 +212,12 @@ def _compare(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFr
 
 def _stream(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run a streaming job on a folder in which Parquet files arrive."""
-    job = _STREAMS[options.name](warehouse.folder / "streams" / options.name, warehouse.over(inputs), warehouse)
+    folder = warehouse.folder / "streams" / options.name
+    job = _STREAMS[options.name](folder, warehouse.over(inputs), warehouse, options)
     every = timedelta(seconds=options.every_seconds) if options.every_seconds else None
     job.start(file_feed(inputs.spark, options.feed, job.feed_schema), every, options.partitions).awaitTermination()
+    if options.end_of_feed and isinstance(job, DayOrderedJob):
+        job.close_day()
     return job.read()
 
 
@@ -155,12 +232,13 @@ def _report(inputs: Inputs, warehouse: Warehouse, options: Namespace) -> DataFra
         if name not in readers:
             raise SystemExit(f"{options.name} has no parameter {name}; it has: {', '.join(readers) or 'none'}")
         arguments[name] = readers[name](text)
-    return report(inputs.spark, warehouse.over(inputs), **arguments)
+    return report(inputs.spark, warehouse.over(inputs, _days(options)), **arguments)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="fleetlens", description="Fleet visibility analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    assignments = {"action": "append", "type": _assignment, "default": []}
 
     def command(name: str, run: Command, as_reader: bool = False) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -171,9 +249,19 @@ def _parser() -> ArgumentParser:
         return options
 
     def with_database(options: ArgumentParser, required: bool = False) -> ArgumentParser:
-        options.add_argument("--url", required=required, help="JDBC URL of the source database to extract from")
+        options.add_argument("--url", required=required, help="JDBC URL of the database")
         options.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
         options.add_argument("--readers", type=int, default=Database.readers, help="parallel connections")
+        options.add_argument("--table", **assignments, metavar="NAME=THEIRS", help="the database's name for a table")
+        return options
+
+    def with_days(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="default: all")
+        return options
+
+    def with_times(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--earliest", type=datetime.fromisoformat, help="plausible time; default: the log's start")
+        options.add_argument("--latest", type=datetime.fromisoformat, help="plausible time; default: a day from now")
         return options
 
     options = with_database(command("nightly", _nightly))
@@ -182,11 +270,17 @@ def _parser() -> ArgumentParser:
     options.add_argument("--retry-seconds", type=float, default=nightly.Retries.delay.total_seconds())
     options.add_argument("--companies-per-write", type=int, help="default: all at once")
     with_database(command("catch-up", _catch_up))
-    options = command("backfill", _backfill)
-    options.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="default: all")
+    with_days(command("backfill", _backfill))
     command("late-events", _late_events)
-    command("reload-reports", _reload_reports).add_argument("--since", type=date.fromisoformat, required=True)
-    command("merge", _merge)
+    options = command("reload-reports", _reload_reports)
+    options.add_argument("--since", type=date.fromisoformat, required=True)
+    options.add_argument("--until", type=date.fromisoformat, help="default: the newest analysed day")
+    with_times(command("merge", _merge))
+    with_times(command("maintain", _maintain)).add_argument("--cutoff", type=datetime.fromisoformat, required=True)
+    command("expire", _expire).add_argument("--grace-hours", type=float, default=24)
+    command("erase", _erase).add_argument("--companies", nargs="+", type=int, required=True)
+    options = with_days(with_database(command("publish", _publish, as_reader=True), required=True))
+    options.add_argument("--type", **assignments, metavar="SPARK=SQL", help="a column type, such as string=TEXT")
     command("compact", _compact)
     command("retain", _retain).add_argument("--cutoff", type=datetime.fromisoformat, required=True)
     options = with_database(command("load-database", _load_database), required=True)
@@ -194,17 +288,20 @@ def _parser() -> ArgumentParser:
     options = command("load-dumps", _load_dumps)
     options.add_argument("--events", required=True)
     options.add_argument("--positions", required=True)
-    command("refresh", _refresh).add_argument("--auxiliary", action="store_true", help="also the five other tables")
+    options = with_database(command("refresh", _refresh))
+    options.add_argument("--auxiliary", action="store_true", help="also the five other tables")
     command("vehicles", _vehicles)
     command("export", _export, as_reader=True).add_argument("--to", required=True)
     options = command("compare", _compare, as_reader=True)
     options.add_argument("--legacy", required=True, help="the other job's table, as Parquet")
-    options = command("stream", _stream)
+    options = with_times(command("stream", _stream))
     options.add_argument("name", choices=_STREAMS)
     options.add_argument("--feed", required=True)
     options.add_argument("--every-seconds", type=int, help="default: work off what has arrived, then stop")
-    options.add_argument("--partitions", type=int, help="of the shuffles and the state; default: the session's")
-    options = command("report", _report, as_reader=True)
+    options.add_argument("--partitions", type=int, help="of the shuffles; default: the session's")
+    options.add_argument("--set-aside", action="store_true", help="keep rows that break the order apart; default: stop")
+    options.add_argument("--end-of-feed", action="store_true", help="afterwards let time run to the end of the last day")
+    options = with_days(command("report", _report, as_reader=True))
     options.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
     options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     return parser

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from datetime import UTC, datetime
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FILES = f"part-{uuid.uuid4().hex[:16]}"
+
 
 class Folder:
     """A path on HDFS, an object store or a mounted disk. ``folder / "name"`` is a path inside it."""
@@ -19,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _handle(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -40,6 +47,36 @@ class Folder:
         entries = self._file_system.listStatus(self._handle) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
+    def modified_at(self) -> datetime:
+        return datetime.fromtimestamp(self._file_system.getFileStatus(self._handle).getModificationTime() / 1000, UTC)
+
+    def data_files(self) -> list["Folder"]:
+        """All files at any depth below this folder, except markers such as ``_SUCCESS``."""
+        files = []
+        for entry in self._file_system.listStatus(self._handle) if self.exists() else []:
+            inner = self / entry.getPath().getName()
+            if entry.isDirectory():
+                files += inner.data_files()
+            elif not inner.name.startswith("_"):
+                files.append(inner)
+        return files
+
+    def remove_own_files(self) -> tuple[int, int]:
+        """Delete the data files below this folder that :func:`marked_writer` wrote in this very run.
+
+        The folder goes too if it held no others. Returns the bytes of data freed and left.
+        """
+        sizes = {file: file.size() for file in self.data_files()}
+        own = [file for file in sizes if file.name.startswith(_OWN_FILES)]
+        for made_here in [self] if own and len(own) == len(sizes) else own:
+            self._file_system.delete(made_here._handle, True)
+        freed = sum(sizes[file] for file in own)
+        return freed, sum(sizes.values()) - freed
+
     def make(self) -> "Folder":
         self._file_system.mkdirs(self._handle)
         return self
@@ -53,6 +90,11 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+def marked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files carry a random mark of this run in their names."""
+    return rows.write.option("mapreduce.output.basename", _OWN_FILES)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A fresh path under the cluster's shared folder. Only a single-process session may go without one."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -11,7 +11,6 @@ from fleetlens.functions.clock import day_of, duration, wall_clock
 from fleetlens.models.logistic import fit_probability, in_steps
 from fleetlens.operators.events import power_cuts
 from fleetlens.operators.joins import attach
-from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
 from fleetlens.sources.inputs import Inputs, Source
 
@@ -28,11 +27,11 @@ def long_outage_prediction(
     ``is_long`` is null for an open outage that is still shorter. The model learns from the outages
     whose outcome was known at ``since``, and sees nothing that happened after an outage's start.
     """
-    log = Inputs.of(spark, source).log
+    inputs = Inputs.of(spark, source)
     is_long = F.when(F.col("seconds") >= long.total_seconds(), 1).when(F.col("ended_at").isNotNull(), 0)
     columns = ["start_id", "deviceid", "started_at", "is_long"]
     outages = materialize(
-        with_nearest_event(find_outages(log), "started_at", power_cuts(log), "cut", _CUT_REACH)
+        with_nearest_event(inputs.outages, "started_at", power_cuts(inputs.log), "cut", _CUT_REACH)
         .withColumns({"is_long": is_long, "day": day_of("started_at"), "was_cut": F.col("cut").isNotNull()})
         .select(*columns, "day", "was_cut")
     )

@@ -1,14 +1,14 @@
 """Event vocabulary, and the selections from the log that the analyses start with."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.attributes import alarm_among
-from fleetlens.functions.clock import day_of
+from fleetlens.functions.clock import day_of, wall_clock
 from fleetlens.functions.geo import is_real_place
 from fleetlens.operators.joins import follow_link
 
@@ -53,6 +53,19 @@ class DayRange(NamedTuple):
         return F.explode(F.sequence(*self.literals()))
 
 
+class PlausibleTimes(NamedTuple):
+    """The times that a tracker with a working clock can report. Without ``latest``, up to a day from now."""
+
+    earliest: datetime
+    latest: datetime | None = None
+
+    def fault(self) -> Column:
+        """What is wrong with a source event's time; null if nothing is."""
+        bounds = wall_clock(self.earliest), wall_clock(self.latest or datetime.now() + timedelta(days=1))
+        time = F.col("eventtime")
+        return F.when(time.isNull(), "missing_time").when(~time.between(*bounds), "implausible_time")
+
+
 def logged_day(log: DataFrame) -> Column:
     """An event's day; the partition column where the log has one, so that filters on it prune folders."""
     return F.col(DAY_COLUMN) if DAY_COLUMN in log.columns else day_of("servertime")

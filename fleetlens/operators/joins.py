@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has this many words, of which only the used ones are broadcast. It suits up to 20 million ids.
+_BLOOM_WORDS = 1 << 22
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` onto ``rows``, whose ``keys`` may be heavily skewed. Null keys match each other.
@@ -32,11 +35,20 @@ def without_known_ids(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.join(known.select("id").distinct(), "id", "left_anti")
 
 
-def in_id_range_of(batch: DataFrame, table: DataFrame, link: str = "id") -> DataFrame:
-    """The rows of ``table`` whose ``id`` could occur in the column ``link`` of ``batch``.
+def among_ids_of(batch: DataFrame, table: DataFrame, link: str = "id") -> DataFrame:
+    """The rows of ``table`` whose ``id`` occurs in the column ``link`` of ``batch``, and a few others.
 
-    The source hands out ids roughly in order of arrival, so for a recent batch Parquet's statistics
-    skip nearly all of a long history. Nothing depends on that order but the speed.
+    ``table`` is not shuffled: its ids pass a Bloom filter of the batch's, in which each id sets three bits of
+    one word. The batch's range of ids lets Parquet skip files as well, where ids follow time.
     """
     least, greatest = batch.agg(F.min(link), F.max(link)).first()
-    return table.where(F.col("id").between(least, greatest))
+
+    def word(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(_BLOOM_WORDS))
+
+    def bits(column: str) -> Column:
+        return F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {column}))" for seed in range(3)))
+
+    bloom = batch.groupBy(word(link).alias("_word")).agg(F.bit_or(bits(link)).alias("_bits"))
+    passes = (word("id") == F.col("_word")) & (bits("id").bitwiseAND(F.col("_bits")) == bits("id"))
+    return table.where(F.col("id").between(least, greatest)).join(F.broadcast(bloom), passes, "left_semi")

@@ -67,12 +67,18 @@ def chronic_devices(analysis: DataFrame, shown: DataFrame) -> DataFrame:
     )
 
 
-def listings_with_totals(analysis: DataFrame, fleet: Fleet) -> DataFrame:
-    """The listings of analysed devices, with the number of stored ``days`` and of ``full_losses`` among them."""
-    totals = analysis.groupBy(DEVICE_KEY).agg(
-        F.count("*").alias("days"), F.count_if(F.col("offline_duration") == DAY).alias("full_losses")
+def device_totals(analysis: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each device's number of stored ``days`` and of ``full_losses`` among them, on top of ``earlier`` totals."""
+    counted = analysis.select(
+        *DEVICE_KEY, F.lit(1).alias("days"), F.col("offline_duration").eqNullSafe(DAY).cast("int").alias("full_losses")
     )
-    return attach(listings(fleet), totals, DEVICE_KEY)
+    sums = (F.sum(name).alias(name) for name in ("days", "full_losses"))
+    return (counted if earlier is None else counted.union(earlier)).groupBy(DEVICE_KEY).agg(*sums)
+
+
+def listings_with_totals(analysis: DataFrame, fleet: Fleet) -> DataFrame:
+    """The listings of analysed devices, with their :func:`device_totals`."""
+    return attach(listings(fleet), device_totals(analysis), DEVICE_KEY)
 
 
 def with_loss_count(shown: DataFrame) -> DataFrame:
@@ -90,11 +96,15 @@ def visibility_rows(analysis: DataFrame, fleet: Fleet, after: date | None = None
 
     ``cnt`` (the plate's rank) and ``count`` (repeated full losses) always cover all of ``analysis``.
     """
-    report_rows = F.col("copies") * F.col("days")
-    ranked = with_rank(listings_with_totals(analysis, fleet), "cnt", "registration_num", weight=report_rows)
+    new_days = analysis if after is None else analysis.where(F.col("report_date") > after)
+    return rows_of_days(new_days, listings_with_totals(analysis, fleet))
+
+
+def rows_of_days(new_days: DataFrame, shown: DataFrame) -> DataFrame:
+    """Visibility report rows for some analysis rows, given the listings with their totals over all days."""
+    ranked = with_rank(shown, "cnt", "registration_num", weight=F.col("copies") * F.col("days"))
     # Written out, the listings have a known size, and the analysis rows are not shuffled if it is small.
     each_copy = materialize(with_loss_count(ranked).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
-    new_days = analysis if after is None else analysis.where(F.col("report_date") > after)
     offline = F.col("offline_duration")
     labels = {
         "visibility": truncated_percent_of_day(DAY - offline),

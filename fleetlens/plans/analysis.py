@@ -58,7 +58,7 @@ def analysis_stage(
     """
     run = next_run(warehouse.ledger, ANALYSIS)
     waiting = warehouse.companies.read().where(is_waiting())
-    rows = analyse_run(log, members_of(fleet, waiting), run)
+    rows = analyse_run(log, materialize(members_of(fleet, waiting)), run)
 
     company_ids = sorted(row.company_id for row in waiting.collect())
     group_size = companies_per_write or max(len(company_ids), 1)

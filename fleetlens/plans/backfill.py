@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.folders import materialize
 from fleetlens.functions.clock import day_of
 from fleetlens.operators.events import DayRange, as_log_rows
-from fleetlens.operators.joins import attach, in_id_range_of, without_known_ids
+from fleetlens.operators.joins import among_ids_of, attach, without_known_ids
 from fleetlens.operators.offline import analyse_devices, analysis_rows
 from fleetlens.plans.analysis import is_active, is_waiting, members_of
 from fleetlens.plans.ledger import window_length
@@ -25,15 +25,15 @@ def backfill(inputs: Inputs, analysis: DailyTable, days: DayRange | None = None)
 
     The analysis table's rows for those days are replaced and returned; its other days stay.
     """
-    days = days or DayRange.covering(inputs.log)
-    members = members_of(inputs.fleet, inputs.companies.where(is_active()))
+    days = days or inputs.logged_days
+    members = materialize(members_of(inputs.fleet, inputs.companies.where(is_active())))
     return analysis.replace(analysis_rows(inputs.log, members, days, window_length(inputs.settings)), days.dates())
 
 
 def late_events(events: DataFrame, log: DataFrame, days: DayRange) -> DataFrame:
     """Source events of already loaded ``days`` that the log lacks."""
     of_those_days = events.where(day_of("eventtime").between(*days.literals()))
-    return without_known_ids(of_those_days, in_id_range_of(of_those_days, log))
+    return without_known_ids(of_those_days, among_ids_of(of_those_days, log))
 
 
 def restate(log: DataFrame, late: DataFrame, last_day: date, window: timedelta, analysis: DailyTable) -> DataFrame:
@@ -45,16 +45,19 @@ def restate(log: DataFrame, late: DataFrame, last_day: date, window: timedelta,
     days = DayRange(DayRange.covering(late, "eventtime").first or last_day, last_day)
     devices = late.where(F.col("deviceid").isNotNull()).select("deviceid").distinct()
     columns = ["id", "type", "servertime", "deviceid", "attributes"]
-    events = (
-        attach(log, devices, ["deviceid"], "left_semi")
-        .select(columns)
-        .union(late.withColumnRenamed("eventtime", "servertime").select(columns))
-    )
-    old = analysis.read().withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
+    completed = log.select(columns).union(late.withColumnRenamed("eventtime", "servertime").select(columns))
+    return restate_devices(completed, devices, days, window, analysis)
+
+
+def restate_devices(
+    log: DataFrame, devices: DataFrame, days: DayRange, window: timedelta, analysis: DailyTable
+) -> DataFrame:
+    """Make the stored rows of the distinct ``devices`` on ``days`` agree with ``log``; return what changed."""
+    events = attach(log, devices, ["deviceid"], "left_semi")
+    old = analysis.read(days.dates()).withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
     new = analyse_devices(events, devices, days, window).withColumnsRenamed({name: f"new_{name}" for name in _MEASURES})
     corrections = materialize(
-        old.where(F.col("report_date").between(*days.literals()))
-        .join(new, ["deviceid", "report_date"])
+        old.join(new, ["deviceid", "report_date"])
         .where("old_offline_duration != new_offline_duration OR old_power_cut != new_power_cut")
         .select(*_KEY, *(f"{age}_{name}" for name in _MEASURES for age in ("old", "new")))
     )
@@ -66,7 +69,8 @@ def apply_corrections(analysis: DailyTable, corrections: DataFrame) -> None:
     """Write the new values into the analysis table, rewriting only the days that have a correction."""
     stored = analysis.read(distinct_days(corrections, F.col("report_date")))
     corrected = {name: F.coalesce(f"new_{name}", name) for name in _MEASURES}
-    analysis.replace(attach(stored, corrections, _KEY, "left").withColumns(corrected))
+    new_values = corrections.select(*_KEY, *(f"new_{name}" for name in _MEASURES)).distinct()
+    analysis.replace(attach(stored, new_values, _KEY, "left").withColumns(corrected))
 
 
 def take_in_late_events(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -74,10 +78,10 @@ def take_in_late_events(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
     In this order a stop in between loses nothing, because the events are still late next time.
     """
-    log = warehouse.whole_log()
-    days = DayRange.covering(log)
+    log = warehouse.log.with_archive()
+    days = warehouse.log.day_range()
     late = materialize(late_events(inputs.events, log, days))
-    corrections = restate(log, late, days.last, window_length(inputs.settings), warehouse.analysis)
+    corrections = restate(log, late, days.last, window_length(warehouse.over(inputs).settings), warehouse.analysis)
     warehouse.log.append(as_log_rows(late, inputs.positions))
     return corrections
 
@@ -90,7 +94,7 @@ def visibility_loss_backfill(spark: SparkSession, source: Source, warehouse_dir:
 def late_event_restatement(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Analyse the given log, correct the result for the source's late events and return the corrections."""
     inputs, warehouse = Inputs.of(spark, source), Warehouse(spark, warehouse_dir)
-    days = DayRange.covering(inputs.log)
+    days = inputs.logged_days
     backfill(inputs, warehouse.analysis, days)
     late = materialize(late_events(inputs.events, inputs.log, days))
     return restate(inputs.log, late, days.last, window_length(inputs.settings), warehouse.analysis)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from fleetlens.folders import materialize
 from fleetlens.functions.clock import day_of, wall_clock
 from fleetlens.operators.events import DAY_COLUMN, as_log_rows, is_status, latest_per_device, logged_day
-from fleetlens.operators.joins import in_id_range_of, without_known_ids
-from fleetlens.plans.extract import not_yet_logged
+from fleetlens.operators.joins import among_ids_of, without_known_ids
 from fleetlens.sources import schemas
+from fleetlens.sources.event_log import EventLog
 from fleetlens.sources.inputs import Inputs, Source
-from fleetlens.sources.tables import DailyTable, distinct_days
+from fleetlens.sources.tables import DailyTable, SnapshotTable, distinct_days
 from fleetlens.sources.warehouse import Warehouse
 
+DEFAULT_CUTOFF = datetime(2026, 1, 25)
+
 _COLUMNS = schemas.LOG.names
 
 
@@ -26,23 +28,32 @@ def without_copies(log: DataFrame) -> DataFrame:
     return log.select(_COLUMNS).distinct()
 
 
-def merge_events(log: DailyTable, events: DataFrame, positions: DataFrame) -> DataFrame:
+def merge_events(
+    log: EventLog, events: DataFrame, positions: DataFrame, stale_devices: SnapshotTable | None = None
+) -> DataFrame:
     """Upsert the source events that have a time; return ``id`` and ``action`` of the inserted and updated.
 
-    Only days that gain, lose or change an event are rewritten.
+    An event is updated where it lives, in the live log or the archive. Only days that gain, lose or change an
+    event are rewritten. The devices concerned are first noted in ``stale_devices``, so that no stop can hide them.
     """
     timed = events.where(F.col("eventtime").isNotNull())
-    stored = in_id_range_of(timed, log.read()).select("id", F.struct(*_COLUMNS).alias("stored")).dropDuplicates(["id"])
+    held = log.read().withColumn("archived", F.lit(False)).union(log.archive.read().withColumn("archived", F.lit(True)))
+    stored = among_ids_of(timed, held).select("id", "archived", F.struct(*_COLUMNS).alias("stored")).distinct()
     changes = materialize(
-        as_log_rows(timed, positions)
-        .join(stored, "id", "left")
-        .where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored")))
-        .select(*_COLUMNS, F.col("stored.servertime").alias("stored_time"))
-    )
-    touched = distinct_days(changes, day_of("servertime"), day_of("stored_time"))
-    unchanged = log.read(touched).join(changes, "id", "left_anti")
-    log.replace(unchanged.select(_COLUMNS).union(changes.select(_COLUMNS)), days=touched)
-    return changes.select("id", F.when(F.col("stored_time").isNull(), "inserted").otherwise("updated").alias("action"))
+        as_log_rows(timed, positions).join(stored, "id", "left").where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored")))
+    ).fillna({"archived": False})
+    if stale_devices:
+        noted = stale_devices.read()
+        for version in (changes, changes.select("stored.*").dropna(subset="id")):
+            noted = noted.union(version.select("deviceid", day_of("servertime")))
+        stale_devices.replace(noted.groupBy("deviceid").agg(F.min("since").alias("since")))
+
+    for table, own in ((log.archive, changes.where("archived")), (log, changes.where("NOT archived"))):
+        if touched := distinct_days(own, day_of("servertime"), day_of("stored.servertime")):
+            unchanged = table.read(touched).join(own, "id", "left_anti")
+            table.replace(unchanged.select(_COLUMNS).union(own.select(_COLUMNS)), days=touched)
+    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+    return changes.select("id", action.alias("action")).distinct()
 
 
 def compact(log: DataFrame, target: DailyTable) -> DataFrame:
@@ -81,7 +92,9 @@ def retain(log: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     """
     is_old = F.col("servertime") < wall_clock(cutoff)
     last_statuses = materialize(latest_per_device(log.where(is_old & is_status()).select(_COLUMNS)))
-    unarchived = not_yet_logged(without_copies(log.where(is_old)), warehouse.log_archive)
+    unarchived = without_copies(log.where(is_old))
+    if warehouse.log_archive.exists():
+        unarchived = without_known_ids(unarchived, among_ids_of(log.where(is_old), warehouse.log_archive.read()))
     warehouse.log_archive.append(unarchived.join(last_statuses, "id", "left_anti"))
     old_days = [day for day in warehouse.log.days() if datetime.combine(day, datetime.min.time()) < cutoff]
     live = warehouse.log.replace(without_copies(log.where(~is_old)).union(last_statuses), days=old_days)
@@ -89,6 +102,11 @@ def retain(log: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     return live.select("id", "type", "servertime", "deviceid", reason.alias("reason"))
 
 
+def archive_before(warehouse: Warehouse, cutoff: datetime) -> None:
+    """Apply :func:`retain` to a warehouse's own log, without reading its days after the cut-off."""
+    retain(warehouse.log.read(day for day in warehouse.log.days() if day <= cutoff.date()), cutoff, warehouse)
+
+
 def event_log_merge(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
     """Merge all timed source events into a copy of the given log; return it with each row's ``action``."""
     inputs = Inputs.of(spark, source)
@@ -103,7 +121,7 @@ def log_compaction(spark: SparkSession, source: Source, warehouse_dir: str | Non
 
 
 def log_retention(
-    spark: SparkSession, source: Source, cutoff: datetime = datetime(2026, 1, 25), warehouse_dir: str | None = None
+    spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Divide the given log into an archive and a live log; return the live events and why they stay."""
     return retain(Inputs.of(spark, source).log, cutoff, Warehouse(spark, warehouse_dir))

@@ -10,11 +10,10 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 
 from fleetlens.plans.analysis import analysis_stage, reset_work_list
-from fleetlens.plans.carry_over import log_from
 from fleetlens.plans.extract import extract_stage
-from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, Stage, open_window, read_runs
+from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, InvalidWindow, NothingWaiting, Stage, open_window, read_runs
 from fleetlens.plans.progress import OnStep, Step, log_step
-from fleetlens.plans.reports import ReportLoads, report_stage
+from fleetlens.plans.reports import ReportLoads, report_stage, top_up_safety_report, unreported_events
 from fleetlens.sources.database import Database
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.warehouse import Warehouse
@@ -25,7 +24,7 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Retries:
-    """How often a failed stage is tried again, and after how long."""
+    """How often a failed stage is tried again, and after how long. Faults of the control tables are not."""
 
     times: int = 3
     delay: timedelta = timedelta(minutes=5)
@@ -34,6 +33,8 @@ class Retries:
         for attempt in range(1, self.times + 1):
             try:
                 return stage()
+            except (InvalidWindow, NothingWaiting):
+                raise
             except Exception:
                 _logger.exception("attempt %d of the %s stage failed; trying again in %s", attempt, name, self.delay)
                 time.sleep(self.delay.total_seconds())
@@ -67,15 +68,17 @@ def run_nightly(
     inputs = Inputs.of(spark, source)
     warehouse = start_warehouse(inputs, warehouse_dir)
     fleet = warehouse.over(inputs).fleet
+    day = run_date - timedelta(days=1)
 
     def analyse() -> None:
-        log = log_from(warehouse.log, run_date - timedelta(days=1))
-        analysis_stage(log, fleet, warehouse, companies_per_write, on_step)
+        analysis_stage(warehouse.log.from_day(day), fleet, warehouse, companies_per_write, on_step)
 
     def report() -> ReportLoads:
-        # A merge or a stream may have logged later days. Reporting those would close them too early.
-        log = warehouse.log.read(logged for logged in warehouse.log.days() if logged < run_date)
-        return report_stage(warehouse.analysis.read(), log, fleet, warehouse, on_step)
+        # A stream may have logged this day's first alarms before last night's load, which then passed the day.
+        missed = top_up_safety_report(warehouse.log, warehouse.safety_report, [day])
+        log = unreported_events(warehouse.log, warehouse.safety_report)
+        loads = report_stage(warehouse.analysis.read(), log, fleet, warehouse, on_step)
+        return loads._replace(safety=loads.safety.union(missed))
 
     waiting = retries.run("opening", lambda: _open_or_resume(inputs, warehouse, run_date, on_step))
     if EXTRACT in waiting:
@@ -94,6 +97,6 @@ def _open_or_resume(inputs: Inputs, warehouse: Warehouse, run_date: date, on_ste
         _logger.warning("restarting the ledger although these days are unfinished: %s", ", ".join(unfinished))
     # This picks up new customers, and clears marks that another day's stopped run may have left.
     reset_work_list(warehouse.companies, inputs.companies)
-    open_window(warehouse.ledger, inputs.settings, run_date)
+    open_window(warehouse.ledger, warehouse.over(inputs).settings, run_date)
     on_step(Step.WINDOW_OPENED)
     return (EXTRACT, ANALYSIS, REPORT)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.folders import output_folder
 from fleetlens.functions.attributes import is_json_object, member_kinds
-from fleetlens.functions.clock import HOUR, clock_second, day_of, duration, midnight, wall_clock
+from fleetlens.functions.clock import HOUR, clock_second, day_of, duration, midnight
 from fleetlens.functions.geo import distance_km, is_real_place
-from fleetlens.operators.events import SIGNAL_LOST, DayRange, in_event_order, is_status, position_fixes
+from fleetlens.operators.events import SIGNAL_LOST, PlausibleTimes, in_event_order, is_status, position_fixes
 from fleetlens.operators.joins import attach, follow_link
 from fleetlens.operators.sequences import with_next_event
 from fleetlens.plans.ledger import window_length
@@ -28,8 +28,8 @@ def with_verdict(
     places = positions.select("id", is_real_place("latitude", "longitude").alias("is_real_place"))
     registry = devices.select("id", F.lit(True).alias("is_registered"))
     verdict = (
-        F.when(F.col("eventtime").isNull(), "missing_time")
-        .when(~F.col("eventtime").between(wall_clock(earliest), wall_clock(run_time)), "implausible_time")
+        PlausibleTimes(earliest, run_time)
+        .fault()
         .when(F.col("deviceid").isNull(), "missing_device")
         .when(F.col("is_registered").isNull(), "unregistered_device")
         .when(F.col("attributes").isNotNull() & ~is_json_object("attributes"), "bad_attributes")
@@ -157,7 +157,7 @@ def silent_devices(spark: SparkSession, source: Source, days: int = 3) -> DataFr
     daily rule.
     """
     inputs = Inputs.of(spark, source)
-    _, today = DayRange.covering(inputs.log).literals()
+    _, today = inputs.logged_days.literals()
     latest = inputs.log.groupBy("deviceid").agg(
         F.max("servertime").alias("last_seen_at"),
         F.max(F.when(is_status(), in_event_order("type")))["type"].alias("last_status"),

@@ -1,30 +1,27 @@
 """The read-only input folder: one ``<table>.parquet`` file or folder per table."""
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators.events import DayRange
 from fleetlens.operators.fleet import Fleet
+from fleetlens.operators.outages import find_outages, horizon_of
 from fleetlens.sources import schemas
 
 
 class Inputs:
     """Tables of an input folder, each read with its declared schema."""
 
-    def __init__(self, spark: SparkSession, path: str, newer: Callable[[str], DataFrame | None] | None = None):
-        """``newer`` may supply a table by name, which then takes the place of the folder's."""
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._newer = newer
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
         return source if isinstance(source, cls) else cls(spark, source)
 
     def table(self, name: str) -> DataFrame:
-        if self._newer and (rows := self._newer(name)) is not None:
-            return rows
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self._location(name))
 
     def checked_table(self, name: str) -> DataFrame:
@@ -53,6 +50,21 @@ class Inputs:
         """The event history. Rows with the same id are copies left by retried loads."""
         return self.table("lost_visibility_log")
 
+    @cached_property
+    def logged_days(self) -> DayRange:
+        """The days that reports on the log cover."""
+        return DayRange.covering(self.log)
+
+    @cached_property
+    def log_version(self) -> str | None:
+        """A text that changes whenever the log or its days do, if such changes can be seen."""
+        return None
+
+    @cached_property
+    def outages(self) -> DataFrame:
+        """The log's outages. Open ones last until the end of its last day."""
+        return find_outages(self.log, horizon_of(self.logged_days))
+
     @cached_property
     def history(self) -> DataFrame:
         """Analysis rows of the days before the log begins."""

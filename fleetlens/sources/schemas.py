@@ -70,6 +70,9 @@ SAFETY_REPORT = _table(
     address=_TEXT,
     report_date=_DATE,
 )
+OUTAGES = _table(start_id=_LONG, deviceid=_LONG, started_at=_TIME, ended_at=_TIME, seconds=_LONG, unknown_events=_LONG)
+QUARANTINED_EVENTS = T.StructType([*SOURCE_EVENTS, T.StructField("verdict", _TEXT)])
+STALE_DEVICES = _table(deviceid=_LONG, since=_DATE)
 REJECTED_RECORDS = _table(dump=_TEXT, raw_record=_TEXT)
 
 DEVICES = _table(id=_LONG)
@@ -86,6 +89,17 @@ VEHICLE_UPDATES = _table(
     active=_INT,
     pulled_at=_TIME,
 )
+VEHICLE_VERSIONS = _table(
+    vehicle_id=_LONG,
+    version=_INT,
+    company_id=_LONG,
+    registration_num=_TEXT,
+    zone=_TEXT,
+    sub_zone=_TEXT,
+    active=_INT,
+    valid_from=_TIME,
+    valid_to=_TIME,
+)
 
 POINTS_OF_INTEREST = _table(poi_id=_LONG, name=_TEXT, latitude=_DOUBLE, longitude=_DOUBLE)
 COMPANY_DETAILS = _table(company_id=_LONG, name=_TEXT, company_status=_INT)

@@ -1,13 +1,12 @@
 """Written Parquet tables that a stopped job cannot leave half-changed.
 
 Both kinds are written first and published afterwards, and neither ever deletes a file: superseded
-data stays behind, hidden from readers, until the storage's own expiry rule removes it. A table
-expects one writing job at a time.
+data stays behind, hidden from readers, until it is expired. A table expects one writing job at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import UTC, date, datetime
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetlens.folders import Folder
+from fleetlens.folders import Folder, marked_writer
 from fleetlens.functions.clock import day_of
 
 
@@ -39,17 +38,24 @@ def replace_folder(parent: Folder, name: str, write: Callable[[Folder], None]) -
     staged, live = _staging_folder(parent), parent / name
     write(staged)
     if live.exists():
-        _set_aside(live, parent)
+        set_aside(live, parent)
     staged.move_to(live)
     return live
 
 
 def _staging_folder(parent: Folder) -> Folder:
-    return parent / "_staging" / uuid.uuid4().hex
+    return (parent / "_staging").make() / uuid.uuid4().hex
 
 
-def _set_aside(folder: Folder, parent: Folder) -> None:
-    folder.move_to((parent / "_superseded").make() / uuid.uuid4().hex)
+def set_aside(folder: Folder, parent: Folder) -> None:
+    folder.move_to((parent / "_superseded").make() / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex}")
+
+
+def set_aside_under(parent: Folder) -> Iterator[tuple[Folder, datetime]]:
+    """What was set aside under ``parent``, and when."""
+    for name in (parent / "_superseded").names():
+        folder, (moment, dated, _) = parent / "_superseded" / name, name.partition("-")
+        yield folder, datetime.fromisoformat(moment) if dated else folder.modified_at()
 
 
 class SnapshotTable:
@@ -69,18 +75,38 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self._current() is not None
 
+    def was_written(self) -> bool:
+        return self.exists()
+
     def read(self) -> DataFrame:
         """The current version; no rows if none has been published."""
         version = self._current()
         return self._read(version) if version else small_frame(self.spark, [], self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Publish ``rows`` as the next version and return them as stored."""
         version = self._version(max(self._numbers(), default=0) + 1)
-        rows.select(self.schema.names).write.parquet(version.path)
+        marked_writer(rows.select(self.schema.names)).parquet(version.path)
+        if label:
+            (version / f"_{label}").touch()
         (version / self._PUBLISHED).touch()
         return self._read(version)
 
+    def has_label(self, label: str) -> bool:
+        """Whether the current version was published with ``label``."""
+        version = self._current()
+        return bool(version) and (version / f"_{label}").exists()
+
+    def superseded(self) -> Iterator[tuple[Folder, datetime]]:
+        """The versions before the current one, each with the time at which a later one was published."""
+        replaced_at = None
+        for version in map(self._version, sorted(self._numbers(), reverse=True)):
+            marker = version / self._PUBLISHED
+            published_at = marker.modified_at() if marker.exists() else replaced_at
+            if replaced_at:
+                yield version, replaced_at
+            replaced_at = published_at
+
     def _current(self) -> Folder | None:
         newest_first = (self._version(number) for number in sorted(self._numbers(), reverse=True))
         return next((version for version in newest_first if (version / self._PUBLISHED).exists()), None)
@@ -125,12 +151,17 @@ class DailyTable:
         self.day_column = day_column
         self.time_column = time_column
         self.sort_by = sort_by
+        self._summaries = folder / "_summaries"
         added = [T.StructField(day_column, T.DateType())] if time_column else []
         self.schema = T.StructType([*schema, *added])
 
     def exists(self) -> bool:
         return bool(self.days())
 
+    def was_written(self) -> bool:
+        """Whether any change was ever completed, even if no row is left."""
+        return self.exists() or (self.folder / "_superseded").exists()
+
     def days(self) -> list[date]:
         """The days that hold rows, in order. Reads folder names only."""
         self._finish_change()
@@ -151,6 +182,11 @@ class DailyTable:
         """Names of a day's data files. No name is ever used twice, so they change whenever the day does."""
         return (self.folder / self._name(day)).names("part-")
 
+    def superseded(self) -> Iterator[tuple[Folder, datetime]]:
+        """Replaced days and outdated summaries, each with the time at which it was set aside."""
+        self._finish_change()
+        yield from set_aside_under(self.folder)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, all or none, and return them as stored."""
         staged = self._stage(rows)
@@ -185,13 +221,9 @@ class DailyTable:
         staged = _staging_folder(self.folder)
         if self.time_column:
             rows = rows.withColumn(self.day_column, day_of(self.time_column))
-        (
-            rows.select(self.schema.names)
-            .hint("rebalance", self.day_column)
-            .sortWithinPartitions(self.day_column, *self.sort_by)
-            .write.partitionBy(self.day_column)
-            .parquet(staged.path)
-        )
+        balanced = rows.select(self.schema.names).hint("rebalance", self.day_column)
+        in_order = balanced.sortWithinPartitions(self.day_column, *self.sort_by)
+        marked_writer(in_order).partitionBy(self.day_column).parquet(staged.path)
         return staged
 
     def _commit(self, staged: Folder, change: str) -> None:
@@ -205,9 +237,18 @@ class DailyTable:
             if pending.exists():
                 if self.as_reader:
                     raise ChangeInProgress(f"{self.folder.path} is being changed; try again, or rerun the stopped job")
-                for name in self._day_folders(pending):
+                names = self._day_folders(pending)
+                if names:
+                    self._withdraw_summaries(since=names[0])
+                for name in names:
                     move_in(pending, name)
-                _set_aside(pending, self.folder)
+                set_aside(pending, self.folder)
+
+    def _withdraw_summaries(self, since: str) -> None:
+        """Summaries are named like the last day they cover. None may outlive a change to that day or an earlier."""
+        for name in self._day_folders(self._summaries):
+            if name >= since:
+                set_aside(self._summaries / name, self.folder)
 
     def _add_day(self, pending: Folder, name: str) -> None:
         new, live = pending / name, self.folder / name

@@ -1,13 +1,17 @@
 """The folder of tables that the jobs maintain."""
 
-from functools import partial
+import hashlib
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.folders import output_folder
-from fleetlens.operators.events import DAY_COLUMN
+from fleetlens.functions.clock import clock_second
+from fleetlens.operators.events import DayRange, logged_day
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
+from fleetlens.sources.event_log import EventLog
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.tables import DailyTable, SnapshotTable
 
@@ -21,16 +25,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None, as_reader: bool = False):
         self.spark = spark
         self.folder = folder = output_folder(spark, path, "warehouse")
-        daily = partial(DailyTable, as_reader=as_reader)
-        # Sorting by type lets the status and alarm filters skip most row groups.
-        events = partial(daily, schema=schemas.LOG, day_column=DAY_COLUMN, time_column="servertime", sort_by=["type"])
-        self.log = events(folder / "lost_visibility_log")
-        self.log_archive = events(folder / "lost_visibility_log_archive")
-        self.analysis = daily(folder / "visibility_loss_analysis", schemas.ANALYSIS, "report_date")
-        self.visibility_report = daily(folder / "tbl_visibility", schemas.VISIBILITY_REPORT, "report_date")
-        self.safety_report = daily(folder / "eco_driving", schemas.SAFETY_REPORT, "report_date")
+        daily = partial(DailyTable, day_column="report_date", as_reader=as_reader)
+        self.log = EventLog(folder / "lost_visibility_log", folder / "lost_visibility_log_archive", as_reader)
+        self.log_archive = self.log.archive
+        self.analysis = daily(folder / "visibility_loss_analysis", schemas.ANALYSIS)
+        self.visibility_report = daily(folder / "tbl_visibility", schemas.VISIBILITY_REPORT)
+        self.safety_report = daily(folder / "eco_driving", schemas.SAFETY_REPORT)
+        self.vehicle_list = SnapshotTable(folder / "vehicles_in_service", schemas.VEHICLES)
         self.inactive_vehicles = SnapshotTable(folder / "inactive_vehicles", schemas.VEHICLES)
+        self.vehicle_versions = SnapshotTable(folder / "vehicle_versions", schemas.VEHICLE_VERSIONS)
+        self.outages = SnapshotTable(folder / "outages", schemas.OUTAGES)
         self.rejected_records = SnapshotTable(folder / "rejected_records", schemas.REJECTED_RECORDS)
+        self.quarantined_events = SnapshotTable(folder / "quarantined_events", schemas.QUARANTINED_EVENTS)
+        self.stale_devices = SnapshotTable(folder / "stale_devices", schemas.STALE_DEVICES)
         self.ledger = self.published("run_ledger")
         self.companies = self.published("active_companies")
 
@@ -38,24 +45,60 @@ class Warehouse:
         """The warehouse's own version of an input table."""
         return SnapshotTable(self.folder / name, schemas.BY_TABLE[name])
 
+    def tables(self) -> dict[str, DailyTable | SnapshotTable]:
+        """Every table that a job may have written, by the name of its folder."""
+        own = [table for table in vars(self).values() if isinstance(table, DailyTable | SnapshotTable)]
+        return {table.folder.name: table for table in (*map(self.published, schemas.BY_TABLE), *own)}
+
+    def results(self) -> dict[str, DailyTable]:
+        """The analysis table and the two reports, by the names that their readers know."""
+        return {table.folder.name: table for table in (self.visibility_report, self.safety_report, self.analysis)}
+
     def start_from(self, **starting_rows: DataFrame) -> "Warehouse":
         """Fill the named tables (``log=...``, ``ledger=...``) unless they have been written before."""
         tables = [(getattr(self, name), rows) for name, rows in starting_rows.items()]
-        side_by_side(self.spark, *(partial(table.replace, rows) for table, rows in tables if not table.exists()))
+        side_by_side(self.spark, *(partial(table.replace, rows) for table, rows in tables if not table.was_written()))
         return self
 
-    def whole_log(self) -> DataFrame:
-        """The live log with its archive. The live log alone is incomplete before a retention cut-off."""
-        live = self.log.read()
-        return live.union(self.log_archive.read()) if self.log_archive.exists() else live
+    def over(self, inputs: Inputs, days: DayRange | None = None) -> Inputs:
+        """``inputs`` brought up to date: every table that this warehouse has written replaces the given one.
+
+        With ``days``, reports on the log cover exactly those, and later events are out of sight.
+        """
+        return _CurrentInputs(self, inputs.path, days)
+
+
+class _CurrentInputs(Inputs):
+    def __init__(self, warehouse: Warehouse, path: str, days: DayRange | None):
+        super().__init__(warehouse.spark, path)
+        self._warehouse, self._days = warehouse, days
+
+    def table(self, name: str) -> DataFrame:
+        warehouse = self._warehouse
+        if name == "lost_visibility_log":
+            log = warehouse.log.with_archive() if warehouse.log.was_written() else super().table(name)
+            return log.where(logged_day(log) <= self._days.last) if self._days else log
+        derived = {"visibility_loss_history": warehouse.analysis, "company_vehicles_new": warehouse.vehicle_list}
+        for table in filter(None, (derived.get(name), warehouse.published(name))):
+            if table.was_written():
+                return table.read()
+        return super().table(name)
 
-    def over(self, inputs: Inputs) -> Inputs:
-        """``inputs`` brought up to date: every table that this warehouse has written replaces the given one."""
+    @cached_property
+    def logged_days(self) -> DayRange:
+        log = self._warehouse.log
+        return self._days or (log.day_range() if log.was_written() else super().logged_days)
 
-        def written(name: str) -> DataFrame | None:
-            if name == "lost_visibility_log":
-                return self.whole_log() if self.log.exists() else None
-            table = self.analysis if name == "visibility_loss_history" else self.published(name)
-            return table.read() if table.exists() else None
+    @cached_property
+    def log_version(self) -> str | None:
+        """The warehouse never uses a file name twice."""
+        if not self._warehouse.log.was_written():
+            return None
+        return hashlib.sha256(f"{self.logged_days}{sorted(self.log.inputFiles())}".encode()).hexdigest()
 
-        return Inputs(self.spark, inputs.path, newer=written)
+    @cached_property
+    def outages(self) -> DataFrame:
+        if not (self.log_version and self._warehouse.outages.has_label(self.log_version)):
+            return super().outages
+        start = clock_second("started_at")
+        return self._warehouse.outages.read().withColumns({"start_second": start, "end_second": start + F.col("seconds")})

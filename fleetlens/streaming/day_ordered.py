@@ -1,29 +1,47 @@
 """A base for order-dependent jobs on a feed whose days arrive in order, each day's rows in any order.
 
-Spark's per-key state would hand all of a flapping tracker's events to one task. These jobs instead
-carry a DataFrame of still relevant events from batch to batch, and apply the same skew-safe
-operators as the batch jobs to those events plus the new ones.
+Spark's per-key state would hand all of a flapping tracker's events to one task, and its watermarks drop
+rows without a trace. These jobs instead keep the still relevant events as files, and apply the same
+skew-safe operators as the batch jobs to them.
 
-The newest day seen is *open*: more of its rows may come. Results that it can still change are
-provisional and are superseded by the next batch's; all others are final and are written once.
+The newest day seen is *open*: more of its rows may come. Results that it can still change are provisional.
+A batch within the open day works out only the devices it touches, and writes only its own events and the
+results that changed. A batch that opens a later day writes the final results, and starts the state anew.
 """
 
 import logging
 from abc import abstractmethod
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.folders import Folder
-from fleetlens.functions.clock import day_of, wall_clock
+from fleetlens.folders import Folder, marked_writer
+from fleetlens.functions.clock import wall_clock
 from fleetlens.operators.events import DayRange
+from fleetlens.operators.joins import attach
 from fleetlens.session import side_by_side
-from fleetlens.sources.tables import replace_folder, small_frame
+from fleetlens.sources.tables import replace_folder
 from fleetlens.streaming.job import StreamJob
+from fleetlens.streaming.state import LayeredState
 
 _CLOCK_FORMAT = "%Y%m%dT%H%M%S"
+_EVENTS, _PROVISIONAL, _FINAL = "events", "rows/final=false", "rows/final=true"
+
+
+class FeedOutOfOrder(ValueError):
+    """A batch holds rows of a day that is already final, or rows dated in the future."""
+
+
+class FeedOrder(NamedTuple):
+    """What to do about rows of closed days, and rows more than ``max_lead`` ahead of the present.
+
+    They stop the job before it writes anything, unless it is told to ``set_aside`` them in ``out_of_order``.
+    """
+
+    max_lead: timedelta | None = timedelta(days=1)
+    set_aside: bool = False
 
 
 class Progress(NamedTuple):
@@ -38,7 +56,7 @@ class Progress(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """A batch's result ``rows``, the condition under which one ``is_final``, and the events to ``carry``."""
+    """A batch's distinct result ``rows``, the condition under which one ``is_final``, and the events to ``carry``."""
 
     rows: DataFrame
     is_final: Column
@@ -48,14 +66,29 @@ class Outcome(NamedTuple):
 class _Commit(NamedTuple):
     batch_id: int
     clock: datetime
-    folder: Folder
+
+    @classmethod
+    def last_of(cls, layers: list[Folder]) -> "_Commit | None":
+        if not layers:
+            return None
+        _, batch_id, clock = layers[-1].name.split("-")
+        return cls(int(batch_id), datetime.strptime(clock, _CLOCK_FORMAT))
+
+    @property
+    def name(self) -> str:
+        return f"batch-{self.batch_id:012d}-{self.clock:{_CLOCK_FORMAT}}"
 
 
 class DayOrderedJob(StreamJob):
-    """Each batch publishes its results and its carried events together, as one folder under ``batches``."""
+    """A device's result rows must depend on its own events alone."""
 
     result_schema: str
 
+    def __init__(self, folder: Folder, order: FeedOrder = FeedOrder()):
+        super().__init__(folder)
+        self.order = order
+        self._state = LayeredState(folder)
+
     @abstractmethod
     def relevant_events(self, log: DataFrame) -> DataFrame:
         """The rows and columns of the feed that the job needs."""
@@ -64,69 +97,99 @@ class DayOrderedJob(StreamJob):
     def advance(self, events: DataFrame, progress: Progress) -> Outcome:
         """Work out a batch from the carried and the new relevant events, which may hold copies."""
 
+    def is_due(self, clock: datetime) -> Column:
+        """Which stored rows are results once event time has reached ``clock``."""
+        return F.lit(True)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self._last_commit()
+        layers = self._state.layers()
+        previous = _Commit.last_of(layers)
         if previous and previous.batch_id >= batch_id:
             return
-        earliest, latest = batch.agg(F.min("servertime"), F.max("servertime")).first()
+        in_order = self._in_order(previous)
+        time_in_order = F.when(in_order, F.col("servertime"))
+        earliest, latest, strays = batch.agg(F.min(time_in_order), F.max(time_in_order), F.count_if(~in_order)).first()
+        if strays:
+            self._refuse_or_set_aside(batch.where(~in_order), strays, batch_id)
         if latest is None:
             return
         resume_at = previous.clock if previous else earliest
-        if earliest.date() < resume_at.date():
-            batch = self._without_closed_days(batch, batch_id, day_of("servertime") < resume_at.date())
-        clock = max(latest, resume_at).replace(microsecond=0)
-        self._publish(batch, batch_id, Progress(DayRange(resume_at.date(), clock.date()), clock), previous)
+        commit = _Commit(batch_id, max(latest, resume_at).replace(microsecond=0))
+        progress = Progress(DayRange(resume_at.date(), commit.clock.date()), commit.clock)
+        new = self.relevant_events(batch.where(in_order))
+        kept = self.spark.read.schema(new.schema).parquet(*((layer / _EVENTS).path for layer in layers))
+        if previous and progress.days.first == progress.days.last:
+            self._continue_day(new, kept, self._provisional(layers), progress, commit)
+        else:
+            self._open_day(new.union(kept), progress, commit)
 
     def close_day(self) -> None:
         """Move the clock to the open day's last second, for when the feed has ended."""
-        if previous := self._last_commit():
-            day, clock = previous.clock.date(), previous.clock.replace(hour=23, minute=59, second=59)
-            if clock > previous.clock:
-                nothing = small_frame(self.spark, [], self.feed_schema)
-                self._publish(nothing, previous.batch_id, Progress(DayRange(day, day), clock), previous)
+        if previous := _Commit.last_of(self._state.layers()):
+            closing = previous._replace(clock=previous.clock.replace(hour=23, minute=59, second=59))
+            if closing != previous:
+                self._state.add(closing.name, lambda layer: [(layer / part).make() for part in (_EVENTS, _PROVISIONAL)])
 
     def read(self) -> DataFrame:
-        """The final rows of all batches and the provisional rows of the last."""
-        commits = self._commits()
-        parts = [self._rows(commit.folder, final=True) for commit in commits]
-        parts += [self._rows(commit.folder, final=False) for commit in commits[-1:]]
-        return self.spark.read.schema(self.result_schema).parquet(*(part.path for part in parts))
-
-    def _without_closed_days(self, batch: DataFrame, batch_id: int, is_closed: Column) -> DataFrame:
-        """Keep rows that break the order of days in ``folder/late``, for a restatement to pick up."""
-        late = batch.where(is_closed)
-        kept = replace_folder(self.folder / "late", f"batch={batch_id}", lambda folder: late.write.parquet(folder.path))
-        logging.getLogger(__name__).warning("rows of closed days were set aside in %s", kept.path)
-        return batch.where(~is_closed)
-
-    def _publish(self, batch: DataFrame, batch_id: int, progress: Progress, previous: _Commit | None) -> None:
-        events = self.relevant_events(batch)
-        if previous:
-            events = events.union(self.spark.read.schema(events.schema).parquet((previous.folder / "carry").path))
+        """The final rows of all days and the provisional rows as they stand."""
+        layers = self._state.layers()
+        standing = self._net(self._provisional(layers)).drop("weight")
+        if not (last := _Commit.last_of(layers)):
+            return standing
+        final = self.spark.read.schema(f"{self.result_schema}, batch long").parquet((self.folder / "final").path)
+        return final.where(F.col("batch") <= last.batch_id).drop("batch").union(standing).where(self.is_due(last.clock))
+
+    def _in_order(self, previous: _Commit | None) -> Column:
+        first = datetime.combine(previous.clock.date(), time.min) if previous else datetime.min
+        last = datetime.max if self.order.max_lead is None else datetime.now() + self.order.max_lead
+        return F.coalesce(F.col("servertime").between(wall_clock(first), wall_clock(last)), F.lit(False))
+
+    def _refuse_or_set_aside(self, strays: DataFrame, count: int, batch_id: int) -> None:
+        finding = f"batch {batch_id} has {count} rows of closed days, of the future or without a time"
+        if not self.order.set_aside:
+            raise FeedOutOfOrder(f"{finding}; restart with set_aside to keep them apart and go on")
+        kept = replace_folder(self.folder / "out_of_order", f"batch={batch_id}", lambda to: strays.write.parquet(to.path))
+        logging.getLogger(__name__).warning("%s; they were set aside in %s", finding, kept.path)
+
+    def _open_day(self, events: DataFrame, progress: Progress, commit: _Commit) -> None:
         outcome = self.advance(events, progress)
-        rows = outcome.rows.withColumn("final", F.coalesce(outcome.is_final, F.lit(False)))
+        rows = outcome.rows.withColumns({"weight": F.lit(1), "final": F.coalesce(outcome.is_final, F.lit(False))})
 
-        def write(folder: Folder) -> None:
+        def write(base: Folder) -> None:
             side_by_side(
                 self.spark,
-                lambda: rows.write.partitionBy("final").parquet((folder / "rows").path),
-                lambda: outcome.carry.select(events.columns).write.parquet((folder / "carry").path),
+                lambda: marked_writer(rows).partitionBy("final").parquet((base / "rows").path),
+                lambda: marked_writer(outcome.carry.select(events.columns)).parquet((base / _EVENTS).path),
             )
-            for final in (True, False):
-                self._rows(folder, final).make()
+            (base / _PROVISIONAL).make()
+            replace_folder(self.folder / "final", f"batch={commit.batch_id}", (base / _FINAL).make().move_to)
+
+        self._state.start_anew(commit.name, write)
+
+    def _continue_day(
+        self, new: DataFrame, kept: DataFrame, provisional: DataFrame, progress: Progress, commit: _Commit
+    ) -> None:
+        def of_touched_devices(rows: DataFrame) -> DataFrame:
+            return attach(rows, new.select("deviceid").distinct(), ["deviceid"], "left_semi")
+
+        fresh = self.advance(new.union(of_touched_devices(kept)), progress).rows.withColumn("weight", F.lit(1))
+        changes = self._net(fresh.union(of_touched_devices(provisional).withColumn("weight", -F.col("weight"))))
+
+        def write(layer: Folder) -> None:
+            side_by_side(
+                self.spark,
+                lambda: marked_writer(changes).parquet((layer / _PROVISIONAL).path),
+                lambda: marked_writer(new).parquet((layer / _EVENTS).path),
+            )
+
+        self._state.add(commit.name, write)
 
-        replace_folder(self.folder / "batches", f"batch-{batch_id:012d}-{progress.clock:{_CLOCK_FORMAT}}", write)
+    def _provisional(self, layers: list[Folder]) -> DataFrame:
+        """Rows with a ``weight`` of 1 where a batch gave them, and of -1 where a later one took them back."""
+        reader = self.spark.read.schema(f"{self.result_schema}, weight int")
+        return reader.parquet(*((layer / _PROVISIONAL).path for layer in layers))
 
     @staticmethod
-    def _rows(folder: Folder, final: bool) -> Folder:
-        return folder / "rows" / f"final={str(final).lower()}"
-
-    def _commits(self) -> list[_Commit]:
-        batches, commits = self.folder / "batches", []
-        for name in batches.names("batch-"):
-            _, batch_id, clock = name.split("-")
-            commits.append(_Commit(int(batch_id), datetime.strptime(clock, _CLOCK_FORMAT), batches / name))
-        return commits
-
-    def _last_commit(self) -> _Commit | None:
-        return next(reversed(self._commits()), None)
+    def _net(weighted: DataFrame) -> DataFrame:
+        sums = weighted.groupBy(weighted.drop("weight").columns).agg(F.sum("weight").cast("int").alias("weight"))
+        return sums.where(F.col("weight") != 0)

@@ -1,7 +1,6 @@
 """What all streaming jobs share: the feed, the checkpoint and the way they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,43 +26,30 @@ class StreamJob(ABC):
     """
 
     feed_schema = schemas.LOG
-    output_mode = "append"
-    # SQL settings that the job's query is started with.
-    settings: Mapping[str, str] = {}
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
         self.folder = folder
         self.checkpoint = folder / "checkpoint"
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-        return feed
-
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one batch of :meth:`transform`."""
+        """Bring the job's tables up to date with one batch of the feed."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def last_finished_batch(self) -> int | None:
-        return max((int(name) for name in (self.checkpoint / "commits").names() if name.isdigit()), default=None)
-
     def start(self, feed: DataFrame, every: timedelta | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start or resume the job. Without ``every`` it works off what has arrived and then stops.
 
-        ``partitions`` replaces the session's number of shuffle partitions, which is sized for whole
-        tables. State keeps the number it was first started with.
+        ``partitions`` replaces the session's number of shuffle partitions, which is sized for whole tables.
         """
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        with session_settings(self.spark, {**self.settings, **sizing}):
+        with session_settings(self.spark, sizing):
             return (
-                self.transform(feed)
-                .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", self.checkpoint.path)
+                feed.writeStream.option("checkpointLocation", self.checkpoint.path)
                 .foreachBatch(self.write_batch)
                 .trigger(**trigger)
                 .start()

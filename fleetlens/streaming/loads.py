@@ -7,35 +7,38 @@ is checked against.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.folders import Folder
+from fleetlens.folders import Folder, marked_writer
 from fleetlens.functions.clock import day_of
-from fleetlens.operators.events import has_fix, in_event_order, is_status
+from fleetlens.operators.events import PlausibleTimes, has_fix, in_event_order, is_status
 from fleetlens.operators.joins import without_known_ids
 from fleetlens.operators.report import safety_rows
 from fleetlens.plans.extract import append_new_events
 from fleetlens.session import side_by_side
 from fleetlens.sources import schemas
+from fleetlens.sources.event_log import EventLog
 from fleetlens.sources.inputs import Inputs
-from fleetlens.sources.tables import DailyTable, SnapshotTable, distinct_days, replace_folder, small_frame
+from fleetlens.sources.tables import DailyTable, distinct_days, replace_folder, small_frame
 from fleetlens.streaming.job import StreamJob
+from fleetlens.streaming.state import LayeredState
 
 
 class LogIngest(StreamJob):
     """Appends arriving source events to ``log`` with their positions, each once.
 
     The position table is opened anew for every batch. Events without a time have no day to go to and
-    are kept in ``folder/rejected``.
+    are kept in ``folder/rejected``, as are those outside ``times`` if that is given.
     """
 
     feed_schema = schemas.SOURCE_EVENTS
 
-    def __init__(self, folder: Folder, inputs: Inputs, log: DailyTable):
+    def __init__(self, folder: Folder, inputs: Inputs, log: EventLog, times: PlausibleTimes | None = None):
         super().__init__(folder)
+        self.times = times
         self.inputs = inputs
         self.log = log
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        timed = F.col("eventtime").isNotNull()
+        timed = self.times.fault().isNull() if self.times else F.col("eventtime").isNotNull()
 
         def reject(folder: Folder) -> None:
             batch.where(~timed).write.parquet(folder.path)
@@ -73,11 +76,16 @@ class DeviceStatus(StreamJob):
     """Keeps one row per tracker: when it was last heard, its connection status and its last place.
 
     Every column is a maximum in event order, so late events, copies and repeated batches are harmless.
+    A batch upserts by adding its own devices' rows as a layer. Layers are folded into the table once they have
+    grown as large as it, so on average a batch writes a fixed multiple of its own size.
     """
 
+    _MOST_LAYERS = 256
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = SnapshotTable(folder / "devices", self._sightings(small_frame(self.spark, [], schemas.LOG)).schema)
+        self._state = LayeredState(folder)
+        self._schema = self._sightings(small_frame(self.spark, [], schemas.LOG)).schema
 
     @staticmethod
     def _sightings(log: DataFrame) -> DataFrame:
@@ -88,12 +96,25 @@ class DeviceStatus(StreamJob):
             F.when(has_fix(), in_event_order("event_latitude", "event_longitude")).alias("fix"),
         )
 
+    @staticmethod
+    def _latest(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("deviceid").agg(*(F.max(name).alias(name) for name in sightings.columns[1:]))
+
+    def _stored(self, layers: list[Folder]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*((layer / "devices").path for layer in layers))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        latest = [F.max(name).alias(name) for name in ("last_seen_at", "status", "fix")]
-        self.table.replace(self.table.read().union(self._sightings(batch)).groupBy("deviceid").agg(*latest))
+        layers, name, sightings = self._state.layers(), f"batch-{batch_id:012d}", self._sightings(batch)
+        if layers and layers[-1].name >= name:
+            return
+        if 0 < len(layers) < self._MOST_LAYERS and layers[0].size() < 2 * (layers[0] / "devices").size():
+            store = self._state.add
+        else:
+            store, sightings = self._state.start_anew, sightings.union(self._stored(layers))
+        store(name, lambda layer: marked_writer(self._latest(sightings)).parquet((layer / "devices").path))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
+        return self._latest(self._stored(self._state.layers())).select(
             "deviceid",
             "last_seen_at",
             F.col("status.type").alias("status"),

@@ -1,8 +1,8 @@
 """Offline time, outage alerts and power-cut follow-ups from the stream of log rows."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.folders import Folder, materialize
@@ -12,7 +12,7 @@ from fleetlens.operators.fleet import Fleet
 from fleetlens.operators.offline import analyse_devices
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.sequences import with_nearest_event
-from fleetlens.streaming.day_ordered import DayOrderedJob, Outcome, Progress
+from fleetlens.streaming.day_ordered import DayOrderedJob, FeedOrder, Outcome, Progress
 
 
 class DailyOffline(DayOrderedJob):
@@ -24,8 +24,8 @@ class DailyOffline(DayOrderedJob):
 
     result_schema = "deviceid long, report_date date, offline_duration long, power_cut int"
 
-    def __init__(self, folder: Folder, fleet: Fleet):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, fleet: Fleet, order: FeedOrder = FeedOrder()):
+        super().__init__(folder, order)
         self.devices = materialize(fleet.members("deviceid"))
 
     def relevant_events(self, log: DataFrame) -> DataFrame:
@@ -34,8 +34,9 @@ class DailyOffline(DayOrderedJob):
 
     def advance(self, events: DataFrame, progress: Progress) -> Outcome:
         is_closed = F.col("servertime") < progress.open_midnight()
+        devices = self.devices.join(events.select("deviceid").distinct(), "deviceid", "left_semi")
         return Outcome(
-            rows=analyse_devices(events, self.devices, progress.days).where("offline_duration > 0 OR power_cut = 1"),
+            rows=analyse_devices(events, devices, progress.days).where("offline_duration > 0 OR power_cut = 1"),
             is_final=F.col("report_date") < progress.days.last,
             carry=latest_per_device(events.where(is_closed & is_status())).union(events.where(~is_closed)),
         )
@@ -44,25 +45,29 @@ class DailyOffline(DayOrderedJob):
 class LongOutageAlerts(DayOrderedJob):
     """An alert for every outage that has lasted ``after``, with ``resolved_at`` once the tracker is back.
 
-    Time is the feed's latest event time, so an alert needs no further event of its own tracker. Carries
-    the opening loss of every outage that reaches into the open day.
+    Time is the feed's latest event time, so an alert needs no further event of its own tracker: it is
+    written when its outage opens and shows from its ``alert_at`` on. Carries the opening loss of every outage
+    that reaches into the open day.
     """
 
     result_schema = (
         "start_id long, deviceid long, started_at timestamp_ntz, alert_at timestamp_ntz, resolved_at timestamp_ntz"
     )
 
-    def __init__(self, folder: Folder, after: timedelta = timedelta(hours=1)):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, after: timedelta = timedelta(hours=1), order: FeedOrder = FeedOrder()):
+        super().__init__(folder, order)
         self.after = after
 
     def relevant_events(self, log: DataFrame) -> DataFrame:
         return status_events(log)
 
+    def is_due(self, clock: datetime) -> Column:
+        return F.col("alert_at") <= wall_clock(clock + timedelta(seconds=1))
+
     def advance(self, events: DataFrame, progress: Progress) -> Outcome:
         midnight = progress.open_midnight()
         outages = materialize(find_outages(events, horizon=wall_clock(progress.clock + timedelta(seconds=1))))
-        alerts = outages.where(F.col("seconds") >= self.after.total_seconds()).select(
+        alerts = outages.where(F.col("ended_at").isNull() | (F.col("seconds") >= self.after.total_seconds())).select(
             "start_id",
             "deviceid",
             "started_at",
@@ -85,8 +90,8 @@ class PowerCutFollowUps(DayOrderedJob):
         "cut_id long, deviceid long, cut_at timestamp_ntz, loss_id long, loss_at timestamp_ntz, delay_seconds long"
     )
 
-    def __init__(self, folder: Folder, within: timedelta = timedelta(minutes=15)):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, within: timedelta = timedelta(minutes=15), order: FeedOrder = FeedOrder()):
+        super().__init__(folder, order)
         self.within = within
 
     def relevant_events(self, log: DataFrame) -> DataFrame:

@@ -1,135 +1,132 @@
-"""Sliding and session windows over a feed whose days arrive in order, kept in Spark's state store."""
+"""Sliding and session windows over the stream of log rows."""
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-import numpy as np
-import pyarrow
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.folders import Folder, materialize
-from fleetlens.functions.clock import day_of, duration, wall_clock
+from fleetlens.functions.clock import HOUR, day_of, duration, slot_of, time_at
 from fleetlens.operators.events import HARSH_ALARMS, POWER_CUT, SIGNAL_LOST, alarms, device_events
 from fleetlens.operators.fleet import Fleet
-from fleetlens.sources.tables import DailyTable, distinct_days, replace_folder, small_frame
+from fleetlens.operators.joins import attach
+from fleetlens.session import side_by_side
+from fleetlens.sources.tables import DailyTable, distinct_days, replace_folder
+from fleetlens.streaming.day_ordered import DayOrderedJob, FeedOrder, Outcome, Progress
 from fleetlens.streaming.job import StreamJob
 
-_EPOCH = datetime(1970, 1, 1)
-
-
-def _with_fewer_copies(events: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch. Stateful deduplication shuffles every copy to one task."""
-
-    def thin_out(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
-
-    return events.mapInArrow(thin_out, events.schema)
-
-
-def _with_event_time(events: DataFrame) -> DataFrame:
-    """Add ``event_time``, the wall clock read as UTC. A day's rows come in any order, hence the delay."""
-    since_epoch = (F.col("servertime") - wall_clock(_EPOCH)).cast("decimal(18,6)")
-    return events.withColumn("event_time", F.timestamp_seconds(since_epoch)).withWatermark("event_time", "1 day")
-
-
-def _as_wall_clock(event_time: str) -> Column:
-    return wall_clock(_EPOCH) + F.unix_micros(event_time) * duration(timedelta(microseconds=1))
+_SLIDE_SECONDS = 900
 
 
 class AlarmWindows(StreamJob):
     """Each company's power-cut and harsh alarms, and the exact devices behind them, over a sliding hour.
 
-    Streaming aggregations cannot count distinct values. So every alarm casts two votes in each of its
-    windows, one for itself and one for its device; repeated votes are dropped and the rest counted.
+    The state is one row per alarm, filed by day. A batch writes what its new alarms add to each window, and a
+    device adds itself only to windows that hold no earlier alarm of it. So rows may come in any order, however late.
     """
 
-    output_mode = "update"
-    # A batch without rows changes no count, and expired state can wait for the next one.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     _KEY = ["company_id", "alarm_type", "window_start"]
-    _SCHEMA = (
-        "company_id long, alarm_type string, window_start timestamp_ntz, window_end timestamp_ntz, "
-        "alarms long, devices long"
-    )
+    _ADDITIONS = "company_id long, alarm_type string, window_start timestamp_ntz, alarms long, devices long"
+    _COUNTED = "id long, deviceid long, alarm_type string, servertime timestamp_ntz, batch long"
 
-    def __init__(self, folder: Folder, fleet: Fleet, salts: int = 16):
-        """Stateful streams run without adaptive execution, so ``salts`` spreads a busy tracker's join."""
+    def __init__(self, folder: Folder, fleet: Fleet):
         super().__init__(folder)
-        self.salts = salts
-        salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-        self.owners = materialize(fleet.members("company_id", "deviceid").withColumn("salt", salt))
-        schema = T.StructType.fromDDL(self._SCHEMA)
-        self.table = DailyTable(folder / "windows", schema, "day", time_column="window_start")
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        counted = alarms(feed, [POWER_CUT, *HARSH_ALARMS]).select("id", "deviceid", "alarm_type", "servertime")
-        votes = F.explode(F.create_map(F.lit("alarms"), "id", F.lit("devices"), "deviceid")).alias("measure", "voter")
-        return (
-            _with_event_time(_with_fewer_copies(counted))
-            .withColumn("salt", F.pmod(F.hash("id"), F.lit(self.salts)))
-            .join(self.owners, ["deviceid", "salt"])
-            .select("company_id", "alarm_type", "event_time", votes)
-            .select("company_id", "alarm_type", "measure", "voter", F.window("event_time", "1 hour", "15 minutes"))
-            .distinct()
-            .groupBy("company_id", "alarm_type", "window")
-            .agg(*(F.count_if(F.col("measure") == measure).alias(measure) for measure in ("alarms", "devices")))
-            .withColumns({"window_start": _as_wall_clock("window.start"), "window_end": _as_wall_clock("window.end")})
-            .drop("window")
-        )
+        self.owners = materialize(fleet.members("company_id", "deviceid"))
+        self.counted = DailyTable(folder / "counted", T.StructType.fromDDL(self._COUNTED), "day", "servertime")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        stored = self.table.read(distinct_days(changed, day_of("window_start"))).drop("day")
-        self.table.replace(stored.join(changed, self._KEY, "left_anti").unionByName(changed))
+        arrived = alarms(batch, [POWER_CUT, *HARSH_ALARMS]).select("id", "deviceid", "alarm_type", "servertime")
+        arrived = materialize(arrived.dropna(subset=["deviceid", "servertime"]).distinct())
+        time, hour = F.col("servertime"), duration(timedelta(hours=1))
+        nearby = self.counted.read(distinct_days(arrived, day_of(time - hour), day_of(time + hour)))
+        stored = attach(nearby, arrived.select("deviceid").distinct(), ["deviceid"], "left_semi")
+        # A batch that is repeated finds its own alarms stored, and must count them as new all the same.
+        earlier = stored.where(F.col("batch") < batch_id).select(arrived.columns)
+
+        new = arrived.join(earlier, "id", "left_anti")
+        slide = F.explode(F.sequence(F.lit(0), F.lit(HOUR // _SLIDE_SECONDS - 1)))
+        window_start = time_at((slot_of(time, _SLIDE_SECONDS) - F.col("slide")) * _SLIDE_SECONDS)
+        per_device = (
+            new.withColumn("new", F.lit(True))
+            .union(earlier.withColumn("new", F.lit(False)))
+            .withColumn("slide", slide)
+            .groupBy("deviceid", "alarm_type", window_start.alias("window_start"))
+            .agg(F.count_if("new").alias("alarms"), F.every("new").alias("is_first"))
+            .where(F.col("alarms") > 0)
+        )
+        additions = (
+            attach(per_device, self.owners, ["deviceid"])
+            .groupBy(self._KEY)
+            .agg(F.sum("alarms").alias("alarms"), F.count_if("is_first").alias("devices"))
+        )
+        unstored = arrived.join(stored, "id", "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+        side_by_side(
+            self.spark,
+            lambda: replace_folder(self._additions(), f"batch={batch_id}", lambda to: additions.write.parquet(to.path)),
+            lambda: self.counted.append(unstored),
+        )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        window_end = (F.col("window_start") + duration(timedelta(hours=1))).alias("window_end")
+        additions = self.spark.read.schema(self._ADDITIONS).parquet(self._additions().path)
+        return additions.groupBy(*self._KEY, window_end).agg(*(F.sum(name).alias(name) for name in ("alarms", "devices")))
+
+    def _additions(self) -> Folder:
+        return (self.folder / "windows").make()
 
 
-class FlappingSessions(StreamJob):
+class FlappingSessions(DayOrderedJob):
     """Runs of at least ``least_losses`` losses of signal, each at most ``gap`` after the one before.
 
-    A session is written once the watermark has passed it. Those still open are read from the state store.
+    Carries the open day's losses, and as one row each the earlier sessions that it may still continue.
     """
 
-    # Merging before the shuffle means that a flapping tracker's task receives sessions, not events.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    _SCHEMA = "deviceid long, started_at timestamp_ntz, last_loss_at timestamp_ntz, losses long"
-
-    def __init__(self, folder: Folder, gap: timedelta = timedelta(minutes=10), least_losses: int = 5):
-        super().__init__(folder)
+    result_schema = "deviceid long, started_at timestamp_ntz, last_loss_at timestamp_ntz, losses long"
+
+    def __init__(
+        self,
+        folder: Folder,
+        gap: timedelta = timedelta(minutes=10),
+        least_losses: int = 5,
+        order: FeedOrder = FeedOrder(),
+    ):
+        if gap < timedelta(seconds=1):
+            raise ValueError("the gap must be a second or more")
+        super().__init__(folder, order)
         self.gap = gap
         self.least_losses = least_losses
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return (
-            _with_event_time(_with_fewer_copies(device_events(feed, [SIGNAL_LOST]).drop("type")))
-            .dropDuplicates(["id", "event_time"])
-            .groupBy("deviceid", F.session_window("event_time", f"{self.gap.total_seconds()} seconds"))
-            .agg(
-                F.min("servertime").alias("started_at"),
-                F.max("servertime").alias("last_loss_at"),
-                F.count("*").alias("losses"),
-            )
-            .drop("session_window")
-            .where(F.col("losses") >= self.least_losses)
+    def relevant_events(self, log: DataFrame) -> DataFrame:
+        losses = device_events(log, [SIGNAL_LOST])
+        return losses.selectExpr("deviceid", "servertime AS started_at", "servertime AS last_loss_at", "1L AS losses", "id")
+
+    def advance(self, events: DataFrame, progress: Progress) -> Outcome:
+        is_closed = F.col("last_loss_at") < progress.open_midnight()
+        is_over = F.col("last_loss_at") + duration(self.gap) < progress.open_midnight()
+        overnight = self._sessions(events.where(is_closed)).where(~is_over)
+        return Outcome(
+            rows=self._sessions(events).where(F.col("losses") >= self.least_losses),
+            is_final=is_over,
+            carry=events.where(~is_closed).unionByName(overnight, allowMissingColumns=True),
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        replace_folder(self.folder / "sessions", f"batch={batch_id}", lambda folder: batch.write.parquet(folder.path))
-
-    def read(self) -> DataFrame:
-        last = self.last_finished_batch()
-        if last is None:
-            return small_frame(self.spark, [], T.StructType.fromDDL(self._SCHEMA))
-        closed = self.spark.read.schema(f"{self._SCHEMA}, batch long").parquet((self.folder / "sessions").path)
-        running = self.spark.read.format("statestore").load(self.checkpoint.path, batchId=last).select("value.*")
+    def _sessions(self, events: DataFrame) -> DataFrame:
+        """Losses within a slot as long as the gap belong together, so a device's window holds slots, not events."""
+        joined_up = (
+            F.min("started_at").alias("started_at"),
+            F.max("last_loss_at").alias("last_loss_at"),
+            F.sum("losses").alias("losses"),
+        )
+        slot = slot_of("last_loss_at", self.gap // timedelta(seconds=1)).alias("slot")
+        timeline = Window.partitionBy("deviceid").orderBy("slot")
+        after_gap = F.col("started_at") > F.lag("last_loss_at").over(timeline) + duration(self.gap)
         return (
-            closed.where(F.col("batch") <= last)
-            .drop("batch")
-            .union(running.drop("session_window"))
-            .where(F.col("losses") >= self.least_losses)
+            events.distinct()
+            .groupBy("deviceid", slot)
+            .agg(*joined_up)
+            .withColumn("session", F.count_if(after_gap).over(timeline))
+            .groupBy("deviceid", "session")
+            .agg(*joined_up)
+            .drop("session")
         )

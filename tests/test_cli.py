@@ -8,7 +8,7 @@ import pytest
 from fleetlens.cli import main
 from fleetlens.sources import schemas
 from fleetlens.sources.warehouse import Warehouse
-from tests.helpers import BACK, LOST, arrow_table, event, rows_of, simple_fleet, write_tables
+from tests.helpers import BACK, LOST, alarm, arrow_table, event, ledger_row, rows_of, simple_fleet, write_tables
 
 
 def test_commands_build_on_each_other(spark, tmp_path, capsys):
@@ -49,6 +49,31 @@ def test_commands_build_on_each_other(spark, tmp_path, capsys):
     (tmp_path / "feed").mkdir()
     pyarrow.parquet.write_table(arrow_table(logged, schemas.LOG), tmp_path / "feed" / "1.parquet")
     assert LOST in run("stream", "device-status", "--feed", str(tmp_path / "feed"))
+    assert "13:00:00" not in run("stream", "long-outages", "--feed", str(tmp_path / "feed"))
+    assert "13:00:00" in run("stream", "long-outages", "--feed", str(tmp_path / "feed"), "--end-of-feed")
+
+
+def test_an_alarm_dated_years_ahead_poisons_no_later_job(spark, tmp_path, capsys):
+    first, far = alarm(1, "2026-02-08 09:00", "hardBraking"), alarm(1, "2045-10-01 09:00", "hardBraking")
+    later = alarm(1, "2026-02-09 09:00", "hardCornering")
+    tables = simple_fleet(c1=[1]) | {
+        "lost_visibility_log": [event(1, "2026-02-07 12:00", LOST)],
+        "run_ledger": [ledger_row(1, "2026-02-08")],
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def run(held: list[dict], *arguments: str) -> str:
+        inputs = write_tables(tmp_path / arguments[0], **tables, tc_events=held)
+        main([*arguments, "--inputs", inputs, "--warehouse", warehouse.folder.path])
+        return capsys.readouterr().out
+
+    assert "implausible_time" in run([first, far], "merge", "--latest", "2026-02-09T01:30")
+    run([first, far], "catch-up")
+    run([first, far, later], "nightly", "--run-date", "2026-02-10", "--retries", "0")
+    run([], "backfill")
+    assert rows_of(warehouse.safety_report.read(), "id") == [(first["id"],), (later["id"],)]
+    assert warehouse.analysis.days() == warehouse.log.days() == [date(2026, 2, day) for day in (7, 8, 9)]
+    assert rows_of(warehouse.quarantined_events.read(), "id", "verdict") == [(far["id"], "implausible_time")]
 
 
 def test_an_unknown_parameter_is_named(spark, empty_dir):

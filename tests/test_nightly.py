@@ -4,8 +4,8 @@ from datetime import date, timedelta
 
 import pytest
 
+from fleetlens.folders import Folder
 from fleetlens.plans.analysis import visibility_loss_analysis
-from fleetlens.plans.carry_over import log_from
 from fleetlens.plans.catch_up import catch_up
 from fleetlens.plans.extract import event_extract_load
 from fleetlens.plans.ledger import InvalidWindow, NothingWaiting, run_ledger_open, window_length
@@ -122,11 +122,24 @@ def test_a_failing_stage_is_tried_four_times_and_stops_the_later_ones(spark, inp
     assert (warehouse.log.read().count(), warehouse.analysis.read([DAY]).count()) == (6, 0)
 
 
-def test_an_alarm_dated_years_ahead_does_not_block_the_safety_report(spark, tmp_path):
-    tables = TABLES | {"lost_visibility_log": [alarm(1, "2046-02-08 10:00", "hardBraking")]}
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    run_nightly(spark, RUN_DATE, write_tables(tmp_path / "inputs", **tables), warehouse.folder.path, retries=AT_ONCE)
-    assert warehouse.safety_report.days() == [DAY]
+def test_alarms_of_later_days_are_loaded_and_their_day_is_completed_next_night(spark, tmp_path):
+    early, later = alarm(1, "2026-02-09 00:30", "hardBraking"), alarm(1, "2026-02-09 15:00", "hardCornering")
+    tables = TABLES | {"lost_visibility_log": [early], "tc_events": [early, later]}
+    inputs_dir, path = write_tables(tmp_path / "inputs", **tables), str(tmp_path / "warehouse")
+    for run_date, expected in ((RUN_DATE, early), (RUN_DATE + timedelta(days=1), later)):
+        assert rows_of(run_nightly(spark, run_date, inputs_dir, path, retries=AT_ONCE).safety, "id") == [(expected["id"],)]
+
+
+def test_unusable_settings_are_not_retried():
+    attempts = []
+
+    def open_window():
+        attempts.append(1)
+        raise InvalidWindow
+
+    with pytest.raises(InvalidWindow):
+        AT_ONCE.run("opening", open_window)
+    assert len(attempts) == 1
 
 
 def test_catch_up_runs_only_waiting_stages(spark, inputs_dir, tmp_path):
@@ -192,12 +205,19 @@ def test_each_report_follows_its_own_newest_day(spark, inputs_dir, finished, tmp
     assert rows_of(warehouse.ledger.read().where("eco_driving_etl = 1"), "id") == [(1,), (2,)]
 
 
-def test_carried_statuses_spare_the_old_log_but_notice_its_changes(spark, tmp_path):
+def test_carried_statuses_spare_the_old_log_but_notice_its_changes(spark, tmp_path, monkeypatch):
     log = Warehouse(spark, str(tmp_path)).log
     log.append(frame(spark, [event(1, "2026-02-01 10:00", LOST), event(2, "2026-02-08 10:00", LOST)]))
-    carried = log_from(log, DAY)
+    carried = log.from_day(DAY)
     assert rows_of(carried, "deviceid", "type") == [(1, LOST), (2, LOST)]
     assert not any("event_date=2026-02-01" in file for file in carried.inputFiles())
-    assert rows_of(log_from(log, RUN_DATE), "deviceid", "type") == [(1, LOST), (2, LOST)]
+    assert rows_of(log.from_day(RUN_DATE), "deviceid", "type") == [(1, LOST), (2, LOST)]
     log.append(frame(spark, [event(1, "2026-02-01 11:00", BACK)]))
-    assert rows_of(log_from(log, RUN_DATE), "deviceid", "type") == [(1, BACK), (2, LOST)]
+    assert rows_of(log.from_day(RUN_DATE), "deviceid", "type") == [(1, BACK), (2, LOST)]
+    log.archive.append(frame(spark, [event(3, "2026-01-01 11:00", LOST)]))
+    assert rows_of(log.from_day(DAY), "deviceid") == [(1,), (2,), (3,)]
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder, prefix="": listed.append(folder.path) or names(folder, prefix))
+    assert log.from_day(RUN_DATE).count() == 3
+    assert not any("event_date=" in path for path in listed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.analytics.daily_status import offline_rule_gap
 from fleetlens.analytics.visibility import worst_vehicles
 from fleetlens.catalog import REPORTS
-from fleetlens.operators.joins import attach, follow_link
+from fleetlens.operators.joins import among_ids_of, attach, follow_link
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.report import safety_rows
 from fleetlens.operators.sequences import with_nearest_event, with_next_event
@@ -73,6 +73,17 @@ def test_one_tracker_s_events_are_shared_among_the_tasks(spark, nothing_is_small
     assert largest_task_share(nearest.where("nearest.id = id")) < 0.1
 
 
+def test_the_ids_that_a_load_shuffles_do_not_grow_with_the_history(spark, nothing_is_small):
+    def scattered_ids(start: int, stop: int) -> DataFrame:
+        return spark.range(start, stop).select(F.xxhash64("id").alias("id"))
+
+    batch = scattered_ids(-1000, 1000)
+    for history in (10_000, 3_000_000):
+        candidates = among_ids_of(batch, scattered_ids(0, history))
+        assert candidates.intersect(batch).count() == 1000 <= candidates.count() < 1050
+        assert "Exchange hashpartitioning(id" not in plan_of(candidates)
+
+
 def test_a_hot_day_is_written_by_many_tasks(spark, awkward_dir, nothing_is_small, tmp_path):
     log = Inputs(spark, awkward_dir).log.repartition(8).withColumn("servertime", F.expr("TIMESTAMP_NTZ '2026-01-01'"))
     table = Warehouse(spark, str(tmp_path)).log

@@ -11,14 +11,28 @@ from pyspark.errors import StreamingQueryException
 
 from fleetlens.crosscheck import load_sql
 from fleetlens.folders import Folder
-from fleetlens.operators.events import HARSH_ALARMS
+from fleetlens.operators.events import HARSH_ALARMS, PlausibleTimes
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
+from fleetlens.streaming.day_ordered import FeedOrder, FeedOutOfOrder
 from fleetlens.streaming.job import StreamJob
 from fleetlens.streaming.loads import DeviceStatus, LogIngest, SafetyReportFeed
 from fleetlens.streaming.outages import DailyOffline, LongOutageAlerts, PowerCutFollowUps
 from fleetlens.streaming.windows import AlarmWindows, FlappingSessions
-from tests.helpers import BACK, LOST, arrow_table, assert_same_rows, at, event, rows_of, sql_relation
+from tests.helpers import (
+    BACK,
+    LOST,
+    alarm,
+    arrow_table,
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    rows_of,
+    simple_fleet,
+    sql_relation,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -125,7 +139,7 @@ def test_long_outage_alerts(awkward_dir, folder, stated):
 
 
 def test_an_alert_is_raised_by_time_alone_and_resolved_later(spark, folder):
-    job = LongOutageAlerts(folder)
+    job = LongOutageAlerts(folder, order=FeedOrder(set_aside=True))
 
     def alerts_after(*events: dict) -> list[tuple]:
         deliver(job, list(events))
@@ -136,7 +150,7 @@ def test_an_alert_is_raised_by_time_alone_and_resolved_later(spark, folder):
     assert alerts_after(event(None, "2026-02-01 11:00", "maintenance")) == [(1, None)]
     too_late, resolved = event(3, "2026-01-30 08:00", LOST), (1, at("2026-02-03 09:00"))
     assert alerts_after(event(1, "2026-02-03 09:00", BACK), event(2, "2026-02-03 23:00", LOST), too_late) == [resolved]
-    assert rows_of(spark.read.parquet((folder / "late").path), "id") == [(too_late["id"],)]
+    assert rows_of(spark.read.parquet((folder / "out_of_order").path), "id") == [(too_late["id"],)]
     job.close_day()
     assert rows_of(job.read(), "deviceid", "resolved_at") == [resolved, (2, None)]
 
@@ -177,3 +191,69 @@ def test_flapping_sessions(awkward_dir, folder, stated):
         own[-1].append(loss["servertime"])
     expected = [(device, run[0], run[-1], len(run)) for device in runs for run in runs[device] if len(run) >= 2]
     assert_same_rows(feed_with_a_crash(FlappingSessions(folder, least_losses=2), in_day_order(awkward_dir)), expected)
+
+
+JOBS = {
+    "daily offline": DailyOffline,
+    "long outages": lambda folder, fleet: LongOutageAlerts(folder),
+    "power cuts": lambda folder, fleet: PowerCutFollowUps(folder),
+    "flapping": lambda folder, fleet: FlappingSessions(folder, least_losses=1),
+    "alarm windows": AlarmWindows,
+    "device status": lambda folder, fleet: DeviceStatus(folder),
+}
+ANY_ORDER = ["alarm windows", "device status"]
+
+
+@pytest.fixture(scope="module")
+def fleet(spark, tmp_path_factory):
+    return Inputs(spark, write_tables(tmp_path_factory.mktemp("fleet"), **simple_fleet(c1=[1, 2, 3]))).fleet
+
+
+def cut_and_lost(device: int, time: str) -> list[dict]:
+    return [alarm(device, time, "powerCut"), event(device, time, LOST)]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_late_and_future_rows_give_the_batch_answer_or_stop_the_job(spark, fleet, tmp_path, name):
+    job, at_once = (JOBS[name](Folder(spark, tmp_path / part), fleet) for part in ("job", "at once"))
+    morning = [*cut_and_lost(1, "2026-02-02 10:00"), *cut_and_lost(2, "2026-02-02 10:00"), event(3, "2026-02-02 12:00", BACK)]
+    batches = [morning, [event(1, "2026-02-02 10:30", BACK), *cut_and_lost(1, "2026-02-02 09:50"), morning[0]]]
+    strays = [cut_and_lost(1, "2245-01-01 10:00"), cut_and_lost(2, "2026-02-01 23:59")]
+    if name in ANY_ORDER:
+        batches += strays
+    for number, rows in enumerate(batches):
+        job.write_batch(frame(spark, rows), number)
+    for rows in [] if name in ANY_ORDER else strays:
+        with pytest.raises(FeedOutOfOrder, match="batch 2 has 2 rows"):
+            job.write_batch(frame(spark, rows), 2)
+    at_once.write_batch(frame(spark, sum(batches, [])), 0)
+    assert rows_of(job.read()) == rows_of(at_once.read()) != []
+
+
+def test_twenty_equal_batches_of_one_day_write_equal_amounts(spark, folder):
+    job, sizes = PowerCutFollowUps(folder), [0]
+    for hour in range(20):
+        rows = [row for device in range(150) for row in cut_and_lost(device, f"2026-02-02 {hour:02d}:00")]
+        job.write_batch(frame(spark, rows).coalesce(1), hour)
+        sizes.append(folder.size())
+    written = [after - before for before, after in zip(sizes, sizes[1:])]
+    assert max(written) < 1.2 * min(written)
+    assert job.read().where("delay_seconds = 0").count() == 3000
+
+
+def test_a_small_batch_does_not_rewrite_the_status_table(spark, folder):
+    job = DeviceStatus(folder)
+    job.write_batch(frame(spark, [event(device, "2026-02-01", LOST) for device in range(20_000)]), 0)
+    before = folder.size()
+    job.write_batch(frame(spark, [event(7, "2026-02-02", BACK), event(8, "2026-01-01", BACK)]), 1)
+    assert folder.size() < 1.05 * before
+    assert rows_of(job.read().where(f"status = '{BACK}'"), "deviceid") == [(7,)]
+
+
+def test_the_log_ingest_can_keep_impossible_times_out(spark, empty_dir, folder, tmp_path):
+    log = Warehouse(spark, str(tmp_path / "warehouse")).log
+    job = LogIngest(folder, Inputs(spark, empty_dir), log, PlausibleTimes(at("2020-01-01")))
+    events = [event(1, f"{year}-02-01", LOST) for year in (2024, 2006, 2245)]
+    deliver(job, events)
+    assert rows_of(job.read(), "id") + rows_of(job.read_rejected(), "id") == [(row["id"],) for row in events]
+    assert len(log.days()) == 1
