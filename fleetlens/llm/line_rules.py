@@ -77,7 +77,7 @@ def remove_frequent_lines(
 
     host_line = F.struct("host", "line")
     all_words = F.aggregate("lines.n_words", F.lit(0).cast("long"), lambda total, more: total + more)
-    lines = outlines.select("*", all_words.alias("all_words")).select("document", "host", "all_words", F.inline("lines"))
+    lines = outlines.withColumn("all_words", all_words).select("document", "host", "all_words", F.inline("lines"))
     verdict = F.struct(
         F.collect_list("place").alias("places"),
         (F.sum("n_words") > (1 - limits.min_kept_share) * F.max("all_words")).alias("depleted"),

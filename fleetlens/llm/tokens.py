@@ -22,7 +22,13 @@ _PROBE = " Don't  stop:\tthe 12,5 cafés\n\nof the\vNew York\f\r\nof the end. "
 
 
 def tokenize_into_pieces(
-    documents: DataFrame, tokenizer_file: str, capacity: int, *, doc_id: str = "doc_id", text: str = "text", end_id: int = 0
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    end_id: int = 0,
 ) -> DataFrame:
     """Encode each whole text without added special tokens, append ``end_id``, and cut it every ``capacity`` ids.
 

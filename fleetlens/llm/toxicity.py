@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.folders import materialize
@@ -61,7 +61,7 @@ def with_toxicity(documents: DataFrame, model: TextNetwork, *, text: str = "text
 def calibrate_thresholds(
     scored: DataFrame, *, language: str = "lang", label: str = "toxic", score: str = "score", min_examples: int = 10
 ) -> DataFrame:
-    """For each ``language`` the ``threshold`` with the best F1 on all ``scored`` rows, which training must not have seen.
+    """For each ``language`` the ``threshold`` with the best F1 on all ``scored`` rows, none of them trained on.
 
     Ties go to the threshold nearest the default, then to the lower. Null is a language like any other. One with
     fewer than ``min_examples`` of either label gets no row. Windows see a language's histogram, not its rows.
@@ -76,9 +76,10 @@ def calibrate_thresholds(
     whole = Window.partitionBy("language")
     downwards = whole.orderBy(F.desc("step"))
     lowest_alike = F.lead("step", default=-1).over(downwards) + 1
+    nearest_default = F.greatest(lowest_alike, F.least(F.lit(DEFAULT_THRESHOLD * _THRESHOLD_STEPS), "step"))
     cuts = histogram.select(
         "language",
-        (_clamp(F.lit(DEFAULT_THRESHOLD * _THRESHOLD_STEPS), lowest_alike, F.col("step")) / _THRESHOLD_STEPS).alias("at"),
+        (nearest_default / _THRESHOLD_STEPS).alias("at"),
         F.sum("toxic").over(downwards).alias("caught"),
         F.sum("clean").over(downwards).alias("wronged"),
         F.sum("toxic").over(whole).alias("toxic"),
@@ -89,11 +90,9 @@ def calibrate_thresholds(
     return cuts.groupBy("language").agg(F.min_by("at", merit).alias("threshold"))
 
 
-def with_verdict(scored: DataFrame, thresholds: DataFrame, *, language: str = "lang", score: str = "score") -> DataFrame:
+def with_verdict(
+    scored: DataFrame, thresholds: DataFrame, *, language: str = "lang", score: str = "score"
+) -> DataFrame:
     """Add the ``threshold`` of each row's language, or the default, and ``flagged`` for scores that reach it."""
     rows = look_up(scored, F.col(language), thresholds, "threshold").fillna(DEFAULT_THRESHOLD, ["threshold"])
     return rows.withColumn("flagged", F.col(score) >= F.col("threshold"))
-
-
-def _clamp(value: Column, low: Column, high: Column) -> Column:
-    return F.greatest(low, F.least(value, high))

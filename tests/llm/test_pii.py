@@ -83,7 +83,7 @@ def test_masking_needs_no_python_and_keeps_all_else(spark):
     cases = {
         None: None,
         "": "",
-        "\N{BYTE ORDER MARK}😀 a@b.co\N{BYTE ORDER MARK}é 1.2.3.4": "\N{BYTE ORDER MARK}😀 [EMAIL]\N{BYTE ORDER MARK}é [IP]",
+        "\N{BOM}😀 a@b.co\N{BOM}é 1.2.3.4": "\N{BOM}😀 [EMAIL]\N{BOM}é [IP]",
         "to me@10.0.0.1.example.org now": "to [EMAIL] now",
         "me@x.4111 1111 1111 1111!": "[EMAIL]!",
         "a@b.co, " * 300: "[EMAIL], " * 300,

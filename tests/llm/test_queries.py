@@ -95,7 +95,8 @@ def test_toxicity_on_held_out_labels(results, labels):
 
 
 def test_quality_agrees_with_labels_that_it_never_saw(results, labels):
-    hits = [row.kept == labels[row.doc_id]["quality"] for row in results[queries.quality_scores] if row.doc_id in labels]
+    judged = [row for row in results[queries.quality_scores] if row.doc_id in labels]
+    hits = [row.kept == labels[row.doc_id]["quality"] for row in judged]
     assert sum(hits) / len(hits) > 0.98
 
 
@@ -128,7 +129,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = random.Random(1)
     item, clean = prose(chance, 30), [prose(chance, 400) for _ in range(60)]
     # The junk and the address are made up for the test.
-    planted = ["BUY!! NOW!! " * 40, "$$$ | " * 70, None, clean[0].lower(), f"{clean[1][:500]} {item}", "Write to a@b.co now."]
+    planted = ["BUY!! NOW!! " * 40, "$$$ | " * 70, None, clean[0].lower()]
+    planted += [f"{clean[1][:500]} {item}", "Write to a@b.co now."]
     rows = [(number, text, "en", "site", len(text or "")) for number, text in enumerate(clean + planted)]
     folder = write_corpus(tmp_path, documents=rows + rows[:2], benchmark=[(1, item)])
 
