@@ -300,7 +300,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--every-seconds", type=int, help="default: work off what has arrived, then stop")
     options.add_argument("--partitions", type=int, help="of the shuffles; default: the session's")
     options.add_argument("--set-aside", action="store_true", help="keep rows that break the order apart; default: stop")
-    options.add_argument("--end-of-feed", action="store_true", help="afterwards let time run to the end of the last day")
+    options.add_argument("--end-of-feed", action="store_true", help="then let time run to the end of the last day")
     options = with_days(command("report", _report, as_reader=True))
     options.add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
     options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")

@@ -4,6 +4,7 @@ This package deletes only files that it wrote itself in the same run, which it k
 Expired data of earlier runs is listed folder by folder, for the operator of the storage to remove.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -24,6 +25,14 @@ from fleetlens.sources.tables import DailyTable, SnapshotTable, distinct_days, s
 from fleetlens.sources.warehouse import Warehouse
 
 _EXPIRED = "table_name string, path string, bytes_freed long, bytes_left long"
+_ACCOUNT = (
+    "table_name string, rows_before long, rows_after long, rows_in_storage long, "
+    "bytes_freed_first long, bytes_freed_second long"
+)
+
+
+class ErasureIncomplete(RuntimeError):
+    """The current tables are clean, but superseded files of earlier runs may still hold erased rows."""
 
 
 def expire(warehouse: Warehouse, grace: timedelta) -> DataFrame:
@@ -55,7 +64,8 @@ def erase_companies(companies: DataFrame, fleet: Fleet, warehouse: Warehouse) ->
     and after. The replaced files still hold the rows until :func:`expire` has dealt with them.
     """
     departed = materialize(companies.select("company_id").dropna().distinct())
-    owners = fleet.device_map.distinct().join(fleet.vehicles.select("vehicle_id", "company_id").distinct(), "vehicle_id")
+    vehicles = fleet.vehicles.select("vehicle_id", "company_id").distinct()
+    owners = attach(fleet.device_map.distinct(), vehicles, ["vehicle_id"])
     orphaned = materialize(
         attach(owners, departed.withColumn("departed", F.lit(True)), ["company_id"], "left")
         .groupBy("deviceid")
@@ -101,10 +111,6 @@ def company_data_erasure(spark: SparkSession, source: Source, warehouse_dir: str
     return counts
 
 
-class ErasureIncomplete(RuntimeError):
-    """The current tables are clean, but superseded files of earlier runs may still hold erased rows."""
-
-
 def require_nothing_left(expired: DataFrame) -> None:
     if folders := expired.where(F.col("bytes_left") > 0).count():
         raise ErasureIncomplete(f"{folders} superseded folders of earlier runs remain; remove those that expiry lists")
@@ -126,15 +132,17 @@ def superseded_data_expiry(spark: SparkSession, source: Source, warehouse_dir: s
     )
     archive_before(warehouse, DEFAULT_CUTOFF)
 
-    tables = {"devices": registry, "vehicles": warehouse.vehicle_list, "log": warehouse.log, "archive": warehouse.log_archive}
+    def bytes_freed(grace: timedelta) -> Counter:
+        return Counter(dict(expire(warehouse, grace).groupBy("table_name").sum("bytes_freed").collect()))
+
+    log = warehouse.log
+    tables = {"devices": registry, "vehicles": warehouse.vehicle_list, "log": log, "archive": log.archive}
     before = {name: table.read().count() for name, table in tables.items()}
-    freed = [dict(expire(warehouse, timedelta(days)).groupBy("table_name").sum("bytes_freed").collect()) for days in (1, 0)]
-    rows = [
-        (name, before[name], table.read().count(), _rows_in_storage(table), *(f.get(table.folder.name, 0) for f in freed))
-        for name, table in tables.items()
-    ]
-    counts = "rows_before", "rows_after", "rows_in_storage", "bytes_freed_first", "bytes_freed_second"
-    return small_frame(spark, rows, T.StructType.fromDDL(", ".join(["table_name string", *(f"{c} long" for c in counts)])))
+    first, second, rows = bytes_freed(timedelta(days=1)), bytes_freed(timedelta(0)), []
+    for name, table in tables.items():
+        freed = first[table.folder.name], second[table.folder.name]
+        rows.append((name, before[name], table.read().count(), _rows_in_storage(table), *freed))
+    return small_frame(spark, rows, T.StructType.fromDDL(_ACCOUNT))
 
 
 def _rows_in_storage(table: DailyTable | SnapshotTable) -> int:

@@ -41,7 +41,8 @@ def correct_stale_devices(inputs: Inputs, warehouse: Warehouse) -> None:
         days = DayRange(first, max(first, warehouse.analysis.newest_day() or first))
         devices = stale.select("deviceid").dropna()
         restate_devices(current.log, devices, days, window_length(current.settings), warehouse.analysis)
-        top_up_safety_report(warehouse.log, warehouse.safety_report, (d for d in warehouse.log.all_days() if d >= since))
+        changed_days = (day for day in warehouse.log.all_days() if day >= since)
+        top_up_safety_report(warehouse.log, warehouse.safety_report, changed_days)
         warehouse.stale_devices.replace(stale.limit(0))
 
 

@@ -11,7 +11,16 @@ from pyspark.sql import SparkSession
 
 from fleetlens.plans.analysis import analysis_stage, reset_work_list
 from fleetlens.plans.extract import extract_stage
-from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, InvalidWindow, NothingWaiting, Stage, open_window, read_runs
+from fleetlens.plans.ledger import (
+    ANALYSIS,
+    EXTRACT,
+    REPORT,
+    InvalidWindow,
+    NothingWaiting,
+    Stage,
+    open_window,
+    read_runs,
+)
 from fleetlens.plans.progress import OnStep, Step, log_step
 from fleetlens.plans.reports import ReportLoads, report_stage, top_up_safety_report, unreported_events
 from fleetlens.sources.database import Database

@@ -46,7 +46,8 @@ class EventLog(DailyTable):
         """All that the daily rule needs from ``first_day`` on: those days' events and the statuses before them."""
         days = self.all_days()
         recent = self.with_archive([day for day in days if day >= first_day])
-        return recent.unionByName(self._last_statuses([day for day in days if day < first_day]), allowMissingColumns=True)
+        carried = self._last_statuses([day for day in days if day < first_day])
+        return recent.unionByName(carried, allowMissingColumns=True)
 
     def _last_statuses(self, days: list[date]) -> DataFrame:
         """Each device's latest status event on ``days``, the log's first so many.

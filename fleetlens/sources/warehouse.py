@@ -100,5 +100,5 @@ class _CurrentInputs(Inputs):
     def outages(self) -> DataFrame:
         if not (self.log_version and self._warehouse.outages.has_label(self.log_version)):
             return super().outages
-        start = clock_second("started_at")
-        return self._warehouse.outages.read().withColumns({"start_second": start, "end_second": start + F.col("seconds")})
+        published, start = self._warehouse.outages.read(), clock_second("started_at")
+        return published.withColumns({"start_second": start, "end_second": start + F.col("seconds")})

@@ -148,7 +148,8 @@ class DayOrderedJob(StreamJob):
         finding = f"batch {batch_id} has {count} rows of closed days, of the future or without a time"
         if not self.order.set_aside:
             raise FeedOutOfOrder(f"{finding}; restart with set_aside to keep them apart and go on")
-        kept = replace_folder(self.folder / "out_of_order", f"batch={batch_id}", lambda to: strays.write.parquet(to.path))
+        apart = self.folder / "out_of_order"
+        kept = replace_folder(apart, f"batch={batch_id}", lambda to: strays.write.parquet(to.path))
         logging.getLogger(__name__).warning("%s; they were set aside in %s", finding, kept.path)
 
     def _open_day(self, events: DataFrame, progress: Progress, commit: _Commit) -> None:

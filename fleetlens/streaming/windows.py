@@ -70,7 +70,8 @@ class AlarmWindows(StreamJob):
     def read(self) -> DataFrame:
         window_end = (F.col("window_start") + duration(timedelta(hours=1))).alias("window_end")
         additions = self.spark.read.schema(self._ADDITIONS).parquet(self._additions().path)
-        return additions.groupBy(*self._KEY, window_end).agg(*(F.sum(name).alias(name) for name in ("alarms", "devices")))
+        totals = (F.sum(name).alias(name) for name in ("alarms", "devices"))
+        return additions.groupBy(*self._KEY, window_end).agg(*totals)
 
     def _additions(self) -> Folder:
         return (self.folder / "windows").make()
@@ -98,8 +99,9 @@ class FlappingSessions(DayOrderedJob):
         self.least_losses = least_losses
 
     def relevant_events(self, log: DataFrame) -> DataFrame:
-        losses = device_events(log, [SIGNAL_LOST])
-        return losses.selectExpr("deviceid", "servertime AS started_at", "servertime AS last_loss_at", "1L AS losses", "id")
+        return device_events(log, [SIGNAL_LOST]).selectExpr(
+            "deviceid", "servertime AS started_at", "servertime AS last_loss_at", "1L AS losses", "id"
+        )
 
     def advance(self, events: DataFrame, progress: Progress) -> Outcome:
         is_closed = F.col("last_loss_at") < progress.open_midnight()

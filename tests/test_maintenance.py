@@ -113,5 +113,6 @@ def test_erasure_spares_shared_trackers_and_leaves_no_copy(spark, tmp_path):
     assert rows_of(company_data_erasure(spark, inputs, warehouse.folder.path), "rows_erased") == [(1,)] * 6
     for table in (warehouse.log, warehouse.log_archive, warehouse.safety_report):
         assert in_any_file(table, "deviceid") == [None, 2, 3, 4]
-    assert in_any_file(warehouse.analysis, "company_id") == in_any_file(warehouse.visibility_report, "company_id") == [2]
+    for table in (warehouse.analysis, warehouse.visibility_report):
+        assert in_any_file(table, "company_id") == [2]
     assert rows_of(company_data_erasure(spark, inputs, warehouse.folder.path), "rows_erased") == [(0,)] * 6

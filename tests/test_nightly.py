@@ -127,7 +127,8 @@ def test_alarms_of_later_days_are_loaded_and_their_day_is_completed_next_night(s
     tables = TABLES | {"lost_visibility_log": [early], "tc_events": [early, later]}
     inputs_dir, path = write_tables(tmp_path / "inputs", **tables), str(tmp_path / "warehouse")
     for run_date, expected in ((RUN_DATE, early), (RUN_DATE + timedelta(days=1), later)):
-        assert rows_of(run_nightly(spark, run_date, inputs_dir, path, retries=AT_ONCE).safety, "id") == [(expected["id"],)]
+        added = run_nightly(spark, run_date, inputs_dir, path, retries=AT_ONCE)
+        assert rows_of(added.safety, "id") == [(expected["id"],)]
 
 
 def test_unusable_settings_are_not_retried():

@@ -216,7 +216,8 @@ def cut_and_lost(device: int, time: str) -> list[dict]:
 @pytest.mark.parametrize("name", JOBS)
 def test_late_and_future_rows_give_the_batch_answer_or_stop_the_job(spark, fleet, tmp_path, name):
     job, at_once = (JOBS[name](Folder(spark, tmp_path / part), fleet) for part in ("job", "at once"))
-    morning = [*cut_and_lost(1, "2026-02-02 10:00"), *cut_and_lost(2, "2026-02-02 10:00"), event(3, "2026-02-02 12:00", BACK)]
+    morning = [*cut_and_lost(1, "2026-02-02 10:00"), *cut_and_lost(2, "2026-02-02 10:00")]
+    morning.append(event(3, "2026-02-02 12:00", BACK))
     batches = [morning, [event(1, "2026-02-02 10:30", BACK), *cut_and_lost(1, "2026-02-02 09:50"), morning[0]]]
     strays = [cut_and_lost(1, "2245-01-01 10:00"), cut_and_lost(2, "2026-02-01 23:59")]
     if name in ANY_ORDER:

@@ -42,9 +42,14 @@ def test_outage_intervals(result):
 
 
 def test_chronic_full_loss(result):
-    fleet = simple_fleet(c1=[1, 2, 3, 4]) | {"vehicle_zones": [(502, "Van"), (502, "Truck")], "devices": [(1,), (2,), (3,)]}
+    fleet = simple_fleet(c1=[1, 2, 3, 4]) | {"vehicle_zones": [(502, "Van"), (502, "Truck")]}
+    fleet["devices"].remove((4,))
     seconds = {1: [86400, 86399, 86400], 2: [0, 86400, 0], 3: [86400, 172800, 86399], 4: [86400] * 3}
-    history = [(1, date(2026, 1, day), device, None, s, 0) for device in seconds for day, s in enumerate(seconds[device], 1)]
+    history = [
+        (1, date(2026, 1, day), device, None, offline, 0)
+        for device in seconds
+        for day, offline in enumerate(seconds[device], start=1)
+    ]
     history.append((2, date(2026, 1, 4), 3, None, 86400, 0))
     assert result(chronic_full_loss, **fleet, visibility_loss_history=history) == [
         (1, 2, 2, date(2026, 1, 1), date(2026, 1, 3)),
@@ -72,7 +77,8 @@ def test_resent_events(result):
         *[alarm(None, time, "hardBraking", id=number, positionid=7) for number in (5, 3, 3, 4)],
         alarm(None, time, "hardBraking", id=6, positionid=8),
     ]
-    assert result(resent_events, lost_visibility_log=log) == [(number, 3, None, at(time), "alarm", 3) for number in (4, 5)]
+    resent = [(number, 3, None, at(time), "alarm", 3) for number in (4, 5)]
+    assert result(resent_events, lost_visibility_log=log) == resent
 
 
 def test_power_cut_durations(result):
@@ -133,7 +139,8 @@ def test_silent_devices(result):
 def test_safety_report(result):
     time = on_first("23:59:59.9")
     log = [alarm(None, time, "hardBraking", id=1, event_latitude=99.0, address="")] * 2
-    log += [alarm(1, time, "HardBraking"), alarm(1, time, "powerCut"), alarm(1, time, "hardBraking") | {"type": "alarm "}]
+    log += [alarm(1, time, "HardBraking"), alarm(1, time, "powerCut")]
+    log.append(alarm(1, time, "hardBraking") | {"type": "alarm "})
     assert result(safety_report, lost_visibility_log=log) == [
         (1, "alarm", at(time), None, None, None, "hardBraking", 99.0, None, "", date(2026, 2, 1))
     ]
