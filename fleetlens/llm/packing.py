@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.folders import materialize
+from fleetlens.llm.columns import spare_name
 from fleetlens.operators.ranking import with_sums_before
 
 # A plan with up to so many runs, about 50 bytes each, is broadcast; a longer one is joined by shuffle.
@@ -90,6 +91,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_token_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """:func:`pack_pieces` for pieces that carry their ``ids``. These sit out the ranking and are shuffled once."""
+    number = spare_name(pieces, "number")
+    stored = materialize(pieces.withColumn(number, F.monotonically_increasing_id()))
+    return pack_pieces(stored.drop("ids"), capacity).join(stored.select(number, "ids"), number).drop(number)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

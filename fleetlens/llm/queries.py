@@ -144,14 +144,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return sequence_layout(corpus_table(spark, folder, "documents"))
+    return pack_pieces(checksummed_pieces(corpus_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``documents``, with a checksum in place of each piece's ids. ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
+def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of ``documents`` with a checksum of their ids. ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_into_pieces(documents, tokenizer, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return tokenize_into_pieces(documents, tokenizer, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,4 +141,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         ids.append([doc_id for doc_id, in rows_of(docs, "doc_id") if not 2 <= doc_id < 60])
     assert ids == [[0, 0, 1, 1, 63, 64, 65], [0, 1, 64, 65], [0, 1, 65], [0, 1, 65]]
     assert rows_of(docs.where("doc_id = 65"), "text", "n_chars") == [("Write to [EMAIL] now.", 21)]
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(queries.sequence_layout(docs))
+    packed, pieces = corpus_pipeline.run(spark, folder), queries.checksummed_pieces(docs)
+    assert rows_of(packed, *pieces.columns) == rows_of(pieces)
+    assert all(zlib.crc32(ids) == checksum for ids, checksum in rows_of(packed, "ids", "ids_crc32"))
