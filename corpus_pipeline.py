@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.folders import materialize
 from fleetlens.llm.decontamination import drop_contaminated
+from fleetlens.llm.packing import pack_token_pieces
 from fleetlens.llm.pii import mask_personal_data
-from fleetlens.llm.queries import corpus_table, sequence_layout
+from fleetlens.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, corpus_table
 from fleetlens.llm.simhash import drop_near_duplicates
 from fleetlens.llm.weak_labels import drop_low_quality, fit_quality_model
 
@@ -37,8 +38,8 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return sequence_layout(docs)
+    """Every piece of every document, with its token ids and its place in a training sequence."""
+    return pack_token_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
