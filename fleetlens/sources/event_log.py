@@ -58,12 +58,12 @@ class EventLog(DailyTable):
         statuses = self.read(days=[]).select(_STATUS_COLUMNS)
         if not days:
             return statuses
-        reader, wanted = self.spark.read.schema(statuses.schema), self._name(days[-1])
-        stored = max((name for name in self._day_folders(self._summaries) if name <= wanted), default="")
+        reader, wanted = self.spark.read.schema(statuses.schema), days[-1].isoformat()
+        stored = max((name for name in self._summarised_days() if name <= wanted), default="")
         if stored != wanted:
             if stored:
                 statuses = reader.parquet((self._summaries / stored).path)
-            since = self.with_archive([day for day in days if self._name(day) > stored])
+            since = self.with_archive([day for day in days if day.isoformat() > stored])
             latest = marked_writer(latest_per_device(since.where(is_status()).select(_STATUS_COLUMNS).union(statuses)))
             replace_folder(self._summaries, wanted, lambda target: latest.parquet(target.path))
             if stored:

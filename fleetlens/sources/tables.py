@@ -239,14 +239,17 @@ class DailyTable:
                     raise ChangeInProgress(f"{self.folder.path} is being changed; try again, or rerun the stopped job")
                 names = self._day_folders(pending)
                 if names:
-                    self._withdraw_summaries(since=names[0])
+                    self._withdraw_summaries(since=names[0].partition("=")[2])
                 for name in names:
                     move_in(pending, name)
                 set_aside(pending, self.folder)
 
+    def _summarised_days(self) -> list[str]:
+        return [name for name in self._summaries.names() if not name.startswith("_")]
+
     def _withdraw_summaries(self, since: str) -> None:
-        """Summaries are named like the last day they cover. None may outlive a change to that day or an earlier."""
-        for name in self._day_folders(self._summaries):
+        """Summaries are named by the last day they cover. None may outlive a change to that day or an earlier."""
+        for name in self._summarised_days():
             if name >= since:
                 set_aside(self._summaries / name, self.folder)
 

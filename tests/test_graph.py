@@ -47,6 +47,8 @@ def test_overlap_groups_equal_comparing_every_pair(spark, block_items):
         items[member] |= set(chance.sample(range(100, 104), 3))
     for member in members[50:53]:
         groups[member], items[member] = {"big", ""}, set(chance.sample(range(40), 35))
+    for member in members[53:56]:
+        groups[member], items[member] = {"apart"}, {1, 2, 3, member % 2 + 4}
     for member, twin in zip(members[45:52], members[140:]):
         groups[twin], items[twin] = groups[member], items[member]
     links = [
