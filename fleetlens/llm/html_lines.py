@@ -13,13 +13,15 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements that have no content, that lay out a page, that break the line, and that never hold its article.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BOXES = set("article aside body center div footer form header main nav section".split())
+_BOXES = set("article aside body center div footer form header main nav section td".split())
 _BLOCKS = _BOXES | set(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li menu "
-    "ol p pre summary table td th tr ul".split()
+    "ol p pre summary table th tr ul".split()
 )
 _FURNITURE = set("aside audio button canvas dialog footer form label menu nav object select svg template video".split())
 # Words by which classes, ids and roles commonly name the parts around an article.
@@ -29,7 +31,8 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice pagination popup promo related replies reply search share sharing side sidebar "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# First words of names that describe an element instead of saying what it is, as in "has-sidebar".
+# Words that mark a header as the article's own, and words that only describe an element, as in "has-sidebar".
+_ARTICLE_WORDS = set("article content entry post story".split())
 _DESCRIBING_WORDS = set("category has is layout no tag with without".split())
 
 
@@ -39,6 +42,7 @@ class Scope(NamedTuple):
     tag: str = ""
     block: str = ""
     boxes: tuple[int, ...] = (-1,)
+    box_style: str = ""
     article: int | None = None
     in_main: bool = False
     in_link: bool = False
@@ -63,7 +67,7 @@ def text_lines(page: str) -> list[Line]:
 
     def add_text(text: str) -> None:
         if text and not scopes[-1].furniture:
-            parts.append((html.unescape(text), scopes[-1]))
+            parts.append((html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)), scopes[-1]))
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -95,34 +99,33 @@ def text_lines(page: str) -> list[Line]:
 
 
 def _enter(outer: Scope, tag: str, attributes: str, offset: int) -> Scope:
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     furniture = outer.furniture
     # Some pages sit wholly inside a form, and an article's own header holds its headline.
     if tag == "main" or (tag, furniture) in (("article", "form"), ("h1", "article header"), ("h2", "article header")):
         furniture = ""
     if not furniture and tag not in ("html", "body", "main"):
-        in_article = outer.article is not None
-        if tag == "header":
-            furniture = "article header" if in_article or outer.in_main else tag
-        elif tag in _FURNITURE or (attributes and _named_as_furniture(attributes, tag in _BLOCKS)):
-            furniture = tag
+        furniture = _kind_of_furniture(tag, values, in_article=outer.article is not None or outer.in_main)
     return Scope(
         tag,
         tag if tag in _BLOCKS else outer.block,
         (offset, *outer.boxes[:2]) if tag in _BOXES else outer.boxes,
+        values.get("class", tag) if tag in _BOXES else outer.box_style,
         offset if tag == "article" else outer.article,
         outer.in_main or tag == "main",
-        outer.in_link or tag == "a",
+        outer.in_link or (tag == "a" and "href" in values),
         furniture,
     )
 
 
-def _named_as_furniture(attributes: str, is_block: bool) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        value = value.strip("\"'")
-        if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            return True
-        if is_block and name in ("class", "id", "role"):
-            for words in (re.split("[-_0-9]+", label) for label in value.split()):
-                if _DESCRIBING_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words):
-                    return True
-    return False
+def _kind_of_furniture(tag: str, values: dict[str, str], in_article: bool) -> str:
+    words = set()
+    if values and tag in _BLOCKS:
+        labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+        words.update(*filter(_DESCRIBING_WORDS.isdisjoint, (re.split("[-_0-9]+", label) for label in labels)))
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if hidden or tag in _FURNITURE or words & _FURNITURE_WORDS:
+        return tag
+    if tag == "header" or (tag in _BOXES and "header" in words):
+        return "article header" if in_article or words & _ARTICLE_WORDS else "header"
+    return ""

@@ -13,7 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from fleetlens.llm.columns import map_texts
-from fleetlens.llm.html_lines import Line, text_lines
+from fleetlens.llm.html_lines import Line, Scope, text_lines
+
+# The article's core has at least this share of the heaviest stretch's text.
+_LEAST_CORE = 1 / 8
+# A box without a name continues the core beside it only if it has this share of the core's text.
+_LEAST_NAMELESS_PART = 1 / 2
+_PLAIN_BOXES = ("div", "td")
 
 
 def main_text(html: Column | str, window_lines: int = 3, surge_characters: int = 80) -> Column:
@@ -52,22 +58,27 @@ def _extract(window_lines: int, surge_characters: int, page: str) -> str:
 def _article(stretches: list[list[Line]], surging: list[int]) -> list[list[Line]]:
     """The first surge from the headline on, or else the heaviest, with the stretches that continue it."""
     weights = [sum(map(_length, stretch)) for stretch in stretches]
-    headed = [place for place, stretch in enumerate(stretches) if any(line.scope.block == "h1" for line in stretch)]
+    blocks = [{line.scope.block for line in stretch} for stretch in stretches]
     heaviest = max(surging, key=weights.__getitem__)
-    headline = max((place for place in headed if place <= heaviest), default=heaviest)
-    core = next(place for place in surging if place >= headline and weights[place] * 8 >= weights[heaviest])
+    headed = (place for place, kinds in enumerate(blocks) if "h1" in kinds)
+    headline = max(headed, key=weights.__getitem__, default=heaviest)
+    starts = [headline] * ("p" in blocks[headline]) + [place for place in surging if place >= headline]
+    core = next((place for place in starts if weights[place] >= _LEAST_CORE * weights[heaviest]), heaviest)
 
-    boxes = {line.scope.boxes[0] for line in stretches[core]}
-    article = stretches[core][0].scope.article
-    rivals = {place for place in surging if place > core and weights[place] * 2 >= weights[core]}
+    boxes, body = {line.scope.boxes[0] for line in stretches[core]}, max(stretches[core], key=_length).scope
 
-    def belongs(place: int, stretch: list[Line]) -> bool:
-        scope = stretch[0].scope
-        if place == headline == core - 1:
-            return True
-        return scope.article == article and (article is not None or scope.boxes[0] in boxes or place in rivals)
+    def continues(place: int, scope: Scope) -> bool:
+        if body.article is not None or scope.article is not None:
+            return scope.article == body.article
+        is_twin = (scope.boxes[1:], scope.box_style) == (body.boxes[1:], body.box_style)
+        is_weighty = place > core and weights[place] >= _LEAST_NAMELESS_PART * weights[core]
+        return scope.boxes[0] in boxes or (is_twin and (is_weighty or scope.box_style not in _PLAIN_BOXES))
 
-    return [stretch for place, stretch in enumerate(stretches) if belongs(place, stretch)]
+    return [
+        stretch
+        for place, stretch in enumerate(stretches)
+        if place == headline == core - 1 or continues(place, stretch[0].scope)
+    ]
 
 
 def _spaced(lines: list[Line]) -> list[Line | None]:
@@ -84,7 +95,7 @@ def _blank_lines(earlier: Line, later: Line) -> int:
         return 0 if one.article == other.article else 4
     steps = (up + other.boxes.index(box) for up, box in enumerate(one.boxes) if box in other.boxes)
     distance = min(steps, default=3)
-    return distance and distance + (one.block != "div" or other.block != "div")
+    return distance and distance + (one.block not in _PLAIN_BOXES or other.block not in _PLAIN_BOXES)
 
 
 def _length(line: Line | None) -> int:

@@ -34,7 +34,7 @@ def tokenize_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit numbers. A null
     text is an empty one, whose only id is ``end_id``. Every row gives its own pieces, whatever its id.
-    ``tokenizer_file`` is read on the driver.
+    ``tokenizer_file`` is read where the application starts, so executors do not need it.
     """
     workspace = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 

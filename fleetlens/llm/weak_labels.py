@@ -122,7 +122,7 @@ class QualityModel:
 def fit_quality_model(documents: DataFrame, *, text: str = "text", sample_rows: int = 8000) -> QualityModel:
     """Fit the label model on all texts with a word, and the scorer on at most ``sample_rows`` distinct ones.
 
-    The driver receives the counts of at most 3 ** len(LABELLERS) vote patterns, and 2 kB of features for each
+    All that is collected is the counts of at most 3 ** len(LABELLERS) vote patterns, and 2 kB of features for each
     sampled text however long it is. Texts are sampled by their hash, so the fit is repeatable.
     """
     texts = documents.select(F.col(text).alias("text")).where(F.col("text").rlike(r"\S"))

@@ -34,6 +34,20 @@ PAGES = {
         f"<p>{C}</p></div><div><h3>More</h3>{LINKS}<p>{NOISE}</p></div><div>All rights reserved.</div>",
         f"Title\n{A}\nYes.\n{B}\n{C}",
     ),
+    "meaningless names and long comments": (
+        f'<div class="site-header"><h1>Site</h1></div><div class="c1">{NOISE}</div><div class="c2"><h1>Title</h1>'
+        f'<p>Short, but the article it is.<p>And it goes on a bit.</div><div class="c3"><div><p>{NOISE}</div></div>',
+        "Title\nShort, but the article it is.\nAnd it goes on a bit.",
+    ),
+    "an article in parts": (
+        f'<div class="post-header"><h1>Title</h1>by me</div><div><div class="x"><p>{A}</div><div class="y"><p>{NOISE}'
+        '</div><div class="x"><p>The end.</div></div>',
+        f"Title\n{A}\nThe end.",
+    ),
+    "a table for layout and one for data": (
+        f"<table><tr><td>{LINKS}<td><p>{A}<table><tr><td>1<td>2</table><p>{B}<p>{C}</td><td><p>{NOISE}</table>",
+        f"{A}\n1\n2\n{B}\n{C}",
+    ),
     "a box for each paragraph": (f"{LINKS}<div>{A}</div><div>So.</div><div>{B}</div>{LINKS}", f"{A}\nSo.\n{B}"),
     "links inside the article": (
         f'<div><p>{A} <a href="/">See</a>.</p>{LINKS}<p>{B}</p></div>',
@@ -52,6 +66,7 @@ PAGES = {
         "<article><p> caf&eacute;\n\t&#x1F600;&nbsp;un<b>bro</b>ken &amp;lt; &lt;p&gt;<br>next </article>",
         "café 😀 unbroken &lt; <p>\nnext",
     ),
+    "endless references": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
     "very long": ("<article>" + f"<p><b>{A}<br>" * 5000, "\n".join([A] * 5000)),
     "very deep": ("<div>" * 20_000 + A + "</span>" * 20_000 + "<a " * 20_000, A),
 }

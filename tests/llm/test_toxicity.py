@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.text_cnn import NetworkShape, TextNetwork
