@@ -4,31 +4,23 @@ This package deletes only files that it wrote itself in the same run, which it k
 Expired data of earlier runs is listed folder by folder, for the operator of the storage to remove.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.folders import Folder, materialize
 from fleetlens.operators.fleet import Fleet
 from fleetlens.operators.joins import attach
-from fleetlens.plans.log_upkeep import DEFAULT_CUTOFF, archive_before, compact, retain
-from fleetlens.plans.refresh import upsert_vehicles
-from fleetlens.plans.reports import load_safety_report, load_visibility_report, stacked
+from fleetlens.plans.reports import stacked
 from fleetlens.session import side_by_side
-from fleetlens.sources.inputs import Inputs, Source
-from fleetlens.sources.tables import DailyTable, SnapshotTable, distinct_days, set_aside_under, small_frame
+from fleetlens.sources.tables import DailyTable, distinct_days, set_aside_under, small_frame
 from fleetlens.sources.warehouse import Warehouse
 
 _EXPIRED = "table_name string, path string, bytes_freed long, bytes_left long"
-_ACCOUNT = (
-    "table_name string, rows_before long, rows_after long, rows_in_storage long, "
-    "bytes_freed_first long, bytes_freed_second long"
-)
 
 
 class ErasureIncomplete(RuntimeError):
@@ -95,55 +87,7 @@ def _erase(table: DailyTable, keys: DataFrame) -> DataFrame:
     return before.join(per_day("rows_after"), "record_date", "left").fillna({"rows_after": 0})
 
 
-def company_data_erasure(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
-    """Erase the companies with status 0 from a warehouse, which is first filled from ``source`` if it is new."""
-    inputs, warehouse = Inputs.of(spark, source), Warehouse(spark, warehouse_dir)
-    if not warehouse.log.was_written():
-        side_by_side(
-            spark,
-            lambda: retain(inputs.log, DEFAULT_CUTOFF, warehouse),
-            lambda: warehouse.start_from(analysis=inputs.history),
-            lambda: load_visibility_report(inputs.history, inputs.fleet, warehouse.visibility_report),
-            lambda: load_safety_report(inputs.log, warehouse.safety_report),
-        )
-    counts = erase_companies(inputs.companies.where(F.col("company_status") == 0), inputs.fleet, warehouse)
-    require_nothing_left(expire(warehouse, timedelta(0)))
-    return counts
-
-
 def require_nothing_left(expired: DataFrame) -> None:
+    """Fail unless the result of :func:`expire` shows that it could delete all expired data."""
     if folders := expired.where(F.col("bytes_left") > 0).count():
         raise ErasureIncomplete(f"{folders} superseded folders of earlier runs remain; remove those that expiry lists")
-
-
-def superseded_data_expiry(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:
-    """Update the vehicles, compact and archive the log, then expire with a day's grace and with none.
-
-    Returns for each table its rows before and after, the rows left in its files and the bytes freed each time.
-    """
-    inputs = Inputs.of(spark, source)
-    warehouse = Warehouse(spark, warehouse_dir).start_from(vehicle_list=inputs.fleet.vehicles, log=inputs.log)
-    registry = warehouse.published("devices")
-    side_by_side(
-        spark,
-        lambda: registry.replace(inputs.table("devices")),
-        lambda: upsert_vehicles(warehouse.vehicle_list.read(), inputs.vehicle_updates, warehouse),
-        lambda: compact(warehouse.log.read(), warehouse.log),
-    )
-    archive_before(warehouse, DEFAULT_CUTOFF)
-
-    def bytes_freed(grace: timedelta) -> Counter:
-        return Counter(dict(expire(warehouse, grace).groupBy("table_name").sum("bytes_freed").collect()))
-
-    log = warehouse.log
-    tables = {"devices": registry, "vehicles": warehouse.vehicle_list, "log": log, "archive": log.archive}
-    before = {name: table.read().count() for name, table in tables.items()}
-    first, second, rows = bytes_freed(timedelta(days=1)), bytes_freed(timedelta(0)), []
-    for name, table in tables.items():
-        freed = first[table.folder.name], second[table.folder.name]
-        rows.append((name, before[name], table.read().count(), _rows_in_storage(table), *freed))
-    return small_frame(spark, rows, T.StructType.fromDDL(_ACCOUNT))
-
-
-def _rows_in_storage(table: DailyTable | SnapshotTable) -> int:
-    return table.spark.read.schema(table.schema).parquet(*(file.path for file in table.folder.data_files())).count()

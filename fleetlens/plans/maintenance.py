@@ -1,23 +1,16 @@
 """Upkeep that leaves log, analysis table and reports in agreement, in whatever order its steps are run."""
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.events import DAY_COLUMN, DayRange, PlausibleTimes
-from fleetlens.plans.backfill import backfill, restate_devices, take_in_late_events
+from fleetlens.plans.backfill import backfill, restate_devices
 from fleetlens.plans.ledger import window_length
-from fleetlens.plans.log_upkeep import archive_before, merge_events, without_copies
-from fleetlens.plans.reports import (
-    load_safety_report,
-    load_visibility_report,
-    reload_reports,
-    stacked,
-    top_up_safety_report,
-)
-from fleetlens.session import side_by_side
-from fleetlens.sources.inputs import Inputs, Source
+from fleetlens.plans.log_upkeep import archive_before, merge_events
+from fleetlens.plans.reports import reload_reports, top_up_safety_report
+from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
 
 
@@ -83,48 +76,3 @@ def run_maintenance(
     ):
         summary = summary.join(counts, "report_date", "left")
     return summary.fillna(0)
-
-
-def install_warehouse(inputs: Inputs, warehouse_dir: str | None) -> Warehouse:
-    """Open a warehouse. A new one gets the given log and history, the log's days analysed, and both reports loaded."""
-    warehouse = Warehouse(inputs.spark, warehouse_dir)
-    if not warehouse.visibility_report.was_written():
-        warehouse.start_from(log=without_copies(inputs.log), analysis=inputs.history)
-        current = warehouse.over(inputs)
-        side_by_side(
-            inputs.spark,
-            lambda: backfill(current, warehouse.analysis),
-            lambda: load_safety_report(current.log, warehouse.safety_report),
-        )
-        load_visibility_report(warehouse.analysis.read(), current.fleet, warehouse.visibility_report)
-    return warehouse
-
-
-def report_reload(
-    spark: SparkSession,
-    source: Source,
-    first: date | None = None,
-    last: date | None = None,
-    warehouse_dir: str | None = None,
-) -> DataFrame:
-    """Take late events into a loaded warehouse and reload the days (default: all logged); return both reports."""
-    inputs = Inputs.of(spark, source)
-    warehouse = install_warehouse(inputs, warehouse_dir)
-    take_in_late_events(inputs, warehouse)
-    logged = warehouse.log.day_range()
-    reload_reports(warehouse.over(inputs), warehouse, DayRange(first or logged.first, last or logged.last))
-    reports = warehouse.visibility_report, warehouse.safety_report
-    return stacked({report.folder.name: report.read() for report in reports}, "target", "report_date")
-
-
-def warehouse_maintenance_run(
-    spark: SparkSession,
-    source: Source,
-    cutoff: datetime = datetime(2026, 2, 8),
-    earliest: datetime = datetime(2026, 1, 1),
-    latest: datetime = datetime(2026, 2, 16, 1, 30),
-    warehouse_dir: str | None = None,
-) -> DataFrame:
-    """The whole upkeep of a warehouse, which is first installed from ``source`` if it is new."""
-    inputs = Inputs.of(spark, source)
-    return run_maintenance(inputs, install_warehouse(inputs, warehouse_dir), cutoff, PlausibleTimes(earliest, latest))

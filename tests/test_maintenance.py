@@ -8,16 +8,10 @@ from fleetlens import folders
 from fleetlens.analytics.outages import outage_intervals
 from fleetlens.operators.events import DayRange, PlausibleTimes
 from fleetlens.plans.backfill import backfill
-from fleetlens.plans.expiry import (
-    ErasureIncomplete,
-    company_data_erasure,
-    expire,
-    require_nothing_left,
-    superseded_data_expiry,
-)
+from fleetlens.plans.expiry import ErasureIncomplete, erase_companies, expire, require_nothing_left
 from fleetlens.plans.extract import append_new_events
 from fleetlens.plans.log_upkeep import archive_before, without_copies
-from fleetlens.plans.maintenance import correct_stale_devices, take_in_source
+from fleetlens.plans.maintenance import correct_stale_devices, run_maintenance, take_in_source
 from fleetlens.plans.reports import reload_reports
 from fleetlens.sources import schemas
 from fleetlens.sources.inputs import Inputs
@@ -75,12 +69,30 @@ def test_published_outages_are_reused_until_the_log_changes(spark, empty_dir, tm
     assert rows_of(warehouse.over(inputs, DayRange(date(2026, 2, 1), date(2026, 2, 1))).outages) == computed
 
 
-def test_expiry_frees_only_what_is_superseded_and_old_enough(spark, awkward_dir, tmp_path):
-    tables = {row.table_name: row for row in superseded_data_expiry(spark, awkward_dir, str(tmp_path)).collect()}
-    assert all(row.rows_before == row.rows_after == row.rows_in_storage > 0 for row in tables.values())
-    assert {row.bytes_freed_first for row in tables.values()} == {0}
-    assert {name for name, row in tables.items() if row.bytes_freed_second} == {"vehicles", "log"}
-    assert expire(Warehouse(spark, str(tmp_path)), timedelta(0)).count() == 0
+def test_the_whole_upkeep_worked_out_by_hand(spark, tmp_path):
+    lost, braking = event(1, "2026-02-01 12:00", LOST), alarm(1, "2026-02-01 13:00", "hardBraking", positionid=1)
+    held = [braking, event(1, "2026-02-03 06:00", BACK), event(1, "2046-02-03", LOST)]
+    tables = {"lost_visibility_log": [lost, braking] * 2, "tc_events": held, "tc_positions": [(1, 6.5, 3.3, "Quay")]}
+    inputs = Inputs(spark, write_tables(tmp_path / "inputs", **simple_fleet(c1=[1]), **tables))
+    warehouse = Warehouse(spark, str(tmp_path)).start_from(log=inputs.log)
+    assert rows_of(run_maintenance(inputs, warehouse, at("2026-02-02"), TIMES)) == [
+        (date(2026, 2, 1), 2, 0, 1, 1, 43199, 0, 1, 1),
+        (date(2026, 2, 2), 0, 0, 0, 1, 86400, 0, 1, 0),
+        (date(2026, 2, 3), 1, 1, 0, 1, 21600, 0, 1, 0),
+    ]
+    assert rows_of(warehouse.safety_report.read(), "address") == [("Quay",)]
+    assert rows_of(warehouse.quarantined_events.read(), "verdict") == [("implausible_time",)]
+
+
+def test_expiry_frees_only_what_is_superseded_and_old_enough(spark, tmp_path):
+    events = [event(1, f"2026-02-0{day}", LOST) for day in (1, 2)]
+    warehouse = Warehouse(spark, str(tmp_path)).start_from(log=frame(spark, events * 2))
+    warehouse.log.replace(frame(spark, events[:1]))
+    assert expire(warehouse, timedelta(hours=1)).count() == 0
+    assert rows_of(expire(warehouse, timedelta(0)), "table_name", "bytes_left") == [("lost_visibility_log", 0)]
+    in_storage = spark.read.parquet(*(file.path for file in warehouse.folder.data_files()))
+    assert in_storage.count() == warehouse.log.read().count() == 3
+    assert expire(warehouse, timedelta(0)).count() == 0
 
 
 def test_files_of_other_runs_are_listed_but_never_deleted(spark, tmp_path, monkeypatch):
@@ -99,20 +111,29 @@ def test_files_of_other_runs_are_listed_but_never_deleted(spark, tmp_path, monke
 
 
 def test_erasure_spares_shared_trackers_and_leaves_no_copy(spark, tmp_path):
-    tables = simple_fleet(c1=[1, 2], c2=[3]) | {"active_companies": [(1, 0, 0), (2, None, 0)]}
+    tables = simple_fleet(c1=[1, 2], c2=[3])
     tables["device_vehicle_map"].append((2, 503))
     log = [alarm(device, day, "hardBraking") for device in (None, 1, 2, 3, 4) for day in ("2026-01-20", "2026-02-01")]
     history = [(company, date(2026, 1, 5), 2, "North", 0, 0) for company in (1, 2)]
-    inputs = write_tables(tmp_path / "inputs", **tables, lost_visibility_log=log, visibility_loss_history=history)
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    tables |= {"lost_visibility_log": log, "visibility_loss_history": history}
+    inputs = Inputs(spark, write_tables(tmp_path / "inputs", **tables))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).start_from(log=inputs.log, analysis=inputs.history)
+    reload_reports(inputs, warehouse, DayRange(date(2026, 1, 1), date(2026, 2, 1)))
+    archive_before(warehouse, at("2026-01-25"))
+
+    def erase() -> list[tuple]:
+        counts = erase_companies(inputs.companies.where("company_id = 1"), inputs.fleet, warehouse)
+        require_nothing_left(expire(warehouse, timedelta(0)))
+        return rows_of(counts, "rows_erased")
 
     def in_any_file(table, column: str) -> list:
         files = (file.path for file in table.folder.data_files())
         return [value for value, in rows_of(spark.read.parquet(*files), column)]
 
-    assert rows_of(company_data_erasure(spark, inputs, warehouse.folder.path), "rows_erased") == [(1,)] * 6
-    for table in (warehouse.log, warehouse.log_archive, warehouse.safety_report):
+    assert erase() == [(1,)] * 6
+    for table in (warehouse.log, warehouse.log_archive):
         assert in_any_file(table, "deviceid") == [None, 2, 3, 4]
+    assert in_any_file(warehouse.safety_report, "deviceid") == [None, None, 2, 2, 3, 3, 4, 4]
     for table in (warehouse.analysis, warehouse.visibility_report):
         assert in_any_file(table, "company_id") == [2]
-    assert rows_of(company_data_erasure(spark, inputs, warehouse.folder.path), "rows_erased") == [(0,)] * 6
+    assert erase() == [(0,)] * 6
