@@ -1,6 +1,6 @@
 """Turning functions of text batches into columns, and adding columns without disturbing the caller's."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,21 @@ def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa
 
 
 def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, batch_bytes: int = BATCH_BYTES
+    text: Column | str,
+    compute: Callable[..., pa.Array],
+    returns: str,
+    batch_bytes: int = BATCH_BYTES,
+    beside: Sequence[str] = (),
 ) -> Column:
-    """The column that ``compute`` gives for batches of ``text``, one value for each text."""
+    """The column that ``compute`` gives for batches of ``text`` and the columns ``beside``, one value for each text."""
 
-    def over_batches(texts: pa.Array) -> pa.Array:
-        results = pa.concat_arrays([compute(batch) for batch in text_batches(texts, batch_bytes)])
+    def over_batches(*columns: pa.Array) -> pa.Array:
+        parts = bounded_slices(pc.binary_length(columns[0]).to_numpy(), batch_bytes)
+        results = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
         pa.default_memory_pool().release_unused()
         return results
 
-    return F.arrow_udf(over_batches, returns)(text_or_empty(text))
+    return F.arrow_udf(over_batches, returns)(text_or_empty(text), *beside)
 
 
 def text_or_empty(text: Column | str) -> Column:

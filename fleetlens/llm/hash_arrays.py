@@ -5,7 +5,7 @@ cross a shuffle as one compressed block per batch and shard, which takes about f
 where a Spark row would take forty. An entry's own hash picks its shard, so no word is hot.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,11 +14,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import hash_columns, run_starts, running_total, sorting_order
+from fleetlens.llm.arrays import hash_columns, positions_in, run_starts, running_total, sorting_order
 from fleetlens.llm.files import map_file, write_file
 
 BLOCKS = "shard long, block binary"
 
+# A batch is dealt into at most so many blocks, which keeps them large. More shards are reached in several hops.
+_MOST_BLOCKS = 4096
 _BUCKET_ENTRIES = 8
 _MAPPED_SHARDS = 4096
 
@@ -39,10 +41,10 @@ def sum_equal(entries: np.ndarray, key_fields: int) -> tuple[np.ndarray, np.ndar
     return hashes[firsts], sums
 
 
-def to_blocks(entries: np.ndarray, key_fields: int, shards: int) -> pa.RecordBatch:
-    """Pre-aggregate ``entries`` and deal them out as one block per shard."""
+def to_blocks(entries: np.ndarray, key_fields: int, shards: int, hop: int = 0) -> pa.RecordBatch:
+    """Pre-aggregate ``entries`` and deal them out as one block for each shard, or range of shards, of that ``hop``."""
     hashes, entries = sum_equal(entries, key_fields)
-    homes = shard_of(hashes, shards)
+    homes = shard_of(hashes, shards) // _range_sizes(shards)[hop]
     order = sorting_order(entries[0])
     order = order[sorting_order(homes[order])]
     starts = run_starts(homes[order])
@@ -52,17 +54,43 @@ def to_blocks(entries: np.ndarray, key_fields: int, shards: int) -> pa.RecordBat
 
 
 def reduce_shards(
-    blocks: DataFrame, shards: int, fields: int, reduce: Callable[[int, np.ndarray], pa.RecordBatch | None]
+    blocks: DataFrame,
+    shards: int,
+    fields: tuple[int, int],
+    reduce: Callable[[int, np.ndarray], pa.RecordBatch | None],
 ) -> DataFrame:
-    """Call ``reduce`` with the number and the entries of every shard, even an empty one. It may send blocks on."""
+    """Call ``reduce`` with the number and the entries of every shard, even an empty one. It may send blocks on.
+
+    ``fields`` are the numbers of key fields and of summed fields.
+    """
+
+    def entries_of(group: pa.Table) -> np.ndarray:
+        parts = (_unpack(block.as_py(), sum(fields)) for block in group["block"].drop_null())
+        return np.hstack([np.empty((sum(fields), 0), np.uint64), *parts])
+
+    def narrow(wide: DataFrame, hop: int, range_size: int) -> DataFrame:
+        def deal_on(group: pa.Table) -> pa.Table:
+            return pa.table(to_blocks(entries_of(group), fields[0], shards, hop))
+
+        salted = wide.withColumn("salt", F.pmod(F.xxhash64("block", F.spark_partition_id()), F.lit(range_size)))
+        return salted.groupBy("shard", "salt").applyInArrow(deal_on, BLOCKS)
 
     def run(group: pa.Table) -> pa.Table:
-        parts = (_unpack(block.as_py(), fields) for block in group["block"].drop_null())
-        onward = reduce(group["shard"][0].as_py(), np.hstack([np.empty((fields, 0), np.uint64), *parts]))
+        onward = reduce(group["shard"][0].as_py(), entries_of(group))
         return group.slice(0, 0) if onward is None else pa.table(onward)
 
-    every_shard = blocks.sparkSession.range(shards).select("id", F.lit(None).cast("binary"))
-    return blocks.union(every_shard).repartition(shards, "shard").groupBy("shard").applyInArrow(run, BLOCKS)
+    for hop, range_size in enumerate(_range_sizes(shards)[:-1], start=1):
+        blocks = narrow(blocks, hop, range_size)
+    spark = blocks.sparkSession
+    every_shard = spark.range(shards).select("id", F.lit(None).cast("binary"))
+    tasks = min(shards, 32 * spark.sparkContext.defaultParallelism)
+    return blocks.union(every_shard).repartition(tasks, "shard").groupBy("shard").applyInArrow(run, BLOCKS)
+
+
+def _range_sizes(shards: int) -> list[int]:
+    """How many shards a block is meant for after each hop; the last is 1."""
+    sizes = [-(-shards // _MOST_BLOCKS)]
+    return sizes if sizes == [1] else sizes + _range_sizes(sizes[0])
 
 
 def _pack(entries: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -139,6 +167,24 @@ class HashArrays:
             found[asked[hit]] = values.take(codes[places[hit]], axis=0)
         return found.T
 
+    def fetch(self, asked: DataFrame) -> DataFrame:
+        """For rows of (``owner``, ``hash``), each owner with the ``entries`` it asked for, for :class:`Fetched`.
+
+        Requests travel to their shard, so a task maps few shards; a much-asked shard is served by several tasks.
+        """
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes = batch["hash"].to_numpy().view(np.uint64)
+                entries = np.column_stack([hashes, self.look_up(hashes).T]).view(np.int64)
+                bounds = np.arange(0, entries.size + 1, self.fields + 1, dtype=np.int32)
+                yield batch.set_column(1, "entry", pa.ListArray.from_arrays(bounds, entries.ravel()))
+
+        shard = F.shiftrightunsigned("hash", 32) % self.shards
+        by_shard = asked.repartitionByRange(shard, "owner").sortWithinPartitions(shard)
+        answers = by_shard.mapInArrow(answer, "owner long, entry array<long>")
+        return answers.groupBy("owner").agg(F.flatten(F.collect_list("entry")).alias("entries"))
+
     def first_field(self, shard: int) -> np.ndarray:
         """The first field of all entries of a shard."""
         *_, codes, values = self._shard(shard)
@@ -158,3 +204,15 @@ class HashArrays:
             *arrays, values = (column.values.to_numpy() for column in batch.columns)
             self._mapped[shard] = [*arrays, values.reshape(-1, self.fields)]
         return self._mapped[shard]
+
+
+class Fetched:
+    """Stands in for a table, with just the entries that were fetched from it for a batch of owners."""
+
+    def __init__(self, entries: pa.ListArray, fields: int):
+        rows = entries.flatten().to_numpy().view(np.uint64).reshape(-1, fields + 1)
+        rows = rows[sorting_order(rows[:, 0])]
+        self._hashes, self._values = rows[:, 0], np.pad(rows[:, 1:], ((0, 1), (0, 0)))
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        return self._values[positions_in(self._hashes, hashes)].T

@@ -5,7 +5,7 @@ is an empty one and consists of the end token. Nothing is pruned, and repeated r
 
 Training takes one shuffle for the vocabulary and one per order. Each shard of n-grams is written as a
 sorted hash array and sends the order below what it needs: continuation counts for the n-grams' tails
-and follower statistics for their contexts. Scoring needs no shuffle, since tasks map the arrays.
+and follower statistics for their contexts. Scoring tasks memory-map the arrays.
 """
 
 import json
@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.folders import Folder, temporary_folder
+from fleetlens.folders import Folder, materialize, temporary_folder
 from fleetlens.llm.arrays import hash_columns
-from fleetlens.llm.columns import as_struct, map_texts, text_batches, text_or_empty, with_fields
+from fleetlens.llm.columns import as_struct, map_texts, spare_name, text_batches, text_or_empty, with_fields
 from fleetlens.llm.files import open_file, write_file
-from fleetlens.llm.hash_arrays import BLOCKS, HashArrays, reduce_shards, sum_equal, to_blocks
+from fleetlens.llm.hash_arrays import BLOCKS, Fetched, HashArrays, reduce_shards, sum_equal, to_blocks
 from fleetlens.llm.words import Words, hash_strings
 
 # Word ids: 0 is any unknown word, 1 stands before a text, and the vocabulary follows.
@@ -34,6 +34,7 @@ _LOWER_ORDER_FIELDS = 5
 _FALLBACK_DISCOUNTS = [0.0, 0.5, 1.0, 1.5]
 # A batch has about one distinct word for every eight tokens.
 _TOKENS_PER_DISTINCT_WORD = 8
+_SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ class LanguageModel:
     uri: str
     order: int
     shards: int
+    size_bytes: int = 0
     train_tokens: int = 0
     vocabulary_size: int = 0
     discounts: list[list[float]] | None = None
@@ -55,6 +57,9 @@ class LanguageModel:
     def grams(self, n: int) -> HashArrays:
         return HashArrays(f"{self.uri}/{n}-grams", self.shards, 1 if n == self.order else _LOWER_ORDER_FIELDS)
 
+    def tables(self) -> list[HashArrays]:
+        return [self.vocabulary(), *(self.grams(n) for n in range(1, self.order + 1))]
+
 
 def train_language_model(
     documents: DataFrame, path: str | None = None, *, text: str = "text", order: int = 3, shard_bytes: int = 4 << 20
@@ -75,14 +80,14 @@ def train_language_model(
 
     vocabulary = model.vocabulary()
     blocks = _count_batches(texts, partial(_word_counts, vocabulary))
-    _run(reduce_shards(blocks, vocabulary.shards, 2, partial(_store_words, vocabulary)))
+    _run(reduce_shards(blocks, vocabulary.shards, (1, 1), partial(_store_words, vocabulary)))
     blocks = _count_batches(texts, partial(_gram_counts, model, vocabulary))
     for n in range(order, 0, -1):
         table = model.grams(n)
-        blocks = reduce_shards(blocks, table.shards, n + table.fields, partial(_store_grams, table, n))
+        blocks = reduce_shards(blocks, table.shards, (n, table.fields), partial(_store_grams, table, n))
     _run(blocks)
 
-    model = _with_statistics(spark, model)
+    model = _with_statistics(spark, replace(model, size_bytes=folder.size()))
     write_file(f"{model.uri}/model.json", [json.dumps(asdict(model)).encode()])
     return model
 
@@ -93,15 +98,47 @@ def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
         return LanguageModel(**json.loads(description.read()) | {"uri": uri})
 
 
-def with_perplexity(documents: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
+def with_perplexity(
+    documents: DataFrame, model: LanguageModel, *, text: str = "text", max_mapped_bytes: int = 64 << 30
+) -> DataFrame:
     """Score every whole text. These columns are added to each row, in place of any of the same name:
 
     ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (log10 probability of the text),
     ``perplexity``, and ``base_score``, the log10 probability under add-one word frequencies, for comparison.
+
+    Every task maps all of a model of up to ``max_mapped_bytes``, which should be what a worker can cache. For a larger
+    one the lookups are shuffled to tasks that map a few shards each. The scores are the same.
     """
-    tables = [model.grams(n) for n in range(1, model.order + 1)]
-    returns = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    return with_fields(documents, map_texts(text, partial(_score, model, model.vocabulary(), tables), returns))
+    if model.size_bytes > max_mapped_bytes:
+        return _score_by_shuffle(documents, model, text)
+    return with_fields(documents, map_texts(text, partial(_score, model, model.tables()), _SCORES))
+
+
+def _score_by_shuffle(documents: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    number, scores = spare_name(documents, "number"), spare_name(documents, "scores")
+    documents = materialize(documents.withColumn(number, F.monotonically_increasing_id()))
+    tables, names = model.tables(), [f"entries_{n}" for n in range(model.order + 1)]
+
+    def hashes_asked(n: int, batch: pa.Array, *words: pa.Array) -> pa.Array:
+        hashes, stream, starts = _tokens(batch, model.order)
+        keys = _counts_and_ids(Fetched(*words, tables[0].fields), hashes)[1] if n else hashes
+        asked = _gram_hashes(keys[stream], max(n, 1)).view(np.int64)
+        return pa.ListArray.from_arrays(np.append(starts, len(stream)).astype(np.int32), asked)
+
+    def fetch(n: int, rows: DataFrame) -> DataFrame:
+        asked = map_texts("text", partial(hashes_asked, n), "array<long>", beside=rows.columns[2:])
+        requests = rows.select("owner", F.explode(F.array_distinct(asked)).alias("hash"))
+        return tables[n].fetch(requests).toDF("owner", names[n])
+
+    def score(batch: pa.Array, *entries: pa.Array) -> pa.Array:
+        return _score(model, [Fetched(own, table.fields) for own, table in zip(entries, tables)], batch)
+
+    texts = documents.select(F.col(number).alias("owner"), F.col(text).alias("text"))
+    supplied = with_words = materialize(texts.join(fetch(0, texts), "owner"))
+    for n in range(1, model.order + 1):
+        supplied = supplied.join(fetch(n, with_words), "owner")
+    scored = supplied.select("owner", map_texts("text", score, _SCORES, beside=names)).toDF(number, scores)
+    return with_fields(documents.join(scored, number), F.col(scores)).drop(number, scores)
 
 
 def _run(step: DataFrame) -> None:
@@ -178,7 +215,7 @@ def _with_statistics(spark: SparkSession, model: LanguageModel) -> LanguageModel
     """Sum, over all shards of each table, its counts and how many of them are 1, 2, 3, 4 and more."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [model.vocabulary(), *(model.grams(n) for n in range(1, model.order + 1))]
+        tables = model.tables()
         sums = np.zeros((len(tables), 6), np.int64)
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for row, table in zip(sums, tables):
@@ -207,17 +244,22 @@ def _discounts(*seen: int) -> list[float]:
     return [0.0, *estimates] if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _score(model: LanguageModel, vocabulary: HashArrays, tables: list[HashArrays], texts: pa.Array) -> pa.Array:
+def _gram_hashes(ids: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each place of a stream."""
+    return hash_columns(np.roll(ids, back) for back in reversed(range(n)))
+
+
+def _score(model: LanguageModel, tables: list[HashArrays | Fetched], texts: pa.Array) -> pa.Array:
     hashes, stream, starts = _tokens(texts, model.order)
-    word_counts, word_ids = _counts_and_ids(vocabulary, hashes)
+    word_counts, word_ids = _counts_and_ids(tables[0], hashes)
     ids, outcomes = word_ids[stream], model.vocabulary_size + 1
 
     probability, context = 1 / outcomes, model.empty_context
-    for n, (table, discounts) in enumerate(zip(tables, np.array(model.discounts)), start=1):
+    for n, (table, discounts) in enumerate(zip(tables[1:], np.array(model.discounts)), start=1):
         if n == 1:
             counts, *as_context = table.look_up(hash_columns([word_ids]))[:, stream]
         else:
-            counts, *as_context = table.look_up(hash_columns(np.roll(ids, back) for back in reversed(range(n))))
+            counts, *as_context = table.look_up(_gram_hashes(ids, n))
         total, *followers = context
         freed = sum(discount * number for discount, number in zip(discounts[1:], followers))
         interpolated = (counts - discounts[np.minimum(counts, 3)] + freed * probability) / np.maximum(total, 1)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import hash_arrays
 from fleetlens.llm.kneser_ney import load_language_model, train_language_model, with_perplexity
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, words_of
@@ -81,6 +82,16 @@ def test_scores_equal_the_textbook_model(spark, training, order, tmp_path):
         assert (row.base_score, row.perplexity) == pytest.approx((add_one, 10 ** (-row.score / len(seen))))
 
 
+def test_a_model_too_large_for_one_hop_or_one_worker_scores_the_same(spark, training, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_MOST_BLOCKS", 3)
+    model, textbook = train_language_model(numbered(spark, training), shard_bytes=12_000), TextbookModel(training, 3)
+    texts = [*training[:3], *ODD_TEXTS * 2, "ba NEW do", prose(random.Random(3), 5000)]
+    documents = numbered(spark, texts).withColumn("number", F.lit(7))
+    rows = rows_of(with_perplexity(documents, model, max_mapped_bytes=1000), "doc_id", "number", "score")
+    assert model.shards > 3
+    assert rows == [(doc_id, 7, pytest.approx(textbook.score(text), rel=1e-9)) for doc_id, text in enumerate(texts)]
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     scored = with_perplexity(numbered(spark, ["a b", None]), train_language_model(numbered(spark, [])))
     assert rows_of(scored, "n_tokens", "n_known", "score") == [(1, 0, 0.0), (3, 0, 0.0)]
