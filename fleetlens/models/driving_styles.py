@@ -42,11 +42,16 @@ def _distance_to(centre: list) -> Column:
 
 
 def _centres(points: DataFrame, styles: int) -> list[list[float]]:
-    """The centres of the best of several distributed k-means runs on the distinct points, weighted by their devices."""
+    """The centres of the best of several distributed k-means runs on the distinct points, weighted by their devices.
+
+    There cannot be more segments than distinct points, and a single segment needs no centre.
+    """
     distinct = materialize(points.groupBy(*_SHARES).agg(F.count("*").alias("devices")).sortWithinPartitions(*_SHARES))
-    if distinct.isEmpty():
+    segments = distinct.limit(styles).count()
+    if segments < 2:
         return [[0.0] * len(_SHARES)]
     vectors = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(distinct)
-    fits = (partial(KMeans(k=styles, seed=seed, weightCol="devices", tol=0.0).fit, vectors) for seed in _SEEDS)
+    k_means = partial(KMeans, k=segments, initSteps=segments, weightCol="devices", tol=0.0)
+    fits = (partial(k_means(seed=seed).fit, vectors) for seed in _SEEDS)
     best = min(side_by_side(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
