@@ -1,26 +1,20 @@
 """Finishing the windows that piled up in the ledger during downtime."""
 
-from datetime import date
-from functools import cached_property, partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.folders import materialize
-from fleetlens.operators.fleet import Fleet
-from fleetlens.operators.joins import attach
-from fleetlens.operators.report import DEVICE_KEY, device_totals, listings, rows_of_days
+from fleetlens.operators.report import listings
 from fleetlens.plans.analysis import analyse_run, is_active, members_of, reset_work_list
 from fleetlens.plans.extract import extract_window
 from fleetlens.plans.ledger import ANALYSIS, EXTRACT, REPORT, mark_done, read_runs
 from fleetlens.plans.nightly import start_warehouse
-from fleetlens.plans.reports import load_safety_report, unreported_events
+from fleetlens.plans.reports import continue_visibility_report, load_safety_report, unreported_events
 from fleetlens.session import side_by_side
 from fleetlens.sources.database import Database
 from fleetlens.sources.inputs import Inputs, Source
 from fleetlens.sources.tables import small_frame
-from fleetlens.sources.warehouse import Warehouse
 
 _COUNTS = ("events_appended", "analysis_rows", "offline_seconds", "report_rows_appended", "alarms_appended")
 _SUMMARY = T.StructType(
@@ -41,17 +35,22 @@ def catch_up(spark: SparkSession, source: Source, warehouse_dir: str, database:
     inputs = Inputs.of(spark, source)
     warehouse = start_warehouse(inputs, warehouse_dir)
     fleet = warehouse.over(inputs).fleet
-    members = materialize(members_of(fleet, inputs.companies.where(is_active())))
+    members, shown = side_by_side(
+        spark,
+        lambda: materialize(members_of(fleet, inputs.companies.where(is_active()))),
+        lambda: materialize(listings(fleet)),
+    )
     reset_work_list(warehouse.companies, inputs.companies)
 
-    runs = [run for run in read_runs(warehouse.ledger) if run.waiting]
-    visibility, summary = _VisibilityLoads(warehouse, fleet, {run.day for run in runs}), []
+    def load_visibility() -> int:
+        return continue_visibility_report(warehouse.analysis, shown, warehouse.visibility_report).count()
 
     def load_alarms() -> int:
         report = warehouse.safety_report
         return load_safety_report(unreported_events(warehouse.log, report), report).count()
 
-    for run in runs:
+    summary = []
+    for run in filter(lambda run: run.waiting, read_runs(warehouse.ledger)):
         events = rows = seconds = report_rows = alarms = 0
         if EXTRACT in run.waiting:
             events = extract_window(inputs, warehouse.log, run, database).count()
@@ -62,31 +61,7 @@ def catch_up(spark: SparkSession, source: Source, warehouse_dir: str, database:
             rows, seconds = written.agg(F.count("*"), F.zeroifnull(F.sum("offline_duration"))).first()
             mark_done(warehouse.ledger, run, ANALYSIS)
         if REPORT in run.waiting:
-            report_rows, alarms = side_by_side(spark, visibility.load, load_alarms)
+            report_rows, alarms = side_by_side(spark, load_visibility, load_alarms)
             mark_done(warehouse.ledger, run, REPORT)
         summary.append((run.id, run.day, events, rows, seconds, report_rows, alarms))
     return small_frame(spark, summary, _SUMMARY)
-
-
-class _VisibilityLoads:
-    """Loads of the visibility report between which only ``changing_days`` change, so the rest is summed once."""
-
-    def __init__(self, warehouse: Warehouse, fleet: Fleet, changing_days: set[date]):
-        self._analysis, self._report = warehouse.analysis, warehouse.visibility_report
-        self._fleet, self._changing_days = fleet, changing_days
-
-    @cached_property
-    def _settled(self) -> list[DataFrame]:
-        history = self._analysis.read(set(self._analysis.days()) - self._changing_days)
-        parts = listings(self._fleet), device_totals(history)
-        return side_by_side(self._analysis.spark, *(partial(materialize, part) for part in parts))
-
-    def load(self) -> int:
-        """Append the days that the report lacks, and return the number of their rows."""
-        newest = self._report.newest_day() or date.min
-        new_days = [day for day in self._analysis.days() if day > newest]
-        if not new_days:
-            return 0
-        shown, earlier = self._settled
-        shown = attach(shown, device_totals(self._analysis.read(self._changing_days), earlier), DEVICE_KEY)
-        return self._report.append(rows_of_days(self._analysis.read(new_days), shown)).count()

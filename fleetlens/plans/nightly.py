@@ -86,7 +86,7 @@ def run_nightly(
         # A stream may have logged this day's first alarms before last night's load, which then passed the day.
         missed = top_up_safety_report(warehouse.log, warehouse.safety_report, [day])
         log = unreported_events(warehouse.log, warehouse.safety_report)
-        loads = report_stage(warehouse.analysis.read(), log, fleet, warehouse, on_step)
+        loads = report_stage(warehouse.analysis, log, fleet, warehouse, on_step)
         return loads._replace(safety=loads.safety.union(missed))
 
     waiting = retries.run("opening", lambda: _open_or_resume(inputs, warehouse, run_date, on_step))

@@ -5,15 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fleetlens.folders import Folder, marked_writer
+from fleetlens.folders import Folder
 from fleetlens.operators.events import DAY_COLUMN, DayRange, is_status, latest_per_device
 from fleetlens.operators.joins import among_ids_of, without_known_ids
 from fleetlens.sources import schemas
-from fleetlens.sources.tables import DailyTable, replace_folder, set_aside
+from fleetlens.sources.tables import DailyTable
 
 # Sorting by type lets the status and alarm filters skip most row groups.
 _LAYOUT = {"schema": schemas.LOG, "day_column": DAY_COLUMN, "time_column": "servertime", "sort_by": ["type"]}
-_STATUS_COLUMNS = ["deviceid", "servertime", "id", "type", DAY_COLUMN]
 
 
 class EventLog(DailyTable):
@@ -43,29 +42,16 @@ class EventLog(DailyTable):
         return without_known_ids(events, among_ids_of(events, self.with_archive())) if self.exists() else events
 
     def from_day(self, first_day: date) -> DataFrame:
-        """All that the daily rule needs from ``first_day`` on: those days' events and the statuses before them."""
+        """All that the daily rule needs from ``first_day`` on: those days' events and the statuses before them.
+
+        A device's last status can be arbitrarily old, so it is carried from night to night as the log's summary.
+        """
         days = self.all_days()
         recent = self.with_archive([day for day in days if day >= first_day])
-        carried = self._last_statuses([day for day in days if day < first_day])
+        carried = self.summary([day for day in days if day < first_day], _last_statuses, self.with_archive)
         return recent.unionByName(carried, allowMissingColumns=True)
 
-    def _last_statuses(self, days: list[date]) -> DataFrame:
-        """Each device's latest status event on ``days``, the log's first so many.
 
-        That can be arbitrarily old, so it is stored as a summary and moved forward by the days since. A change to
-        an earlier day withdraws the summary, so it is never stale and no old file is listed to find that out.
-        """
-        statuses = self.read(days=[]).select(_STATUS_COLUMNS)
-        if not days:
-            return statuses
-        reader, wanted = self.spark.read.schema(statuses.schema), days[-1].isoformat()
-        stored = max((name for name in self._summarised_days() if name <= wanted), default="")
-        if stored != wanted:
-            if stored:
-                statuses = reader.parquet((self._summaries / stored).path)
-            since = self.with_archive([day for day in days if day.isoformat() > stored])
-            latest = marked_writer(latest_per_device(since.where(is_status()).select(_STATUS_COLUMNS).union(statuses)))
-            replace_folder(self._summaries, wanted, lambda target: latest.parquet(target.path))
-            if stored:
-                set_aside(self._summaries / stored, self.folder)
-        return reader.parquet((self._summaries / wanted).path)
+def _last_statuses(events: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    statuses = events.where(is_status()).select("deviceid", "servertime", "id", "type", DAY_COLUMN)
+    return latest_per_device(statuses if earlier is None else statuses.union(earlier))

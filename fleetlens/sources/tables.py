@@ -182,6 +182,31 @@ class DailyTable:
         """Names of a day's data files. No name is ever used twice, so they change whenever the day does."""
         return (self.folder / self._name(day)).names("part-")
 
+    def summary(
+        self,
+        days: Sequence[date],
+        fold: Callable[[DataFrame, DataFrame | None], DataFrame],
+        read: Callable[[list[date]], DataFrame] | None = None,
+    ) -> DataFrame:
+        """What ``fold(rows, earlier_summary)`` makes of ``days``, the table's first so many. A table has one ``fold``.
+
+        The result is stored, and next time only moved forward by the days since. A change to one of its days
+        withdraws it, so it is never stale and no old file is listed to find that out.
+        """
+        read = read or self.read
+        of_nothing = fold(read([]), None)
+        if not days:
+            return of_nothing
+        reader, wanted = self.spark.read.schema(of_nothing.schema), days[-1].isoformat()
+        stored = max((name for name in self._summarised_days() if name <= wanted), default="")
+        if stored != wanted:
+            earlier = reader.parquet((self._summaries / stored).path) if stored else None
+            writer = marked_writer(fold(read([day for day in days if day.isoformat() > stored]), earlier))
+            replace_folder(self._summaries, wanted, lambda target: writer.parquet(target.path))
+            if stored:
+                set_aside(self._summaries / stored, self.folder)
+        return reader.parquet((self._summaries / wanted).path)
+
     def superseded(self) -> Iterator[tuple[Folder, datetime]]:
         """Replaced days and outdated summaries, each with the time at which it was set aside."""
         self._finish_change()
