@@ -1,5 +1,6 @@
 """The read-only input folder: one ``<table>.parquet`` file or folder per table."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,19 @@ from fleetlens.sources import schemas
 class Inputs:
     """Tables of an input folder, each read with its declared schema."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, newer: Callable[[str], DataFrame | None] | None = None):
+        """``newer`` may supply a table by name, which then takes the place of the folder's."""
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._newer = newer
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
         return source if isinstance(source, cls) else cls(spark, source)
 
     def table(self, name: str) -> DataFrame:
+        if self._newer and (rows := self._newer(name)) is not None:
+            return rows
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self._location(name))
 
     def checked_table(self, name: str) -> DataFrame:
