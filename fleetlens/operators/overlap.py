@@ -55,7 +55,7 @@ def overlap_groups(
 
 def _shared_holdings(memberships: DataFrame, items: DataFrame, least_shared: int) -> DataFrame:
     """(``group``, ``member``, ``item``) that can add to a link, with the member's number of them as ``size``."""
-    held = attach(items.distinct(), memberships.distinct(), ["member"])
+    held = materialize(attach(items.distinct(), memberships.distinct(), ["member"]))
     shared_keys = held.groupBy("group", "item").count().where(F.col("count") > 1)
     shared = attach(held, shared_keys, ["group", "item"], "left_semi")
     sizes = shared.groupBy("group", "member").agg(F.count("*").alias("size"))
