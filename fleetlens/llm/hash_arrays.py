@@ -139,7 +139,7 @@ class HashArrays:
             "bucket_starts": running_total(np.bincount(buckets, minlength=n_buckets)).astype(np.int32),
             "keys": keys[order],
             "value_codes": codes[order].astype(np.min_scalar_type(len(distinct))),
-            "values": values[:, distinct].T.ravel(),
+            "values": values[:, distinct].T.ravel().astype(np.min_scalar_type(values.max(initial=0))),
         }
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
         sink = pa.BufferOutputStream()

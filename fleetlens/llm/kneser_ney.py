@@ -25,6 +25,7 @@ from fleetlens.llm.columns import as_struct, map_texts, spare_name, text_batches
 from fleetlens.llm.files import open_file, write_file
 from fleetlens.llm.hash_arrays import BLOCKS, Fetched, HashArrays, reduce_shards, sum_equal, to_blocks
 from fleetlens.llm.words import Words, hash_strings
+from fleetlens.session import session_settings
 
 # Word ids: 0 is any unknown word, 1 stands before a text, and the vocabulary follows.
 _START, _FIRST_WORD = 1, 2
@@ -142,7 +143,9 @@ def _score_by_shuffle(documents: DataFrame, model: LanguageModel, text: str) ->
 
 
 def _run(step: DataFrame) -> None:
-    step.write.format("noop").mode("append").save()
+    """Run a step for the files it writes, and free its shuffles at once."""
+    with session_settings(step.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        step.write.format("noop").mode("append").save()
 
 
 def _count_batches(texts: DataFrame, count: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
@@ -195,19 +198,30 @@ def _gram_counts(model: LanguageModel, vocabulary: HashArrays, texts: pa.Array)
 
 
 def _store_grams(table: HashArrays, n: int, shard: int, entries: np.ndarray) -> pa.RecordBatch | None:
+    """Write a shard of order ``n``, and return what it adds to the order below.
+
+    Followers seen once are not counted on the way: they are what the repeated ones leave of their context's total.
+    And the contexts of the top order occur as often as they end an n-gram, so their totals ride with the tails.
+    Most n-grams, being seen once, therefore send one entry instead of two.
+    """
     hashes, entries = sum_equal(entries, n)
+    is_top = table.fields == 1
+    if not is_top:
+        entries[n + 2] = entries[n + 1] - entries[n + 2]
     if n == 1:
         return table.write(shard, hashes, entries[1:])
     # Two start marks pad a shorter n-gram. Nothing can precede it, so it hands its plain count down.
-    real = entries[1] != _START
+    real, counts = entries[1] != _START, entries[n]
     table.write(shard, hashes[real], entries[n:, real])
 
-    counts = entries[n, real]
-    shorter = np.zeros((n - 1 + _LOWER_ORDER_FIELDS, len(real) + len(counts)), np.uint64)
+    adds_to_total = (entries[n - 2] == _START) | (not is_top)
+    sent = real & (adds_to_total | (counts > 1))
+    shorter = np.zeros((n - 1 + _LOWER_ORDER_FIELDS, len(real) + sent.sum()), np.uint64)
     tails, contexts = shorter[:, : len(real)], shorter[:, len(real) :]
-    tails[: n - 1], tails[n - 1] = entries[1:n], np.where(real, 1, entries[n])
-    contexts[: n - 1], contexts[n] = entries[: n - 1, real], counts
-    contexts[n + 1 :] = counts == 1, counts == 2, counts > 2
+    tails[: n - 1], tails[n - 1], tails[n] = entries[1:n], np.where(real, 1, counts), counts * is_top
+    counts = counts[sent]
+    contexts[: n - 1], contexts[n] = entries[: n - 1, sent], counts * adds_to_total[sent]
+    contexts[n + 1], contexts[n + 2], contexts[n + 3] = counts * (counts > 1), counts == 2, counts > 2
     return to_blocks(shorter, n - 1, table.shards)
 
 
