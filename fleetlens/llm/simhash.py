@@ -56,7 +56,8 @@ def drop_near_duplicates(
     prints = documents.select(identity.alias("identity"), simhash(text, shingle_words).alias("fingerprint"))
     keepers = _grouped(prints, F.col("identity"), max_distance).groupBy("component").agg(F.min("least").alias("least"))
     key = spare_name(documents, "identity")
-    once = documents.withColumn(key, identity).dropDuplicates([key])
+    # With the very type of the other side, the join needs no cast and reuses the shuffle of the texts.
+    once = documents.withColumn(key, identity.cast(keepers.schema["least"].dataType)).dropDuplicates([key])
     return once.join(keepers.select(F.col("least").alias(key)), key, "left_semi").drop(key)
 
 
