@@ -103,7 +103,7 @@ def _matches(text: str, items: DataFrame, rule: MatchRule) -> Column:
     ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
     id_type = items.schema["item_id"].dataType.simpleString()
     returns = f"array<struct<similarity:double,item_id:{id_type},first_word:long,n_words:long>>"
-    return map_texts(text, _ItemIndex(ids, texts, rule).search, returns, batch_bytes=8 << 20)
+    return map_texts(text, _ItemIndex(ids, texts, rule).search, returns, batch_bytes=2 << 20)
 
 
 class _Shingles(NamedTuple):

@@ -45,7 +45,7 @@ def tokenize_into_pieces(
             state["encoder"] = _Encoder(state["definition"])
         for batch in batches:
             done = 0
-            for texts in text_batches(batch["text"], 8 << 20):
+            for texts in text_batches(batch["text"]):
                 ids, bounds = state["encoder"].encode(texts)
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), ids, bounds, capacity, end_id)
                 done += len(texts)

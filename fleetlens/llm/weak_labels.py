@@ -25,6 +25,8 @@ _SHAPE_FEATURES = _WORD_FEATURES = 256
 _DOUBT_WORDS = 2
 # Before seeing data, a labeller is taken to have cast so many votes with this accuracy.
 _PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.8
+# Working on a batch takes about thirty times its size.
+_BATCH_BYTES = 2 << 20
 
 
 class _Texts:
@@ -126,8 +128,8 @@ def fit_quality_model(documents: DataFrame, *, text: str = "text", sample_rows:
     sampled text however long it is. Texts are sampled by their hash, so the fit is repeatable.
     """
     texts = documents.select(F.col(text).alias("text")).where(F.col("text").rlike(r"\S"))
-    votes = map_texts("text", lambda batch: _as_rows(_votes(_Texts(batch))), "binary")
-    features = map_texts("text", lambda batch: _as_rows(_features(_Texts(batch))), "binary")
+    votes = map_texts("text", lambda batch: _as_rows(_votes(_Texts(batch))), "binary", _BATCH_BYTES)
+    features = map_texts("text", lambda batch: _as_rows(_features(_Texts(batch))), "binary", _BATCH_BYTES)
     ballots = materialize(texts.select(F.xxhash64("text").alias("lot"), votes.alias("votes")))
 
     patterns = ballots.groupBy("votes").count().toArrow().sort_by("votes")
@@ -146,7 +148,7 @@ def with_quality(documents: DataFrame, model: QualityModel, *, text: str = "text
 
     A null text or one without words scores 0. A score at the threshold is kept; equal texts score equally.
     """
-    scored = documents.withColumn("quality_score", map_texts(text, model.score, "double"))
+    scored = documents.withColumn("quality_score", map_texts(text, model.score, "double", _BATCH_BYTES))
     return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
 
@@ -155,7 +157,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that :func:`with_quality` keeps, with their own columns."""
     name = spare_name(documents, "score")
-    scored = documents.withColumn(name, map_texts(text, model.score, "double"))
+    scored = documents.withColumn(name, map_texts(text, model.score, "double", _BATCH_BYTES))
     return scored.where(F.col(name) >= threshold).drop(name)
 
 
