@@ -76,6 +76,24 @@ def test_an_alarm_dated_years_ahead_poisons_no_later_job(spark, tmp_path, capsys
     assert rows_of(warehouse.quarantined_events.read(), "id", "verdict") == [(far["id"], "implausible_time")]
 
 
+def test_a_warehouse_is_maintained_published_and_erased(spark, tmp_path, capsys):
+    logged = [alarm(device, "2026-02-07 09:00", "hardBraking") for device in (1, 2)]
+    inputs = write_tables(tmp_path / "inputs", **simple_fleet(c1=[1], c2=[2]), lost_visibility_log=logged)
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+    def run(*arguments: str) -> str:
+        main([*arguments, "--inputs", inputs, "--warehouse", str(tmp_path / "warehouse")])
+        return capsys.readouterr().out
+
+    assert "2026-02-07" in run("maintain", "--cutoff", "2026-02-08")
+    assert "rows_erased" in run("erase", "--companies", "1")
+    assert "eco_driving" not in run("expire")
+    assert "eco_driving" in run("expire", "--grace-hours", "0")
+    run("publish", "--url", url, "--readers", "1", "--table", "eco_driving=alarms")
+    assert rows_of(spark.read.jdbc(url, "alarms"), "deviceid") == [(2,)]
+
+
 def test_an_unknown_parameter_is_named(spark, empty_dir):
     with pytest.raises(SystemExit, match="no parameter top; it has: places"):
         main(["report", "worst_vehicles", "--set", "top=3", "--inputs", empty_dir])
