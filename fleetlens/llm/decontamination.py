@@ -12,18 +12,20 @@ fingerprinted, which saves most of the work and changes no result.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.folders import materialize
+from fleetlens.folders import temporary_folder
 from fleetlens.llm import arrays
 from fleetlens.llm.columns import as_struct, map_texts, spare_name, text_or_empty
+from fleetlens.llm.files import map_arrays, write_arrays
 from fleetlens.llm.words import Words, hash_strings
 
 # A word adds no more than this to the weight of a shingle.
@@ -50,7 +52,7 @@ def with_benchmark_matches(
     *,
     text: str = "text",
     name: str = "matches",
-    pass_bytes: int = 8 << 20,
+    shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``name``: the items of ``benchmark`` (``item_id``, ``text``) that each document holds, best first.
 
@@ -58,16 +60,14 @@ def with_benchmark_matches(
     ``first_word`` and ``n_words``. A document shorter than an item is one window. Texts with fewer words than
     a shingle, nulls among them, match nothing. Repeated items count once; repeated documents stay repeated.
 
-    Tasks are sent about ``pass_bytes`` of items. A larger benchmark takes several passes, with the same result.
+    Tasks index the benchmark into shards of about ``shard_bytes`` of items in the shared folder, which searching
+    tasks memory-map. However large the benchmark, the documents are read once and never shuffled.
     """
-    items = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
-    passes = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // pass_bytes + 1
-    for number in range(passes):
-        found = _matches(text, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number), rule)
-        if number:
-            documents, found = materialize(documents), F.concat(name, found)
-        documents = documents.withColumn(name, F.sort_array(found, asc=False))
-    return documents
+    index = _index_benchmark(benchmark, rule, shard_bytes)
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    returns = f"array<struct<similarity:double,item_id:{id_type},first_word:long,n_words:long>>"
+    found = map_texts(text, index.search, returns, batch_bytes=2 << 20)
+    return documents.withColumn(name, F.sort_array(found, asc=False))
 
 
 def drop_contaminated(
@@ -99,11 +99,45 @@ def within_radius(queries: np.ndarray, indexed: np.ndarray, radius: int, blocks:
         earlier_fields.append(field)
 
 
-def _matches(text: str, items: DataFrame, rule: MatchRule) -> Column:
-    ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    id_type = items.schema["item_id"].dataType.simpleString()
-    returns = f"array<struct<similarity:double,item_id:{id_type},first_word:long,n_words:long>>"
-    return map_texts(text, _ItemIndex(ids, texts, rule).search, returns, batch_bytes=2 << 20)
+def _index_benchmark(benchmark: DataFrame, rule: MatchRule, shard_bytes: int) -> "_BenchmarkIndex":
+    spark, items = benchmark.sparkSession, benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
+    shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // shard_bytes + 1
+    index = _BenchmarkIndex(temporary_folder(spark, "benchmark-index").uri, shards, rule)
+
+    def write(group: pa.Table) -> pa.Table:
+        shard = _ItemShard.of(group["item_id"].combine_chunks(), group["text"].combine_chunks(), rule)
+        shard.write(index.shard_uri(group["shard"][0].as_py()))
+        return group.select(["shard"]).slice(0, 0)
+
+    # An item without words matches nothing, and sees to it that every shard is written.
+    fillers = spark.range(shards).select(F.lit(None), F.lit(""), "id")
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))).union(fillers)
+    written = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(write, "shard long")
+    written.write.format("noop").mode("append").save()
+    return index
+
+
+@dataclass
+class _BenchmarkIndex:
+    """Where the shards of a benchmark lie. A task maps them when it searches its first batch."""
+
+    uri: str
+    shards: int
+    rule: MatchRule
+
+    def shard_uri(self, shard: int) -> str:
+        return f"{self.uri}/items-{shard:06d}.arrow"
+
+    @cached_property
+    def _mapped(self) -> list["_ItemShard"]:
+        return [_ItemShard.mapped(self.shard_uri(shard), self.rule) for shard in range(self.shards)]
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        shingles = _Shingles.of(texts, self.rule.shingle_words)
+        owners, matches = zip(*(shard.search(shingles) for shard in self._mapped))
+        owners = np.concatenate(owners)
+        bounds = arrays.running_total(np.bincount(owners, minlength=len(texts))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.concat_arrays(matches).take(np.argsort(owners)))
 
 
 class _Shingles(NamedTuple):
@@ -133,23 +167,43 @@ class _Shingles(NamedTuple):
         return np.cumsum(votes, axis=0, out=votes)
 
 
-class _ItemIndex:
-    def __init__(self, ids: pa.Array, texts: pa.Array, rule: MatchRule):
+class _ItemShard(NamedTuple):
+    """Some items: their distinct ``shingles``, a ``sieve`` of those by upper bits, and who has ``held`` which."""
+
+    rule: MatchRule
+    ids: pa.Array
+    lengths: np.ndarray
+    weights: np.ndarray
+    fingerprints: np.ndarray
+    shingles: np.ndarray
+    sieve: np.ndarray
+    held: np.ndarray
+
+    @classmethod
+    def of(cls, ids: pa.Array, texts: pa.Array, rule: MatchRule) -> "_ItemShard":
         items = _Shingles.of(texts, rule.shingle_words)
-        self.ids, self.rule = ids, rule
-        self.lengths, self.weights = np.diff(items.bounds), np.diff(items.weight_before[items.bounds])
-        self.shingles, codes = np.unique(items.hashes, return_inverse=True)
-        self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self.sieve[self.shingles >> 64 - _SIEVE_BITS] = True
-        self.held = np.sort(np.repeat(np.arange(len(ids)), self.lengths) * len(self.shingles) + codes)
-        self.fingerprints = np.zeros(len(ids), np.uint64)
-        for part in arrays.bounded_slices(self.lengths, _SHINGLES_AT_ONCE):
+        lengths, weights = np.diff(items.bounds), np.diff(items.weight_before[items.bounds])
+        fingerprints = np.zeros(len(ids), np.uint64)
+        for part in arrays.bounded_slices(lengths, _SHINGLES_AT_ONCE):
             bounds = items.bounds[part.start : part.stop + 1]
             votes = items.votes_before(np.arange(bounds[0], bounds[-1]))
-            self.fingerprints[part] = arrays.from_bits(np.diff(votes[bounds - bounds[0]], axis=0) > 0)
+            fingerprints[part] = arrays.from_bits(np.diff(votes[bounds - bounds[0]], axis=0) > 0)
+        shingles, codes = np.unique(items.hashes, return_inverse=True)
+        sieve = np.zeros(1 << _SIEVE_BITS, np.uint8)
+        sieve[shingles >> 64 - _SIEVE_BITS] = 1
+        held = np.sort(np.repeat(np.arange(len(ids)), lengths) * len(shingles) + codes)
+        return cls(rule, ids, lengths, weights, fingerprints, shingles, sieve, held)
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        shingles = _Shingles.of(texts, self.rule.shingle_words)
+    @classmethod
+    def mapped(cls, uri: str, rule: MatchRule) -> "_ItemShard":
+        ids, *numbers = map_arrays(uri)
+        return cls(rule, ids, *(array.to_numpy() for array in numbers))
+
+    def write(self, uri: str) -> None:
+        write_arrays(uri, {name: array for name, array in self._asdict().items() if name != "rule"})
+
+    def search(self, shingles: _Shingles) -> tuple[np.ndarray, pa.Array]:
+        """The best match of each pair of text and item that has one, and before them the texts they are in."""
         best = np.empty((5, 0))
         for found in self._verified(shingles):
             best = _best_per_item(np.hstack([best, found]))
@@ -160,7 +214,7 @@ class _ItemIndex:
             first_word=starts - shingles.bounds[owners],
             n_words=stops - starts + self.rule.shingle_words - 1,
         )
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), matches)
+        return owners, matches
 
     def _verified(self, shingles: _Shingles) -> Iterator[np.ndarray]:
         """Matching windows, as rows of text, item, start, stop and similarity."""

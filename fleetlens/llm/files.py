@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
@@ -34,6 +35,20 @@ def write_file(uri: str, chunks: Iterable[bytes]) -> None:
     store.move(draft, path)
 
 
+def write_arrays(uri: str, arrays: dict[str, np.ndarray | pa.Array]) -> None:
+    """Write arrays of any lengths as one Arrow file."""
+    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_file(sink, batch.schema) as writer:
+        writer.write(batch)
+    write_file(uri, [sink.getvalue()])
+
+
+def map_arrays(uri: str) -> list[pa.Array]:
+    """The arrays of :func:`write_arrays` in their order, memory-mapped."""
+    return [column.values for column in pa.ipc.open_file(map_file(uri)).get_batch(0).columns]
+
+
 def map_file(uri: str) -> pa.Buffer:
     """Memory-map a file: in place on a mounted file system, otherwise through a nameless cached copy."""
     store, path = _locate(uri)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import hash_columns, positions_in, run_starts, running_total, sorting_order
-from fleetlens.llm.files import map_file, write_file
+from fleetlens.llm.files import map_arrays, write_arrays
 
 BLOCKS = "shard long, block binary"
 
@@ -141,11 +141,7 @@ class HashArrays:
             "value_codes": codes[order].astype(np.min_scalar_type(len(distinct))),
             "values": values[:, distinct].T.ravel().astype(np.min_scalar_type(values.max(initial=0))),
         }
-        batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write(batch)
-        write_file(self._uri(shard), [sink.getvalue()])
+        write_arrays(self._uri(shard), arrays)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """One row per field with the values of ``hashes``; zeros for those that are absent."""
@@ -200,8 +196,7 @@ class HashArrays:
         if shard not in self._mapped:
             if len(self._mapped) >= _MAPPED_SHARDS:
                 self._mapped.popitem()
-            batch = pa.ipc.open_file(map_file(self._uri(shard))).get_batch(0)
-            *arrays, values = (column.values.to_numpy() for column in batch.columns)
+            *arrays, values = (array.to_numpy() for array in map_arrays(self._uri(shard)))
             self._mapped[shard] = [*arrays, values.reshape(-1, self.fields)]
         return self._mapped[shard]
 

@@ -39,8 +39,8 @@ def every_window(text: str | None, item: str | None, rule: MatchRule) -> list[tu
     return [(similarity, -start) for similarity, start in sorted(found)[-1:] if similarity >= rule.min_similarity]
 
 
-@pytest.mark.parametrize(("rule", "pass_bytes"), [(MatchRule(), 1 << 20), (MatchRule(radius=9, blocks=4), 700)])
-def test_matches_equal_trying_every_window(spark, rule, pass_bytes):
+@pytest.mark.parametrize(("rule", "shard_bytes"), [(MatchRule(), 1 << 20), (MatchRule(radius=9, blocks=4), 700)])
+def test_matches_equal_trying_every_window(spark, rule, shard_bytes):
     chance = random.Random(6)
     items = [prose(chance, n) for n in (14, 20, 20, 33, 59, 40)] + [None, "", "single", "echo echo echo echo echo"]
 
@@ -54,7 +54,7 @@ def test_matches_equal_trying_every_window(spark, rule, pass_bytes):
     texts = [f"{prose(chance, 30)} {edited(item, n)} {prose(chance, 9)}" for item in items[:6] for n in (0, 2, 5, 12)]
     texts += [items[0].upper(), items[4][:-30], f"{items[1]}\n{items[2]} {items[1]}", "echo " * 40, *ODD_TEXTS]
     benchmark = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id long, text string")
-    found = with_benchmark_matches(numbered(spark, texts), benchmark, rule, pass_bytes=pass_bytes)
+    found = with_benchmark_matches(numbered(spark, texts), benchmark, rule, shard_bytes=shard_bytes)
     expected = [
         (doc_id, item_id, *best)
         for doc_id, text in enumerate(texts)
@@ -84,3 +84,14 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     benchmark = spark.createDataFrame([(None, item)], "item_id long, text string")
     assert rows_of(drop_contaminated(documents, benchmark), "doc_id", "matches") == [(1, "mine"), (2, "mine")]
     assert drop_contaminated(documents, benchmark.limit(0)).count() == 4
+
+
+def test_a_benchmark_of_many_shards_takes_one_pass_over_the_documents(spark):
+    chance = random.Random(8)
+    items = [prose(chance, 30) for _ in range(12)]
+    benchmark = spark.createDataFrame([(f"q{n}", item) for n, item in enumerate(items)], "item_id string, text string")
+    documents = spark.range(len(items)).select("id", F.lit(items)[F.col("id")].alias("text"))
+    found = with_benchmark_matches(documents, benchmark, shard_bytes=250)
+    assert rows_of(found.select("id", F.explode("matches.item_id"))) == [(n, f"q{n}") for n in range(len(items))]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and not found.inputFiles()
