@@ -83,7 +83,18 @@ class ProbePlan:
         )
 
 
-def plan_probes(fingerprints: DataFrame, radius: int, partitions: int) -> ProbePlan:
+def cheapest_partition_count(total: int, radius: int) -> int:
+    """For ``total`` evenly spread fingerprints. Narrow partitions take few probes, wide ones meet few candidates."""
+
+    def cost(count: int) -> float:
+        widths, reaches = (map(len, np.array_split(range(whole), count)) for whole in (64, radius + 1))
+        probes = ((width, comb(width, flips)) for width, reach in zip(widths, reaches) for flips in range(reach))
+        return _PROBE_COST * count + sum(number * (_PROBE_COST + total / 2**width) for width, number in probes)
+
+    return min(range(2, 65), key=cost)
+
+
+def plan_probes(fingerprints: DataFrame, radius: int, partitions: int | None = None) -> ProbePlan:
     """Group correlated bits and count the slices' values, in two passes over all ``fingerprints``."""
 
     def co_occurrences(bits: np.ndarray) -> np.ndarray:
@@ -92,6 +103,7 @@ def plan_probes(fingerprints: DataFrame, radius: int, partitions: int) -> ProbeP
 
     together = _summed(fingerprints, co_occurrences, (65, 65))
     total = int(together[64, 64])
+    partitions = partitions or cheapest_partition_count(total, radius)
     groups = _correlated_groups(together[:64, :64] / max(total, 1), partitions)
     slices = [members for group in groups for members in _slices(group)]
 
@@ -104,13 +116,15 @@ def plan_probes(fingerprints: DataFrame, radius: int, partitions: int) -> ProbeP
     return ProbePlan(radius, total, groups, nearby)
 
 
-def hamming_links(fingerprints: DataFrame, radius: int, *, partitions: int = 3, tile_rows: int = 1024) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, radius: int, *, partitions: int | None = None, tile_rows: int = 1024
+) -> DataFrame:
     """Links (``a``, ``b``) that connect exactly what the pairs within ``radius`` bits connect.
 
     ``fingerprints`` has one column of distinct longs. A task verifies its candidates and returns a spanning
     forest rather than the pairs. A bucket with more than ``tile_rows`` members or probes is cut into
-    tiles, so that every probe still meets every member. Two ``partitions`` take more probes than three
-    and meet far fewer candidates, which pays from about a billion fingerprints.
+    tiles, so that every probe still meets every member. The number of ``partitions`` changes the
+    work but no result, and defaults to the :func:`cheapest_partition_count`.
     """
     fingerprints = fingerprints.toDF("fingerprint")
     plan = plan_probes(fingerprints, radius, partitions)

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import to_bits
-from fleetlens.llm.pigeonhole import hamming_links, plan_probes
+from fleetlens.llm.pigeonhole import cheapest_partition_count, hamming_links, plan_probes
 from fleetlens.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests import brute_force
 from tests.helpers import rows_of
@@ -47,7 +47,7 @@ def test_groups_equal_comparing_every_pair(spark):
     ]
 
 
-@pytest.mark.parametrize(("radius", "partitions"), [(4, 3), (3, 2), (2, 5)])
+@pytest.mark.parametrize(("radius", "partitions"), [(4, 3), (3, 2), (2, 5), (4, 2), (4, 4), (4, None)])
 def test_links_connect_a_crowd_a_chain_and_scattered_pairs(spark, radius, partitions):
     chance = random.Random(radius)
 
@@ -79,6 +79,10 @@ def test_the_plan_groups_correlated_bits_and_takes_the_cheapest_thresholds(spark
         assert costs[range(3), row, chosen + 1].sum() == pytest.approx(min(every))
 
 
+def test_more_fingerprints_get_fewer_and_wider_partitions():
+    assert [cheapest_partition_count(10**power, radius=4) for power in (0, 6, 8, 10)] == [5, 4, 3, 2]
+
+
 def test_one_row_of_each_group_stays(spark):
     one, two, three = (prose(random.Random(seed), 60) for seed in range(3))
     rows = [(5, one), (3, one), (3, one), (None, one), (3, two), (None, three), (8, None), (9, "")]
