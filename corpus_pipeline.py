@@ -1,44 +1,57 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, mask and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
-before it kept. All but the last return the columns of ``docs``. Null and wordless texts go in the first stage and
-repeated rows in the second; no documents give no sequences.
+before it kept. All but the last return the columns of ``docs``, extra ones included, whatever their names. Every
+stage reads whole texts of any length, and gives no rows for no documents.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.folders import materialize
+from fleetlens.folders import Folder, temporary_folder
 from fleetlens.llm.decontamination import drop_contaminated
 from fleetlens.llm.packing import pack_token_pieces
 from fleetlens.llm.pii import mask_personal_data
 from fleetlens.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, corpus_table
 from fleetlens.llm.simhash import drop_near_duplicates
 from fleetlens.llm.weak_labels import drop_low_quality, fit_quality_model
+from fleetlens.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier, fitted to these documents, rejects."""
+    """Drop what a quality classifier, fitted to these documents, rejects.
+
+    Null and wordless texts go. Repeated rows share their verdict and stay repeated.
+    """
     return drop_low_quality(docs, fit_quality_model(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
+    """Keep the document with the least id of each group of near-duplicates.
+
+    Of repeated rows one stays, null and wordless texts form one group, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts and repeats stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date. Every row stays, null texts as null."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a training sequence."""
+    """Every piece of every document, with its token ids and its place in a training sequence.
+
+    A null or empty text is a piece of one token. Repeated rows are packed once each, and extra columns are left out.
+    """
     return pack_token_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -51,9 +64,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to shared Parquet and read back.
+
+    Results are temporary unless ``work_dir`` is given. There each is kept under its stage's name, which it gets only
+    when it is whole, and a run that was stopped resumes after the last of them. Another corpus needs another folder.
+    """
+    work = Folder(spark, work_dir) if work_dir else temporary_folder(spark, "pipeline")
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        finished = work / name
+        if not finished.exists():
+            draft = work / f"draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.move_to(finished)
+        docs = spark.read.parquet(finished.path)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("work", help="folder for the stages' results; give the same one again to resume")
+    options = parser.parse_args(argv)
+    run(build_session(), options.corpus, options.work)
+
+
+if __name__ == "__main__":
+    main()
