@@ -13,6 +13,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_WORD_BREAK = re.compile(r"[-_0-9]+|(?<=[a-z])(?=[A-Z])")
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -33,7 +34,7 @@ _FURNITURE_WORDS = set(
 )
 # Words that mark a header as the article's own, and words that only describe an element, as in "has-sidebar".
 _ARTICLE_WORDS = set("article content entry post story".split())
-_DESCRIBING_WORDS = set("category has is layout no tag with without".split())
+_DESCRIBING_WORDS = set("category closed disabled enabled has is layout no open tag with without".split())
 
 
 class Scope(NamedTuple):
@@ -99,7 +100,7 @@ def text_lines(page: str) -> list[Line]:
 
 
 def _enter(outer: Scope, tag: str, attributes: str, offset: int) -> Scope:
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     furniture = outer.furniture
     # Some pages sit wholly inside a form, and an article's own header holds its headline.
     if tag == "main" or (tag, furniture) in (("article", "form"), ("h1", "article header"), ("h2", "article header")):
@@ -118,12 +119,16 @@ def _enter(outer: Scope, tag: str, attributes: str, offset: int) -> Scope:
     )
 
 
+def _words_of_label(label: str) -> list[str]:
+    return [word.lower() for word in _WORD_BREAK.split(label)]
+
+
 def _kind_of_furniture(tag: str, values: dict[str, str], in_article: bool) -> str:
     words = set()
     if values and tag in _BLOCKS:
         labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-        words.update(*filter(_DESCRIBING_WORDS.isdisjoint, (re.split("[-_0-9]+", label) for label in labels)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        words.update(*filter(_DESCRIBING_WORDS.isdisjoint, map(_words_of_label, labels)))
+    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     if hidden or tag in _FURNITURE or words & _FURNITURE_WORDS:
         return tag
     if tag == "header" or (tag in _BOXES and "header" in words):

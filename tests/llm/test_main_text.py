@@ -29,6 +29,15 @@ PAGES = {
         f'<div class="ad_slot">{NOISE}</div><p class=promo>{NOISE}<p>Short.</p></div><div id="sidebar">{NOISE}</div>',
         f"{A}\nShort.",
     ),
+    "names in camel case and capitals": (
+        f'<article><p>{A}<div class="adSlot">{NOISE}</div><p>{B}<DIV ID="COMMENTS">{NOISE}</DIV>'
+        f'<div class="CookieBanner">{NOISE}</div><p STYLE="DISPLAY: NONE">{NOISE}</article>',
+        f"{A}\n{B}",
+    ),
+    "names that only tell a state": (
+        f'<div class="menu-closed"><article class="post comments-open hasSidebar"><p>{A}</article></div>',
+        A,
+    ),
     "nameless boxes": (
         f"<div>{LINKS}</div><div>We use cookies, and more.</div><div><h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>"
         f"<p>{C}</p></div><div><h3>More</h3>{LINKS}<p>{NOISE}</p></div><div>All rights reserved.</div>",
