@@ -1,8 +1,10 @@
 """A convolutional text classifier (Kim, 2014) on hashed word embeddings, in NumPy.
 
 A word's vector is the sum of the embeddings of its hash and of the hashes of its first letters, so unseen
-forms of a known stem are recognised. Filters of several widths slide over the whole text, each keeps its
-maximum, and a logistic unit reads those. Only the hashes that training met have an embedding stored.
+forms of a known stem are recognised. Filters of several widths slide over the whole text. Their responses
+are max-pooled as they are, and again after being summed over sliding passages, which tells one stray word
+from a passage full of them however long the text is. A logistic unit reads the maxima. Only the hashes that
+training met have an embedding stored.
 """
 
 from dataclasses import dataclass
@@ -12,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from fleetlens.llm.arrays import positions_in, run_starts, sigmoid
+from fleetlens.llm.arrays import positions_in, run_starts, sigmoid, spans
 from fleetlens.llm.columns import text_batches
 from fleetlens.llm.words import Words, hash_strings
 
@@ -20,6 +22,10 @@ from fleetlens.llm.words import Words, hash_strings
 _STEM_LETTERS = (4, 5, 6)
 # Words that are convolved at once, which bounds the memory for very long texts.
 _WORDS_AT_ONCE = 1 << 14
+# A text shorter than a passage has its sum scaled up to one, as if both had so many more words.
+_DOUBT_WORDS = 64
+# Uses of a word within one text that count as evidence, so that no single text decides.
+_USES_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -28,6 +34,7 @@ class NetworkShape:
     dimensions: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    passages: tuple[int, ...] = (1, 64, 256)
     steps: int = 400
     batch_texts: int = 32
     seed: int = 0
@@ -49,8 +56,10 @@ class TextNetwork:
         filters = 0.1 * chance.standard_normal(self.reach.shape)
         filters[:, :: shape.dimensions] = chance.uniform(0.5, 1.5, (len(widths), self.span)) / widths[:, None]
         self.filters = (filters * self.reach).astype(np.float32)
-        self.filter_bias = -chance.uniform(0, 0.5, len(widths))
-        self.output, self.output_bias = np.full(len(widths), 4 / len(widths)), np.array([-2.0])
+        self.filter_bias = -chance.uniform(0, 0.5, len(widths)).astype(np.float32)
+        self.passages = np.array(shape.passages)[:, None]
+        pooled = len(shape.passages) * len(widths)
+        self.output, self.output_bias = np.full(pooled, 4 / pooled), np.array([-2.0])
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, weights: np.ndarray, shape: NetworkShape) -> "TextNetwork":
@@ -66,7 +75,7 @@ class TextNetwork:
     def score(self, texts: pa.Array) -> pa.Array:
         words = Words.split(texts).folded()
         vectors = self._vectors(self._rows(_hash_words(words, self.shape.hash_bits)))
-        peaks = [self._convolve(vectors[codes])[0] for codes in np.split(words.codes, words.bounds[1:-1])]
+        peaks = [self._pool(self._windows(vectors[codes]))[0] for codes in np.split(words.codes, words.bounds[1:-1])]
         return pa.array(self._read_out(np.array(peaks))[1])
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
@@ -79,38 +88,56 @@ class TextNetwork:
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(part, axis=0) for part in rows)
 
-    def _convolve(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's maximum and the word where it is reached. The last window is all padding."""
+    def _windows(self, vectors: np.ndarray) -> np.ndarray:
+        """What the filters see at each word. The last window is all padding, so an empty text has one too."""
         padded = np.concatenate([vectors, np.zeros((self.span, self.shape.dimensions), np.float32)]).ravel()
-        windows = sliding_window_view(padded, self.filters.shape[1])[:: self.shape.dimensions]
-        peaks, places = np.full(len(self.filters), -np.inf), np.zeros(len(self.filters), np.int64)
+        return sliding_window_view(padded, self.filters.shape[1])[:: self.shape.dimensions]
+
+    def _convolve(self, windows: np.ndarray) -> np.ndarray:
+        return np.maximum(self.filters @ np.ascontiguousarray(windows).T + self.filter_bias[:, None], 0)
+
+    def _stretch(self, windows: np.ndarray) -> np.ndarray:
+        return (self.passages + _DOUBT_WORDS) / (np.minimum(self.passages, len(windows)) + _DOUBT_WORDS)
+
+    def _pool(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By passage length and filter, the highest sum of responses and the word where that passage begins."""
+        peaks = np.zeros((len(self.passages), len(self.filters)))
+        places = np.zeros(peaks.shape, np.int64)
         for start in range(0, len(windows), _WORDS_AT_ONCE):
-            responses = self.filters @ np.ascontiguousarray(windows[start : start + _WORDS_AT_ONCE]).T
-            highest = responses.max(axis=1)
-            places = np.where(highest > peaks, start + responses.argmax(axis=1), places)
-            peaks = np.maximum(peaks, highest)
-        return peaks, places
+            responses = self._convolve(windows[start : start + _WORDS_AT_ONCE + max(self.shape.passages)])
+            before = np.zeros((len(responses), responses.shape[1] + 1))
+            np.cumsum(responses, axis=1, dtype=np.float64, out=before[:, 1:])
+            for row, length in enumerate(np.minimum(self.shape.passages, responses.shape[1])):
+                sums = before[:, length:] - before[:, :-length]
+                highest = sums.max(axis=1)
+                places[row] = np.where(highest > peaks[row], start + sums.argmax(axis=1), places[row])
+                peaks[row] = np.maximum(peaks[row], highest)
+        return peaks * self._stretch(windows), places
 
     def _read_out(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.maximum(peaks + self.filter_bias, 0)
-        return hidden, sigmoid(hidden @ self.output + self.output_bias)
-
-    def gradients(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> tuple:
-        """Of the weighted cross-entropy: for the dense parameters, and (rows, gradients) for the embeddings."""
-        peaks, winners = [], []
-        for rows in texts:
-            peak, places = self._convolve(self._vectors(rows))
-            padded = np.hstack([rows, np.zeros((len(rows), self.span), rows.dtype)])
-            peaks.append(peak)
-            winners.append(padded[:, places[:, None] + np.arange(self.span)])
-        winners = np.stack(winners, axis=1)
-        hidden, scores = self._read_out(np.array(peaks))
-        errors = (scores - labels) * weights
-        at_peaks = errors[:, None] * self.output * (hidden > 0)
-        windows = self._vectors(winners).reshape(len(texts), len(self.filters), -1)
-        dense = [np.einsum("tf,tfw->fw", at_peaks, windows) * self.reach, at_peaks.sum(axis=0), errors @ hidden]
-        at_words = (at_peaks[:, :, None] * self.filters).reshape(-1, self.shape.dimensions)
-        return [*dense, errors.sum(keepdims=True)], (winners.ravel(), np.tile(at_words, (len(winners), 1)))
+        hidden = np.log1p(peaks).reshape(-1, len(self.output))
+        return hidden, sigmoid((hidden * self.output).sum(axis=1) + self.output_bias)
+
+    def gradients(self, rows: np.ndarray, label: int, weight: float) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Of one text's weighted cross-entropy: for the dense parameters, then embedding rows and one for each."""
+        windows = self._windows(self._vectors(rows))
+        peaks, places = self._pool(windows)
+        hidden, score = self._read_out(peaks)
+        error = (score - label) * weight
+        at_sums = error * self.output.reshape(peaks.shape) / (1 + peaks) * self._stretch(windows)
+
+        stops = np.minimum(places + self.passages, len(windows))
+        covered = np.unique(spans(places[peaks > 0], (stops - places)[peaks > 0]))
+        firing = self._convolve(windows[covered]) > 0
+        covered, firing = covered[firing.any(axis=0)], firing[:, firing.any(axis=0)]
+        inside = (places[:, :, None] <= covered) & (covered < stops[:, :, None])
+        at_responses = np.einsum("pf,pfw->fw", at_sums, inside) * firing
+        dense = [at_responses @ windows[covered] * self.reach, at_responses.sum(axis=1), error * hidden[0], error]
+
+        padded = np.hstack([rows, np.zeros((len(rows), self.span), rows.dtype)])
+        at_words = (at_responses.T @ self.filters).reshape(-1, self.shape.dimensions)
+        used = padded[:, (covered[:, None] + np.arange(self.span)).ravel()]
+        return dense, used[used > 0], at_words[np.nonzero(used)[1]]
 
     def _descend(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
         """Adam for the dense parameters. Embeddings take plain steps, so that rare words move little."""
@@ -120,13 +147,15 @@ class TextNetwork:
         weights = weights / weights.mean() / self.shape.batch_texts
         for step in range(1, self.shape.steps + 1):
             drawn = chance.integers(len(texts), size=self.shape.batch_texts)
-            dense, (rows, sparse) = self.gradients([texts[place] for place in drawn], labels[drawn], weights[drawn])
+            dense, rows, sparse = zip(*(self.gradients(texts[text], labels[text], weights[text]) for text in drawn))
             pace = 1 - (step - 1) / self.shape.steps
-            for parameter, gradient, (mean, square) in zip(parameters, dense, moments):
+            for parameter, gradient, (mean, square) in zip(parameters, map(sum, zip(*dense)), moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
-                parameter -= 0.02 * pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-            np.subtract.at(self.embeddings, rows[rows > 0], (0.05 * pace * sparse[rows > 0]).astype(np.float32))
+                parameter -= 0.05 * pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            rows, moves = np.concatenate(rows), (0.05 * pace * np.vstack(sparse)).astype(np.float32)
+            for dimension, move in zip(self.embeddings.T, moves.T):
+                np.subtract.at(dimension, rows, move)
 
 
 def _hash_words(words: Words, bits: int) -> np.ndarray:
@@ -141,20 +170,21 @@ def _hash_words(words: Words, bits: int) -> np.ndarray:
 def _evidence(batches: list[Words], hashed: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes found in two texts or more, and how surely each marks label 1, from 0 to 1.
 
-    That is the lower Wilson bound on the share of label 1 among its texts, where it exceeds the usual share.
+    That is the lower Wilson bound on the share of label 1 among its uses, where it exceeds the usual share.
     """
-    hashes, counts, first = np.empty(0, np.uint64), np.empty((2, 0)), 0
+    hashes, counts, first = np.empty(0, np.uint64), np.empty((3, 0)), 0
     for words, rows in zip(batches, hashed):
         distinct, codes = np.unique(rows, return_inverse=True)
-        held = np.sort((codes.reshape(rows.shape)[:, words.codes] * len(words.lengths) + words.owners).ravel())
-        codes, owners = np.divmod(held[run_starts(held)], len(words.lengths))
-        more = [np.bincount(codes, marks, len(distinct)) for marks in (None, labels[first + owners])]
+        held = codes.reshape(rows.shape)[:, words.codes] * len(words.lengths) + words.owners
+        held, uses = np.unique(held, return_counts=True)
+        (codes, owners), uses = np.divmod(held, len(words.lengths)), np.minimum(uses, _USES_PER_TEXT)
+        more = [np.bincount(codes, marks, len(distinct)) for marks in (None, uses, uses * labels[first + owners])]
         hashes, places = np.unique(np.concatenate([hashes, distinct]), return_inverse=True)
         counts = np.array([np.bincount(places, row, len(hashes)) for row in np.hstack([counts, more])])
         first += len(words.lengths)
-    usual = (counts[1].sum() + 1) / (counts[0].sum() + 2)
-    hashes, (texts, marked) = hashes[counts[0] > 1], counts[:, counts[0] > 1]
+    usual = (counts[2].sum() + 1) / (counts[1].sum() + 2)
+    hashes, (uses, marked) = hashes[counts[0] > 1], counts[1:, counts[0] > 1]
     deviations = 3
-    margin = deviations * np.sqrt(marked * (texts - marked) / texts + deviations**2 / 4)
-    surely = (marked + deviations**2 / 2 - margin) / (texts + deviations**2)
+    margin = deviations * np.sqrt(marked * (uses - marked) / uses + deviations**2 / 4)
+    surely = (marked + deviations**2 / 2 - margin) / (uses + deviations**2)
     return hashes, np.maximum(surely - usual, 0) / (1 - usual)

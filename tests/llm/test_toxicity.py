@@ -2,8 +2,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.llm import text_cnn
 from fleetlens.llm.text_cnn import NetworkShape, TextNetwork
 from fleetlens.llm.toxicity import calibrate_thresholds, fit_toxicity_model, with_toxicity, with_verdict
 from tests.helpers import rows_of
@@ -48,6 +50,55 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert ((network.score(texts[700:]).to_numpy() >= 0.5) == labels[700:]).mean() > 0.9
 
 
+def test_a_passage_full_of_insults_is_told_from_as_many_far_apart():
+    chance = random.Random(3)
+    labels = np.arange(300) % 3 == 0
+    texts = [with_phrases(chance, chance.choices(INSULTS, k=6 if label else 1), 250) for label in labels]
+    network = TextNetwork.fit(pa.array(texts), labels.astype(int), np.ones(300), NetworkShape(steps=150))
+
+    insults = chance.choices(INSULTS, k=8)
+    together = f"{prose(chance, 20_000)} {with_phrases(chance, insults, 100)} {prose(chance, 4000)}"
+    apart = " ".join(f"{prose(chance, 3000)} {insult}" for insult in insults)
+    assert list(network.score(pa.array([together, apart])).to_numpy() >= 0.5) == [True, False]
+
+
+def test_a_score_depends_neither_on_its_batch_nor_on_where_a_long_text_is_cut(monkeypatch):
+    chance = random.Random(4)
+    labels = np.arange(40) % 2
+    texts = pa.array([with_phrases(chance, chance.choices(INSULTS, k=9 * label), 900) for label in labels])
+    network = TextNetwork.fit(texts, labels, np.ones(40), NetworkShape(steps=5))
+    scores = network.score(texts).to_pylist()
+    assert [network.score(texts[place : place + 1])[0].as_py() for place in range(40)] == scores
+    monkeypatch.setattr(text_cnn, "_WORDS_AT_ONCE", 37)
+    assert network.score(texts).to_pylist() == pytest.approx(scores, rel=1e-5)
+
+
+def test_gradients_equal_finite_differences():
+    chance = np.random.default_rng(5)
+    shape = NetworkShape(dimensions=3, filters_per_width=2, passages=(1, 7, 64))
+    network = TextNetwork(shape, np.arange(9, dtype=np.uint64), chance.uniform(-0.5, 0.5, 9))
+    for name in ("embeddings", "filters", "filter_bias"):
+        setattr(network, name, getattr(network, name).astype(np.float64))
+    text = chance.integers(10, size=(4, 30))
+
+    def slope(parameter: np.ndarray, direction: np.ndarray) -> float:
+        losses = []
+        for step in (1e-6, -1e-6):
+            parameter += step * direction
+            chance_of_one = 1 + network.gradients(text, 1, 1.0)[0][-1][0]
+            losses.append(-np.log(chance_of_one))
+            parameter -= step * direction
+        return (losses[0] - losses[1]) / 2e-6
+
+    dense, rows, sparse = network.gradients(text, 1, 1.0)
+    at_embeddings = np.zeros_like(network.embeddings)
+    np.add.at(at_embeddings, rows, sparse)
+    parameters = [network.filters, network.filter_bias, network.output, network.output_bias, network.embeddings[1:]]
+    for parameter, gradient, free in zip(parameters, [*dense, at_embeddings[1:]], [network.reach, 1, 1, 1, 1]):
+        direction = chance.standard_normal(parameter.shape) * free
+        assert gradient.any() and (gradient * direction).sum() == pytest.approx(slope(parameter, direction), rel=1e-4)
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     examples = {
         "shy": [(0.305, 1), (0.105, 0)],
