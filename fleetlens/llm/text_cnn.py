@@ -8,20 +8,24 @@ training met have an embedding stored.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 
-from fleetlens.llm.arrays import positions_in, run_starts, sigmoid, spans
+from fleetlens.llm.arrays import bounded_slices, positions_in, running_total, sigmoid, spans
 from fleetlens.llm.columns import text_batches
 from fleetlens.llm.words import Words, hash_strings
 
 # Lengths of the word beginnings that are embedded beside the word.
 _STEM_LETTERS = (4, 5, 6)
 # Words that are convolved at once, which bounds the memory for very long texts.
-_WORDS_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE = 1 << 12
+# Words whose gradients are worked out together. A longer text is handled whole, on its own.
+_TRAINED_AT_ONCE = 1 << 16
+# Passages slide by so many words, and their lengths are rounded up to whole strides.
+_STRIDE = 16
 # A text shorter than a passage has its sum scaled up to one, as if both had so many more words.
 _DOUBT_WORDS = 64
 # Uses of a word within one text that count as evidence, so that no single text decides.
@@ -34,12 +38,30 @@ class NetworkShape:
     dimensions: int = 12
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    passages: tuple[int, ...] = (1, 64, 256)
+    passages: tuple[int, ...] = (64, 256)
     steps: int = 400
     batch_texts: int = 32
     seed: int = 0
 
 
+class _Stream(NamedTuple):
+    """Texts in one row of ``vectors[codes]``, each padded to whole strides, of which ``firsts`` has the first."""
+
+    vectors: np.ndarray
+    codes: np.ndarray
+    lengths: np.ndarray
+    firsts: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray, codes: np.ndarray, lengths: np.ndarray, span: int) -> "_Stream":
+        """Padding has the code -1. Enough of it leads each text that no filter sees two."""
+        strides = (lengths + span - 1) // _STRIDE + 1
+        firsts, padded = running_total(strides)[:-1], np.full(strides.sum() * _STRIDE + span, -1)
+        padded[spans(firsts * _STRIDE + span - 1, lengths)] = codes
+        return cls(np.pad(vectors, ((0, 1), (0, 0))), padded, lengths, firsts, np.arange(len(lengths)).repeat(strides))
+
+
 class TextNetwork:
     """Row 0 of ``embeddings`` is the zero vector of padding and of unknown hashes."""
 
@@ -57,8 +79,8 @@ class TextNetwork:
         filters[:, :: shape.dimensions] = chance.uniform(0.5, 1.5, (len(widths), self.span)) / widths[:, None]
         self.filters = (filters * self.reach).astype(np.float32)
         self.filter_bias = -chance.uniform(0, 0.5, len(widths)).astype(np.float32)
-        self.passages = np.array(shape.passages)[:, None]
-        pooled = len(shape.passages) * len(widths)
+        self.passage_strides = [-(-words // _STRIDE) for words in shape.passages]
+        pooled = (1 + len(shape.passages)) * len(widths)
         self.output, self.output_bias = np.full(pooled, 4 / pooled), np.array([-2.0])
 
     @classmethod
@@ -75,8 +97,9 @@ class TextNetwork:
     def score(self, texts: pa.Array) -> pa.Array:
         words = Words.split(texts).folded()
         vectors = self._vectors(self._rows(_hash_words(words, self.shape.hash_bits)))
-        peaks = [self._pool(self._windows(vectors[codes]))[0] for codes in np.split(words.codes, words.bounds[1:-1])]
-        return pa.array(self._read_out(np.array(peaks))[1])
+        stream = _Stream.of(vectors, words.codes, words.lengths, self.span)
+        peaks = np.maximum.reduceat(self._levels(stream), stream.firsts)
+        return pa.array(self._read_out(peaks * self._stretch(stream))[1])
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         distinct, places = np.unique(hashes, return_inverse=True)
@@ -88,56 +111,66 @@ class TextNetwork:
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(part, axis=0) for part in rows)
 
-    def _windows(self, vectors: np.ndarray) -> np.ndarray:
-        """What the filters see at each word. The last window is all padding, so an empty text has one too."""
-        padded = np.concatenate([vectors, np.zeros((self.span, self.shape.dimensions), np.float32)]).ravel()
-        return sliding_window_view(padded, self.filters.shape[1])[:: self.shape.dimensions]
-
-    def _convolve(self, windows: np.ndarray) -> np.ndarray:
-        return np.maximum(self.filters @ np.ascontiguousarray(windows).T + self.filter_bias[:, None], 0)
-
-    def _stretch(self, windows: np.ndarray) -> np.ndarray:
-        return (self.passages + _DOUBT_WORDS) / (np.minimum(self.passages, len(windows)) + _DOUBT_WORDS)
-
-    def _pool(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By passage length and filter, the highest sum of responses and the word where that passage begins."""
-        peaks = np.zeros((len(self.passages), len(self.filters)))
-        places = np.zeros(peaks.shape, np.int64)
-        for start in range(0, len(windows), _WORDS_AT_ONCE):
-            responses = self._convolve(windows[start : start + _WORDS_AT_ONCE + max(self.shape.passages)])
-            before = np.zeros((len(responses), responses.shape[1] + 1))
-            np.cumsum(responses, axis=1, dtype=np.float64, out=before[:, 1:])
-            for row, length in enumerate(np.minimum(self.shape.passages, responses.shape[1])):
-                sums = before[:, length:] - before[:, :-length]
-                highest = sums.max(axis=1)
-                places[row] = np.where(highest > peaks[row], start + sums.argmax(axis=1), places[row])
-                peaks[row] = np.maximum(peaks[row], highest)
-        return peaks * self._stretch(windows), places
+    def _convolve(self, stream: _Stream, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By place in the stride and stride: the codes that the filters see, their vectors, and the responses."""
+        codes = stream.codes[(np.arange(_STRIDE)[:, None] + strides * _STRIDE)[:, :, None] + np.arange(self.span)]
+        windows = stream.vectors.take(codes, axis=0).reshape(_STRIDE, len(strides), self.filters.shape[1])
+        responses = np.empty((_STRIDE, len(strides), len(self.filters)), self.filters.dtype)
+        # One product for each stride: a single large one would round differently from batch to batch.
+        np.matmul(windows.swapaxes(0, 1), np.ascontiguousarray(self.filters.T), out=responses.swapaxes(0, 1))
+        responses += self.filter_bias
+        return codes, windows.reshape(-1, self.filters.shape[1]), np.maximum(responses, 0, out=responses)
+
+    def _levels(self, stream: _Stream) -> np.ndarray:
+        """By stride, level and filter: the stride's highest response, then the sum of each passage that it begins."""
+        strides = np.arange(len(stream.owners))
+        levels = np.zeros((len(strides), 1 + len(self.passage_strides), len(self.filters)), self.filters.dtype)
+        sums = np.zeros((len(strides) + 1, len(self.filters)), self.filters.dtype)
+        for part in bounded_slices(np.full(len(strides), _STRIDE), _WORDS_AT_ONCE):
+            responses = self._convolve(stream, strides[part])[2]
+            levels[part, 0], sums[part] = responses.max(axis=0), responses.sum(axis=0)
+        ends = np.append(stream.firsts[1:], len(strides))[stream.owners]
+        for level, length in enumerate(self.passage_strides, start=1):
+            following = (np.where(strides + step < ends, strides + step, -1) for step in range(length))
+            levels[:, level] = sum(sums.take(some, axis=0) for some in following)
+        return levels
+
+    def _stretch(self, stream: _Stream) -> np.ndarray:
+        words = np.array([0, *self.passage_strides])[:, None] * _STRIDE
+        return (words + _DOUBT_WORDS) / (np.minimum(words, stream.lengths[:, None, None]) + _DOUBT_WORDS)
 
     def _read_out(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.log1p(peaks).reshape(-1, len(self.output))
         return hidden, sigmoid((hidden * self.output).sum(axis=1) + self.output_bias)
 
-    def gradients(self, rows: np.ndarray, label: int, weight: float) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Of one text's weighted cross-entropy: for the dense parameters, then embedding rows and one for each."""
-        windows = self._windows(self._vectors(rows))
-        peaks, places = self._pool(windows)
-        hidden, score = self._read_out(peaks)
-        error = (score - label) * weight
-        at_sums = error * self.output.reshape(peaks.shape) / (1 + peaks) * self._stretch(windows)
-
-        stops = np.minimum(places + self.passages, len(windows))
-        covered = np.unique(spans(places[peaks > 0], (stops - places)[peaks > 0]))
-        firing = self._convolve(windows[covered]) > 0
-        covered, firing = covered[firing.any(axis=0)], firing[:, firing.any(axis=0)]
-        inside = (places[:, :, None] <= covered) & (covered < stops[:, :, None])
-        at_responses = np.einsum("pf,pfw->fw", at_sums, inside) * firing
-        dense = [at_responses @ windows[covered] * self.reach, at_responses.sum(axis=1), error * hidden[0], error]
-
-        padded = np.hstack([rows, np.zeros((len(rows), self.span), rows.dtype)])
-        at_words = (at_responses.T @ self.filters).reshape(-1, self.shape.dimensions)
-        used = padded[:, (covered[:, None] + np.arange(self.span)).ravel()]
-        return dense, used[used > 0], at_words[np.nonzero(used)[1]]
+    def gradients(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> tuple:
+        """Of the weighted cross-entropy: for the dense parameters, then rows of the embeddings and one for each."""
+        rows, lengths = np.hstack(texts), np.array([text.shape[1] for text in texts])
+        stream = _Stream.of(self._vectors(rows), np.arange(rows.shape[1]), lengths, self.span)
+        levels, stretch = self._levels(stream), self._stretch(stream)
+        peaks = np.maximum.reduceat(levels, stream.firsts)
+        hidden, scores = self._read_out(peaks * stretch)
+        errors = (scores - labels) * weights
+        at_peaks = np.outer(errors, self.output).reshape(peaks.shape) * stretch / (1 + peaks * stretch) * (peaks > 0)
+
+        strides = np.arange(len(levels))[:, None, None]
+        winners = np.minimum.reduceat(np.where(levels == peaks[stream.owners], strides, len(levels)), stream.firsts)
+        into = strides - winners[stream.owners]
+        inside = (into >= 0) & (into < np.array([1, *self.passage_strides])[:, None])
+        at_levels = inside * at_peaks.astype(levels.dtype)[stream.owners]
+        covered = np.flatnonzero(at_levels.any(axis=(1, 2)))
+
+        codes, windows, responses = self._convolve(stream, covered)
+        highest = np.arange(_STRIDE)[:, None, None] == responses.argmax(axis=0)
+        at_responses = (responses > 0) * (highest * at_levels[covered, 0] + at_levels[covered, 1:].sum(axis=1))
+        at_responses = at_responses.reshape(-1, len(self.filters))
+        dense = [at_responses.T @ windows * self.reach, at_responses.sum(axis=0), errors @ hidden]
+
+        at_words = np.zeros_like(stream.vectors)
+        for step, filters in enumerate(np.split(self.filters, self.span, axis=1)):
+            at_words[codes[:, :, step].ravel()] += at_responses @ filters
+        kinds, words = np.nonzero(rows * at_words[:-1].any(axis=1))
+        return [*dense, errors.sum(keepdims=True)], rows[kinds, words], at_words.take(words, axis=0)
 
     def _descend(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
         """Adam for the dense parameters. Embeddings take plain steps, so that rare words move little."""
@@ -145,15 +178,18 @@ class TextNetwork:
         parameters = [self.filters, self.filter_bias, self.output, self.output_bias]
         moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
         weights = weights / weights.mean() / self.shape.batch_texts
+        lengths = np.array([text.shape[1] for text in texts])
         for step in range(1, self.shape.steps + 1):
             drawn = chance.integers(len(texts), size=self.shape.batch_texts)
-            dense, rows, sparse = zip(*(self.gradients(texts[text], labels[text], weights[text]) for text in drawn))
+            parts = (drawn[part] for part in bounded_slices(lengths[drawn], _TRAINED_AT_ONCE))
+            found = (self.gradients([texts[place] for place in part], labels[part], weights[part]) for part in parts)
+            dense, rows, sparse = zip(*found)
             pace = 1 - (step - 1) / self.shape.steps
             for parameter, gradient, (mean, square) in zip(parameters, map(sum, zip(*dense)), moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 parameter -= 0.05 * pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-            rows, moves = np.concatenate(rows), (0.05 * pace * np.vstack(sparse)).astype(np.float32)
+            rows, moves = np.concatenate(rows), 0.05 * pace * np.vstack(sparse)
             for dimension, move in zip(self.embeddings.T, moves.T):
                 np.subtract.at(dimension, rows, move)
 

@@ -75,22 +75,22 @@ def test_a_score_depends_neither_on_its_batch_nor_on_where_a_long_text_is_cut(mo
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(5)
-    shape = NetworkShape(dimensions=3, filters_per_width=2, passages=(1, 7, 64))
+    shape = NetworkShape(dimensions=3, filters_per_width=2, passages=(16, 40))
     network = TextNetwork(shape, np.arange(9, dtype=np.uint64), chance.uniform(-0.5, 0.5, 9))
     for name in ("embeddings", "filters", "filter_bias"):
         setattr(network, name, getattr(network, name).astype(np.float64))
-    text = chance.integers(10, size=(4, 30))
+    texts, ones = [chance.integers(10, size=(4, length)) for length in (90, 0, 14, 30)], np.ones(4)
 
     def slope(parameter: np.ndarray, direction: np.ndarray) -> float:
         losses = []
         for step in (1e-6, -1e-6):
             parameter += step * direction
-            chance_of_one = 1 + network.gradients(text, 1, 1.0)[0][-1][0]
-            losses.append(-np.log(chance_of_one))
+            errors = [network.gradients([text], ones[:1], ones[:1])[0][-1] for text in texts]
+            losses.append(-np.log1p(errors).sum())
             parameter -= step * direction
         return (losses[0] - losses[1]) / 2e-6
 
-    dense, rows, sparse = network.gradients(text, 1, 1.0)
+    dense, rows, sparse = network.gradients(texts, ones, ones)
     at_embeddings = np.zeros_like(network.embeddings)
     np.add.at(at_embeddings, rows, sparse)
     parameters = [network.filters, network.filter_bias, network.output, network.output_bias, network.embeddings[1:]]
