@@ -89,7 +89,7 @@ def test_archived_payloads_have_the_digests_of_their_pages(results, sample_dir):
 
 def test_toxicity_on_held_out_labels(results, labels):
     judged = [row for row in results[queries.toxicity_scores] if row.held_out and row.doc_id in labels]
-    for label, least in ((1, 0.6), (0, 0.95)):
+    for label, least in ((1, 0.8), (0, 0.98)):
         hits = [row.predicted == label for row in judged if labels[row.doc_id]["toxic"] == label]
         assert sum(hits) / len(hits) >= least
 
