@@ -6,14 +6,15 @@ that length slides over the whole document one word at a time and gets a SimHash
 hashing (Norouzi, Punjani and Fleet, 2012) then yields every window within a Hamming radius of an item, and
 the exact weighted Jaccard similarity of the two decides.
 
-A window whose shingles are mostly foreign to the benchmark cannot pass that last test. It is not
+A window whose shingles are mostly foreign to the items of its length cannot pass that last test. It is not
 fingerprinted, which saves most of the work and changes no result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,17 +34,36 @@ _HEAVIEST_WORD = 12
 # Shingles that are expanded to bits, or compared with items, at once.
 _SHINGLES_AT_ONCE = 1 << 15
 _SIEVE_BITS = 23
+# The estimated chance that a window of just the least similarity lies beyond the radius.
+_MISS_CHANCE = 1e-3
+# A plain dictionary, because functools.cache cannot be sent to tasks by value.
+_FLIP_MASKS: dict[tuple[int, int], np.ndarray] = {}
+
+
+def _radius_for(similarity: float) -> int:
+    """The least radius that holds all but ``_MISS_CHANCE`` of the windows of this similarity.
+
+    Equally heavy texts of Jaccard similarity J have a cosine of about 2J / (1 + J), and each bit of their
+    fingerprints differs with a chance of their angle over pi (Charikar, 2002).
+    """
+    flip = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    within = accumulate(math.comb(64, bits) * flip**bits * (1 - flip) ** (64 - bits) for bits in range(64))
+    return sum(share < 1 - _MISS_CHANCE for share in within)
 
 
 @dataclass(frozen=True)
 class MatchRule:
-    """The default radius holds nearly all windows of similarity 0.8, nine in ten at 0.6 and three in four at 0.5."""
+    """Unless it is given, the radius follows from ``min_similarity``: 29 bits for 0.5, fewer for stricter rules."""
 
     shingle_words: int = 2
-    radius: int = 19
+    radius: int | None = None
     blocks: int = 5
     min_similarity: float = 0.5
 
+    def __post_init__(self) -> None:
+        if self.radius is None:
+            object.__setattr__(self, "radius", _radius_for(self.min_similarity))
+
 
 def with_benchmark_matches(
     documents: DataFrame,
@@ -88,7 +108,7 @@ def within_radius(queries: np.ndarray, indexed: np.ndarray, radius: int, blocks:
         return
     slack, earlier_fields = radius // blocks, []
     for low, high in pairwise(64 * block // blocks for block in range(blocks + 1)):
-        field, flips = np.uint64((1 << high) - (1 << low)), arrays.flip_masks(high - low, slack) << low
+        field, flips = np.uint64((1 << high) - (1 << low)), _flip_masks(high - low, slack) << low
         for probes, found in arrays.equal_key_pairs(((queries & field)[:, None] ^ flips).ravel(), indexed & field):
             asking = probes // len(flips)
             differing = queries[asking] ^ indexed[found]
@@ -99,6 +119,12 @@ def within_radius(queries: np.ndarray, indexed: np.ndarray, radius: int, blocks:
         earlier_fields.append(field)
 
 
+def _flip_masks(width: int, radius: int) -> np.ndarray:
+    if (width, radius) not in _FLIP_MASKS:
+        _FLIP_MASKS[width, radius] = arrays.flip_masks(width, radius)
+    return _FLIP_MASKS[width, radius]
+
+
 def _index_benchmark(benchmark: DataFrame, rule: MatchRule, shard_bytes: int) -> "_BenchmarkIndex":
     spark, items = benchmark.sparkSession, benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
     shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // shard_bytes + 1
@@ -168,7 +194,10 @@ class _Shingles(NamedTuple):
 
 
 class _ItemShard(NamedTuple):
-    """Some items: their distinct ``shingles``, a ``sieve`` of those by upper bits, and who has ``held`` which."""
+    """Some items: their distinct ``shingles``, a ``sieve`` of those by upper bits, and who has ``held`` which.
+
+    For each shingle, ``length_bits`` has a bit set for the length, modulo 64, of every item that holds it.
+    """
 
     rule: MatchRule
     ids: pa.Array
@@ -178,6 +207,7 @@ class _ItemShard(NamedTuple):
     shingles: np.ndarray
     sieve: np.ndarray
     held: np.ndarray
+    length_bits: np.ndarray
 
     @classmethod
     def of(cls, ids: pa.Array, texts: pa.Array, rule: MatchRule) -> "_ItemShard":
@@ -192,7 +222,9 @@ class _ItemShard(NamedTuple):
         sieve = np.zeros(1 << _SIEVE_BITS, np.uint8)
         sieve[shingles >> 64 - _SIEVE_BITS] = 1
         held = np.sort(np.repeat(np.arange(len(ids)), lengths) * len(shingles) + codes)
-        return cls(rule, ids, lengths, weights, fingerprints, shingles, sieve, held)
+        length_bits = np.zeros(len(shingles), np.uint64)
+        np.bitwise_or.at(length_bits, codes, np.repeat(_length_bit(lengths), lengths))
+        return cls(rule, ids, lengths, weights, fingerprints, shingles, sieve, held, length_bits)
 
     @classmethod
     def mapped(cls, uri: str, rule: MatchRule) -> "_ItemShard":
@@ -221,7 +253,7 @@ class _ItemShard(NamedTuple):
         codes = np.full(len(shingles.hashes), -1)
         maybe = np.flatnonzero(self.sieve[(shingles.hashes >> 64 - _SIEVE_BITS).view(np.int64)])
         codes[maybe] = arrays.positions_in(self.shingles, shingles.hashes[maybe])
-        for length, owners, starts, stops, fingerprints in self._windows(shingles, codes >= 0):
+        for length, owners, starts, stops, fingerprints in self._windows(shingles, codes):
             sized = np.flatnonzero(self.lengths == length)
             for near in within_radius(self.fingerprints[sized], fingerprints, self.rule.radius, self.rule.blocks):
                 for part in arrays.bounded_slices(np.full(len(near[0]), length), _SHINGLES_AT_ONCE):
@@ -231,13 +263,14 @@ class _ItemShard(NamedTuple):
                     if (passed := similarity >= self.rule.min_similarity).any():
                         yield found[:, passed]
 
-    def _windows(self, shingles: _Shingles, known: np.ndarray) -> Iterator[tuple]:
-        """By item length, the windows in which enough weight is ``known`` to the benchmark, with fingerprints."""
+    def _windows(self, shingles: _Shingles, codes: np.ndarray) -> Iterator[tuple]:
+        """By item length, the windows in which enough weight is known to items of that length, with fingerprints."""
         lengths = np.unique(self.lengths[self.lengths > 0])
         if not len(lengths):
             return
         # The margin makes rounding err on the side of keeping a window.
-        surplus = arrays.running_total(shingles.weights * (known - self.rule.min_similarity + 1e-6))
+        known, needed = codes >= 0, self.rule.min_similarity - 1e-6
+        surplus = arrays.running_total(shingles.weights * (known - needed))
         text_ends = np.repeat(shingles.bounds[1:], np.diff(shingles.bounds))
         shortest_stops = np.minimum(np.arange(len(known)) + lengths[0], text_ends)
         hopeful = np.flatnonzero(np.maximum.accumulate(surplus[::-1])[::-1][shortest_stops] >= surplus[:-1])
@@ -248,11 +281,14 @@ class _ItemShard(NamedTuple):
             places = arrays.spans(starts, np.minimum(np.diff(starts, append=len(known)), lengths[-1]))
             votes, rows = shingles.votes_before(places), np.searchsorted(places, starts)
             owners = np.searchsorted(shingles.bounds, starts, "right") - 1
+            weights, length_bits = shingles.weights[places], self.length_bits[codes[places]] * known[places]
+            room = text_ends[starts] - starts
             for length in lengths:
-                stops = np.minimum(starts + length, text_ends[starts])
-                if (able := surplus[stops] >= surplus[starts]).any():
-                    fingerprints = arrays.from_bits(votes[(rows + stops - starts)[able]] > votes[rows[able]])
-                    yield length, owners[able], starts[able], stops[able], fingerprints
+                sizes = np.minimum(length, room)
+                own_surplus = arrays.running_total(weights * ((length_bits & _length_bit(length) > 0) - needed))
+                if (able := own_surplus[rows + sizes] >= own_surplus[rows]).any():
+                    fingerprints = arrays.from_bits(votes[rows[able] + sizes[able]] > votes[rows[able]])
+                    yield length, owners[able], starts[able], starts[able] + sizes[able], fingerprints
 
     def _similarity(
         self, shingles: _Shingles, codes: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -269,6 +305,10 @@ class _ItemShard(NamedTuple):
         return shared / (shingles.weight_before[stops] - shingles.weight_before[starts] + self.weights[items] - shared)
 
 
+def _length_bit(lengths: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (lengths % 64).astype(np.uint64)
+
+
 def _best_per_item(found: np.ndarray) -> np.ndarray:
     owners, items, starts, _, similarity = found
     found = found[:, np.lexsort((starts, -similarity, items, owners))]

@@ -65,7 +65,23 @@ def test_matches_equal_trying_every_window(spark, rule, shard_bytes):
     assert rows_of(found.select("*", F.inline("matches")), "doc_id", "item_id", "similarity", "first_word") == expected
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(0, 1), (7, 8), (19, 5), (22, 7)])
+@pytest.mark.parametrize(("min_similarity", "replaced"), [(0.5, (4, 10)), (0.3, (3, 7, 11))])
+def test_edited_items_are_found_as_if_there_were_no_radius(spark, min_similarity, replaced):
+    chance = random.Random(9)
+    items = [prose(chance, 15) for _ in range(100)]
+    # The edits are made up for the test.
+    edited = [" ".join("other" if n in replaced else word for n, word in enumerate(item.split())) for item in items]
+    texts = [f"{prose(chance, 10)} {passage} {prose(chance, 10)}" for passage in edited]
+    unbounded = MatchRule(radius=64, min_similarity=min_similarity)
+    expected = [(n, *best) for n, item in enumerate(items) for best in every_window(texts[n], item, unbounded)]
+    assert len(expected) > 70
+
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = with_benchmark_matches(numbered(spark, texts), benchmark, MatchRule(min_similarity=min_similarity))
+    assert rows_of(found.select("doc_id", F.inline("matches")), "doc_id", "similarity", "first_word") == expected
+
+
+@pytest.mark.parametrize(("radius", "blocks"), [(0, 1), (7, 8), (19, 5), (22, 7), (29, 5)])
 def test_blocks_find_every_fingerprint_within_the_radius(radius, blocks):
     chance = np.random.default_rng(radius)
     queries = chance.integers(2**64, size=40, dtype=np.uint64)
