@@ -47,7 +47,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, how many, and the best match."""
+    """For every document, whether it holds benchmark items, how many, the best match, and all ``matches``."""
     documents, benchmark = corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark")
     best = F.get("matches", 0)
     return with_benchmark_matches(documents.select("doc_id", "text"), benchmark).select(
@@ -56,6 +56,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
         *(best[field].alias(field) for field in ("item_id", "first_word", "n_words")),
+        "matches",
     )
 
 

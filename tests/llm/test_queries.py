@@ -79,6 +79,15 @@ def test_exactly_the_documents_with_an_item_are_contaminated(results, texts, sam
     assert {row.doc_id for row in results[queries.benchmark_contamination] if row.contaminated} == holding != set()
 
 
+def test_every_item_of_a_document_is_reported_with_its_place(spark, tmp_path):
+    chance = random.Random(2)
+    one, other = prose(chance, 20), prose(chance, 30)
+    documents = [(1, f"{prose(chance, 5)} {one} {prose(chance, 40)} {other}"), (2, prose(chance, 50))]
+    folder = write_corpus(tmp_path, documents=documents, benchmark=[(7, one), (8, other)])
+    found = {row.doc_id: row.matches for row in queries.benchmark_contamination(spark, folder).collect()}
+    assert found == {1: [(1.0, 8, 65, 30), (1.0, 7, 5, 20)], 2: []}
+
+
 def test_archived_payloads_have_the_digests_of_their_pages(results, sample_dir):
     payloads = {row["page_id"]: row["html"].encode() for row in read_rows(sample_dir, "pages")}
     assert {row.page_id: row[1:] for row in results[queries.warc_round_trip]} == {
