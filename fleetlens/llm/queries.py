@@ -21,7 +21,8 @@ from fleetlens.llm.tokens import tokenize_into_pieces
 from fleetlens.llm.toxicity import (
     DEFAULT_THRESHOLD,
     calibrate_thresholds,
-    fit_toxicity_model,
+    cross_fit_toxicity_model,
+    text_lot,
     with_toxicity,
     with_verdict,
 )
@@ -84,15 +85,16 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. Labels of the ``held_out`` fifth are never read.
 
-    An eighth of the other labels calibrates the thresholds behind ``flagged`` and the rest train the network;
+    All other labels calibrate the thresholds behind ``flagged``, the network's training texts by out-of-fold scores;
     ``predicted`` uses the default threshold. A document labelled more than once is toxic if any label says so.
     """
-    held_out, calibrating = _in_fold(0, of=5), F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0
+    held_out = _in_fold(0, of=5)
     documents = corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
     labels = corpus_table(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity_model(documents, labels.where(~calibrating))
-    scored = materialize(with_toxicity(documents, model).drop("text"))
-    thresholds = materialize(calibrate_thresholds(scored.join(labels.where(calibrating), "doc_id")))
+    model, out_of_fold = cross_fit_toxicity_model(documents, labels)
+    scored = materialize(with_toxicity(documents, model).withColumn("lot", text_lot()).drop("text"))
+    labelled = scored.join(labels, "doc_id").join(F.broadcast(out_of_fold), "lot", "left")
+    thresholds = materialize(calibrate_thresholds(labelled.withColumn("score", F.coalesce("unseen_score", "score"))))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
     return with_verdict(scored, thresholds).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"

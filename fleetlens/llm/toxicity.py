@@ -2,11 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.folders import materialize
-from fleetlens.llm.columns import look_up, map_texts, text_or_empty
+from fleetlens.llm.columns import look_up, map_texts, text_batches, text_or_empty
 from fleetlens.llm.text_cnn import NetworkShape, TextNetwork
 
 DEFAULT_THRESHOLD = 0.5
@@ -31,8 +31,46 @@ def fit_toxicity_model(
     so the fit is repeatable, and only those drawn are shuffled. Labels other than 0 and 1 or without a document
     are ignored, a text with both labels is toxic, and a null text is an empty one.
     """
+    return _fit(_draw_sample(documents, labels, doc_id, text, label, sample_rows, sample_bytes), shape)
+
+
+def cross_fit_toxicity_model(
+    documents: DataFrame,
+    labels: DataFrame,
+    shape: NetworkShape = NetworkShape(),
+    *,
+    folds: int = 3,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    sample_rows: int = 8000,
+    sample_bytes: int = 24 << 20,
+) -> tuple[TextNetwork, DataFrame]:
+    """The model of :func:`fit_toxicity_model`, and an ``unseen_score`` for the ``lot`` of each text it trained on.
+
+    That score comes from a network trained on the other ``folds``. Copies of a text share a :func:`text_lot`,
+    so none is scored by a network that has seen it.
+    """
+    sample = _draw_sample(documents, labels, doc_id, text, label, sample_rows, sample_bytes)
+    by_label, scores = np.argsort(sample["label"].to_numpy(), kind="stable"), []
+    for fold in range(min(folds, len(sample))):
+        inside = np.isin(np.arange(len(sample)), by_label[fold::folds])
+        network, unseen = _fit(sample.filter(~inside), shape), sample.filter(inside)
+        batches = text_batches(unseen["text"].combine_chunks(), 1 << 20)
+        scores += zip(unseen["lot"].to_pylist(), pa.chunked_array(map(network.score, batches)).to_pylist())
+    return _fit(sample, shape), documents.sparkSession.createDataFrame(scores, "lot long, unseen_score double")
+
+
+def text_lot(text: str = "text") -> Column:
+    """The hash by which a text is drawn for training."""
+    return F.xxhash64(text_or_empty(text))
+
+
+def _draw_sample(
+    documents: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, sample_rows: int, sample_bytes: int
+) -> pa.Table:
     texts = documents.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
-    texts = texts.withColumns({"lot": F.xxhash64("text"), "size": F.octet_length("text")})
+    texts = texts.withColumns({"lot": text_lot(), "size": F.octet_length("text")})
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     lots = texts.join(known.where(F.col("label").isin(0, 1)).distinct(), "id").where(F.col("size") <= sample_bytes // 2)
     lots = materialize(lots.groupBy("lot", "size").agg(F.max("label").alias("label")))
@@ -47,7 +85,12 @@ def fit_toxicity_model(
 
     totals, marks = dict(lots.groupBy("label").count().collect()), sample["label"].to_numpy()
     stands_for = np.array([totals.get(0, 0), totals.get(1, 0)]) / np.maximum(np.bincount(marks, minlength=2), 1)
-    return TextNetwork.fit(sample["text"].combine_chunks(), marks, stands_for[marks], shape)
+    return sample.append_column("weight", pa.array(stands_for[marks]))
+
+
+def _fit(sample: pa.Table, shape: NetworkShape) -> TextNetwork:
+    marks, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    return TextNetwork.fit(sample["text"].combine_chunks(), marks, weights, shape)
 
 
 def with_toxicity(documents: DataFrame, model: TextNetwork, *, text: str = "text", name: str = "score") -> DataFrame:

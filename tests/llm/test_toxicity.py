@@ -5,11 +5,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import text_cnn
+from fleetlens.llm import queries, text_cnn
 from fleetlens.llm.text_cnn import NetworkShape, TextNetwork
-from fleetlens.llm.toxicity import calibrate_thresholds, fit_toxicity_model, with_toxicity, with_verdict
+from fleetlens.llm.toxicity import (
+    calibrate_thresholds,
+    cross_fit_toxicity_model,
+    fit_toxicity_model,
+    text_lot,
+    with_toxicity,
+    with_verdict,
+)
 from tests.helpers import rows_of
-from tests.llm.corpus import ODD_TEXTS, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, numbered, prose, write_corpus
 
 # Stand-ins for insults, made up for the test.
 INSULTS = ["grumblewit", "grumblesop", "grumbleton", "snarf"]
@@ -112,3 +119,30 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     assert rows_of(thresholds) == [(None, 0.2), ("loud", 0.71), ("plain", 0.5), ("shy", 0.3)]
     wrong = with_verdict(scored, thresholds).where(F.col("flagged").cast("int") != F.col("toxic"))
     assert rows_of(wrong, "lang", "threshold") == [("rare", 0.5)]
+
+
+def test_all_labels_outside_the_held_out_fold_calibrate(spark, tmp_path, monkeypatch):
+    chance, used = random.Random(6), []
+    labels = [(number, 1, int(number % 3 == 0)) for number in range(60)]
+    documents = [(number, with_phrases(chance, INSULTS * toxic), "de") for number, _, toxic in labels]
+
+    def calibrate(scored):
+        used.append(scored)
+        return calibrate_thresholds(scored)
+
+    monkeypatch.setattr(queries, "calibrate_thresholds", calibrate)
+    result = queries.toxicity_scores(spark, write_corpus(tmp_path, documents=documents, labels=labels))
+    in_sample, unseen = rows_of(result.where("not held_out"), "doc_id", "score"), rows_of(used[0], "doc_id", "score")
+    assert [doc_id for doc_id, _ in unseen] == [doc_id for doc_id, _ in in_sample]
+    assert set(unseen).isdisjoint(in_sample)
+    assert rows_of(calibrate_thresholds(used[0]), "language") == [("de",)]
+
+
+def test_out_of_fold_scores_know_nothing_of_labels_that_can_only_be_memorised(spark):
+    chance = random.Random(7)
+    texts, marks = [prose(chance, 12) for _ in range(150)] * 2, [chance.randrange(2) for _ in range(150)] * 2
+    documents, labels = numbered(spark, texts), spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int")
+    model, out_of_fold = cross_fit_toxicity_model(documents, labels)
+    scored = with_toxicity(documents, model).withColumn("lot", text_lot()).join(out_of_fold, "lot")
+    _, seen, unseen = np.array(rows_of(scored, "doc_id", "score", "unseen_score")).T
+    assert ((unseen >= 0.5) == marks).mean() < 0.65 < ((seen >= 0.5) == marks).mean()
