@@ -20,13 +20,17 @@ _LEAST_CORE = 1 / 8
 # A box without a name continues the core beside it only if it has this share of the core's text.
 _LEAST_NAMELESS_PART = 1 / 2
 _PLAIN_BOXES = ("div", "td")
+# Text in <article> or <main> is preferred to the story outside them if it has this share of that story's text.
+_LEAST_TAGGED = 1 / 2
+# A lone line that is no paragraph is a notice rather than a story, unless it is longer than this.
+_LONGEST_NOTICE = 400
 
 
 def main_text(html: Column | str, window_lines: int = 3, surge_characters: int = 80) -> Column:
     """The article's blocks in page order, joined by line feeds; empty for a null page or one without text.
 
     A window must reach ``surge_characters``, or the page's peak if that is lower, so short articles are kept.
-    Where ``<main>`` or ``<article>`` elements hold text, the lines outside them are blank. Markup may be broken.
+    ``<main>`` and ``<article>`` only choose between stories of comparable weight. Markup may be broken.
     """
     extract = partial(_extract, window_lines, surge_characters)
     return map_texts(html, lambda pages: pa.array(map(extract, pages.to_pylist()), pa.string()), "string")
@@ -38,21 +42,45 @@ def with_main_text(pages: DataFrame, *, html: str = "html", name: str = "text")
 
 
 def _extract(window_lines: int, surge_characters: int, page: str) -> str:
-    lines = text_lines(page)
-    lines = _spaced([line for line in lines if line.scope.in_main or line.scope.article is not None] or lines)
+    lines = _spaced(text_lines(page), window_lines)
     before = [0, *accumulate(map(_length, lines))]
     sums = [before[min(place + window_lines, len(lines))] - before[place] for place in range(len(lines))]
 
-    surge = min(surge_characters, max(sums, default=0))
-    stretches, surging = [], []
+    tagged, untagged = [], []
     for above_zero, run in groupby(range(len(lines)), key=lambda place: sums[place] > 0):
         if above_zero:
             places = list(run)
             first = next(place for place in places if _length(lines[place]))
-            stretches.append([line for line in lines[first : places[-1] + 1] if line])
-            if max(sums[first : places[-1] + 1]) >= surge:
-                surging.append(len(stretches) - 1)
-    return "\n".join(line.text for stretch in _article(stretches, surging) for line in stretch) if surging else ""
+            stretch = [line for line in lines[first : places[-1] + 1] if line]
+            (tagged if _is_tagged(stretch[0]) else untagged).append((stretch, max(sums[first : places[-1] + 1])))
+    story = _choose(_story(tagged, surge_characters), _story(untagged, surge_characters))
+    return "\n".join(line.text for line in story)
+
+
+def _story(peaked: list[tuple[list[Line], int]], surge_characters: int) -> list[Line]:
+    """The lines of the article among these stretches, each given with its highest window."""
+    if not peaked:
+        return []
+    stretches, peaks = map(list, zip(*peaked))
+    surge = min(surge_characters, max(peaks))
+    surging = [place for place, peak in enumerate(peaks) if peak >= surge]
+    return [line for stretch in _article(stretches, surging) for line in stretch]
+
+
+def _choose(tagged: list[Line], untagged: list[Line]) -> list[Line]:
+    """The tagged story unless the other outweighs it. The one that alone has a headline may be the lighter."""
+    weight, rival = sum(map(_length, tagged)), sum(map(_length, untagged))
+    if tagged and len(untagged) == 1 and untagged[0].scope.block != "p" and rival <= _LONGEST_NOTICE:
+        return tagged
+    headed, rival_headed = (any(line.scope.block == "h1" for line in story) for story in (tagged, untagged))
+    if rival_headed and not headed:
+        return untagged if rival >= _LEAST_TAGGED * weight else tagged
+    share = _LEAST_CORE if headed and not rival_headed else _LEAST_TAGGED
+    return tagged if weight >= share * rival else untagged
+
+
+def _is_tagged(line: Line) -> bool:
+    return line.scope.in_main or line.scope.article is not None
 
 
 def _article(stretches: list[list[Line]], surging: list[int]) -> list[list[Line]]:
@@ -81,10 +109,11 @@ def _article(stretches: list[list[Line]], surging: list[int]) -> list[list[Line]
     ]
 
 
-def _spaced(lines: list[Line]) -> list[Line | None]:
+def _spaced(lines: list[Line], window_lines: int) -> list[Line | None]:
     spaced = lines[:1]
     for earlier, later in zip(lines, lines[1:]):
-        spaced += [*[None] * _blank_lines(earlier, later), later]
+        blanks = _blank_lines(earlier, later) if _is_tagged(earlier) == _is_tagged(later) else window_lines
+        spaced += [*[None] * blanks, later]
     return spaced
 
 

@@ -66,6 +66,17 @@ PAGES = {
         f"<article><h1>Title</h1><p>{A}</article><article><h2>Other</h2><p>{NOISE}</article>",
         f"Title\n{A}",
     ),
+    "a story in a plain box beside a teaser": (
+        f"<div><h1>Title</h1><p>{A}<p>{B}<p>{C}</div><article><h2>Other</h2><p>{NOISE}</article>",
+        f"Title\n{A}\n{B}\n{C}",
+    ),
+    "a story without a headline around a teaser": (
+        f"<div><p>{A}</p><article><h1>Other</h1><p>Read on.</article><p>{B}</div>",
+        f"{A}\n{B}",
+    ),
+    "a story of one bare line after a teaser": (f"<article>Read on.</article><div>{A} {B} {C}</div>", f"{A} {B} {C}"),
+    "a story beside a nearly empty main": (f"<main>Welcome.</main><div>{A}<br>{B}</div>", f"{A}\n{B}"),
+    "an article beside a somewhat longer box": (f"<div><p>{NOISE} And more.</div><article><p>{A}</article>", A),
     "scripts, comments and attributes": (
         f'<title>T</title><STYLE>p{{}}</STYLE><script>"</p><p>{NOISE}"</script><!-- <p>{NOISE} -->'
         f'<p title="a > b">{A}<span hidden>{NOISE}</span><svg/></p><script>never closed',
