@@ -11,6 +11,7 @@ The rule is deliberately literal. Of two losses in a row only the second opens a
 tracker that has never reported counts as online.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,17 +32,20 @@ from fleetlens.operators.events import (
 WHOLE_DAY = timedelta(seconds=DAY - 1)
 
 
-def device_days(log: DataFrame, devices: DataFrame, days: DayRange) -> DataFrame:
+def device_days(
+    log: DataFrame, devices: DataFrame, days: DayRange, fields: Sequence[str] = ("servertime", "id", "type")
+) -> DataFrame:
     """One row per distinct ``deviceid`` of ``devices`` and day (``report_date``).
 
     ``prior`` is the status event with which the device entered the day and ``activity`` summarises
     the day's own status events; each is null if there is none. ``status_events`` counts those, at the
-    price of a shuffle that Spark leaves out unless the column is used.
+    price of a shuffle that Spark leaves out unless the column is used. ``prior`` has only the given
+    ``fields``, which must include ``type``, because Spark would carry unused ones through every shuffle.
     """
     first_day, last_day = days.literals()
     timeline = Window.partitionBy("deviceid").orderBy("day")
     # Each active day stands for itself and the quiet days after it, so quiet days are never shuffled.
-    stretches = devices.join(_active_days(log, days), "deviceid", "left").withColumns(
+    stretches = devices.join(_active_days(log, days, fields), "deviceid", "left").withColumns(
         {
             "previous": F.lag("closing").over(timeline),
             "from_day": F.when(F.row_number().over(timeline) == 1, first_day).otherwise(F.col("day")),
@@ -62,8 +66,8 @@ def device_days(log: DataFrame, devices: DataFrame, days: DayRange) -> DataFrame
     )
 
 
-def _active_days(log: DataFrame, days: DayRange) -> DataFrame:
-    """Per device and day with status events: the ``closing`` event and the day's ``activity``.
+def _active_days(log: DataFrame, days: DayRange, fields: Sequence[str]) -> DataFrame:
+    """Per device and day with status events: ``fields`` of the ``closing`` event, and the day's ``activity``.
 
     Only the first and last event of a second can affect the rule, so events are first reduced to
     those on the map side. However often a tracker flaps or a row was copied, the window that follows
@@ -75,10 +79,11 @@ def _active_days(log: DataFrame, days: DayRange) -> DataFrame:
         status_events(log.where(logged_day(log) <= last_day))
         .groupBy("deviceid", day_of(time).alias("day"), (clock_second(time) % DAY).alias("second"))
         .agg(
-            F.min(in_event_order("type")).alias("opening"),
+            (F.min(in_event_order("type"))["type"] == SIGNAL_BACK).alias("opens_with_return"),
             F.max(in_event_order("type")).alias("closing"),
             F.count_distinct("id").alias("status_events"),
         )
+        .withColumn("closing", F.struct(*(F.col("closing")[name].alias(name) for name in fields)))
     )
     in_day = Window.partitionBy("deviceid", "day").orderBy("second")
     was_lost = F.lag("closing.type").over(in_day) == SIGNAL_LOST
@@ -86,14 +91,14 @@ def _active_days(log: DataFrame, days: DayRange) -> DataFrame:
         seconds.withColumn("lost_for", _only_if(was_lost, F.col("second") - F.lag("second").over(in_day)))
         .groupBy("deviceid", "day")
         .agg(
-            F.max("closing").alias("closing"),
+            F.max_by("closing", F.pmod("second", F.lit(DAY))).alias("closing"),
             F.sum("status_events").alias("status_events"),
             F.struct(
                 F.min("second").alias("first_second"),
                 F.max("second").alias("last_second"),
-                F.min_by(F.col("opening.type") == SIGNAL_BACK, "second").alias("opens_with_return"),
+                F.min_by("opens_with_return", "second").alias("opens_with_return"),
                 F.max_by(F.col("closing.type") == SIGNAL_LOST, "second").alias("ends_lost"),
-                F.sum(_only_if(F.col("opening.type") == SIGNAL_BACK, F.col("lost_for"))).alias("until_returns"),
+                F.sum(_only_if(F.col("opens_with_return"), F.col("lost_for"))).alias("until_returns"),
                 F.sum("lost_for").alias("between_events"),
             ).alias("activity"),
         )
@@ -124,7 +129,7 @@ def offline_days(log: DataFrame, devices: DataFrame, days: DayRange, window: tim
         + _only_if(activity["ends_lost"], DAY - activity["last_second"])
     )
     return (
-        device_days(log, devices, days)
+        device_days(log, devices, days, ["type"])
         .withColumns({**parts, "offline_duration": sum(parts.values()), "actual_seconds": actual})
         .drop("prior", "activity")
     )

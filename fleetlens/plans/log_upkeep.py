@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.folders import materialize
 from fleetlens.functions.clock import day_of, wall_clock
 from fleetlens.operators.events import DAY_COLUMN, as_log_rows, is_status, latest_per_device, logged_day
-from fleetlens.operators.joins import among_ids_of, without_known_ids
+from fleetlens.operators.joins import among_ids_of, annotate, divide_by_ids_of, without_known_ids
 from fleetlens.sources import schemas
 from fleetlens.sources.event_log import EventLog
 from fleetlens.sources.inputs import Inputs, Source
@@ -24,8 +24,21 @@ class EventsLost(RuntimeError):
     """A rewritten log lacks events of the log it was meant to replace."""
 
 
-def without_copies(log: DataFrame) -> DataFrame:
-    return log.select(_COLUMNS).distinct()
+def without_copies(log: DataFrame, left_out: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``log``, except those whose ``id`` is in ``left_out``.
+
+    The ids are shuffled to find those that repeat. Rows whose id neither repeats nor is left out stay in place.
+    """
+    repeated = log.groupBy("id").count().where(F.col("count") > 1).select("id")
+    concerned = repeated if left_out is None else repeated.union(left_out.select("id"))
+    candidates, rest = divide_by_ids_of(materialize(concerned), log.select(_COLUMNS))
+    kept = candidates.distinct() if left_out is None else without_known_ids(candidates.distinct(), left_out)
+    return rest.union(_gathered_by_day(kept))
+
+
+def _gathered_by_day(events: DataFrame) -> DataFrame:
+    """Shuffled events, brought together again so that they add few files to the days they are written to."""
+    return events.withColumn(DAY_COLUMN, day_of("servertime")).hint("rebalance", DAY_COLUMN).select(_COLUMNS)
 
 
 def merge_events(
@@ -33,15 +46,15 @@ def merge_events(
 ) -> DataFrame:
     """Upsert the source events that have a time; return ``id`` and ``action`` of the inserted and updated.
 
-    An event is updated where it lives, in the live log or the archive. Only days that gain, lose or change an
-    event are rewritten. The devices concerned are first noted in ``stale_devices``, so that no stop can hide them.
+    An event is updated where it lives, in the live log or the archive. Only the days that an update leaves or
+    falls on are rewritten; new events are appended. The devices concerned are first noted in ``stale_devices``,
+    so that no stop can hide them.
     """
     timed = events.where(F.col("eventtime").isNotNull())
     held = log.read().withColumn("archived", F.lit(False)).union(log.archive.read().withColumn("archived", F.lit(True)))
     stored = among_ids_of(timed, held).select("id", "archived", F.struct(*_COLUMNS).alias("stored")).distinct()
-    changes = materialize(
-        as_log_rows(timed, positions).join(stored, "id", "left").where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored")))
-    ).fillna({"archived": False})
+    incoming = annotate(as_log_rows(timed, positions), materialize(stored))
+    changes = materialize(incoming.where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored"))))
     if stale_devices:
         noted = stale_devices.read()
         for version in (changes, changes.select("stored.*").dropna(subset="id")):
@@ -50,9 +63,13 @@ def merge_events(
 
     for table, own in ((log.archive, changes.where("archived")), (log, changes.where("NOT archived"))):
         if touched := distinct_days(own, day_of("servertime"), day_of("stored.servertime")):
-            unchanged = table.read(touched).join(own, "id", "left_anti")
-            table.replace(unchanged.select(_COLUMNS).union(own.select(_COLUMNS)), days=touched)
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+            candidates, rest = divide_by_ids_of(own, table.read(touched).select(_COLUMNS))
+            renewed = candidates.join(own, "id", "left_anti").union(own.select(_COLUMNS))
+            table.replace(rest.union(_gathered_by_day(renewed)), days=touched, as_read=True)
+    is_new = F.col("stored").isNull()
+    if not changes.where(is_new).isEmpty():
+        log.append(changes.where(is_new))
+    action = F.when(is_new, "inserted").otherwise("updated")
     return changes.select("id", action.alias("action")).distinct()
 
 
@@ -68,7 +85,7 @@ def compact(log: DataFrame, target: DailyTable) -> DataFrame:
 
     before = materialize(log.groupBy(logged_day(log).alias(DAY_COLUMN)).agg(F.count("*").alias("rows_before")))
     after = (
-        target.replace(without_copies(log), verify=require_every_id)
+        target.replace(without_copies(log), verify=require_every_id, as_read=True)
         .groupBy(DAY_COLUMN)
         .agg(
             F.count("*").alias("rows_after"),
@@ -92,12 +109,14 @@ def retain(log: DataFrame, cutoff: datetime, warehouse: Warehouse) -> DataFrame:
     """
     is_old = F.col("servertime") < wall_clock(cutoff)
     last_statuses = materialize(latest_per_device(log.where(is_old & is_status()).select(_COLUMNS)))
-    unarchived = without_copies(log.where(is_old))
+    left_out = last_statuses.select("id")
     if warehouse.log_archive.exists():
-        unarchived = without_known_ids(unarchived, among_ids_of(log.where(is_old), warehouse.log_archive.read()))
-    warehouse.log_archive.append(unarchived.join(last_statuses, "id", "left_anti"))
+        archived = among_ids_of(log.where(is_old), warehouse.log_archive.read())
+        left_out = left_out.union(materialize(archived.select("id")))
+    warehouse.log_archive.append(without_copies(log.where(is_old), left_out), as_read=True)
     old_days = [day for day in warehouse.log.days() if datetime.combine(day, datetime.min.time()) < cutoff]
-    live = warehouse.log.replace(without_copies(log.where(~is_old)).union(last_statuses), days=old_days)
+    staying = without_copies(log.where(~is_old)).union(_gathered_by_day(last_statuses))
+    live = warehouse.log.replace(staying, days=old_days, as_read=True)
     reason = F.when(is_old, "last_status").otherwise("recent")
     return live.select("id", "type", "servertime", "deviceid", reason.alias("reason"))
 
@@ -112,7 +131,7 @@ def event_log_merge(spark: SparkSession, source: Source, warehouse_dir: str | No
     inputs = Inputs.of(spark, source)
     log = Warehouse(spark, warehouse_dir).start_from(log=without_copies(inputs.log)).log
     actions = merge_events(log, inputs.events, inputs.positions)
-    return log.read().select(_COLUMNS).join(actions, "id", "left").fillna({"action": "kept"})
+    return annotate(log.read().select(_COLUMNS), actions).fillna({"action": "kept"})
 
 
 def log_compaction(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:

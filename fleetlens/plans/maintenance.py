@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.events import DAY_COLUMN, DayRange, PlausibleTimes
+from fleetlens.operators.joins import annotate
 from fleetlens.plans.backfill import backfill, restate_devices
 from fleetlens.plans.ledger import window_length
 from fleetlens.plans.log_upkeep import archive_before, merge_events
@@ -69,7 +70,7 @@ def run_maintenance(
     sums = {"offline_seconds": F.sum("offline_duration"), "power_cuts": F.sum("power_cut")}
     summary = inputs.spark.range(1).select(days.each_day().alias("report_date"))
     for counts in (
-        per_day(logged.join(actions, "id", "left"), log_rows=F.count("*"), **merged),
+        per_day(annotate(logged, actions), log_rows=F.count("*"), **merged),
         per_day(warehouse.analysis.read(), analysis_rows=F.count("*"), **sums),
         per_day(warehouse.visibility_report.read(), report_rows=F.count("*")),
         per_day(warehouse.safety_report.read(), alarm_rows=F.count("*")),

@@ -1,7 +1,7 @@
 """Properties of the physical plans that only matter, but matter most, on large and skewed data."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from fleetlens.analytics.daily_status import offline_rule_gap
 from fleetlens.analytics.visibility import worst_vehicles
 from fleetlens.catalog import REPORTS
-from fleetlens.operators.joins import among_ids_of, attach, follow_link
+from fleetlens.operators.events import DayRange
+from fleetlens.operators.joins import among_ids_of, annotate, attach, follow_link
+from fleetlens.operators.offline import device_days
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.report import safety_rows
 from fleetlens.operators.sequences import with_nearest_event, with_next_event
+from fleetlens.plans.log_upkeep import archive_before, without_copies
+from fleetlens.plans.reports import load_visibility_report, reload_reports
 from fleetlens.session import session_settings
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
-from tests.helpers import BACK, LOST
+from tests.helpers import BACK, LOST, at, frame, rows_of, simple_fleet, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -30,6 +34,17 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def log_in_eight_tasks(spark, day: str) -> DataFrame:
+    """4000 events on the days that an expression numbers. ``deviceid`` is the number of the task that reads each."""
+    events = spark.range(0, 4000, 1, 8).select(
+        "id",
+        F.lit(LOST).alias("type"),
+        F.expr(f"TIMESTAMP_NTZ '2026-01-01' + ({day}) * INTERVAL 1 DAY").alias("servertime"),
+        F.expr("id DIV 500").alias("deviceid"),
+    )
+    return events.unionByName(frame(spark, []), allowMissingColumns=True)
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Thresholds under which a few megabytes behave like a table that is too large to broadcast."""
@@ -44,6 +59,19 @@ def nothing_is_small(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan of every Parquet write from now on, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    return plans
+
+
 def test_a_hot_key_is_split_even_against_its_own_totals(spark, nothing_is_small):
     rows = spark.range(0, 300_000, 1, 16).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     totals = rows.groupBy("key").agg(F.max("id").alias("greatest"))
@@ -84,6 +112,55 @@ def test_the_ids_that_a_load_shuffles_do_not_grow_with_the_history(spark, nothin
         assert "Exchange hashpartitioning(id" not in plan_of(candidates)
 
 
+def test_events_without_a_copy_are_not_shuffled(spark, nothing_is_small):
+    log = log_in_eight_tasks(spark, "id DIV 500")
+    copies, namesake = log.where("id < 40"), log.where("id = 40").withColumn("type", F.lit(BACK))
+    rows = without_copies(log.union(copies).union(namesake))
+    assert rows_of(rows) == rows_of(log.union(namesake))
+    assert sum(row.deviceid != task for task, part in enumerate(rows.rdd.glom().collect()) for row in part) <= 42
+
+
+def test_rows_without_a_note_are_not_shuffled(spark, nothing_is_small):
+    log, notes = log_in_eight_tasks(spark, "0"), spark.range(-5, 40).withColumn("note", F.col("id") * 2)
+    rows = annotate(log, notes)
+    assert rows_of(rows) == rows_of(log.join(notes, "id", "left"))
+    assert rows.rdd.glom().map(len).collect()[-8:] == [460] + [500] * 7
+
+
+@pytest.mark.parametrize(("day", "files"), [("id DIV 1000", 2), ("id % 4", 1)])
+def test_starting_rows_are_gathered_by_day_only_if_they_are_scattered(spark, tmp_path, day, files):
+    log = Warehouse(spark, str(tmp_path)).start_from(log=log_in_eight_tasks(spark, day)).log
+    assert [len(log.files_of(stored)) for stored in log.days()] == [files] * 4
+    assert log.read().count() == 4000
+
+
+def test_events_are_archived_by_the_tasks_that_read_them(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for half in (0, 1):
+        warehouse.log.append(log_in_eight_tasks(spark, "0").where(F.col("id") % 2 == half))
+    archive_before(warehouse, at("2026-01-02"))
+    files = warehouse.log_archive.read().groupBy(F.input_file_name()).agg(F.count_distinct(F.col("id") % 2))
+    assert [halves for _, halves in files.collect()] == [1, 1]
+    assert (warehouse.log.read().count(), warehouse.log_archive.read().count()) == (8, 3992)
+
+
+def test_report_rows_that_lie_by_day_are_not_shuffled_by_day(spark, tmp_path, written_plans):
+    days = DayRange(date(2026, 1, 1), date(2026, 1, 3))
+    history = [(1, day, 1, "North", 60, 0) for day in days.dates()]
+    inputs = Inputs(spark, write_tables(tmp_path / "inputs", **simple_fleet(c1=[1]), visibility_loss_history=history))
+    warehouse = Warehouse(spark, str(tmp_path))
+    loaded = rows_of(load_visibility_report(inputs.history, inputs.fleet, warehouse.visibility_report))
+    reload_reports(inputs, warehouse, days)
+    assert rows_of(warehouse.visibility_report.read()) == loaded and len(loaded) == 3
+    assert ["REBALANCE" in plan for path, plan in written_plans.items() if "/tbl_visibility/" in path] == [False] * 2
+
+
+def test_the_daily_rule_carries_only_the_wanted_fields_of_a_status(spark):
+    log, day = log_in_eight_tasks(spark, "0"), date(2026, 1, 2)
+    entered = device_days(log, log.select("deviceid").distinct(), DayRange(day, day), ["type"])
+    assert [row.prior.asDict() for row in entered.collect()] == [{"type": LOST}] * 8
+
+
 def test_a_hot_day_is_written_by_many_tasks(spark, awkward_dir, nothing_is_small, tmp_path):
     log = Inputs(spark, awkward_dir).log.repartition(8).withColumn("servertime", F.expr("TIMESTAMP_NTZ '2026-01-01'"))
     table = Warehouse(spark, str(tmp_path)).log

@@ -12,7 +12,7 @@ from fleetlens.plans.backfill import apply_corrections, backfill, take_in_late_e
 from fleetlens.sources import schemas
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
-from tests.helpers import LOST, assert_matches_sql, at, event, frame, rows_of
+from tests.helpers import LOST, Stopped, assert_matches_sql, at, event, frame, rows_of
 
 
 @pytest.fixture
@@ -68,6 +68,32 @@ def test_merge_moves_events_between_days_and_touches_no_other_day(spark, tmp_pat
     assert log_upkeep.merge_events(log, *source).count() == 0
 
 
+def test_a_late_event_is_merged_without_rewriting_its_day(spark, tmp_path):
+    logged, late = event(1, "2026-02-01 10:00", LOST), event(2, "2026-02-01 09:00", LOST)
+    log = Warehouse(spark, str(tmp_path)).start_from(log=frame(spark, [logged])).log
+    files = set(log.files_of(date(2026, 2, 1)))
+    log_upkeep.merge_events(log, frame(spark, [late], schemas.SOURCE_EVENTS), frame(spark, [], schemas.POSITIONS))
+    assert rows_of(log.read(), "id") == [(logged["id"],), (late["id"],)]
+    assert files < set(log.files_of(date(2026, 2, 1)))
+
+
+def test_a_merge_stopped_between_updates_and_inserts_can_be_rerun(spark, tmp_path, monkeypatch):
+    logged, new = event(1, "2026-02-01 10:00", LOST), event(2, "2026-02-02 09:00", LOST)
+    log = Warehouse(spark, str(tmp_path)).start_from(log=frame(spark, [logged])).log
+    held = [logged | {"eventtime": at("2026-02-02")}, new]
+    source = frame(spark, held, schemas.SOURCE_EVENTS), frame(spark, [], schemas.POSITIONS)
+
+    def stop(rows):
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(log, "append", stop)
+        log_upkeep.merge_events(log, *source)
+    assert rows_of(log.read(), "id", "servertime") == [(logged["id"], at("2026-02-02"))]
+    assert rows_of(log_upkeep.merge_events(log, *source)) == [(new["id"], "inserted")]
+    assert rows_of(log.read(), "id") == [(logged["id"],), (new["id"],)]
+
+
 def test_compacting_in_place_removes_the_copies_once(inputs, warehouse):
     first, second = (log_upkeep.compact(warehouse.log.read(), warehouse.log).collect() for _ in range(2))
     assert sum(day.copies_removed for day in first) == inputs.log.count() - warehouse.log.read().count() > 0
