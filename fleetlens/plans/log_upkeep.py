@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.folders import materialize
 from fleetlens.functions.clock import day_of, wall_clock
 from fleetlens.operators.events import DAY_COLUMN, as_log_rows, is_status, latest_per_device, logged_day
-from fleetlens.operators.joins import among_ids_of, annotate, divide_by_ids_of, without_known_ids
+from fleetlens.operators.joins import among_ids_of, annotate, divide_by_ids_of, repeated_ids, without_known_ids
 from fleetlens.sources import schemas
 from fleetlens.sources.event_log import EventLog
 from fleetlens.sources.inputs import Inputs, Source
@@ -27,13 +27,14 @@ class EventsLost(RuntimeError):
 def without_copies(log: DataFrame, left_out: DataFrame | None = None) -> DataFrame:
     """The distinct rows of ``log``, except those whose ``id`` is in ``left_out``.
 
-    The ids are shuffled to find those that repeat. Rows whose id neither repeats nor is left out stay in place.
+    Rows whose id neither repeats nor is left out stay in place. The others are made distinct once, however often
+    the result is read.
     """
-    repeated = log.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeated = repeated_ids(log)
     concerned = repeated if left_out is None else repeated.union(left_out.select("id"))
     candidates, rest = divide_by_ids_of(materialize(concerned), log.select(_COLUMNS))
     kept = candidates.distinct() if left_out is None else without_known_ids(candidates.distinct(), left_out)
-    return rest.union(_gathered_by_day(kept))
+    return rest.union(materialize(_gathered_by_day(kept)))
 
 
 def _gathered_by_day(events: DataFrame) -> DataFrame:
@@ -48,15 +49,25 @@ def merge_events(
 
     An event is updated where it lives, in the live log or the archive. Only the days that an update leaves or
     falls on are rewritten; new events are appended. The devices concerned are first noted in ``stale_devices``,
-    so that no stop can hide them.
+    so that no stop can hide them. Events whose id is surely not logged go to the log without being compared
+    or kept in between.
     """
+
+    def placed(some: DataFrame) -> DataFrame:
+        return as_log_rows(some, among_ids_of(some, positions, "positionid")).select(_COLUMNS)
+
     timed = events.where(F.col("eventtime").isNotNull())
     held = log.read().withColumn("archived", F.lit(False)).union(log.archive.read().withColumn("archived", F.lit(True)))
-    stored = among_ids_of(timed, held).select("id", "archived", F.struct(*_COLUMNS).alias("stored")).distinct()
-    incoming = annotate(as_log_rows(timed, positions), materialize(stored))
+    versions = among_ids_of(timed, held).select("id", "archived", F.struct(*_COLUMNS).alias("stored"))
+    stored = materialize(versions.distinct())
+    maybe_logged, unlogged = divide_by_ids_of(stored, timed)
+    incoming = placed(maybe_logged).join(stored, "id", "left")
     changes = materialize(incoming.where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored"))))
+    is_new = F.col("stored").isNull()
+    compared = changes.select("id", F.when(is_new, "inserted").otherwise("updated").alias("action"))
+    actions = materialize(compared.union(unlogged.select("id", F.lit("inserted"))).distinct())
     if stale_devices:
-        noted = stale_devices.read()
+        noted = stale_devices.read().union(unlogged.select("deviceid", day_of("eventtime")))
         for version in (changes, changes.select("stored.*").dropna(subset="id")):
             noted = noted.union(version.select("deviceid", day_of("servertime")))
         stale_devices.replace(noted.groupBy("deviceid").agg(F.min("since").alias("since")))
@@ -66,11 +77,9 @@ def merge_events(
             candidates, rest = divide_by_ids_of(own, table.read(touched).select(_COLUMNS))
             renewed = candidates.join(own, "id", "left_anti").union(own.select(_COLUMNS))
             table.replace(rest.union(_gathered_by_day(renewed)), days=touched, as_read=True)
-    is_new = F.col("stored").isNull()
-    if not changes.where(is_new).isEmpty():
-        log.append(changes.where(is_new))
-    action = F.when(is_new, "inserted").otherwise("updated")
-    return changes.select("id", action.alias("action")).distinct()
+    if not actions.where(F.col("action") == "inserted").isEmpty():
+        log.append(placed(unlogged).union(changes.where(is_new).select(_COLUMNS)))
+    return actions
 
 
 def compact(log: DataFrame, target: DailyTable) -> DataFrame:
@@ -131,7 +140,7 @@ def event_log_merge(spark: SparkSession, source: Source, warehouse_dir: str | No
     inputs = Inputs.of(spark, source)
     log = Warehouse(spark, warehouse_dir).start_from(log=without_copies(inputs.log)).log
     actions = merge_events(log, inputs.events, inputs.positions)
-    return annotate(log.read().select(_COLUMNS), actions).fillna({"action": "kept"})
+    return annotate(log.read().select(_COLUMNS), actions, as_labels=True).fillna({"action": "kept"})
 
 
 def log_compaction(spark: SparkSession, source: Source, warehouse_dir: str | None = None) -> DataFrame:

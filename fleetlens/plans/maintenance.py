@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.events import DAY_COLUMN, DayRange, PlausibleTimes
-from fleetlens.operators.joins import annotate
+from fleetlens.operators.joins import annotate, count_ids
 from fleetlens.plans.backfill import backfill, restate_devices
 from fleetlens.plans.ledger import window_length
 from fleetlens.plans.log_upkeep import archive_before, merge_events
@@ -65,12 +65,13 @@ def run_maintenance(
     def per_day(rows: DataFrame, **measures: Column) -> DataFrame:
         return rows.groupBy("report_date").agg(*(measure.alias(name) for name, measure in measures.items()))
 
-    logged = warehouse.log.with_archive().select("id", F.col(DAY_COLUMN).alias("report_date")).distinct()
-    merged = {action: F.count_if(F.col("action") == action) for action in ("inserted", "updated")}
+    logged = warehouse.log.with_archive().select("id", F.col(DAY_COLUMN).alias("report_date"))
+    by_action = count_ids(annotate(logged, actions, as_labels=True), "report_date", "action")
+    merged = {action: F.sum(F.when(F.col("action") == action, F.col("ids"))) for action in ("inserted", "updated")}
     sums = {"offline_seconds": F.sum("offline_duration"), "power_cuts": F.sum("power_cut")}
     summary = inputs.spark.range(1).select(days.each_day().alias("report_date"))
     for counts in (
-        per_day(annotate(logged, actions), log_rows=F.count("*"), **merged),
+        per_day(by_action, log_rows=F.sum("ids"), **merged),
         per_day(warehouse.analysis.read(), analysis_rows=F.count("*"), **sums),
         per_day(warehouse.visibility_report.read(), report_rows=F.count("*")),
         per_day(warehouse.safety_report.read(), alarm_rows=F.count("*")),

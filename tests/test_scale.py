@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, but matter most, on large and skewed data."""
 
 import re
+from contextlib import ExitStack
 from datetime import date, timedelta
 
 import pytest
@@ -10,18 +11,21 @@ from pyspark.sql import functions as F
 from fleetlens.analytics.daily_status import offline_rule_gap
 from fleetlens.analytics.visibility import worst_vehicles
 from fleetlens.catalog import REPORTS
-from fleetlens.operators.events import DayRange
-from fleetlens.operators.joins import among_ids_of, annotate, attach, follow_link
+from fleetlens.operators import joins
+from fleetlens.operators.events import DayRange, PlausibleTimes
+from fleetlens.operators.joins import among_ids_of, annotate, attach, divide_by_ids_of, follow_link, repeated_ids
 from fleetlens.operators.offline import device_days
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.report import safety_rows
 from fleetlens.operators.sequences import with_nearest_event, with_next_event
-from fleetlens.plans.log_upkeep import archive_before, without_copies
+from fleetlens.plans.log_upkeep import archive_before, event_log_merge, without_copies
+from fleetlens.plans.maintenance import run_maintenance
 from fleetlens.plans.reports import load_visibility_report, reload_reports
-from fleetlens.session import session_settings
+from fleetlens.session import SharedSettings, session_settings
+from fleetlens.sources import schemas
 from fleetlens.sources.inputs import Inputs
 from fleetlens.sources.warehouse import Warehouse
-from tests.helpers import BACK, LOST, at, frame, rows_of, simple_fleet, write_tables
+from tests.helpers import BACK, LOST, at, event, frame, rows_of, simple_fleet, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -127,6 +131,64 @@ def test_rows_without_a_note_are_not_shuffled(spark, nothing_is_small):
     assert rows.rdd.glom().map(len).collect()[-8:] == [460] + [500] * 7
 
 
+def test_bitmaps_tell_all_ids_apart(spark):
+    ids = [None, -(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**32, 2**62, 2**63 - 1]
+    table = spark.createDataFrame([(number,) for number in ids], "id long")
+    for chosen in (ids[::2], ids[1::2]):
+        notes = spark.createDataFrame(list(zip(chosen, "abababa", strict=True)), "id long, note string")
+        batch = notes.select("id")
+        found, rest = divide_by_ids_of(batch, table)
+        assert rows_of(found) == rows_of(repeated_ids(table.union(batch))) == rows_of(batch)
+        assert rows_of(found.union(rest)) == rows_of(table)
+        assert rows_of(annotate(table, notes, as_labels=True)) == rows_of(table.join(notes, "id", "left"))
+
+
+def merge_inputs(folder) -> tuple[str, list[tuple]]:
+    """An input folder of 100 logged and 100 new events, and ``id``, ``address`` and ``action`` once it is merged."""
+    events = [event(1, "2026-02-01", LOST, positionid=number % 2 or None) for number in range(200)]
+    tables = {"lost_visibility_log": events[:100] + events[:10], "tc_events": events[50:]}
+    merged = [(None, "kept")] * 50 + [(None, "kept"), ("Quay", "updated")] * 25
+    merged += [(None, "inserted"), ("Quay", "inserted")] * 50
+    expected = [(row["id"], *outcome) for row, outcome in zip(events, merged, strict=True)]
+    return write_tables(folder, **tables, tc_positions=[(1, 6.5, 3.3, "Quay")]), expected
+
+
+def test_a_merge_writes_new_events_once_and_labels_them_in_place(spark, tmp_path, written_plans):
+    source, expected = merge_inputs(tmp_path / "inputs")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = event_log_merge(spark, source, str(tmp_path / "warehouse"))
+        assert "Exchange hashpartitioning(id" not in plan_of(merged)
+    assert rows_of(merged, "id", "address", "action") == expected
+    steps = [spark.read.parquet(path) for path in written_plans if "/step-" in path]
+    assert all(step.where(F.col("id") >= expected[100][0]).isEmpty() for step in steps if "address" in step.columns)
+
+
+def test_a_merge_is_exact_when_its_ids_outgrow_the_bitmap(spark, tmp_path, monkeypatch):
+    source, expected = merge_inputs(tmp_path / "inputs")
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    monkeypatch.setattr(joins, "_fits_a_bitmap", lambda *columns: F.lit(False))
+    assert rows_of(event_log_merge(spark, source), "id", "address", "action") == expected
+
+
+def test_rows_written_as_read_are_not_sorted(spark, tmp_path):
+    events = log_in_eight_tasks(spark, "id % 2").withColumn("type", F.when(F.col("id") % 3 == 0, LOST).otherwise(BACK))
+    log = Warehouse(spark, str(tmp_path)).start_from(log=events.coalesce(1)).log
+    for first, day in enumerate(log.days()):
+        assert [row.id for row in log.read([day]).collect()] == list(range(first, 4000, 2))
+        assert [name.endswith(".zstd.parquet") for name in log.files_of(day)] == [True]
+
+
+def test_overlapping_writes_keep_their_setting_until_the_last_has_ended(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    shared = SharedSettings({key: "5"})
+    with ExitStack() as first:
+        first.enter_context(shared.held_in(spark))
+        with shared.held_in(spark):
+            first.close()
+            assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key) == "0"
+
+
 @pytest.mark.parametrize(("day", "files"), [("id DIV 1000", 2), ("id % 4", 1)])
 def test_starting_rows_are_gathered_by_day_only_if_they_are_scattered(spark, tmp_path, day, files):
     log = Warehouse(spark, str(tmp_path)).start_from(log=log_in_eight_tasks(spark, day)).log
@@ -155,6 +217,30 @@ def test_report_rows_that_lie_by_day_are_not_shuffled_by_day(spark, tmp_path, wr
     assert ["REBALANCE" in plan for path, plan in written_plans.items() if "/tbl_visibility/" in path] == [False] * 2
 
 
+def test_scattered_report_rows_are_gathered_by_week_into_one_file_a_day(spark, tmp_path, nothing_is_small):
+    days = DayRange(date(2026, 1, 1), date(2026, 1, 7)).dates()
+    records = [{"cnt": number, "report_date": day} for number in range(5) for day in days]
+    rows, report = frame(spark, records, schemas.VISIBILITY_REPORT), Warehouse(spark, str(tmp_path)).visibility_report
+    assert rows_of(report.append(rows)) == rows_of(rows)
+    files = [name for day in days for name in report.files_of(day)]
+    # A file is named after the task that wrote it.
+    assert (len(files), len(set(files))) == (7, 1)
+
+
+def test_ids_are_counted_once_in_each_group(spark):
+    ids = [None, -(2**63), -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    rows = spark.createDataFrame([("a", number) for number in ids * 2] + [(None, 63)], "kind string, id long")
+    assert rows_of(joins.count_ids(rows, "kind")) == [(None, 1), ("a", 10)]
+
+
+def test_the_upkeep_counts_its_events_without_shuffling_them(spark, tmp_path):
+    inputs = Inputs(spark, merge_inputs(tmp_path / "inputs")[0])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).start_from(log=inputs.log)
+    summary = run_maintenance(inputs, warehouse, at("2026-01-01"), PlausibleTimes(at("2026-01-01")))
+    assert "Exchange hashpartitioning(id" not in plan_of(summary)
+    assert rows_of(summary, "log_rows", "inserted", "updated") == [(200, 100, 25)]
+
+
 def test_the_daily_rule_carries_only_the_wanted_fields_of_a_status(spark):
     log, day = log_in_eight_tasks(spark, "0"), date(2026, 1, 2)
     entered = device_days(log, log.select("deviceid").distinct(), DayRange(day, day), ["type"])
