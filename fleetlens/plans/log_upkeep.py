@@ -50,11 +50,13 @@ def merge_events(
     An event is updated where it lives, in the live log or the archive. Only the days that an update leaves or
     falls on are rewritten; new events are appended. The devices concerned are first noted in ``stale_devices``,
     so that no stop can hide them. Events whose id is surely not logged go to the log without being compared
-    or kept in between.
+    or kept in between, and only events that name a position are shuffled to meet it.
     """
 
     def placed(some: DataFrame) -> DataFrame:
-        return as_log_rows(some, among_ids_of(some, positions, "positionid")).select(_COLUMNS)
+        has_link = F.col("positionid").isNotNull()
+        linked = as_log_rows(some.where(has_link), among_ids_of(some, positions, "positionid"))
+        return linked.union(as_log_rows(some.where(~has_link), positions.limit(0))).select(_COLUMNS)
 
     timed = events.where(F.col("eventtime").isNotNull())
     held = log.read().withColumn("archived", F.lit(False)).union(log.archive.read().withColumn("archived", F.lit(True)))

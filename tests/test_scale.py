@@ -18,7 +18,7 @@ from fleetlens.operators.offline import device_days
 from fleetlens.operators.outages import find_outages
 from fleetlens.operators.report import safety_rows
 from fleetlens.operators.sequences import with_nearest_event, with_next_event
-from fleetlens.plans.log_upkeep import archive_before, event_log_merge, without_copies
+from fleetlens.plans.log_upkeep import archive_before, event_log_merge, merge_events, without_copies
 from fleetlens.plans.maintenance import run_maintenance
 from fleetlens.plans.reports import load_visibility_report, reload_reports
 from fleetlens.session import SharedSettings, session_settings
@@ -163,6 +163,17 @@ def test_a_merge_writes_new_events_once_and_labels_them_in_place(spark, tmp_path
     assert all(step.where(F.col("id") >= expected[100][0]).isEmpty() for step in steps if "address" in step.columns)
 
 
+def test_a_merge_joins_only_the_events_that_name_a_position(spark, tmp_path, written_plans):
+    source, expected = merge_inputs(tmp_path / "inputs")
+    inputs, log = Inputs(spark, source), Warehouse(spark, str(tmp_path / "warehouse")).log
+    merge_events(log, inputs.events, inputs.positions)
+    [plan] = [plan for path, plan in written_plans.items() if "/lost_visibility_log/" in path]
+    scans = [line for line in plan.splitlines() if "tc_events" in line and "attributes" in line]
+    assert [re.findall(r"Is(?:Not)?Null(?=\(positionid)", scan) for scan in scans] == [["IsNotNull"], ["IsNull"]]
+    assert plan.count("LeftOuter") == 1
+    assert rows_of(log.read(), "id", "address") == [row[:2] for row in expected[50:]]
+
+
 def test_a_merge_is_exact_when_its_ids_outgrow_the_bitmap(spark, tmp_path, monkeypatch):
     source, expected = merge_inputs(tmp_path / "inputs")
     monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
