@@ -16,11 +16,11 @@ from fleetlens.operators.events import DayRange, PlausibleTimes
 from fleetlens.operators.joins import among_ids_of, annotate, attach, divide_by_ids_of, follow_link, repeated_ids
 from fleetlens.operators.offline import device_days
 from fleetlens.operators.outages import find_outages
-from fleetlens.operators.report import safety_rows
+from fleetlens.operators.report import safety_rows, visibility_rows
 from fleetlens.operators.sequences import with_nearest_event, with_next_event
 from fleetlens.plans.log_upkeep import archive_before, event_log_merge, merge_events, without_copies
 from fleetlens.plans.maintenance import run_maintenance
-from fleetlens.plans.reports import load_visibility_report, reload_reports
+from fleetlens.plans.reports import load_safety_report, load_visibility_report, reload_reports
 from fleetlens.session import SharedSettings, session_settings
 from fleetlens.sources import schemas
 from fleetlens.sources.inputs import Inputs
@@ -228,6 +228,44 @@ def test_report_rows_that_lie_by_day_are_not_shuffled_by_day(spark, tmp_path, wr
     assert ["REBALANCE" in plan for path, plan in written_plans.items() if "/tbl_visibility/" in path] == [False] * 2
 
 
+def test_report_rows_are_not_shuffled_again_after_meeting_a_large_fleet(spark, tmp_path, written_plans):
+    days, devices = DayRange(date(2026, 1, 1), date(2026, 1, 28)), list(range(300))
+    history = [(1, day, device, "North", device * day.day, 0) for day in days.dates() for device in devices]
+    tables = {**simple_fleet(c1=devices), "visibility_loss_history": history}
+    inputs, warehouse = Inputs(spark, write_tables(tmp_path / "inputs", **tables)), Warehouse(spark, str(tmp_path))
+    four_tasks_in_all = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": "4",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with session_settings(spark, four_tasks_in_all):
+        loaded = rows_of(load_visibility_report(inputs.history, inputs.fleet, warehouse.visibility_report))
+        reload_reports(inputs, warehouse, days)
+    assert rows_of(warehouse.visibility_report.read()) == loaded and len(loaded) == len(history)
+    assert ["REBALANCE" in plan for path, plan in written_plans.items() if "/tbl_visibility/" in path] == [False] * 2
+
+
+def test_joining_by_spans_changes_no_row_and_keeps_the_plan_small(spark, tmp_path):
+    days = DayRange(date(2024, 1, 1), date(2026, 1, 1)).dates()
+    history = [(1, day, 1, "North", 60, 0) for day in days]
+    inputs = Inputs(spark, write_tables(tmp_path, **simple_fleet(c1=[1]), visibility_loss_history=history))
+    analysis = inputs.history.withColumn("report_date", F.nullif("report_date", F.lit(days[0])))
+    rows = visibility_rows(analysis, inputs.fleet, written_days=days[50:-50:2])
+    assert plan_of(rows).count("visibility_loss_history") == 16
+    assert rows_of(rows) == rows_of(visibility_rows(analysis, inputs.fleet))
+
+
+def test_alarms_without_a_copy_are_reported_by_the_tasks_that_read_them(spark, tmp_path):
+    braking = {"type": F.lit("alarm"), "attributes": F.lit('{"alarm":"hardBraking"}')}
+    log = log_in_eight_tasks(spark, "id DIV 1000").withColumns(braking)
+    copies, namesake = log.where("id < 40"), log.where("id = 40").withColumn("address", F.lit("Quay"))
+    report = Warehouse(spark, str(tmp_path)).safety_report
+    loaded = load_safety_report(log.union(copies).union(namesake), report)
+    assert rows_of(loaded, "id", "address") == rows_of(log.union(namesake), "id", "address")
+    files = report.read().where("id > 40").groupBy(F.input_file_name()).agg(F.count_distinct("deviceid"))
+    assert [tasks for _, tasks in files.collect()] == [1] * 8
+
+
 def test_scattered_report_rows_are_gathered_by_week_into_one_file_a_day(spark, tmp_path, nothing_is_small):
     days = DayRange(date(2026, 1, 1), date(2026, 1, 7)).dates()
     records = [{"cnt": number, "report_date": day} for number in range(5) for day in days]
