@@ -270,8 +270,11 @@ class DailyTable:
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Only these rows are put in the order of ``sort_by``, because the shuffle bounds what a task has to sort."""
-        span = F.floor(F.unix_date(self.day_column) / self.days_together)
-        rows = rows.withColumn("_span", span).hint("rebalance", "_span").drop("_span")
+        if self.days_together == 1:
+            rows = rows.hint("rebalance", self.day_column)
+        else:
+            span = F.floor(F.unix_date(self.day_column) / self.days_together)
+            rows = rows.withColumn("_span", span).hint("rebalance", "_span").drop("_span")
         return rows.sortWithinPartitions(self.day_column, *self.sort_by) if self.sort_by else rows
 
     def _is_scattered(self, rows: DataFrame) -> bool:
